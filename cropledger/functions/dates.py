@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 OPEN_END = date(2099, 12, 31)
 CURRENT_SPELL_END = date(2099, 12, 30)
 
+LAST_DAY = date(9999, 12, 31)
+
 FARM_TIME_ZONE = timezone(timedelta(hours=7))
 
+WET_MONTHS = (11, 12, 1, 2)
+
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -33,6 +37,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
+def days_spanned(first: str, last: str) -> Column:
+    """The number of days from ``first`` to ``last``, both counted."""
+    return F.datediff(last, first) + 1
+
+
+def in_wet_season(day: str) -> Column:
+    """Whether a day lies in the rainy months, in which more plants fail and more produce rots."""
+    return F.month(day).isin(*WET_MONTHS)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A zone-less timestamp literal that no machine or session time zone can shift."""
     return F.lit(farm_time(moment).isoformat(" ")).cast("timestamp_ntz")

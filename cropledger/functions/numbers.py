@@ -18,6 +18,11 @@ def is_positive(column: str) -> Column:
     return (F.col(column) > 0) & (F.col(column) < _INFINITY)
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``; ``low`` for a null."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
 def whole_count(column: str) -> Column:
     """A number truncated toward zero; 0 if it is missing or does not fit 64 bits."""
     number = F.col(column)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.functions.rules import all_present
 from cropledger.loads.harvest import HARVEST_COLUMNS, HARVEST_ERRORS, days_with_new_rows, quarantine
 from cropledger.loads.masters import BATCHES, SKUS
-from cropledger.loads.run import Run, TableReader
+from cropledger.loads.run import Run
 from cropledger.loads.weighings import (
     HARVEST_KEY,
     REQUIRED,
@@ -20,7 +20,7 @@ from cropledger.operators.duplicates import keep_smallest, keep_unrepeated
 from cropledger.operators.joins import join_periods, lookup
 from cropledger.operators.quarantine import passed
 from cropledger.sources.scratch import cached
-from cropledger.sources.warehouse import TableSpec
+from cropledger.sources.warehouse import TableReader, TableSpec
 
 ASSIGNED_HARVEST = TableSpec(
     "assigned_harvest",
@@ -63,11 +63,16 @@ def backfill_assigned_harvest(run: Run) -> None:
         quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
 
 
+def check_assigned_totals(inbound: DataFrame, masters: TableReader) -> DataFrame:
+    """Assign batches and check the totals. Of two SKUs with the same weight, the first counts."""
+    totals = assign_batches(inbound, masters).where(all_present(REQUIRED))
+    return check_harvest(keep_smallest(totals, WEIGHING_KEY, by=[VARIANT]), masters)
+
+
 def upsert_assigned_harvest(run: Run) -> None:
     """Merge assigned SKU totals by day, batch and greenhouse, and quarantine unassigned ones."""
-    totals = assign_batches(days_with_new_rows(_assignable(run), run.window), run.masters)
-    distinct = keep_smallest(totals.where(all_present(REQUIRED)), WEIGHING_KEY, by=[VARIANT])
-    with cached(check_harvest(distinct, run.masters)) as checked:
+    inbound = days_with_new_rows(_assignable(run), run.window)
+    with cached(check_assigned_totals(inbound, run.masters)) as checked:
         run.replace_keys(ASSIGNED_HARVEST, passed(checked), HARVEST_KEY)
         quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
 

@@ -1,11 +1,10 @@
-"""The clean tables computed straight from staging, for work without a stored warehouse."""
+"""The warehouse's tables computed straight from staging, for work without a stored warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.loads import masters, people, status
-from cropledger.loads.harvest import HARVEST
+from cropledger.loads import assignment, costs, harvest, masters, people, status
 from cropledger.loads.weighings import check_harvest, daily_totals
-from cropledger.operators.quarantine import passed
+from cropledger.operators.quarantine import passed, rejected
 from cropledger.sources.staging import Staging
 from cropledger.sources.warehouse import TableSpec
 
@@ -18,27 +17,50 @@ class DerivedTables:
         self._plans: dict[TableSpec, DataFrame] = {}
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a clean table, without a load time."""
+        """The rows of a clean table or an error table, without a load time."""
         if spec not in self._plans:
             self._plans[spec] = self._derive(spec)
         return self._plans[spec]
 
     def _derive(self, spec: TableSpec) -> DataFrame:
         sheet = self._staging.read
-        if spec == masters.VEGETABLES:
-            return passed(masters.check_vegetables(sheet("vegetable_master")))
-        if spec == masters.SKUS:
-            return passed(masters.check_skus(sheet("harvest_master")))
-        if spec == masters.GREENHOUSES:
-            return passed(masters.check_greenhouses(sheet("gh_construction")))
-        if spec == masters.BATCHES:
-            return passed(masters.check_batches(sheet("batch_master"), self))
-        if spec == masters.IDEAL_YIELD:
-            return sheet("ideal_yield")
-        if spec == people.STAFF_SPELLS:
-            return people.clean_staff_spells(sheet("pic_allocation"))
-        if spec == status.STATUS:
-            return passed(status.check_stages(sheet("gh_status"), self))
-        if spec == HARVEST:
-            return passed(check_harvest(daily_totals(sheet("daily_inbound")), self))
+        match spec:
+            case masters.VEGETABLES:
+                return passed(masters.check_vegetables(sheet("vegetable_master")))
+            case masters.SKUS:
+                return passed(masters.check_skus(sheet("harvest_master")))
+            case masters.GREENHOUSES:
+                return masters.clean_greenhouses(sheet("gh_construction"))
+            case masters.GREENHOUSE_ERRORS:
+                return masters.greenhouse_errors(sheet("gh_construction"))
+            case masters.BATCHES:
+                return passed(masters.check_batches(sheet("batch_master"), self))
+            case masters.BATCH_ERRORS:
+                return rejected(masters.check_batches(sheet("batch_master"), self))
+            case masters.IDEAL_YIELD:
+                return sheet("ideal_yield")
+            case people.STAFF_SPELLS:
+                return people.clean_staff_spells(sheet("pic_allocation"))
+            case status.STATUS:
+                return passed(status.check_stages(sheet("gh_status"), self))
+            case status.STATUS_ERRORS:
+                return status.rejected_stages(status.check_stages(sheet("gh_status"), self))
+            case harvest.HARVEST:
+                return passed(self._checked_totals())
+            case harvest.HARVEST_ERRORS:
+                return harvest.rejected_totals(self._checked_totals())
+            case assignment.ASSIGNED_HARVEST:
+                return passed(assignment.check_assigned_totals(sheet("daily_inbound"), self))
+            case costs.UNITS:
+                return passed(costs.check_units(sheet("cogs_uom")))
+            case costs.BOOKINGS:
+                return costs.latest_bookings(sheet("cogs_transaction"))
         raise ValueError(f"Table {spec.name} cannot be derived from staging.")
+
+    def _checked_totals(self) -> DataFrame:
+        return check_harvest(daily_totals(self._staging.read("daily_inbound")), self)
+
+
+def derived_tables(spark: SparkSession, staging_dir: str) -> DerivedTables:
+    """The tables that follow from the sheets in a staging folder."""
+    return DerivedTables(Staging(spark, staging_dir))

@@ -16,7 +16,7 @@ from cropledger.loads.weighings import (
     daily_totals,
     strict_daily_totals,
 )
-from cropledger.operators.joins import lookup
+from cropledger.operators.merge import with_keys_of
 from cropledger.operators.quarantine import passed, rejected
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SyncWindow
@@ -40,9 +40,14 @@ EARLIEST_PLAUSIBLE_DAY = date(2020, 1, 1)
 FIRST_SHEET, LAST_SHEET = 2023, 2025
 
 
+def rejected_totals(checked: DataFrame) -> DataFrame:
+    """The rows for an error table, which names the batch as the sheet does."""
+    return rejected(checked).withColumnRenamed("batch_id", "batch_number")
+
+
 def quarantine(run: Run, checked: DataFrame, errors: TableSpec = HARVEST_ERRORS) -> None:
-    """Append the rejected rows to an error table, naming the batch as the sheet does."""
-    run.append(errors, rejected(checked).withColumnRenamed("batch_id", "batch_number"))
+    """Append the rejected totals to an error table."""
+    run.append(errors, rejected_totals(checked))
 
 
 def append_harvest(run: Run) -> None:
@@ -72,8 +77,7 @@ def days_with_new_rows(inbound: DataFrame, window: SyncWindow) -> DataFrame:
     so_far = SyncWindow(until=window.until).select(inbound)
     if window.since is None:
         return so_far
-    day = ["harvest_date", "gh_name"]
-    return lookup(so_far, window.select(inbound).select(*day).distinct(), day, "semi")
+    return with_keys_of(so_far, window.select(inbound), ["harvest_date", "gh_name"])
 
 
 def rebuild_harvest(run: Run) -> None:

@@ -1,6 +1,8 @@
 """The masters that other sheets refer to: varieties, SKUs, greenhouses, batches and ideal yield."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.dates import parse_date, parse_end_date
@@ -8,13 +10,20 @@ from cropledger.functions.numbers import parse_whole_number, whole_count
 from cropledger.functions.rules import all_present, any_null, flag, null_flag
 from cropledger.functions.text import is_badly_spaced
 from cropledger.loads.required import ERROR_COLUMNS, check_required
-from cropledger.loads.run import Run, TableReader
+from cropledger.loads.run import Run
 from cropledger.operators.cleaning import Conformed, conform
-from cropledger.operators.duplicates import KEY_COUNT, is_repeated, keep_smallest, with_key_count
+from cropledger.operators.duplicates import (
+    KEY_COUNT,
+    is_repeated,
+    keep_smallest,
+    keep_unrepeated,
+    with_key_count,
+)
 from cropledger.operators.joins import flag_known
 from cropledger.operators.quarantine import (
     FAILED_RULE,
     describe_failures,
+    once_per_failure,
     passed,
     rejected,
     route,
@@ -22,7 +31,9 @@ from cropledger.operators.quarantine import (
 )
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SCHEMAS
-from cropledger.sources.warehouse import TableSpec
+from cropledger.sources.warehouse import TableReader, TableSpec
+
+log = logging.getLogger(__name__)
 
 VEGETABLES = TableSpec(
     "vegetable_master", f"{SCHEMAS['vegetable_master']}, loading_datetime timestamp_ntz"
@@ -116,28 +127,41 @@ def conform_greenhouses(sheet: DataFrame) -> Conformed:
     if "no_of_tables" in renamed.columns:
         renamed = renamed.withColumn("no_of_tables", parse_whole_number("no_of_tables"))
     rows, lacking = conform(renamed, _GREENHOUSE_COLUMNS)
+    if lacking:
+        log.warning("The construction sheet lacks %s; defaults are used.", ", ".join(lacking))
     return Conformed(rows.fillna({"gh_long_name": "", "area_sqm": 0, "no_of_gables": 0}), lacking)
 
 
-def check_greenhouses(sheet: DataFrame) -> DataFrame:
-    """Reject all rows of a repeated code. Badly spaced codes are reported but still loaded."""
-    counted = with_key_count(conform_greenhouses(sheet).rows, ["gh_code"], nulls_equal=False)
-    flagged = counted.withColumns(
+def clean_greenhouses(sheet: DataFrame) -> DataFrame:
+    """The greenhouses whose code is not repeated, even if it is badly spaced or missing."""
+    houses = conform_greenhouses(sheet).rows
+    coded = keep_unrepeated(houses.where("gh_code IS NOT NULL"), ["gh_code"])
+    return coded.unionByName(houses.where("gh_code IS NULL"))
+
+
+def with_code_checks(houses: DataFrame, copies: Column) -> DataFrame:
+    """Add how many ``copies`` of each row's code there are, and whether it is null or repeated."""
+    return houses.withColumns(
         {
-            "gh_name_count": F.when(F.isnotnull("gh_code"), F.col(KEY_COUNT)),
+            "gh_name_count": F.when(F.isnotnull("gh_code"), copies),
             "gh_name_na": null_flag("gh_code"),
-            "flagging": flag(is_repeated()),
+            "flagging": flag(copies > 1),
         }
     )
+
+
+def greenhouse_errors(sheet: DataFrame) -> DataFrame:
+    """Each greenhouse once if its code is repeated, and once if it is badly spaced."""
+    counted = with_key_count(conform_greenhouses(sheet).rows, ["gh_code"], nulls_equal=False)
     failures = {"repeated": is_repeated(), "spacing": is_badly_spaced("gh_code")}
-    return route(flagged, ~is_repeated(), failures)
+    return once_per_failure(with_code_checks(counted, F.col(KEY_COUNT)), failures)
 
 
 def load_greenhouses(run: Run) -> None:
     """Replace the greenhouse master and quarantine repeated and badly spaced codes."""
-    with cached(check_greenhouses(run.staging.read("gh_construction"))) as checked:
-        run.replace(GREENHOUSES, passed(checked))
-        run.append(GREENHOUSE_ERRORS, rejected(checked))
+    sheet = run.staging.read("gh_construction")
+    run.replace(GREENHOUSES, clean_greenhouses(sheet))
+    run.append(GREENHOUSE_ERRORS, greenhouse_errors(sheet))
 
 
 def type_batches(sheet: DataFrame) -> DataFrame:
@@ -152,6 +176,12 @@ def type_batches(sheet: DataFrame) -> DataFrame:
     )
 
 
+def unambiguous_batches(sheet: DataFrame) -> DataFrame:
+    """The typed batches whose id occurs exactly once and whose transplanting day is known."""
+    unique = keep_unrepeated(sheet.where(F.isnotnull("batch_id")), ["batch_id"])
+    return type_batches(unique).where(F.isnotnull("transplant_date"))
+
+
 def check_batches(sheet: DataFrame, masters: TableReader) -> DataFrame:
     """A batch needs a known greenhouse and variety. Only its first failure is reported."""
     known = {

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cropledger.functions.rules import any_null, flag, null_flag
 from cropledger.loads.masters import GREENHOUSES, SKUS
 from cropledger.loads.required import ERROR_COLUMNS
-from cropledger.loads.run import Run, TableReader
+from cropledger.loads.run import Run
 from cropledger.operators.duplicates import is_repeated, keep_unrepeated, with_key_count
 from cropledger.operators.joins import flag_known, lookup
 from cropledger.operators.quarantine import describe_failures, once_per_failure
 from cropledger.sources.scratch import cached
-from cropledger.sources.warehouse import TableSpec
+from cropledger.sources.warehouse import TableReader, TableSpec
 
 _LOT_COLUMNS = """
     tanggal_proses date, tanggal_panen date, gh_actual string, harvest_variant_name string,

@@ -1,6 +1,7 @@
 """Who runs each greenhouse, and which contract farmers are enrolled in which tank group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cropledger.functions.dates import parse_date
 from cropledger.functions.rules import all_present, any_null, flag, null_flag
@@ -37,6 +38,11 @@ STAFF_SPELL_NAMES = {
 ENROLMENT_KEY = ("id_farmer", "farmer_name", "assign_group")
 
 
+def named_farmer() -> Column:
+    """A spell's farmer, or null where the sheet's export wrote ``nan`` into an empty cell."""
+    return F.nullif("farmer_name", F.lit("nan"))
+
+
 def clean_staff_spells(sheet: DataFrame) -> DataFrame:
     """The spells that name a greenhouse, under the warehouse's column names."""
     return sheet.where(all_present(["gh_name"])).withColumnsRenamed(STAFF_SPELL_NAMES)

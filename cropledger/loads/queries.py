@@ -1,4 +1,4 @@
-"""Every load as a trial run: each function runs a job in scratch space and returns what it stored."""
+"""Every load as a trial: each function runs a job in scratch space and returns what it stored."""
 
 from functools import partial
 
@@ -40,7 +40,8 @@ def harvest_master_load(spark: SparkSession, staging_dir: str) -> DataFrame:
 def gh_master_load(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The greenhouse master, and the rows with repeated or badly spaced codes."""
     warehouse = run_once(spark, staging_dir, masters.load_greenhouses)
-    return stored_outcomes(warehouse, masters.GREENHOUSES, masters.GREENHOUSE_ERRORS)
+    clean = masters.with_code_checks(warehouse.read(masters.GREENHOUSES), copies=F.lit(1))
+    return outcomes(clean, warehouse.read(masters.GREENHOUSE_ERRORS))
 
 
 def batch_master_load(spark: SparkSession, staging_dir: str) -> DataFrame:

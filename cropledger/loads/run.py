@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +11,11 @@ from pyspark.sql import functions as F
 from cropledger.functions.dates import farm_time, wall_clock
 from cropledger.operators.merge import replace_keys, upsert
 from cropledger.sources.staging import Staging, SyncWindow
-from cropledger.sources.warehouse import LOAD_ID, TableSpec, Warehouse
+from cropledger.sources.warehouse import LOAD_ID, TableReader, TableSpec, Warehouse
 
 LOAD_TIME = "loading_datetime"
 
 
-class TableReader(Protocol):
-    """Anything that can supply clean tables, such as a warehouse."""
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a clean table."""
-
-
 @dataclass(frozen=True)
 class Run:
     """The job name and the time identify a run: repeating it stores no row twice.
@@ -97,8 +89,11 @@ class Run:
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
     ) -> None:
-        def onto_earlier_runs(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        def onto_earlier_runs(stored: DataFrame, new: DataFrame, on: Sequence[str]) -> DataFrame:
             # A repeated run redoes its own inserts; those with a null key would otherwise double.
-            return combine(stored.where(F.col(LOAD_ID) != self.load_id), incoming, keys)
+            return combine(stored.where(F.col(LOAD_ID) != self.load_id), new, on)
 
         self.warehouse.table(spec).merge(self.stamp(rows), keys, onto_earlier_runs)
+
+
+Job = Callable[[Run], None]

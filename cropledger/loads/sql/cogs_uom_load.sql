@@ -1,4 +1,4 @@
-WITH units AS (SELECT * REPLACE (nullif(rate_conv, 'NaN') AS rate_conv) FROM cogs_uom)
+WITH units AS (SELECT * REPLACE (if(isnan(rate_conv), NULL, rate_conv) AS rate_conv) FROM cogs_uom)
 SELECT *, TIMESTAMP '2025-07-01 01:00:00' AS loading_datetime
 FROM (
     SELECT

@@ -1,10 +1,10 @@
 SELECT
     gh_code, gh_code_lama, coalesce(nama_gh, '') AS gh_long_name, phase, phase_breakdown,
     phase_complete, gh_type AS construction_type,
-    coalesce(nullif(area_sqm, 'NaN'), 0) AS area_sqm,
-    coalesce(nullif(gable, 'NaN'), 0) AS no_of_gables,
-    if(table_count ~ ' *[+-]?(\d+\.?\d*|\.\d+) *', trunc(try_cast(table_count AS DOUBLE)), 0)
-        AS no_of_tables,
+    coalesce(if(isnan(area_sqm), NULL, area_sqm), 0) AS area_sqm,
+    coalesce(if(isnan(gable), NULL, gable), 0) AS no_of_gables,
+    if(regexp_full_match(table_count, ' *[+-]?(\d+\.?\d*|\.\d+) *'),
+        trunc(try_cast(table_count AS DOUBLE)), 0) AS no_of_tables,
     holes_or_polybag AS no_of_polybags, tandon AS tandon_name, tandon_netsuite, tank_assign,
     nullif(count(gh_code) OVER (PARTITION BY gh_code), 0) AS gh_name_count,
     (gh_code IS NULL)::INT AS gh_name_na,

@@ -1,5 +1,5 @@
 SELECT
-    days_from_transplant, nullif(gh_yield, 'NaN') AS gh_yield,
-    nullif(cumulative_yield, 'NaN') AS cumulative_yield,
+    days_from_transplant, if(isnan(gh_yield), NULL, gh_yield) AS gh_yield,
+    if(isnan(cumulative_yield), NULL, cumulative_yield) AS cumulative_yield,
     TIMESTAMP '2025-07-01 01:00:00' AS loading_datetime
 FROM ideal_yield

@@ -1,9 +1,11 @@
 WITH typed AS (
     SELECT
         id_farmer, farmer_name, assign_group,
-        CASE WHEN transplant_date ~ '\d{4}-\d\d-\d\d' AND transplant_date > '0001'
+        CASE WHEN regexp_full_match(transplant_date, '\d{4}-\d\d-\d\d')
+            AND transplant_date > '0001'
             THEN try_cast(transplant_date AS DATE) END AS transplant_date,
-        CASE WHEN end_date ~ '\d{4}-\d\d-\d\d' AND end_date > '0001'
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d')
+            AND end_date > '0001'
             THEN try_cast(end_date AS DATE) END AS end_date
     FROM mitra_group)
 SELECT

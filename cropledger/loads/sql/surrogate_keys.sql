@@ -1,6 +1,6 @@
 SELECT *, surrogate_key IS NULL OR count(*) OVER (PARTITION BY surrogate_key) > 1 AS key_error
 FROM (
     SELECT
-        * REPLACE (nullif(bruto_kg, 'NaN') AS bruto_kg),
+        * REPLACE (if(isnan(bruto_kg), NULL, bruto_kg) AS bruto_kg),
         sku_name || '_' || gh_name || '_' || batch_number || '_' || harvest_date AS surrogate_key
     FROM daily_inbound)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cropledger.functions.dates import parse_date, parse_end_date
 from cropledger.functions.numbers import whole_count
 from cropledger.loads.masters import BATCHES
-from cropledger.loads.run import Run, TableReader
+from cropledger.loads.run import Run
 from cropledger.operators.duplicates import KEY_COUNT, is_repeated, with_key_count
 from cropledger.operators.joins import flag_known
 from cropledger.operators.quarantine import passed, rejected, split
 from cropledger.sources.scratch import cached
-from cropledger.sources.warehouse import TableSpec
+from cropledger.sources.warehouse import TableReader, TableSpec
 
 _STATUS_COLUMNS = """
     batch_id string, gh_name string, vegetable_variety string, start_date date, status string,
@@ -72,11 +72,16 @@ def check_stages(
     return split(explained, F.isnull("error_flag"))
 
 
+def rejected_stages(checked: DataFrame) -> DataFrame:
+    """The rows for the error table, in which identical rows appear once."""
+    return rejected(checked).distinct()
+
+
 def load_status(run: Run) -> None:
     """Replace the status table, and quarantine repeated stages and unknown batches."""
     with cached(check_stages(run.staging.require("gh_status"), run.masters)) as checked:
         run.replace(STATUS, passed(checked))
-        run.append(STATUS_ERRORS, rejected(checked).distinct())
+        run.append(STATUS_ERRORS, rejected_stages(checked))
 
 
 def upsert_status(run: Run, key: Sequence[str] = STAGE_KEY) -> None:
@@ -87,4 +92,4 @@ def upsert_status(run: Run, key: Sequence[str] = STAGE_KEY) -> None:
     log = run.window.select(run.staging.require("gh_status"))
     with cached(check_stages(log, run.masters, key)) as checked:
         run.upsert(STATUS, passed(checked), key, update=STAGE_VALUES, if_changed=STAGE_VALUES)
-        run.append(STATUS_ERRORS, rejected(checked).distinct())
+        run.append(STATUS_ERRORS, rejected_stages(checked))

@@ -1,13 +1,12 @@
 """Trial runs: a job run against a fresh warehouse in scratch space, to see what it would store."""
 
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.loads.derived import DerivedTables
-from cropledger.loads.run import Run
+from cropledger.loads.run import Job, Run
 from cropledger.operators.cleaning import stack_labelled
 from cropledger.operators.quarantine import ERROR, OUTCOME, PASSED
 from cropledger.sources.scratch import scratch_folder
@@ -19,14 +18,16 @@ RUN_TIME = datetime(2025, 7, 1, 1)
 EARLIER_RUN_TIME = datetime(2025, 1, 1, 1)
 EARLIER_CUTOFF = datetime(2025, 1, 1)
 
-Job = Callable[[Run], None]
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared scratch folder."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def trial_run(spark: SparkSession, staging_dir: str) -> Run:
     """A run with an empty warehouse, whose masters are therefore derived from staging."""
     staging = Staging(spark, staging_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    return Run("trial", staging, warehouse, RUN_TIME, lookups=DerivedTables(staging))
+    return Run("trial", staging, scratch_warehouse(spark), RUN_TIME, lookups=DerivedTables(staging))
 
 
 def run_once(spark: SparkSession, staging_dir: str, job: Job) -> Warehouse:

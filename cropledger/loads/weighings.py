@@ -7,9 +7,9 @@ from cropledger.functions.dates import parse_date
 from cropledger.functions.numbers import is_positive
 from cropledger.functions.rules import all_present, reasons
 from cropledger.loads.masters import BATCHES, GREENHOUSES, SKUS
-from cropledger.loads.run import TableReader
 from cropledger.operators.joins import flag_known
 from cropledger.operators.quarantine import split
+from cropledger.sources.warehouse import TableReader
 
 VARIANT = "harvest_variant_name"
 HARVEST_KEY = ("harvest_date", "batch_id", "gh_name")
@@ -48,12 +48,17 @@ def complete_weighings(inbound: DataFrame) -> DataFrame:
     return type_weighings(inbound).where(all_present(REQUIRED))
 
 
-def distinct_weighings(inbound: DataFrame) -> DataFrame:
-    """One row per complete weighing, with its smallest variant and its number of ``copies``."""
-    copies = complete_weighings(inbound).groupBy(*WEIGHING_KEY)
+def collapse_copies(weighings: DataFrame) -> DataFrame:
+    """One row per weighing, with its smallest variant and its number of ``copies``."""
+    copies = weighings.groupBy(*WEIGHING_KEY)
     return copies.agg(F.min(VARIANT).alias(VARIANT), F.count("*").alias("copies"))
 
 
+def distinct_weighings(inbound: DataFrame) -> DataFrame:
+    """The sheet's complete weighings, with their copies collapsed."""
+    return collapse_copies(complete_weighings(inbound))
+
+
 def usable_weighings(inbound: DataFrame, *also_by: str) -> DataFrame:
     """The distinct weighings that reports count: dated, placed and with a finite weight above 0.
 

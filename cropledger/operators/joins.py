@@ -1,13 +1,15 @@
 """Joins that keep working when the smaller side outgrows a broadcast and one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_of, all_present
+from cropledger.operators.cleaning import stack
 
-TIME_BINS = 12
+BLOCK_DAYS = 64
+TIME_BINS = 16
 
 
 def lookup(
@@ -44,6 +46,17 @@ def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> Dat
     return lookup(rows, marked, [column]).withColumn(flag, F.isnotnull(flag))
 
 
+def totals_side_by_side(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], value: str
+) -> DataFrame:
+    """Each side's sum of ``value`` per key, in a column named for the side; null where it has none.
+
+    This is a full outer join of the sides' totals, at the cost of a single aggregation.
+    """
+    rows = stack(side.select(*keys, F.col(value).alias(name)) for name, side in sides.items())
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sides])
+
+
 def join_periods(
     days: DataFrame,
     periods: DataFrame,
@@ -56,25 +69,25 @@ def join_periods(
 
     ``keep`` may be ``"days"`` or ``"periods"``, to keep that side's unmatched rows.
 
-    Time is cut into bins, which join the key. A hot key is so spread over several tasks, and a day
-    meets only the periods that reach into its bin. The outer bins are open-ended, so a period that
-    runs until 2099 is copied no more than ``TIME_BINS + 2`` times. Reduce ``days`` to a few rows
-    per key and day first: the calendar then bounds the partners of any period.
+    The calendar is cut into blocks, which are dealt out in turn to a fixed number of bins, and the
+    bin joins the key. A hot key is so spread over several tasks, and a day meets only the periods
+    that reach into its bin; even a period that runs until 2099 is copied just once per bin. Reduce
+    ``days`` to a few rows per key and day first: the calendar then bounds a period's partners.
     """
-    start, end = bounds
-    starts = periods.select(F.unix_date(start).alias("day_number"))
-    low, high = starts.approxQuantile("day_number", [0.02, 0.98], 0.01) or (0, 0)
-
-    def bin_of(column: str) -> Column:
-        return F.width_bucket(F.unix_date(column), F.lit(low), F.lit(high + 1), TIME_BINS)
-
-    reached = F.when(F.col(start) <= F.col(end), F.sequence(bin_of(start), bin_of(end)))
-    periods = periods.withColumn("_bin", F.explode_outer(reached))
-    days = days.withColumn("_bin", bin_of(day))
+    start, end = (F.col(bound) for bound in bounds)
+    first = _block(start)
+    blocks = F.when(start <= end, F.sequence(first, F.least(_block(end), first + TIME_BINS - 1)))
+    periods = periods.withColumn("_bin", F.explode_outer(blocks))
+    periods = periods.withColumn("_bin", F.pmod("_bin", TIME_BINS))
+    days = days.withColumn("_bin", F.pmod(_block(F.col(day)), TIME_BINS))
     left, right, how = {
         None: (days, periods, "inner"),
         "days": (days, periods, "left"),
         "periods": (periods, days, "left"),
     }[keep]
-    within = F.col(day).between(F.col(start), F.col(end))
+    within = F.col(day).between(start, end)
     return lookup(left, right, [*keys, "_bin"], how, where=within).drop("_bin")
+
+
+def _block(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / BLOCK_DAYS)

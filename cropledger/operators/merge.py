@@ -44,7 +44,7 @@ def upsert(
             for name in update
         }
     )
-    inserted = without_keys_of(incoming, stored, keys)
+    inserted = not_yet_stored(incoming, stored, keys)
     return updated.select(*stored.columns).unionByName(inserted.select(*stored.columns))
 
 
@@ -53,6 +53,21 @@ def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return without_keys_of(stored, incoming, keys).unionByName(incoming.select(*stored.columns))
 
 
+def not_yet_stored(
+    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """The incoming rows with a new key. If they are few, the stored rows are not shuffled."""
+    met_again = with_keys_of(stored, incoming, keys, nulls_match)
+    return without_keys_of(incoming, met_again, keys, nulls_match)
+
+
+def with_keys_of(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "semi", nulls_match)
+
+
 def without_keys_of(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:

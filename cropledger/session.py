@@ -1,4 +1,4 @@
-"""The Spark settings that the jobs are designed for."""
+"""The Spark settings that the jobs are designed for. None of them changes a result."""
 
 from collections.abc import Mapping
 
@@ -11,9 +11,31 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows may be months late, so streams keep their state for good: on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh is many short statements. Let them share generated code, and do not record the
+    # Python call site of every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "cropledger", extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS` and ``extra``; master and sizing are left to spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
+    settings = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def local_settings(cores: int) -> dict[str, str]:
+    """Extra settings for working on one machine and its own disk."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }

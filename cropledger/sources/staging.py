@@ -57,6 +57,9 @@ SCHEMAS = {
         unit string, cek string""",
 }
 
+# The sheets that are synced every day. The material sheet is staged only when it is to be loaded.
+SYNCED_TABLES = tuple(table for table in SCHEMAS if table != "cogs_material")
+
 
 @dataclass(frozen=True)
 class Staging:

@@ -7,12 +7,13 @@ a merge may read the partitions that it replaces, and a write without rows chang
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cropledger.operators.joins import lookup
+from cropledger.operators.merge import with_keys_of
 
 LOAD_ID = "load_id"
 _WHOLE_TABLE = "snapshot"
@@ -31,6 +32,13 @@ class TableSpec:
     dated_by: str | None = None
 
 
+class TableReader(Protocol):
+    """Anything that can supply the warehouse's tables."""
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table."""
+
+
 class Table:
     """A table with one folder per load, for tables that are appended to or replaced whole."""
 
@@ -43,9 +51,9 @@ class Table:
         self.spec = spec
         self.file_format = file_format
 
-    def exists(self) -> bool:
-        """Whether rows were ever written to the table."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder("*"))
+    def exists(self, partition: str | int = "*") -> bool:
+        """Whether rows were ever written to the table, or to one of its partitions."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(partition))
         file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return bool(file_system.globStatus(pattern))
 
@@ -62,39 +70,49 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of one load. They are stored once, however often the load is repeated."""
-        self._swap_in(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        self._write(rows.withColumn(LOAD_ID, F.lit(load_id)))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only rows, unless there are none."""
+    def replace(self, rows: DataFrame, even_by_none: bool = False) -> None:
+        """Make ``rows`` the table's only rows. By default, having none leaves it as it is."""
         rows = rows.withColumn(LOAD_ID, F.lit(_WHOLE_TABLE))
         if not self.exists():
-            self._swap_in(rows)
-        elif not rows.isEmpty():
-            self.replace_partitions(rows, self.partitions_of(self.read()))
+            self._write(rows)
+        elif (written := self._write_and_list(rows)) or even_by_none:
+            self._empty(self.read().where(~self.partition_value().isin(written)), like=rows)
 
     def replace_partitions(self, rows: DataFrame, partitions: set) -> None:
         """Make ``rows`` the only rows of the partitions, also of those that get none."""
-        left_out = partitions - self.partitions_of(rows) if self.exists() else set()
-        emptied = self.partitions_of(self.read(left_out)) if left_out else set()
-        self._swap_in(rows)
-        for partition in emptied:
-            nothing = self._arranged(rows).drop(self._partition).limit(0)
-            nothing.write.save(self._folder(partition), self.file_format, "overwrite")
+        if not self.exists():
+            self._write(rows)
+        elif left_out := partitions - self._write_and_list(rows):
+            self._empty(self.read(left_out), like=rows)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that the rows belong in: at most one value per load or month."""
-        return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
+        return set(rows.agg(F.collect_set(self.partition_value())).first()[0])
 
     def partition_value(self) -> Column:
         """The partition that a row belongs in."""
         return F.col(LOAD_ID)
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        self._save(self._arranged(rows), mode)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._arranged(rows).write.format(self.file_format).partitionBy(self._partition)
+    def _write_and_list(self, rows: DataFrame) -> set:
+        """Overwrite the partitions that get rows, and tell which those were without a second pass."""
+        seen = Observation()
+        self._save(self._arranged(rows).observe(seen, F.collect_set(self._partition).alias("all")))
+        return set(seen.get["all"])
+
+    def _save(self, arranged: DataFrame, mode: str = "overwrite") -> None:
+        writer = arranged.write.partitionBy(self._partition)
+        writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
+
+    def _empty(self, stale: DataFrame, like: DataFrame) -> None:
+        """Overwrite the partitions that still hold ``stale`` rows with no rows."""
+        for partition in self.partitions_of(stale):
+            nothing = self._arranged(like).drop(self._partition).limit(0)
+            nothing.write.save(self._folder(partition), self.file_format, "overwrite")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.spec.schema is None:
@@ -102,7 +120,7 @@ class Table:
         schema = StructType.fromDDL(f"{self.spec.schema}, {LOAD_ID} string")
         return rows.selectExpr(*schema.names).to(schema)
 
-    def _folder(self, partition: object) -> str:
+    def _folder(self, partition: str | int) -> str:
         return f"{self.path}/{self._partition}={partition}"
 
 
@@ -110,6 +128,7 @@ class MonthlyTable(Table):
     """A table with one folder per calendar month, such as ``month=202401``, for merges.
 
     Undated rows lie in ``month=0``. Each row keeps its ``load_id`` as an ordinary column.
+    Appends and merges read their rows more than once, so cache those.
     """
 
     _partition = "month"
@@ -119,29 +138,35 @@ class MonthlyTable(Table):
         return super().read(partitions).drop(self._partition)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        if not self.exists() or self.read().where(F.col(LOAD_ID) == load_id).isEmpty():
-            self._writer(rows.withColumn(LOAD_ID, F.lit(load_id))).mode("append").save(self.path)
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
+        if self.exists():
+            stored = self.read(self.partitions_of(rows))
+            earlier_attempt = F.col(LOAD_ID) == load_id
+            if not stored.where(earlier_attempt).isEmpty():
+                # That attempt may have stored only some of its files, so its rows are redone.
+                redone = stored.where(~earlier_attempt).unionByName(rows.select(*stored.columns))
+                self._write(redone)
+                return
+        self._write(rows, "append")
 
     def merge(
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
     ) -> None:
-        """Rewrite the months that ``rows`` touch with ``combine(their stored rows, rows)``.
+        """Rewrite the months that ``rows`` touch with ``combine(their stored rows, rows, keys)``.
 
         If the date is not among the ``keys``, a row may move to another month, so the months that
-        hold its key now are rewritten too. ``rows`` is read several times: cache it.
+        hold its key now are rewritten too.
         """
         if not self.exists():
-            self._swap_in(rows)
+            self._write(rows)
             return
         months = self.partitions_of(rows)
-        if self.spec.dated_by in keys:
-            self._swap_in(combine(self.read(months), rows))
-        else:
-            months |= self.partitions_of(lookup(self.read(), rows.select(*keys), keys, "semi"))
-            self.replace_partitions(combine(self.read(months), rows), months)
+        if self.spec.dated_by not in keys:
+            months |= self.partitions_of(with_keys_of(self.read(), rows, keys))
+        self.replace_partitions(combine(self.read(months), rows, keys), months)
 
     def partition_value(self) -> Column:
         day = self.spec.dated_by
@@ -170,6 +195,11 @@ class Warehouse:
         """A table's rows without bookkeeping columns."""
         return self.table(spec).read().drop(LOAD_ID)
 
+    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace a result table, also by an empty result, and return it as stored."""
+        self.table(spec).replace(rows, even_by_none=True)
+        return self.read(spec)
+
 
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
