@@ -16,7 +16,7 @@ from cropledger.loads.weighings import (
     flag_keys,
     known_keys,
 )
-from cropledger.operators.joins import flag_known, totals_side_by_side
+from cropledger.operators.joins import flag_known, lookup, totals_side_by_side
 from cropledger.sources.warehouse import TableReader, TableSpec
 
 HARVEST_CHANGES = TableSpec(
@@ -106,6 +106,24 @@ def method_differences(typed: DataFrame, assigned: DataFrame) -> DataFrame:
     return rounded.where("typed_kg IS DISTINCT FROM assigned_kg").withColumn("verdict", verdict)
 
 
+def batch_mismatches(totals: DataFrame, batches: DataFrame) -> DataFrame:
+    """Loaded totals whose batch did not stand in that greenhouse on that day.
+
+    The loads check each key on its own, so they pass the number of an earlier batch, or a wrong year.
+    """
+    placed = ["batch_id", "gh_name"]
+    periods = batches.groupBy(*placed).agg(
+        F.min("batch_start_date").alias("start"), F.max("batch_end_date").alias("end")
+    )
+    problem = (
+        F.when(F.isnull("end"), "other_greenhouse")
+        .when(F.col("harvest_date") < F.col("start"), "before_sowing")
+        .when(F.col("harvest_date") > F.col("end"), "after_end")
+    )
+    checked = lookup(totals, periods, placed).where(problem.isNotNull())
+    return checked.select(*HARVEST_KEY, VARIANT, "bruto_kg", problem.alias("problem"))
+
+
 def _if_passed(kg: str, variant: str) -> Column:
     """A snapshot's weight and variant, or null where its variant is not known."""
     values = F.struct(F.round(kg, 3).alias("kg"), F.col(variant).alias("variant"))

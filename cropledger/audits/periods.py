@@ -7,7 +7,8 @@ from cropledger.functions.dates import OPEN_END, days_spanned, parse_date
 from cropledger.functions.rules import all_present
 from cropledger.loads.masters import type_batches
 from cropledger.loads.status import STAGE_KEY, STAGE_VALUES, type_stages
-from cropledger.operators.joins import join_periods, lookup
+from cropledger.operators.joins import lookup
+from cropledger.operators.periods import join_periods
 from cropledger.operators.sequences import with_neighbours
 from cropledger.sources.scratch import materialize
 

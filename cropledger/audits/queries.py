@@ -6,6 +6,7 @@ from cropledger.audits import bookings, estimates, harvest, keys, periods, profi
 from cropledger.loads.assignment import ASSIGNED_HARVEST
 from cropledger.loads.derived import derived_tables
 from cropledger.loads.harvest import HARVEST
+from cropledger.loads.masters import BATCHES
 from cropledger.loads.trial import EARLIER_CUTOFF, scratch_warehouse
 from cropledger.sources.staging import SYNCED_TABLES, Staging
 
@@ -98,5 +99,11 @@ def harvest_method_diff(spark: SparkSession, staging_dir: str) -> DataFrame:
     return harvest.method_differences(tables.read(HARVEST), tables.read(ASSIGNED_HARVEST))
 
 
+def harvest_batch_mismatches(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Passed totals whose batch grew in another greenhouse or at another time."""
+    tables = derived_tables(spark, staging_dir)
+    return harvest.batch_mismatches(tables.read(HARVEST), tables.read(BATCHES))
+
+
 def _inbound(spark: SparkSession, staging_dir: str) -> DataFrame:
     return Staging(spark, staging_dir).read("daily_inbound")

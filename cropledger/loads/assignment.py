@@ -17,7 +17,8 @@ from cropledger.loads.weighings import (
 )
 from cropledger.operators.cleaning import require_rows
 from cropledger.operators.duplicates import keep_smallest, keep_unrepeated
-from cropledger.operators.joins import join_periods, lookup
+from cropledger.operators.joins import lookup
+from cropledger.operators.periods import join_periods
 from cropledger.operators.quarantine import passed
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import TableReader, TableSpec
@@ -48,7 +49,7 @@ def assign_batches(inbound: DataFrame, masters: TableReader) -> DataFrame:
     batches = masters.read(BATCHES).select("batch_id", *planting, *period).distinct()
 
     totals = lookup(sku_totals(inbound), varieties, [VARIANT])
-    assigned = join_periods(totals, batches, planting, "harvest_date", period, keep="days")
+    assigned = join_periods(totals, batches, planting, "harvest_date", period, "left")
     return assigned.groupBy(*HARVEST_KEY, VARIANT).agg(
         F.max("bruto_kg").alias("bruto_kg"), F.min("vegetable_variety").alias("vegetable_variety")
     )

@@ -8,8 +8,9 @@ from cropledger.loads.harvest import HARVEST
 from cropledger.loads.masters import BATCHES, SKUS, VEGETABLES
 from cropledger.loads.status import STATUS
 from cropledger.loads.weighings import VARIANT
-from cropledger.operators.joins import join_periods, lookup
+from cropledger.operators.joins import lookup
 from cropledger.operators.merge import with_keys_of
+from cropledger.operators.periods import total_per_period
 from cropledger.sources.scratch import materialize
 from cropledger.sources.warehouse import TableReader
 
@@ -27,13 +28,13 @@ def harvest_per_batch(batches: DataFrame, tables: TableReader) -> DataFrame:
     """
     batch = ["batch_id", "gh_name", VARIETY, *PLANTING_VALUES]
     plantings = batches.groupBy(*batch).agg(F.count("*").alias("batch_copies"))
-    picked = join_periods(
+    picked = total_per_period(
         _harvest_per_variety(tables),
         plantings,
         ["gh_name", VARIETY],
         "harvest_date",
         ("transplant_date", "batch_end_date"),
-        keep="periods",
+        "bruto_kg",
     )
     totals = lookup(picked, _sold_varieties(tables), [VARIETY]).groupBy(
         "batch_id",

@@ -74,7 +74,7 @@ def train(cases: DataFrame) -> list[float]:
         F.col("actual_kg").alias("label"),
         (1 / F.col("baseline_kg")).alias("weight"),
     )
-    regression = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6)
+    regression = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False)
     return regression.fit(examples).coefficients.toArray().tolist()
 
 
@@ -84,12 +84,18 @@ def predict(coefficients: Sequence[float], cases: DataFrame) -> DataFrame:
     return cases.withColumn("forecast_kg", F.greatest(forecast, F.lit(0.0)))
 
 
-def publish_forecast(run: Run, cutoff: date) -> None:
+def forecast_weeks(inbound: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the weeks from the cutoff on, knowing only the weighings dated before it."""
-    cases = materialize(forecast_cases(run.staging.read("daily_inbound"), cutoff))
+    cases = materialize(forecast_cases(inbound, cutoff))
     weeks = predict(train(cases.where("origin < 0")), cases.where("origin = 0"))
-    dated = weeks.withColumn("week_start", F.date_add(F.lit(cutoff), F.col("ahead") * 7))
-    stored = run.warehouse.publish(HARVEST_FORECAST, dated)
+    week_start = F.date_add(F.lit(cutoff), F.col("ahead") * 7).alias("week_start")
+    return weeks.select("gh_name", week_start, "actual_kg", "baseline_kg", "forecast_kg")
+
+
+def publish_forecast(run: Run, cutoff: date) -> None:
+    """Store each active greenhouse's forecast for the four weeks from the cutoff on."""
+    weeks = forecast_weeks(run.staging.read("daily_inbound"), cutoff)
+    stored = run.warehouse.publish(HARVEST_FORECAST, weeks)
     errors = mean_absolute_errors(stored, "actual_kg", "forecast_kg", "baseline_kg")
     report_scores(run, "harvest_forecast", errors)
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from cropledger.functions.rules import all_of, all_present
 from cropledger.operators.cleaning import stack
 
-BLOCK_DAYS = 64
-TIME_BINS = 16
-
 
 def lookup(
     rows: DataFrame,
@@ -55,39 +52,3 @@ def totals_side_by_side(
     """
     rows = stack(side.select(*keys, F.col(value).alias(name)) for name, side in sides.items())
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sides])
-
-
-def join_periods(
-    days: DataFrame,
-    periods: DataFrame,
-    keys: Sequence[str],
-    day: str,
-    bounds: tuple[str, str],
-    keep: str | None = None,
-) -> DataFrame:
-    """Pair each row of ``days`` with the periods of its key that include it, both ends counted.
-
-    ``keep`` may be ``"days"`` or ``"periods"``, to keep that side's unmatched rows.
-
-    The calendar is cut into blocks, which are dealt out in turn to a fixed number of bins, and the
-    bin joins the key. A hot key is so spread over several tasks, and a day meets only the periods
-    that reach into its bin; even a period that runs until 2099 is copied just once per bin. Reduce
-    ``days`` to a few rows per key and day first: the calendar then bounds a period's partners.
-    """
-    start, end = (F.col(bound) for bound in bounds)
-    first = _block(start)
-    blocks = F.when(start <= end, F.sequence(first, F.least(_block(end), first + TIME_BINS - 1)))
-    periods = periods.withColumn("_bin", F.explode_outer(blocks))
-    periods = periods.withColumn("_bin", F.pmod("_bin", TIME_BINS))
-    days = days.withColumn("_bin", F.pmod(_block(F.col(day)), TIME_BINS))
-    left, right, how = {
-        None: (days, periods, "inner"),
-        "days": (days, periods, "left"),
-        "periods": (periods, days, "left"),
-    }[keep]
-    within = F.col(day).between(start, end)
-    return lookup(left, right, [*keys, "_bin"], how, where=within).drop("_bin")
-
-
-def _block(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / BLOCK_DAYS)

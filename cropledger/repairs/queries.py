@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.loads.derived import DerivedTables
+from cropledger.loads.harvest import HARVEST_ERRORS
 from cropledger.loads.trial import run_once
 from cropledger.repairs import identities, quarantine, suggestions
+from cropledger.repairs.root_causes import root_causes
 from cropledger.sources.staging import Staging
 
 
@@ -19,6 +22,12 @@ def inbound_quarantine_replay(spark: SparkSession, staging_dir: str) -> DataFram
     return recovered.unionByName(warehouse.read(quarantine.UNRECOVERED_HARVEST))
 
 
+def quarantine_root_causes(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The key values that hold harvest in quarantine, and whether their master row is to blame."""
+    staging = Staging(spark, staging_dir)
+    return root_causes(DerivedTables(staging).read(HARVEST_ERRORS), staging)
+
+
 def orphan_batch_suggestions(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The most likely intended batch for each unknown batch number."""
     staging = Staging(spark, staging_dir)

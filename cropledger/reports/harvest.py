@@ -12,7 +12,8 @@ from cropledger.loads.masters import unambiguous_batches
 from cropledger.loads.people import named_farmer
 from cropledger.loads.weighings import usable_weighings
 from cropledger.operators.duplicates import keep_unrepeated
-from cropledger.operators.joins import join_periods, lookup
+from cropledger.operators.joins import lookup
+from cropledger.operators.periods import join_periods
 from cropledger.operators.sequences import first_per_group
 
 
@@ -49,7 +50,7 @@ def by_farmer(inbound: DataFrame, spells: DataFrame) -> DataFrame:
         .agg(F.min("farmer_name").alias("farmer_name"))
     )
     days = _totals(usable_weighings(inbound), "gh_name", "harvest_date")
-    covered = join_periods(days, periods, ["gh_name"], "harvest_date", period, keep="days")
+    covered = join_periods(days, periods, ["gh_name"], "harvest_date", period, "left")
 
     newest = F.min(F.struct(F.datediff("harvest_date", "ho_date"), "farmer_name"))
     credited = covered.groupBy("gh_name", "harvest_date").agg(

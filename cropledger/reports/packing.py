@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from cropledger.functions.dates import month_start
 from cropledger.functions.numbers import is_positive
 from cropledger.functions.rules import all_present
-from cropledger.loads.packing import LOT_KEY, SORTING_RESULT
+from cropledger.loads.packing import LOT_KEY, SORTING_RESULT, failing_lots
 from cropledger.loads.weighings import usable_weighings
-from cropledger.operators.duplicates import keep_greatest
+from cropledger.operators.duplicates import is_repeated, keep_greatest
 from cropledger.operators.joins import totals_side_by_side
+from cropledger.operators.quarantine import FAILED_RULE
+from cropledger.sources.warehouse import TableReader
 
 # The packed shares of a day's harvest that count as the same weight on another scale.
 MATCHING_SHARES = (0.95, 1.05)
@@ -51,5 +53,14 @@ def monthly_waste(packing: DataFrame) -> DataFrame:
     )
 
 
+def broken_rules(packing: DataFrame, masters: TableReader) -> DataFrame:
+    """How many lots broke each rule per month of arrival, and how many of them are loaded anyway.
+
+    The error table itself gives the same description for every rule.
+    """
+    rules = failing_lots(packing, masters).groupBy(month_start("synced_at"), FAILED_RULE)
+    return rules.agg(F.count("*").alias("lots"), F.count_if(~is_repeated()).alias("loaded_anyway"))
+
+
 def _share_of_gross(waste: str) -> Column:
     return F.coalesce(F.sum(waste), F.lit(0.0)) / F.sum("bruto_kg")

@@ -47,6 +47,12 @@ def packing_waste_monthly(spark: SparkSession, staging_dir: str) -> DataFrame:
     return packing.monthly_waste(Staging(spark, staging_dir).read("packing_house"))
 
 
+def packing_rule_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The number of packing lots that broke each rule, month by month."""
+    lots = Staging(spark, staging_dir).read("packing_house")
+    return packing.broken_rules(lots, derived_tables(spark, staging_dir))
+
+
 def cogs_monthly_cost(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Material cost by month, site and category, with the change from the month before."""
     return costs.monthly_cost(derived_tables(spark, staging_dir).read(BOOKINGS))

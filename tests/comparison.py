@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB computes from the same staging tables."""
+"""Comparing Spark's results with expected rows, such as DuckDB's from the same staging tables."""
 
 import math
 from pathlib import Path
@@ -26,12 +26,14 @@ def staging_database(staging_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, staging_dir: str) -> None:
-    """The result has the statement's columns, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, sql: str, staging_dir: str) -> int:
+    """The result has the statement's columns, types and rows, in any order. Returns their number."""
     expected = staging_database(staging_dir).sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
+    rows = result.collect()
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -42,6 +44,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def stored_files(folder: str | Path) -> dict[Path, int]:
+    """The data files below a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -12,18 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cropledger.sources.staging import SCHEMAS
+from tests.frames import arrow_schema
 
 NAN, INFINITY = float("nan"), float("inf")
 
-ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-
 DAYS = [date(2023, 12, 30), date(2024, 2, 29), date(2024, 3, 1), date(2024, 12, 30)] + [
     date(2025, 1, 2) + timedelta(days=13 * step) for step in range(13)
 ]
@@ -103,22 +95,17 @@ SOUND_ROWS = {
 }
 
 
-def arrow_schema(table: str) -> pa.Schema:
-    """The declared schema of a staging table."""
-    fields = [field.split() for field in SCHEMAS[table].split(",")]
-    return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
-
-
 def write_table(folder: Path, table: str, rows: list[dict]) -> None:
     """Write a staging table; columns that a row leaves out are null."""
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), folder / f"{table}.parquet")
+    stored = pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[table]))
+    pq.write_table(stored, folder / f"{table}.parquet")
 
 
-def write_odd_tables(folder: Path, seed: int) -> str:
-    """Fill the folder with all twelve tables."""
+def write_odd_tables(folder: Path, seed: int, base: Path | None = None) -> str:
+    """Fill the folder with all twelve tables, on top of the rows of those in ``base``."""
     chance = random.Random(seed)
     for table, (count, columns) in VALUES.items():
-        names = arrow_schema(table).names
+        names = arrow_schema(SCHEMAS[table]).names
         rows = [
             {
                 name: chance.choice(odd if odd and chance.random() < 0.15 else usual)
@@ -128,6 +115,8 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         ]
         rows += chance.choices(rows, k=count // 8) + SOUND_ROWS.get(table, [])
         rows.append({"synced_at": datetime(2025, 2, 1)})
+        if base:
+            rows += pq.read_table(base / f"{table}.parquet").to_pylist()
         chance.shuffle(rows)
         write_table(folder, table, rows)
     return str(folder)
