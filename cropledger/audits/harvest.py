@@ -36,7 +36,9 @@ def step_counts(inbound: DataFrame, masters: TableReader) -> DataFrame:
     """
     days = distinct_weighings(inbound).groupBy(*HARVEST_KEY)
     totals = days.agg(
-        F.min(VARIANT).alias(VARIANT), F.sum("copies").alias("rows"), F.count("*").alias("weighings")
+        F.min(VARIANT).alias(VARIANT),
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("weighings"),
     )
     has_batch = F.isnotnull("batch_id")
     known = {name: F.col(f"{column}_known") for column, name in _INVALID_COUNTS.items()}
@@ -109,7 +111,7 @@ def method_differences(typed: DataFrame, assigned: DataFrame) -> DataFrame:
 def batch_mismatches(totals: DataFrame, batches: DataFrame) -> DataFrame:
     """Loaded totals whose batch did not stand in that greenhouse on that day.
 
-    The loads check each key on its own, so they pass the number of an earlier batch, or a wrong year.
+    The loads check each key on its own, so they pass an earlier batch's number or a wrong year.
     """
     placed = ["batch_id", "gh_name"]
     periods = batches.groupBy(*placed).agg(

@@ -14,7 +14,7 @@ from cropledger.sources.scratch import materialize
 
 
 def repeated_stages(log: DataFrame) -> DataFrame:
-    """The stage keys that occur more than once. One ``versions`` means that all are plain copies."""
+    """The stage keys that occur more than once. Those with one version are plain copies."""
     keyed = log.withColumn("start_date", parse_date("start_date")).where(all_present(STAGE_KEY))
     versions = keyed.groupBy(*STAGE_KEY, *STAGE_VALUES).agg(
         F.count("*").alias("copies"),
@@ -36,7 +36,8 @@ def timeline_faults(log: DataFrame) -> DataFrame:
     stages = type_stages(log).select(*batch, *order).where(all_present(batch + order)).distinct()
 
     end, next_start = F.col("end_date"), F.col("next.start_date")
-    problem = F.when(end == OPEN_END, "left_open").when(end < next_start, "gap").otherwise("overlap")
+    is_open = end == OPEN_END
+    problem = F.when(is_open, "left_open").when(end < next_start, "gap").otherwise("overlap")
     faults = with_neighbours(stages, batch, order, F.col("start_date")).where(end != next_start)
     return faults.select(
         *batch,
@@ -46,7 +47,7 @@ def timeline_faults(log: DataFrame) -> DataFrame:
         F.col("next.status").alias("next_status"),
         next_start.alias("next_start_date"),
         problem.alias("problem"),
-        F.when(end != OPEN_END, F.abs(F.datediff(next_start, end))).alias("days_off"),
+        F.when(~is_open, F.abs(F.datediff(next_start, end))).alias("days_off"),
     )
 
 

@@ -91,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def timed(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
         time = {"type": datetime.fromisoformat, "metavar": "TIME"}
-        sub.add_argument("--run-time", default=farm_now(), help="names the run; default now", **time)
+        sub.add_argument("--run-time", help="identifies the run; the default is now", **time)
+        sub.set_defaults(run_time=farm_now())
         sub.add_argument("--since", help="merge the log rows synced from then on", **time)
         sub.add_argument("--until", help="merge the log rows synced before then", **time)
         return sub

@@ -14,21 +14,22 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def definition(name: str) -> str:
     """A self-contained statement for the result called ``name``."""
-    steps = ",\n".join(f"{step} AS (\n{_files()[step].read_text('utf-8')})" for step in _steps(name))
+    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _steps(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 def has_definition(name: str) -> bool:
     """Whether SQL states the result called ``name``. Estimates, samples and models have none."""
-    return name in _files()
+    return name in _texts()
 
 
 def _steps(name: str) -> list[str]:
-    lines = _USES.findall(_files()[name].read_text("utf-8"))
+    lines = _USES.findall(_texts()[name])
     earlier = [step for line in lines for used in line.split(", ") for step in _steps(used)]
     return list(dict.fromkeys([*earlier, name]))
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def _texts() -> dict[str, str]:
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {file.stem: file.read_text("utf-8") for file in files}

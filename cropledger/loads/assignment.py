@@ -1,6 +1,6 @@
 """A trial harvest table whose batches are assigned by date instead of the hand-typed number."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_present
@@ -16,7 +16,7 @@ from cropledger.loads.weighings import (
     type_weighings,
 )
 from cropledger.operators.cleaning import require_rows
-from cropledger.operators.duplicates import keep_smallest, keep_unrepeated
+from cropledger.operators.duplicates import keep_smallest
 from cropledger.operators.joins import lookup
 from cropledger.operators.periods import join_periods
 from cropledger.operators.quarantine import passed
@@ -38,36 +38,42 @@ def sku_totals(inbound: DataFrame) -> DataFrame:
     return weighings.groupBy("harvest_date", "gh_name", VARIANT).agg(total)
 
 
-def assign_batches(inbound: DataFrame, masters: TableReader) -> DataFrame:
-    """Give each SKU total to every batch that grew its variety in that greenhouse on that day.
+def pair_with_batches(inbound: DataFrame, masters: TableReader) -> DataFrame:
+    """Pair each SKU total with every batch that grew its variety in that greenhouse on that day.
 
     Overlapping batches each get the full weight, and a total without a batch keeps a null one.
     The batches do not depend on the single weighing, so weighings are totalled before any join.
+    A batch that is listed with several periods or varieties may be paired several times.
     """
     varieties = masters.read(SKUS).select(VARIANT, "vegetable_variety").distinct()
     planting, period = ["gh_name", "vegetable_variety"], ("batch_start_date", "batch_end_date")
     batches = masters.read(BATCHES).select("batch_id", *planting, *period).distinct()
 
     totals = lookup(sku_totals(inbound), varieties, [VARIANT])
-    assigned = join_periods(totals, batches, planting, "harvest_date", period, "left")
-    return assigned.groupBy(*HARVEST_KEY, VARIANT).agg(
-        F.max("bruto_kg").alias("bruto_kg"), F.min("vegetable_variety").alias("vegetable_variety")
-    )
+    return join_periods(totals, batches, planting, "harvest_date", period, "left").drop(*period)
+
+
+def assign_batches(inbound: DataFrame, masters: TableReader) -> DataFrame:
+    """One row per SKU total and batch that it is paired with, with the first of its varieties."""
+    pairs = pair_with_batches(inbound, masters).groupBy(*HARVEST_KEY, VARIANT)
+    return pairs.agg(F.max("bruto_kg").alias("bruto_kg"), _first_variety())
 
 
 def backfill_assigned_harvest(run: Run) -> None:
     """Append assigned SKU totals, discarding those without a batch or with a repeated weight."""
-    totals = assign_batches(run.window.select(_assignable(run)), run.masters)
-    unrepeated = keep_unrepeated(totals.where(all_present(WEIGHING_KEY)), WEIGHING_KEY)
-    with cached(check_harvest(unrepeated, run.masters)) as checked:
+    pairs = pair_with_batches(run.window.select(_assignable(run)), run.masters)
+    weights = pairs.where(all_present(WEIGHING_KEY)).groupBy(*WEIGHING_KEY)
+    one_sku = (F.min(VARIANT) == F.max(VARIANT)).alias("one_sku")
+    totals = weights.agg(F.min(VARIANT).alias(VARIANT), _first_variety(), one_sku).where("one_sku")
+    with cached(check_harvest(totals, run.masters)) as checked:
         run.append(ASSIGNED_HARVEST, passed(checked))
         quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
 
 
 def check_assigned_totals(inbound: DataFrame, masters: TableReader) -> DataFrame:
     """Assign batches and check the totals. Of two SKUs with the same weight, the first counts."""
-    totals = assign_batches(inbound, masters).where(all_present(REQUIRED))
-    return check_harvest(keep_smallest(totals, WEIGHING_KEY, by=[VARIANT]), masters)
+    pairs = pair_with_batches(inbound, masters).where(all_present(REQUIRED))
+    return check_harvest(keep_smallest(pairs, WEIGHING_KEY, by=[VARIANT]), masters)
 
 
 def upsert_assigned_harvest(run: Run) -> None:
@@ -78,6 +84,10 @@ def upsert_assigned_harvest(run: Run) -> None:
         quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
 
 
+def _first_variety() -> Column:
+    return F.min("vegetable_variety").alias("vegetable_variety")
+
+
 def _assignable(run: Run) -> DataFrame:
     """The weighings that name a SKU. The assignment has rows exactly if there is one of these."""
     named = run.staging.read("daily_inbound").where(all_present(["sku_name"]))

@@ -18,6 +18,7 @@ from cropledger.loads.weighings import (
 )
 from cropledger.operators.merge import with_keys_of
 from cropledger.operators.quarantine import passed, rejected
+from cropledger.operators.screening import screen
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SyncWindow
 from cropledger.sources.warehouse import TableSpec
@@ -67,17 +68,19 @@ def upsert_harvest(run: Run) -> None:
 
 
 def report_harvest_errors(run: Run) -> None:
-    """Quarantine the totals that the nightly merge would reject, leaving the harvest table alone."""
+    """Quarantine the totals that the nightly merge would reject, without merging any."""
     inbound = days_with_new_rows(run.staging.require("daily_inbound"), run.window)
     quarantine(run, check_harvest(daily_totals(inbound), run.masters))
 
 
 def days_with_new_rows(inbound: DataFrame, window: SyncWindow) -> DataFrame:
     """All weighings so far of each greenhouse and day that got a row within the window."""
-    so_far = SyncWindow(until=window.until).select(inbound)
+    new = window.select(inbound)
     if window.since is None:
-        return so_far
-    return with_keys_of(so_far, window.select(inbound), ["harvest_date", "gh_name"])
+        return new
+    day = ["harvest_date", "gh_name"]
+    earlier = screen(SyncWindow(until=window.since).select(inbound), new, day).candidates
+    return new.unionByName(with_keys_of(earlier, new, day))
 
 
 def rebuild_harvest(run: Run) -> None:

@@ -4,7 +4,8 @@ WITH accepted AS (
     FROM cleaned_stages
     WHERE batch_id IN (SELECT batch_id FROM clean_batches)
     QUALIFY gh_name IS NULL OR vegetable_variety IS NULL OR start_date IS NULL
-        OR count(*) OVER (PARTITION BY early, batch_id, gh_name, vegetable_variety, start_date) = 1),
+        OR count(*) OVER (
+            PARTITION BY early, batch_id, gh_name, vegetable_variety, start_date) = 1),
 a AS (SELECT * EXCLUDE (early) FROM accepted WHERE early),
 b AS (SELECT * EXCLUDE (early) FROM accepted WHERE NOT early),
 changed AS (

@@ -34,5 +34,5 @@ def report_scores(run: Run, model: str, scores: Mapping[str, float | None]) -> N
         F.struct(F.lit(metric).alias("metric"), F.lit(value).cast("double").alias("value"))
         for metric, value in scores.items()
     ]
-    one_row = run.warehouse.spark.range(1, numPartitions=1)
-    run.append(MODEL_SCORES, one_row.select(F.lit(model).alias("model"), F.inline(F.array(entries))))
+    rows = run.warehouse.spark.tvf.inline(F.array(entries))
+    run.append(MODEL_SCORES, rows.withColumn("model", F.lit(model)))

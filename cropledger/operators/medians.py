@@ -31,8 +31,8 @@ def median_and_deviation(
         return _clamp(values, keys, large, largest) if largest else values
 
     values = rows.select(*keys, F.col(value).alias("value"))
-    centres = narrowed(values).groupBy(*keys)
-    medians = materialize(centres.agg(F.count("*").alias("size"), F.median("value").alias("median")))
+    size, median = F.count("*").alias("size"), F.median("value").alias("median")
+    medians = materialize(narrowed(values).groupBy(*keys).agg(size, median))
 
     distances = lookup(values, medians, keys).withColumn("value", F.expr("abs(value - median)"))
     spreads = narrowed(distances).groupBy(*keys, "size", "median")

@@ -1,7 +1,8 @@
 """The meaning of SQL ``MERGE`` for tables that have no row-level updates.
 
-Stored and incoming rows meet in left and anti joins. Unlike a full outer join, those can
-broadcast a small delivery and can be split on a hot key.
+Stored rows are screened first, so that few of those which a delivery leaves alone are shuffled.
+The rest meet the incoming rows in left and anti joins, which unlike a full outer join can be split
+on a hot key.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.rules import any_of
+from cropledger.operators.cleaning import stack
 from cropledger.operators.joins import lookup
+from cropledger.operators.screening import screen
 
 
 def upsert(
@@ -27,8 +30,8 @@ def upsert(
     those columns differs with both values non-null. Of several incoming rows for one stored row,
     the greatest by ``prefer`` wins; without ``prefer`` that is an error, as it is in SQL.
     """
-    offered = F.struct(*dict.fromkeys([*prefer, *update, *if_changed]))
-    offers = incoming.groupBy(*keys).agg(F.max(offered).alias("_new"), F.count("*").alias("_offers"))
+    best = F.max(F.struct(*dict.fromkeys([*prefer, *update, *if_changed])))
+    offers = incoming.groupBy(*keys).agg(best.alias("_new"), F.count("*").alias("_offers"))
 
     applies = F.isnotnull("_offers")
     if if_changed:
@@ -37,35 +40,28 @@ def upsert(
         complaint = F.concat(F.lit("Several incoming rows match "), F.to_json(F.struct(*keys)))
         applies = F.when(F.col("_offers") > 1, F.raise_error(complaint)).otherwise(applies)
 
-    matched = lookup(stored, offers, keys).withColumn("_applies", applies)
+    candidates, untouched = screen(stored, incoming, keys)
+    matched = lookup(candidates, offers, keys).withColumn("_applies", applies)
     updated = matched.withColumns(
         {
             name: F.when(F.col("_applies"), F.col(f"_new.{name}")).otherwise(F.col(name))
             for name in update
         }
     )
-    inserted = not_yet_stored(incoming, stored, keys)
-    return updated.select(*stored.columns).unionByName(inserted.select(*stored.columns))
+    inserted = without_keys_of(incoming, candidates, keys)
+    return stack(part.select(*stored.columns) for part in (untouched, updated, inserted))
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows after each incoming key's rows replaced all stored rows of that key."""
-    return without_keys_of(stored, incoming, keys).unionByName(incoming.select(*stored.columns))
+    candidates, untouched = screen(stored, incoming, keys)
+    kept = without_keys_of(candidates, incoming, keys)
+    return stack([untouched, kept, incoming.select(*stored.columns)])
 
 
-def not_yet_stored(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """The incoming rows with a new key. If they are few, the stored rows are not shuffled."""
-    met_again = with_keys_of(stored, incoming, keys, nulls_match)
-    return without_keys_of(incoming, met_again, keys, nulls_match)
-
-
-def with_keys_of(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "semi", nulls_match)
+    return lookup(rows, others.select(*keys).distinct(), keys, "semi")
 
 
 def without_keys_of(

@@ -26,7 +26,7 @@ def join_periods(
     bounds: tuple[str, str],
     how: str = "inner",
 ) -> DataFrame:
-    """Pair each day with its key's periods that include it. A ``left`` join keeps other days too."""
+    """Pair each day with its key's periods that include it. A ``left`` join keeps all days."""
     days, periods = _bin_days(days, day), _bin_periods(periods, bounds)
     return lookup(days, periods, [*keys, "_bin"], how, where=_within(day, bounds)).drop("_bin")
 

@@ -1,0 +1,44 @@
+"""Keeping most of a large table out of a join that concerns few of its rows."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At most this many pairs of 64-bit numbers are broadcast, however many keys they describe.
+FILTER_WORDS = 2**20
+
+# A key's hash picks a word by its low bits, and three bits of that word by its high ones.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (46, 52, 58))
+
+
+class Screened(NamedTuple):
+    """The rows whose key may be one of those looked for, and the rows whose key is none of them."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def screen(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> Screened:
+    """Split the rows by a Bloom filter of the ``wanted`` keys, without shuffling them.
+
+    The candidates still need an exact join. Of the rows that are not wanted, about 1% get among
+    them at five million keys and 5% at ten million. A filter that is full lets every row through.
+    """
+    types = dict(rows.dtypes)
+
+    def hashed(side: DataFrame) -> DataFrame:
+        key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+        place = {"_word": F.pmod("_hash", words), "_bits": F.expr(_KEY_BITS)}
+        return side.withColumn("_hash", key_hash).withColumns(place)
+
+    bloom_filter = hashed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    probed = hashed(rows).join(F.broadcast(bloom_filter), "_word", "left")
+    is_candidate = F.expr("(_bits & _set) <=> _bits")
+    return Screened(
+        probed.where(is_candidate).select(*rows.columns),
+        probed.where(~is_candidate).select(*rows.columns),
+    )

@@ -1,12 +1,15 @@
 """Finding the entries that are within a few typing slips of a text, without trying them all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.operators.joins import lookup
 
 MAX_EDITS = 2
 
+# The entries of one group and length.
+_SHELF = ("group", "length")
+
 
 def near_matches(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """Every ``text`` and ``entry`` of one ``group`` that are at most two edits apart.
@@ -19,31 +22,34 @@ def near_matches(texts: DataFrame, entries: DataFrame) -> DataFrame:
     than that, comparing them directly is cheaper. Either way no match is missed, and the work per
     text depends on its length and its matches, not on the size of its group.
     """
-    shelf = ["group", "length"]
     shelved = entries.withColumn("length", F.length("entry"))
     crowded = F.count("*") > F.pow("length", 2) / 2
-    shelves = shelved.groupBy(*shelf).agg(crowded.alias("crowded"))
-
-    def with_keys(rows: DataFrame, column: str) -> DataFrame:
-        remnants = F.when(F.col("crowded"), _remnants(column)).otherwise(F.array(F.lit("")))
-        exploded = lookup(rows, shelves, shelf, "inner").withColumn("remnant", F.explode(remnants))
-        return exploded.select("group", column, F.xxhash64("length", "remnant").alias("key"))
+    shelves = shelved.groupBy(*_SHELF).agg(crowded.alias("crowded"))
 
     near_lengths = F.sequence(F.length("text") - MAX_EDITS, F.length("text") + MAX_EDITS)
-    probes = with_keys(texts.withColumn("length", F.explode(near_lengths)), "text")
-    pairs = lookup(probes, with_keys(shelved, "entry"), ["group", "key"], "inner")
+    probes = _with_keys(texts.withColumn("length", F.explode(near_lengths)), "text", shelves)
+    # Spark's size estimates overlook how remnants multiply, so neither side may be broadcast.
+    index = _with_keys(shelved, "entry", shelves).hint("merge")
+    pairs = lookup(probes, index, ["group", "key"], "inner")
     distance = F.levenshtein("text", "entry", MAX_EDITS).alias("distance")
     return pairs.select("group", "text", "entry", distance).where("distance >= 0").distinct()
 
 
-def _remnants(column: str) -> Column:
-    """The distinct texts that are left after deleting up to :data:`MAX_EDITS` characters."""
+def _with_keys(rows: DataFrame, column: str, shelves: DataFrame) -> DataFrame:
+    """Each row once per remnant on a crowded shelf, and once under a common key on any other."""
+    # The join gathers a crowded shelf in few tasks, so its rows are spread before they multiply.
+    spread = lookup(rows, shelves, _SHELF, "inner").repartition("group", column)
+    remnants = spread.withColumns(
+        {"remnant": F.when(F.col("crowded"), F.col(column)).otherwise(""), "start": F.lit(1)}
+    )
+    for _ in range(MAX_EDITS):
+        remnants = _delete_one_or_none(remnants)
+    return remnants.select("group", column, F.xxhash64("length", "remnant").alias("key"))
 
-    def itself_or_one_shorter(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
 
-    remnants = F.array(column)
-    for _ in range(MAX_EDITS):
-        remnants = F.array_distinct(F.flatten(F.transform(remnants, itself_or_one_shorter)))
-    return remnants
+def _delete_one_or_none(rows: DataFrame) -> DataFrame:
+    """Delete each character from ``start`` on in turn; of a run of equal ones, only the first."""
+    places = rows.withColumn("place", F.expr("explode(sequence(start, length(remnant) + 1))"))
+    return places.where(
+        "place = start OR substr(remnant, place, 1) != substr(remnant, place - 1, 1)"
+    ).withColumns({"remnant": F.overlay("remnant", F.lit(""), "place", 1), "start": F.col("place")})

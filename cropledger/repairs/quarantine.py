@@ -32,7 +32,10 @@ UNRECOVERED_HARVEST = TableSpec("unrecovered_harvest", RECOVERED_HARVEST.schema)
 
 # Each job's error table, and the names that its columns have in the work list.
 _ERROR_TABLES = {
-    "inbound_daily_errors": (HARVEST_ERRORS, {"batch_number": "batch_id", "error_reason": "reason"}),
+    "inbound_daily_errors": (
+        HARVEST_ERRORS,
+        {"batch_number": "batch_id", "error_reason": "reason"},
+    ),
     "gh_master_load": (GREENHOUSE_ERRORS, {"gh_code": "gh_name"}),
     "batch_master_load": (BATCH_ERRORS, {"error_type": "reason"}),
     "gh_status_load": (STATUS_ERRORS, {"error_flag": "reason"}),

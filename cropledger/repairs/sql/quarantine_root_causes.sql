@@ -6,7 +6,8 @@ WITH faults (column_name, key_value, in_sheet, error_reason, kg) AS (
     UNION ALL
     SELECT
         'harvest_variant_name', harvest_variant_name,
-        harvest_variant_name IN (SELECT sku_variant_name FROM harvest_master), error_reason, bruto_kg
+        harvest_variant_name IN (SELECT sku_variant_name FROM harvest_master),
+        error_reason, bruto_kg
     FROM inbound_daily_errors WHERE error_reason LIKE '%variant name%'
     UNION ALL
     SELECT

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins carry no broadcast hints. Spark broadcasts a side only if it is under its size
+    # No table carries a broadcast hint. Spark broadcasts one only if it is under its size
     # threshold, and otherwise splits the partitions of hot keys at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -99,7 +99,7 @@ class Table:
         self._save(self._arranged(rows), mode)
 
     def _write_and_list(self, rows: DataFrame) -> set:
-        """Overwrite the partitions that get rows, and tell which those were without a second pass."""
+        """Overwrite the partitions that get rows, and name them without a second pass."""
         seen = Observation()
         self._save(self._arranged(rows).observe(seen, F.collect_set(self._partition).alias("all")))
         return set(seen.get["all"])

@@ -67,5 +67,5 @@ def _update_alerts(table: Table, changed: DataFrame) -> None:
     picks = changed.where(all_present([*PICK, "weighed_at"]))
     fallen_due = table.read().where(F.isnull("alert") & is_missing)
     months = table.partitions_of(stack([picks, fallen_due]))
-    current = replace_keys(table.read(months).drop("alert"), picks, PICK)
-    table.replace_partitions(current.where(is_late | is_unpacked).withColumn("alert", alert), months)
+    current = replace_keys(table.read(months).drop("alert"), picks, PICK).withColumn("alert", alert)
+    table.replace_partitions(current.where(is_late | is_unpacked), months)

@@ -24,8 +24,9 @@ from cropledger.loads.weighings import (
     type_weighings,
 )
 from cropledger.operators.duplicates import keep_smallest
-from cropledger.operators.merge import not_yet_stored, replace_keys, with_keys_of
+from cropledger.operators.merge import replace_keys, without_keys_of
 from cropledger.operators.quarantine import passed, rejected
+from cropledger.operators.screening import screen
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import LOAD_ID, Table, TableSpec
 from cropledger.streaming.feed import Feed
@@ -83,7 +84,9 @@ def keep_harvest_current(feed: Feed) -> StreamingQuery:
         with cached(weighings.distinct()) as delivered:
             _append_unseen(counted, delivered, key, load_id)
             months = counted.read(counted.partitions_of(delivered))
-            totals = total_per_day(collapse_copies(with_keys_of(months, delivered, HARVEST_KEY)))
+            # The screen passes whole days. The odd day too many is totalled to what it was.
+            days = screen(months, delivered, HARVEST_KEY).candidates
+            totals = total_per_day(collapse_copies(days))
             checked = check_harvest(totals, feed.masters).withColumn(LOAD_ID, F.lit(load_id))
             with cached(checked):
                 feed.warehouse.table(LIVE_HARVEST).merge(checked, HARVEST_KEY, replace_keys)
@@ -98,5 +101,6 @@ def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], load_id: s
         table.append(rows, load_id)
         return
     earlier = table.read(table.partitions_of(rows)).where(F.col(LOAD_ID) != load_id)
-    with cached(not_yet_stored(rows, earlier, key, nulls_match=True)) as unseen:
+    similar = screen(earlier, rows, key).candidates
+    with cached(without_keys_of(rows, similar, key, nulls_match=True)) as unseen:
         table.append(unseen, load_id)

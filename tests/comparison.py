@@ -27,7 +27,7 @@ def staging_database(staging_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, staging_dir: str) -> int:
-    """The result has the statement's columns, types and rows, in any order. Returns their number."""
+    """The result has the statement's columns, types and rows. Returns the number of rows."""
     expected = staging_database(staging_dir).sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))

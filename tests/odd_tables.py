@@ -21,19 +21,23 @@ DAYS = [date(2023, 12, 30), date(2024, 2, 29), date(2024, 3, 1), date(2024, 12,
 ]
 ODD_DAYS = [None, date(2004, 5, 6), date(2042, 1, 1), date(2099, 12, 30), date(2099, 12, 31)]
 BAD_DATE_TEXTS = ["", "31/01/2024", "2024-02-30", "2024-3-1", " 2024-03-01", "2024-03-01\n", "2024"]
-
-# Each column's usual values and its odd ones.
-DATE = DAYS, ODD_DAYS
-DATE_TEXT = [str(day) for day in DAYS], [None, "0000-01-01", "2004-05-06", *BAD_DATE_TEXTS]
-END_TEXT = [None] * 6 + DATE_TEXT[0][6:], DATE_TEXT[1] + ["2099-12-31"]
-SYNCED_AT = [datetime(2024, 3, 2, 8), datetime(2024, 12, 31, 23, 59, 59, 999999)] * 2 + [
+TIMES = [datetime(2024, 3, 2, 8), datetime(2024, 12, 31, 23, 59, 59, 999999)] * 2 + [
     datetime(2025, 1, 1),
     datetime(2025, 1, 4),
     datetime(2025, 1, 13),
     datetime(2025, 3, 9, 2, 30),
     datetime(2025, 6, 30, 12),
-], []
-GREENHOUSE = ["G1"] * 4 + ["G2", "G3", "G4"], [None, "", "g1", " G1", "G2\xa0", "G\xa0 3", "G9", "X1"]
+]
+
+# Each kind of column's usual values and its odd ones.
+DATE = DAYS, ODD_DAYS
+DATE_TEXT = [str(day) for day in DAYS], [None, "0000-01-01", "2004-05-06", *BAD_DATE_TEXTS]
+END_TEXT = [None] * 6 + DATE_TEXT[0][6:], DATE_TEXT[1] + ["2099-12-31"]
+SYNCED_AT = TIMES, []
+GREENHOUSE = (
+    ["G1"] * 4 + ["G2", "G3", "G4"],
+    [None, "", "g1", " G1", "G2\xa0", "G\xa0 3", "G9", "X1"],
+)
 BATCH = ["B1"] * 3 + [f"B{n}" for n in range(2, 9)], [None, "", "b1", "B1 ", "B  2", "B🌶", "Z999"]
 VARIETY = ["V1", "V1", "V2", "V3"], [None, "", "V1 ", "V4", "V9"]
 VARIANT = ["S1", "S1", "S2", "S3", "S4"], [None, "", "s1", " S2", "S￮", "S🌶", "S_G1"]
@@ -46,34 +50,69 @@ LABEL = ["a", "b"], [None, "", " "]
 NOTE = ["ok", None], ["", ' a "b", c\\', "two\nlines", "cr\r\nlf\r", "\\N", '"', "#", "é" * 5000]
 UNIT = ["g", "kg", "sack", "pallet"], [None, "", "loop", "pool", "stray"]
 SKU_CODE = [f"C{n}" for n in range(6)], [None, ""]
+TABLE_COUNT = ["12", " -3.9 ", "+.5", "7."], [None, "", "1e2", "8 tables"]
+
+ROW_COUNTS = {
+    "daily_inbound": 900,
+    "packing_house": 500,
+    "cogs_transaction": 300,
+    "gh_status": 700,
+    "batch_master": 70,
+    "gh_construction": 25,
+    "pic_allocation": 40,
+    "mitra_group": 60,
+    "harvest_master": 25,
+    "vegetable_master": 12,
+    "cogs_uom": 12,
+    "ideal_yield": 60,
+}
 
+# The values of each column, in any table or in the one named. Other columns hold a LABEL.
 VALUES = {
-    "daily_inbound": (900, [DATE_TEXT, BATCH, GREENHOUSE, VARIANT, PERSON,
-                            (WEIGHT[0], WEIGHT[1] + [INFINITY]), SYNCED_AT]),
-    "packing_house": (500, [(DAYS[3:6], ODD_DAYS), (DAYS[3:5], ODD_DAYS), GREENHOUSE, VARIANT,
-                            PRODUCT, (WEIGHT[0][:3], WEIGHT[1]), WEIGHT, WEIGHT, WEIGHT, SYNCED_AT]),
-    "cogs_transaction": (300, [([f"U{n}" for n in range(90)], [None, "", " "]), PRODUCT, LABEL,
-                               LABEL, GREENHOUSE, DATE, ([1, 2, 3], [None, 13]), AMOUNT, UNIT, LABEL,
-                               LABEL, AMOUNT, AMOUNT, LABEL, AMOUNT, AMOUNT, LABEL, SYNCED_AT]),
-    "gh_status": (700, [BATCH, GREENHOUSE, (["growing", "finished", "exterminated"], [None, ""]),
-                        (DATE_TEXT[0][5:10], DATE_TEXT[1]), END_TEXT, VARIETY, PERSON, PERSON,
-                        PERSON, WEIGHT, LABEL, NOTE, PLANTS, SYNCED_AT]),
-    "batch_master": (70, [(BATCH[0][3:] + [f"B{n}" for n in range(10, 20)], BATCH[1][:2]),
-                          GREENHOUSE, VARIETY, DATE_TEXT, DATE_TEXT, END_TEXT, PLANTS]),
-    "gh_construction": (25, [LABEL, LABEL, LABEL, (["House", "G9"], [None, ""]), LABEL, WEIGHT,
-                             WEIGHT, (["12", " -3.9 ", "+.5", "7."], [None, "", "1e2", "8 tables"]),
-                             ([500, 800], [None, 0]), LABEL, LABEL,
-                             ([f"X{n}" for n in range(9)], [None, " G1", "G\xa0 3", "G2 "]),
-                             ([f"X{n}" for n in range(14)], [None, "G1"]), LABEL, LABEL]),
-    "pic_allocation": (40, [GREENHOUSE, PERSON, PERSON, PERSON, DATE, (DAYS[8:] + ODD_DAYS * 2, [])]),
-    "mitra_group": (60, [(list(range(30)), [None, -(2**62)]),
-                         ([f"Farmer {n}" for n in range(25)], PERSON[1]), LABEL, DATE_TEXT, END_TEXT]),
-    "harvest_master": (25, [SKU_CODE, VARIANT, PRODUCT, LABEL, VARIETY, LABEL, LABEL, LABEL]),
-    "vegetable_master": (12, [VARIETY, (["Red Big Chili X", "Hot Green Rawit Chili\rY\nZ",
-                                         "Tomato Cherry", "Kale"], [None, "red big chili"]),
-                              LABEL, ([40], [None])]),
-    "cogs_uom": (12, [(["U5", "U6"], [None]), UNIT, LABEL, UNIT, LABEL, LABEL, AMOUNT]),
-    "ideal_yield": (60, [([*range(11, 200, 13), *range(0, 200, 13)], [None, -13]), AMOUNT, AMOUNT]),
+    **dict.fromkeys(["harvest_date", "batch_start_date", "transplant_date"], DATE_TEXT),
+    **dict.fromkeys(["end_date", "batch_end_date"], END_TEXT),
+    **dict.fromkeys(["usage_date", "hand_over_date"], DATE),
+    **dict.fromkeys(["batch_id", "batch_number"], BATCH),
+    **dict.fromkeys(["gh_name", "gh_actual", "usage_location"], GREENHOUSE),
+    **dict.fromkeys(["vegetable_variety", "vegetable_variant"], VARIETY),
+    **dict.fromkeys(["harvest_variant_name", "sku_variant_name"], VARIANT),
+    **dict.fromkeys(["harvest_name_final", "item_name", "sku_name"], PRODUCT),
+    **dict.fromkeys(["harvester_name", "leader", "block_leader", "agronomist"], PERSON),
+    **dict.fromkeys(["pic", "pic_1", "pic_2"], PERSON),
+    **dict.fromkeys(["netto_kg", "waste_tangkai", "waste_buah_busuk"], WEIGHT),
+    **dict.fromkeys(["actual_harvest", "area_sqm", "gable"], WEIGHT),
+    **dict.fromkeys(["actual_population", "number_population"], PLANTS),
+    **dict.fromkeys(["quantity_used", "unit_price", "usage_value", "kurs", "final_usage"], AMOUNT),
+    **dict.fromkeys(["rate_conv", "gh_yield", "cumulative_yield"], AMOUNT),
+    **dict.fromkeys(["units", "unit_name_yes", "unit_name_conv"], UNIT),
+    "synced_at": SYNCED_AT,
+    "daily_inbound.sku_name": VARIANT,
+    "daily_inbound.bruto_kg": (WEIGHT[0], WEIGHT[1] + [INFINITY]),
+    "packing_house.bruto_kg": (WEIGHT[0][:3], WEIGHT[1]),
+    "tanggal_proses": (DAYS[3:6], ODD_DAYS),
+    "tanggal_panen": (DAYS[3:5], ODD_DAYS),
+    "usage_id": ([f"U{n}" for n in range(90)], [None, "", " "]),
+    "usage_month": ([1, 2, 3], [None, 13]),
+    "status": (["growing", "finished", "exterminated"], [None, ""]),
+    "start_date": (DATE_TEXT[0][5:10], DATE_TEXT[1]),
+    "remarks": NOTE,
+    "batch_master.batch_id": (BATCH[0][3:] + [f"B{n}" for n in range(10, 20)], BATCH[1][:2]),
+    "nama_gh": (["House", "G9"], [None, ""]),
+    "table_count": TABLE_COUNT,
+    "holes_or_polybag": ([500, 800], [None, 0]),
+    "gh_code": ([f"X{n}" for n in range(9)], [None, " G1", "G\xa0 3", "G2 "]),
+    "gh_code_lama": ([f"X{n}" for n in range(14)], [None, "G1"]),
+    "end_date_helper": (DAYS[8:] + ODD_DAYS * 2, []),
+    "id_farmer": (list(range(30)), [None, -(2**62)]),
+    "farmer_name": ([f"Farmer {n}" for n in range(25)], PERSON[1]),
+    "sku_code": SKU_CODE,
+    "vegetable_subcategory": (
+        ["Red Big Chili X", "Hot Green Rawit Chili\rY\nZ", "Tomato Cherry", "Kale"],
+        [None, "red big chili"],
+    ),
+    "days_to_panen": ([40], [None]),
+    "unit_id": (["U5", "U6"], [None]),
+    "days_from_transplant": ([*range(11, 200, 13), *range(0, 200, 13)], [None, -13]),
 }
 
 # Sound rows, so that the odd ones have something to match.
@@ -84,13 +123,24 @@ SOUND_ROWS = {
         {"gh_code": "G3", "gh_code_lama": "G3", "site": "a", "phase": "b", "area_sqm": 50.0},
     ],
     "batch_master": [
-        {"batch_id": "B1", "gh_name": "G1", "vegetable_variety": "V1", "number_population": 90.0,
-         "batch_start_date": "2024-12-01", "transplant_date": "2024-12-20"},
+        {
+            "batch_id": "B1",
+            "gh_name": "G1",
+            "vegetable_variety": "V1",
+            "number_population": 90.0,
+            "batch_start_date": "2024-12-01",
+            "transplant_date": "2024-12-20",
+        },
     ],
     "cogs_uom": [
         {"unit_id": "U1", "unit_name_yes": unit, "unit_name_conv": target, "rate_conv": rate}
-        for unit, target, rate in [("g", "g", 3.0), ("kg", "g", 1000.0), ("sack", "kg", 25.0),
-                                   ("loop", "pool", 2.0), ("pool", "loop", 0.5)]
+        for unit, target, rate in [
+            ("g", "g", 3.0),
+            ("kg", "g", 1000.0),
+            ("sack", "kg", 25.0),
+            ("loop", "pool", 2.0),
+            ("pool", "loop", 0.5),
+        ]
     ],
 }
 
@@ -104,15 +154,14 @@ def write_table(folder: Path, table: str, rows: list[dict]) -> None:
 def write_odd_tables(folder: Path, seed: int, base: Path | None = None) -> str:
     """Fill the folder with all twelve tables, on top of the rows of those in ``base``."""
     chance = random.Random(seed)
-    for table, (count, columns) in VALUES.items():
-        names = arrow_schema(SCHEMAS[table]).names
-        rows = [
-            {
-                name: chance.choice(odd if odd and chance.random() < 0.15 else usual)
-                for name, (usual, odd) in zip(names, columns, strict=True)
-            }
-            for _ in range(count)
-        ]
+
+    def draw(table: str, column: str):
+        usual, odd = VALUES.get(f"{table}.{column}") or VALUES.get(column, LABEL)
+        return chance.choice(odd if odd and chance.random() < 0.15 else usual)
+
+    for table, count in ROW_COUNTS.items():
+        columns = arrow_schema(SCHEMAS[table]).names
+        rows = [{column: draw(table, column) for column in columns} for _ in range(count)]
         rows += chance.choices(rows, k=count // 8) + SOUND_ROWS.get(table, [])
         rows.append({"synced_at": datetime(2025, 2, 1)})
         if base:
@@ -124,6 +173,6 @@ def write_odd_tables(folder: Path, seed: int, base: Path | None = None) -> str:
 
 def write_empty_tables(folder: Path) -> str:
     """Fill the folder with twelve tables that have no rows."""
-    for table in VALUES:
+    for table in ROW_COUNTS:
         write_table(folder, table, [])
     return str(folder)

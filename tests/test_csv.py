@@ -25,7 +25,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, header):
     chance = random.Random(9)
 
     def text() -> str | None:
-        characters = chance.choices(' ",\\\n\r\t#\'\xa0 é🌶a', k=chance.randrange(6))
+        characters = chance.choices(' ",\\\n\r\t#\'\xa0\u2028é🌶a', k=chance.randrange(6))
         return None if chance.random() < 0.2 else "".join(characters)
 
     schema, path = "a string, b string, c string", str(tmp_path / "export")

@@ -46,13 +46,13 @@ def test_only_plain_decimals_are_numbers(check):
 
 
 def test_nan_and_infinity_are_not_usable_numbers(check):
-    check(is_positive, "double", {1e-300: True, 0.0: False, NAN: False, INFINITY: False, None: None})
+    check(is_positive, "double", {1e-99: True, 0.0: False, NAN: False, INFINITY: False, None: None})
     check(is_finite, "double", {-1.0: True, NAN: False, -INFINITY: False, None: None})
 
 
 def test_spacing_faults(check):
-    faulty = dict.fromkeys([" a", "a ", "a  b", "a\xa0\tb", "a 　"], True)
-    sound = dict.fromkeys(["", "a b", "a\xa0", "\ta", "a​​"], False)
+    faulty = dict.fromkeys([" a", "a ", "a  b", "a\xa0\tb", "a\u2003\u3000"], True)
+    sound = dict.fromkeys(["", "a b", "a\xa0", "\ta", "a\u200b\u200b"], False)
     check(is_badly_spaced, "string", {**faulty, **sound, None: None})
 
 

@@ -21,7 +21,7 @@ SKU = {"sku_name": "Kale", "sku_other_name": "K", "sku_category": "Leafy", "vege
 BATCH = {"batch_id": "B", "gh_name": "G", "vegetable_variety": "V"}
 MASTERS = {
     "vegetable_master": [{"vegetable_variant": "V", "vegetable_category": "Leafy"}],
-    "harvest_master": [{**SKU, "sku_code": name, "sku_variant_name": name} for name in ("S1", "S2")],
+    "harvest_master": [{**SKU, "sku_code": sku, "sku_variant_name": sku} for sku in ("S1", "S2")],
     "gh_construction": [{"gh_code": "G"}],
     "batch_master": [{**BATCH, "batch_start_date": "2024-01-01"}],
 }

@@ -56,8 +56,8 @@ def test_failure_risks_rank_later_batches_and_the_stored_model_scores_new_ones(s
     assert area >= 0.70
     assert reported_scores(run) == {"area_under_roc": pytest.approx(area, abs=1e-3)}
 
-    unseen = frame(spark, "batch_id string, vegetable_variety string, label int", [("B", "?", None)])
-    unseen = unseen.selectExpr("*", "string(NULL) AS construction_type", "true AS wet_season")
+    columns = "batch_id string, vegetable_variety string, construction_type string, label int"
+    unseen = frame(spark, columns, [("B", "new", None, None)]).withColumn("wet_season", F.lit(True))
     model = PipelineModel.load(failure_risk.model_path(run))
     assert 0 < failure_risk.score(model, unseen).first().risk < 1
 

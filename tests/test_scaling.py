@@ -11,6 +11,7 @@ from cropledger.loads.weighings import daily_totals
 from cropledger.operators.duplicates import keep_greatest, keep_unrepeated, with_key_count
 from cropledger.operators.joins import flag_known
 from cropledger.operators.merge import upsert, with_keys_of
+from cropledger.operators.screening import screen
 from cropledger.reports.harvest import best_harvesters
 from cropledger.sources.staging import SyncWindow
 
@@ -47,10 +48,12 @@ def skewed(spark) -> DataFrame:
     ],
     ids=["key count", "foreign key", "semi join", "upsert"],
 )
-def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(skewed, configure, capsys, operator):
+def test_joins_split_a_hot_key_when_no_table_can_be_broadcast(skewed, configure, capsys, operator):
     configure(AS_IF_LARGE)
     plan = executed_plan(operator(skewed), capsys)
-    assert "skew=true" in plan and "Broadcast" not in plan
+    assert "skew=true" in plan
+    # Only the screening filter, whose size is fixed, may still be broadcast.
+    assert set(re.findall(r"Broadcast\w+Join \[?(\w+)", plan)) <= {"_word"}
 
 
 @pytest.mark.parametrize("keep", [keep_greatest, keep_unrepeated])
@@ -59,12 +62,11 @@ def test_copies_collapse_before_the_only_shuffle(skewed, capsys, keep):
     assert plan.count("Exchange") == 1 and "partial_" in plan and "Window" not in plan
 
 
-def test_a_small_delivery_is_merged_without_shuffling_the_stored_rows(spark, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
-    stored = spark.range(50_000).selectExpr("id AS key", "id AS value")
-    incoming = spark.range(49_995, 50_005).selectExpr("id AS key", "-id AS value")
-    plan = executed_plan(upsert(stored, incoming, ["key"], ["value"]), capsys)
-    assert "SortMergeJoin" not in plan
+def test_screening_shuffles_only_its_filter(spark, skewed, configure, capsys):
+    configure(AS_IF_LARGE)
+    candidates = screen(skewed, spark.range(1, 3).toDF("key"), ["key"]).candidates
+    assert re.findall(r"hashpartitioning\((\w+)", executed_plan(candidates, capsys)) == ["_word"]
+    assert candidates.count() == 2
 
 
 @pytest.mark.parametrize("ranking", [best_harvesters, audit_sample])

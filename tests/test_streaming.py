@@ -96,7 +96,8 @@ def test_each_weighing_is_passed_on_once_as_one_of_its_copies(
     columns = "harvest_date, batch_id, gh_name, bruto_kg, harvest_variant_name, harvester_name"
     complete = f"SELECT {columns}, synced_at FROM ({definition('complete_weighings')})"
     copies = set(staging_database(odd_dir).sql(complete).fetchall())
-    for result in (warehouse.read(weighings.UNIQUE_WEIGHINGS), stream_inbound_dedup(spark, odd_dir)):
+    in_one_delivery = stream_inbound_dedup(spark, odd_dir)
+    for result in (warehouse.read(weighings.UNIQUE_WEIGHINGS), in_one_delivery):
         rows = [tuple(row) for row in result.collect()]
         assert set(rows) <= copies
         assert_same_rows([row[:4] for row in rows], {copy[:4] for copy in copies})
