@@ -1,5 +1,5 @@
-WITH cells AS (
-    SELECT 'daily_inbound' AS table_name, to_json(t) AS cells FROM daily_inbound t
+WITH records AS (
+    SELECT 'daily_inbound' AS table_name, to_json(t) AS record FROM daily_inbound t
     UNION ALL SELECT 'packing_house', to_json(t) FROM packing_house t
     UNION ALL SELECT 'cogs_transaction', to_json(t) FROM cogs_transaction t
     UNION ALL SELECT 'gh_status', to_json(t) FROM gh_status t
@@ -10,11 +10,18 @@ WITH cells AS (
     UNION ALL SELECT 'harvest_master', to_json(t) FROM harvest_master t
     UNION ALL SELECT 'vegetable_master', to_json(t) FROM vegetable_master t
     UNION ALL SELECT 'cogs_uom', to_json(t) FROM cogs_uom t
-    UNION ALL SELECT 'ideal_yield', to_json(t) FROM ideal_yield t)
+    UNION ALL SELECT 'ideal_yield', to_json(t) FROM ideal_yield t),
+cells AS (
+    SELECT table_name, cell.key AS column_name, coalesce(cell.value::VARCHAR, 'null') AS text
+    FROM records, json_each(record) cell)
 SELECT
-    table_name, cell.key AS column_name, count(*) AS row_count,
-    count(*) FILTER (cell.value::VARCHAR IN ('null', 'NaN')) AS null_rows,
-    count(*) FILTER (cell.value::VARCHAR = '""') AS empty_rows,
-    (null_rows + empty_rows) / row_count AS missing_share
-FROM cells, json_each(cells) cell
+    table_name, column_name, count(text) AS row_count,
+    count(*) FILTER (text IN ('null', 'NaN')) AS null_rows,
+    count(*) FILTER (text = '""') AS empty_rows,
+    (null_rows + empty_rows) / nullif(row_count, 0) AS missing_share
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN (
+    'daily_inbound', 'packing_house', 'cogs_transaction', 'gh_status', 'batch_master',
+    'gh_construction', 'pic_allocation', 'mitra_group', 'harvest_master', 'vegetable_master',
+    'cogs_uom', 'ideal_yield')
 GROUP BY table_name, column_name

@@ -63,6 +63,12 @@ def _query(options: argparse.Namespace, staging: Staging, warehouse: Warehouse)
     warehouse.publish(spec, result).show()
 
 
+def _export(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> None:
+    """Copy a stored table to anything that Spark can write to, such as a database over JDBC."""
+    writer = warehouse.read(TableSpec(options.table)).write.format(options.target)
+    writer.options(**dict(options.option)).mode(options.mode).save()
+
+
 def _run(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> Run:
     window = SyncWindow(options.since, options.until)
     return Run(options.name, staging, warehouse, options.run_time, window)
@@ -107,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files", type=int, help="the number of files to process at a time")
     add("query", _query, catalog.QUERIES)
+    export = add("export", _export, {})
+    export.add_argument("table", help="the table's folder in the warehouse")
+    export.add_argument("target", help="the name of a Spark data source, such as jdbc or json")
+    export.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    export.add_argument("--mode", choices=["error", "append"], default="error")
     return parser
 
 

@@ -61,11 +61,11 @@ def assign_batches(inbound: DataFrame, masters: TableReader) -> DataFrame:
 
 def backfill_assigned_harvest(run: Run) -> None:
     """Append assigned SKU totals, discarding those without a batch or with a repeated weight."""
-    pairs = pair_with_batches(run.window.select(_assignable(run)), run.masters)
+    pairs = pair_with_batches(run.window.select(_assignable(run)), run.tables)
     weights = pairs.where(all_present(WEIGHING_KEY)).groupBy(*WEIGHING_KEY)
     one_sku = (F.min(VARIANT) == F.max(VARIANT)).alias("one_sku")
     totals = weights.agg(F.min(VARIANT).alias(VARIANT), _first_variety(), one_sku).where("one_sku")
-    with cached(check_harvest(totals, run.masters)) as checked:
+    with cached(check_harvest(totals, run.tables)) as checked:
         run.append(ASSIGNED_HARVEST, passed(checked))
         quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
 
@@ -79,7 +79,7 @@ def check_assigned_totals(inbound: DataFrame, masters: TableReader) -> DataFrame
 def upsert_assigned_harvest(run: Run) -> None:
     """Merge assigned SKU totals by day, batch and greenhouse, and quarantine unassigned ones."""
     inbound = days_with_new_rows(_assignable(run), run.window)
-    with cached(check_assigned_totals(inbound, run.masters)) as checked:
+    with cached(check_assigned_totals(inbound, run.tables)) as checked:
         run.replace_keys(ASSIGNED_HARVEST, passed(checked), HARVEST_KEY)
         quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
 

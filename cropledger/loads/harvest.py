@@ -70,7 +70,7 @@ def upsert_harvest(run: Run) -> None:
 def report_harvest_errors(run: Run) -> None:
     """Quarantine the totals that the nightly merge would reject, without merging any."""
     inbound = days_with_new_rows(run.staging.require("daily_inbound"), run.window)
-    quarantine(run, check_harvest(daily_totals(inbound), run.masters))
+    quarantine(run, check_harvest(daily_totals(inbound), run.tables))
 
 
 def days_with_new_rows(inbound: DataFrame, window: SyncWindow) -> DataFrame:
@@ -86,7 +86,7 @@ def days_with_new_rows(inbound: DataFrame, window: SyncWindow) -> DataFrame:
 def rebuild_harvest(run: Run) -> None:
     """Replace the whole harvest table, and quarantine failing totals with all their reasons."""
     totals = daily_totals(run.staging.require("daily_inbound"))
-    with cached(check_harvest(totals, run.masters)) as checked:
+    with cached(check_harvest(totals, run.tables)) as checked:
         run.replace(HARVEST, passed(checked))
         all_reasons = F.concat_ws("", "error_reason", range_reasons())
         quarantine(run, checked.withColumn("error_reason", all_reasons))
@@ -111,7 +111,7 @@ def reload_harvest_months(run: Run) -> None:
     if not months:
         return
     reloaded = SyncWindow(until=run.window.until).select(inbound).where(_dated_in(months))
-    with cached(passed(check_harvest(daily_totals(reloaded), run.masters))) as totals:
+    with cached(passed(check_harvest(daily_totals(reloaded), run.tables))) as totals:
         table.replace_partitions(run.stamp(totals), months)
 
 
@@ -135,13 +135,13 @@ def sheet_name() -> Column:
 
 
 def _append_totals(run: Run, totals: DataFrame, errors: TableSpec) -> None:
-    with cached(check_harvest(totals, run.masters)) as checked:
+    with cached(check_harvest(totals, run.tables)) as checked:
         run.append(HARVEST, passed(checked))
         quarantine(run, checked, errors)
 
 
 def _upsert_totals(run: Run, totals: DataFrame, errors: TableSpec) -> None:
-    with cached(check_harvest(totals, run.masters)) as checked:
+    with cached(check_harvest(totals, run.tables)) as checked:
         run.upsert(HARVEST, passed(checked), HARVEST_KEY, update=["bruto_kg", VARIANT])
         quarantine(run, checked, errors)
 

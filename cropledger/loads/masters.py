@@ -159,7 +159,8 @@ def greenhouse_errors(sheet: DataFrame) -> DataFrame:
 
 def load_greenhouses(run: Run) -> None:
     """Replace the greenhouse master and quarantine repeated and badly spaced codes."""
-    sheet = run.staging.read("gh_construction")
+    lacking = run.staging.lacking_columns("gh_construction")
+    sheet = run.staging.read("gh_construction").drop(*lacking)
     run.replace(GREENHOUSES, clean_greenhouses(sheet))
     run.append(GREENHOUSE_ERRORS, greenhouse_errors(sheet))
 
@@ -202,7 +203,7 @@ def check_batches(sheet: DataFrame, masters: TableReader) -> DataFrame:
 
 def load_batches(run: Run) -> None:
     """Replace the batch master, and the report of batches with an unknown greenhouse or variety."""
-    with cached(check_batches(run.staging.require("batch_master"), run.masters)) as checked:
+    with cached(check_batches(run.staging.require("batch_master"), run.tables)) as checked:
         run.replace(BATCHES, passed(checked))
         run.replace(BATCH_ERRORS, rejected(checked))
 

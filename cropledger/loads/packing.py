@@ -76,7 +76,7 @@ def load_packing(run: Run) -> None:
 
 def report_packing_errors(run: Run) -> None:
     """Replace the packing error table, which has one entry per lot and failed rule."""
-    run.replace(PACKING_ERRORS, lot_errors(run.staging.require("packing_house"), run.masters))
+    run.replace(PACKING_ERRORS, lot_errors(run.staging.require("packing_house"), run.tables))
 
 
 def upsert_packing(run: Run) -> None:
@@ -84,4 +84,4 @@ def upsert_packing(run: Run) -> None:
     lots = run.window.select(run.staging.require("packing_house"))
     with cached(keep_unrepeated(lots, SORTING_KEY)) as unrepeated:
         run.upsert(PACKING, unrepeated, LOT_KEY, SORTING_RESULT, prefer=["synced_at", "netto_kg"])
-    run.replace(PACKING_ERRORS, lot_errors(lots, run.masters))
+    run.replace(PACKING_ERRORS, lot_errors(lots, run.tables))

@@ -20,8 +20,8 @@ LOAD_TIME = "loading_datetime"
 class Run:
     """The job name and the time identify a run: repeating it stores no row twice.
 
-    Incremental jobs read only the log rows in ``window``. Keys are checked against the masters in
-    the warehouse, unless ``lookups`` names another source.
+    Incremental jobs read only the log rows in ``window``. The tables of other jobs come from the
+    warehouse, unless ``lookups`` names another source.
     """
 
     job: str
@@ -37,8 +37,8 @@ class Run:
         return f"{farm_time(self.time):%Y%m%dT%H%M%S}-{self.job}"
 
     @property
-    def masters(self) -> TableReader:
-        """The clean tables that this run checks keys against."""
+    def tables(self) -> TableReader:
+        """The tables of other jobs, such as the masters that keys are checked against."""
         return self.lookups or self.warehouse
 
     def stamp(self, rows: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def rejected_stages(checked: DataFrame) -> DataFrame:
 
 def load_status(run: Run) -> None:
     """Replace the status table, and quarantine repeated stages and unknown batches."""
-    with cached(check_stages(run.staging.require("gh_status"), run.masters)) as checked:
+    with cached(check_stages(run.staging.require("gh_status"), run.tables)) as checked:
         run.replace(STATUS, passed(checked))
         run.append(STATUS_ERRORS, rejected_stages(checked))
 
@@ -90,6 +90,6 @@ def upsert_status(run: Run, key: Sequence[str] = STAGE_KEY) -> None:
     ``key`` may also be :data:`WIDE_STAGE_KEY`, under which a new status or count is a new row.
     """
     log = run.window.select(run.staging.require("gh_status"))
-    with cached(check_stages(log, run.masters, key)) as checked:
+    with cached(check_stages(log, run.tables, key)) as checked:
         run.upsert(STATUS, passed(checked), key, update=STAGE_VALUES, if_changed=STAGE_VALUES)
         run.append(STATUS_ERRORS, rejected_stages(checked))

@@ -132,8 +132,8 @@ def allocation(batches: DataFrame, tables: TableReader, report_day: date) -> Dat
 
 def build_allocation_mart(run: Run, report_day: date | None = None) -> None:
     """Replace the mart as of the report day, by default the day of the run. It must have rows."""
-    batches = require_rows(materialize(running_batches(run.masters)), "The allocation mart")
-    rows = allocation(batches, run.masters, report_day or farm_time(run.time).date())
+    batches = require_rows(materialize(running_batches(run.tables)), "The allocation mart")
+    rows = allocation(batches, run.tables, report_day or farm_time(run.time).date())
     run.warehouse.table(ALLOCATION_MART).replace(rows)
 
 

@@ -79,10 +79,10 @@ def publish_batch_risks(run: Run, cutoff: date) -> None:
     """Store a model of the batches transplanted before the cutoff, and the risks of the rest."""
     sheet = run.staging.read
     batches = materialize(
-        labelled_batches(sheet("batch_master"), sheet("gh_status"), run.masters.read(GREENHOUSES))
+        labelled_batches(sheet("batch_master"), sheet("gh_status"), run.tables.read(GREENHOUSES))
     )
     is_early = F.col("transplant_date") < cutoff
-    train(batches.where(is_early)).write().overwrite().save(model_path(run))
-    model = PipelineModel.load(model_path(run))
+    model = train(batches.where(is_early))
+    model.write().overwrite().save(model_path(run))
     risks = run.warehouse.publish(BATCH_RISKS, score(model, batches.where(~is_early)))
     report_scores(run, "batch_failure_risk", {"area_under_roc": area_under_roc(risks)})

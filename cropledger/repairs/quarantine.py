@@ -45,7 +45,7 @@ _ERROR_TABLES = {
 def publish_work_list(run: Run) -> None:
     """Stack the error tables of the harvest, greenhouse, batch and status jobs into one table."""
     errors = {
-        job: run.masters.read(spec).withColumnsRenamed(names)
+        job: run.tables.read(spec).withColumnsRenamed(names)
         for job, (spec, names) in _ERROR_TABLES.items()
     }
     run.warehouse.publish(WORK_LIST, stack_labelled(errors, "job"))
@@ -79,6 +79,6 @@ def repair_totals(errors: DataFrame, masters: TableReader) -> DataFrame:
 
 def replay_quarantine(run: Run) -> None:
     """Sort the quarantined harvest totals into those that can be recovered and the rest."""
-    with cached(repair_totals(run.masters.read(HARVEST_ERRORS), run.masters)) as repaired:
+    with cached(repair_totals(run.tables.read(HARVEST_ERRORS), run.tables)) as repaired:
         run.warehouse.publish(RECOVERED_HARVEST, repaired.where("recovered"))
         run.warehouse.publish(UNRECOVERED_HARVEST, repaired.where("NOT recovered"))

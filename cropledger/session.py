@@ -31,9 +31,13 @@ def build_session(name: str = "cropledger", extra: Mapping[str, str] | None = No
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Extra settings for working on one machine and its own disk."""
+    """Extra settings for working on one machine and its own disk, with a gigabyte per core."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{cores}g",
+        "spark.driver.defaultJavaOptions": (
+            "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),

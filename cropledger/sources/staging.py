@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropledger.functions.dates import wall_clock
 from cropledger.operators.cleaning import nan_to_null, require_rows
@@ -61,6 +62,10 @@ SCHEMAS = {
 SYNCED_TABLES = tuple(table for table in SCHEMAS if table != "cogs_material")
 
 
+class MissingColumnsError(ValueError):
+    """A sheet does not have all the columns that are declared for it."""
+
+
 @dataclass(frozen=True)
 class Staging:
     """A folder with one ``<table>.parquet`` file or folder per sheet.
@@ -80,9 +85,16 @@ class Staging:
         return nan_to_null(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
 
     def require(self, table: str) -> DataFrame:
-        """All rows of a table that must not be empty: an empty sheet means a failed export."""
+        """All rows of a table that must have rows and all its columns, or its export has failed."""
+        if lacking := self.lacking_columns(table):
+            raise MissingColumnsError(f"Staging table {table} lacks {', '.join(lacking)}.")
         return require_rows(self.read(table), f"Staging table {table}")
 
+    def lacking_columns(self, table: str) -> list[str]:
+        """The declared columns that the table does not have, and that so are read as null."""
+        present = self.spark.read.parquet(self.path(table)).columns
+        return [name for name in StructType.fromDDL(SCHEMAS[table]).names if name not in present]
+
     def stream(self, table: str, files_per_delivery: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
         reader = self.spark.readStream.schema(SCHEMAS[table])

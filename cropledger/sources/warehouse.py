@@ -5,15 +5,19 @@ swaps them in only after every task has succeeded. So a failed write leaves the
 a merge may read the partitions that it replaces, and a write without rows changes nothing.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropledger.operators.merge import with_keys_of
+from cropledger.operators.screening import screen
+
+log = logging.getLogger(__name__)
 
 LOAD_ID = "load_id"
 _WHOLE_TABLE = "snapshot"
@@ -50,17 +54,18 @@ class Table:
         self.path = path
         self.spec = spec
         self.file_format = file_format
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, partition: str | int = "*") -> bool:
         """Whether rows were ever written to the table, or to one of its partitions."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(partition))
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(file_system.globStatus(pattern))
+        return any(self._matching(self._folder(partition)))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows with their ``load_id``, of all or some partitions; none if unwritten."""
         schema = self.spec.schema and f"{self.spec.schema}, {self._bookkeeping}"
         if schema and not self.exists():
+            log.info("Table %s has never been written, so it has no rows.", self.spec.name)
             rows = _no_rows(self.spark, schema)
         else:
             rows = self.spark.read.load(self.path, self.file_format, schema)
@@ -75,17 +80,16 @@ class Table:
     def replace(self, rows: DataFrame, even_by_none: bool = False) -> None:
         """Make ``rows`` the table's only rows. By default, having none leaves it as it is."""
         rows = rows.withColumn(LOAD_ID, F.lit(_WHOLE_TABLE))
-        if not self.exists():
-            self._write(rows)
-        elif (written := self._write_and_list(rows)) or even_by_none:
-            self._empty(self.read().where(~self.partition_value().isin(written)), like=rows)
+        before = self._versions()
+        self._write(rows)
+        if before and (even_by_none or self._versions() != before):
+            self._empty_unchanged(before, like=rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: set) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the only rows of the partitions, also of those that get none."""
-        if not self.exists():
-            self._write(rows)
-        elif left_out := partitions - self._write_and_list(rows):
-            self._empty(self.read(left_out), like=rows)
+        before = self._versions(partitions)
+        self._write(rows)
+        self._empty_unchanged(before, like=rows)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that the rows belong in: at most one value per load or month."""
@@ -96,21 +100,22 @@ class Table:
         return F.col(LOAD_ID)
 
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        self._save(self._arranged(rows), mode)
-
-    def _write_and_list(self, rows: DataFrame) -> set:
-        """Overwrite the partitions that get rows, and name them without a second pass."""
-        seen = Observation()
-        self._save(self._arranged(rows).observe(seen, F.collect_set(self._partition).alias("all")))
-        return set(seen.get["all"])
-
-    def _save(self, arranged: DataFrame, mode: str = "overwrite") -> None:
-        writer = arranged.write.partitionBy(self._partition)
+        writer = self._arranged(rows).write.partitionBy(self._partition)
         writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
 
-    def _empty(self, stale: DataFrame, like: DataFrame) -> None:
-        """Overwrite the partitions that still hold ``stale`` rows with no rows."""
-        for partition in self.partitions_of(stale):
+    def _versions(self, partitions: Collection | None = None) -> dict[str | int, str]:
+        """One file of each written partition. Its name changes when the partition is rewritten."""
+        if partitions is None:
+            partitions = [path.rpartition("=")[2] for path in self._matching(self._folder("*"))]
+        return {
+            partition: file
+            for partition in partitions
+            if (file := next(self._matching(f"{self._folder(partition)}/part-*"), None))
+        }
+
+    def _empty_unchanged(self, versions: dict[str | int, str], like: DataFrame) -> None:
+        """Overwrite with no rows the partitions that a write left at their earlier version."""
+        for partition, _ in versions.items() & self._versions(versions).items():
             nothing = self._arranged(like).drop(self._partition).limit(0)
             nothing.write.save(self._folder(partition), self.file_format, "overwrite")
 
@@ -123,6 +128,10 @@ class Table:
     def _folder(self, partition: str | int) -> str:
         return f"{self.path}/{self._partition}={partition}"
 
+    def _matching(self, pattern: str) -> Iterator[str]:
+        matches = self._file_system.globStatus(self._hadoop_path(pattern))
+        return (match.getPath().toString() for match in matches or ())
+
 
 class MonthlyTable(Table):
     """A table with one folder per calendar month, such as ``month=202401``, for merges.
@@ -164,9 +173,12 @@ class MonthlyTable(Table):
             self._write(rows)
             return
         months = self.partitions_of(rows)
-        if self.spec.dated_by not in keys:
-            months |= self.partitions_of(with_keys_of(self.read(), rows, keys))
-        self.replace_partitions(combine(self.read(months), rows, keys), months)
+        if self.spec.dated_by in keys:
+            self._write(combine(self.read(months), rows, keys))
+        else:
+            candidates = screen(self.read(), rows, keys).candidates
+            months |= self.partitions_of(with_keys_of(candidates, rows, keys))
+            self.replace_partitions(combine(self.read(months), rows, keys), months)
 
     def partition_value(self) -> Column:
         day = self.spec.dated_by

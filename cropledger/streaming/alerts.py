@@ -1,6 +1,7 @@
 """Watching for harvest that does not reach the packing house in time."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from cropledger.functions.rules import all_present
 from cropledger.loads.weighings import type_weighings
 from cropledger.operators.cleaning import stack
 from cropledger.operators.merge import replace_keys
-from cropledger.sources.scratch import cached
-from cropledger.sources.warehouse import LOAD_ID, Table, TableSpec
+from cropledger.sources.warehouse import Table, TableSpec
 from cropledger.streaming.feed import Feed
 
 # The picks that were not packed in time. Those that still have time left have no alert yet.
@@ -46,12 +46,8 @@ def watch_packing(feed: Feed) -> StreamingQuery:
         F.min("packed_at").alias("packed_at"),
         F.max("synced_at").alias("clock"),
     )
-
-    def store(changed: DataFrame, load_id: str) -> None:
-        with cached(changed.withColumn(LOAD_ID, F.lit(load_id))) as rows:
-            _update_alerts(feed.warehouse.table(UNPACKED_PICKS), rows)
-
-    return feed.start(UNPACKED_PICKS.name, picks, store)
+    update = partial(_update_alerts, feed.warehouse.table(UNPACKED_PICKS))
+    return feed.start_aggregation(UNPACKED_PICKS.name, picks, update)
 
 
 def _update_alerts(table: Table, changed: DataFrame) -> None:

@@ -6,6 +6,7 @@ per task. Only changed keys reach the stored table, where they replace their ear
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,7 @@ from cropledger.functions.rules import all_present
 from cropledger.loads.status import type_stages
 from cropledger.loads.weighings import type_weighings
 from cropledger.operators.merge import replace_keys
-from cropledger.sources.scratch import cached
-from cropledger.sources.warehouse import LOAD_ID, TableSpec
+from cropledger.sources.warehouse import TableSpec
 from cropledger.streaming.feed import Feed
 
 WEEKLY_HARVEST = TableSpec(
@@ -75,8 +75,6 @@ def _rows_and_weight(kind: str, condition: Column) -> list[Column]:
 def _keep_current(
     feed: Feed, spec: TableSpec, summary: DataFrame, keys: Sequence[str]
 ) -> StreamingQuery:
-    def store(changed: DataFrame, load_id: str) -> None:
-        with cached(changed.withColumn(LOAD_ID, F.lit(load_id))) as rows:
-            feed.warehouse.table(spec).merge(rows, keys, replace_keys)
-
-    return feed.start(spec.name, summary, store)
+    table = feed.warehouse.table(spec)
+    merge = partial(table.merge, keys=keys, combine=replace_keys)
+    return feed.start_aggregation(spec.name, summary, merge)

@@ -4,10 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cropledger.sources.scratch import scratch_folder
 from cropledger.sources.staging import Staging
-from cropledger.sources.warehouse import TableReader, Warehouse
+from cropledger.sources.warehouse import LOAD_ID, TableReader, Warehouse
+
+Store = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -25,7 +29,7 @@ class Feed:
     interval: str | None = None
 
     @property
-    def masters(self) -> TableReader:
+    def tables(self) -> TableReader:
         """The clean tables that keys are checked against, as they are at each delivery."""
         return self.lookups or self.warehouse
 
@@ -33,10 +37,8 @@ class Feed:
         """A staging table as a stream."""
         return self.staging.stream(table, self.files_per_delivery)
 
-    def start(
-        self, name: str, stream: DataFrame, store: Callable[[DataFrame, str], None]
-    ) -> StreamingQuery:
-        """Hand each delivery's new or changed rows to ``store``, along with an id for the load.
+    def start(self, name: str, stream: DataFrame, store: Store) -> StreamingQuery:
+        """Hand each delivery's rows to ``store``, along with an id for the load.
 
         Progress is kept in the warehouse under ``name``, so a job resumes where it stopped. A
         delivery that was interrupted comes again under the same id, and must change nothing twice.
@@ -50,5 +52,23 @@ class Feed:
             .start()
         )
 
+    def start_aggregation(
+        self, name: str, summary: DataFrame, store: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
+        """Hand ``store`` the groups that each delivery changed, marked with its ``load_id``.
+
+        Spark runs a stateful stream without adaptive execution, which merges need for files of a
+        sensible size. So the changes pass through a scratch folder to the warehouse's own session.
+        """
+        spark = self.warehouse.spark
+        path = scratch_folder(spark, "changes")
+
+        def hand_over(changed: DataFrame, load_id: str) -> None:
+            changed.write.parquet(path, mode="overwrite")
+            rows = spark.read.schema(changed.schema).parquet(path)
+            store(rows.withColumn(LOAD_ID, F.lit(load_id)))
+
+        return self.start(name, summary, hand_over)
+
 
 StreamJob = Callable[[Feed], StreamingQuery]

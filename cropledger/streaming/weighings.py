@@ -51,7 +51,7 @@ def validate_weighings(feed: Feed) -> StreamingQuery:
     """Append each arriving weighing to the valid or the invalid table, with its reasons."""
 
     def store(weighings: DataFrame, load_id: str) -> None:
-        with cached(check_harvest(weighings, feed.masters)) as checked:
+        with cached(check_harvest(weighings, feed.tables)) as checked:
             feed.warehouse.table(VALID_WEIGHINGS).append(passed(checked), load_id)
             feed.warehouse.table(INVALID_WEIGHINGS).append(rejected(checked), load_id)
 
@@ -87,7 +87,7 @@ def keep_harvest_current(feed: Feed) -> StreamingQuery:
             # The screen passes whole days. The odd day too many is totalled to what it was.
             days = screen(months, delivered, HARVEST_KEY).candidates
             totals = total_per_day(collapse_copies(days))
-            checked = check_harvest(totals, feed.masters).withColumn(LOAD_ID, F.lit(load_id))
+            checked = check_harvest(totals, feed.tables).withColumn(LOAD_ID, F.lit(load_id))
             with cached(checked):
                 feed.warehouse.table(LIVE_HARVEST).merge(checked, HARVEST_KEY, replace_keys)
 

@@ -11,12 +11,8 @@ from cropledger.sources.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 TEST_SETTINGS = {
-    "spark.driver.memory": "4g",
     # Tests run many tiny jobs, for which quick compilation beats thorough compilation.
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        " -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "2",
     # A zone with daylight saving that is not the farm's: no result may depend on it.
     "spark.sql.session.timeZone": "America/New_York",

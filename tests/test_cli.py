@@ -13,7 +13,7 @@ from cropledger.models.scores import MODEL_SCORES
 from cropledger.plans.nightly import RefreshError
 from cropledger.sources.warehouse import TableSpec
 from cropledger.streaming.boards import STATUS_BOARD
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -49,6 +49,15 @@ def test_imports_models_and_streams_fill_their_tables(cropledger, warehouse, tmp
         assert not warehouse.read(spec).isEmpty()
 
 
+def test_an_export_refuses_an_existing_target(spark, cropledger, warehouse, tmp_path):
+    cropledger("job", "load_ideal_yield")
+    export = ["export", IDEAL_YIELD.name, "orc", "--option", "path", str(tmp_path / "copy")]
+    cropledger(*export)
+    assert_same_rows(spark.read.orc(str(tmp_path / "copy")), warehouse.read(IDEAL_YIELD))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        cropledger(*export)
+
+
 def test_a_failed_refresh_names_its_job(empty_dir, warehouse):
     with pytest.raises(RefreshError, match="vegetable_master_load"):
         main(["refresh", "--staging", empty_dir, "--warehouse", warehouse.folder])

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from cropledger.catalog import JOBS
@@ -10,7 +11,7 @@ from cropledger.loads import assignment, costs, harvest, masters, packing, peopl
 from cropledger.loads.derived import DerivedTables
 from cropledger.loads.run import Run
 from cropledger.operators.cleaning import EmptyInputError
-from cropledger.sources.staging import Staging, SyncWindow
+from cropledger.sources.staging import MissingColumnsError, Staging, SyncWindow
 from tests.comparison import assert_same_rows, stored_files
 from tests.odd_tables import write_table
 
@@ -210,7 +211,21 @@ def test_the_material_sheet_is_split_by_its_required_fields(two_runs, warehouse)
         costs.load_materials(two_runs(cogs_material=[])[0])
 
 
-def test_columns_that_a_construction_sheet_lacks_are_reported(odd, caplog):
-    older = odd.read("gh_construction").drop("phase_breakdown", "table_count")
-    assert masters.conform_greenhouses(older).lacking == ["phase_breakdown", "no_of_tables"]
-    assert "phase_breakdown, no_of_tables" in caplog.text
+def drop_columns(path: str, *columns: str) -> None:
+    pq.write_table(pq.read_table(path).drop_columns(columns), path)
+
+
+def test_a_log_that_lost_a_column_fails_its_job(two_runs):
+    run, _ = two_runs(daily_inbound=WEIGHINGS)
+    drop_columns(run.staging.path("daily_inbound"), "bruto_kg")
+    with pytest.raises(MissingColumnsError, match="bruto_kg"):
+        harvest.upsert_harvest(run)
+
+
+def test_columns_that_the_construction_sheet_lacks_are_filled_and_reported(two_runs, caplog):
+    run, _ = two_runs()
+    drop_columns(run.staging.path("gh_construction"), "phase_breakdown", "table_count")
+    masters.load_greenhouses(run)
+    houses = run.warehouse.read(masters.GREENHOUSES)
+    assert_same_rows(houses.select("phase", "phase_breakdown", "no_of_tables"), [(None, "", 0.0)])
+    assert "lacks phase_breakdown, no_of_tables" in caplog.text

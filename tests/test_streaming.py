@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order of arrival and despite crashes and restarts."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from cropledger.sources.staging import SCHEMAS, Staging
 from cropledger.streaming import alerts, boards, weighings
 from cropledger.streaming.feed import Feed, StreamJob
 from cropledger.streaming.queries import stream_inbound_dedup
-from tests.comparison import assert_matches_sql, assert_same_rows, staging_database
+from tests.comparison import assert_matches_sql, assert_same_rows, staging_database, stored_files
 from tests.frames import arrow_schema
 
 LOGS = ("daily_inbound", "packing_house", "gh_status")
@@ -81,6 +82,8 @@ def test_validation(stream_roughly, warehouse, odd_dir):
 def test_merged_tables(stream_roughly, warehouse, odd_dir, job, spec, result):
     stream_roughly(job)
     assert_matches_sql(warehouse.read(spec), definition(result), odd_dir)
+    files_per_month = Counter(path.parent for path in stored_files(warehouse.table(spec).path))
+    assert set(files_per_month.values()) == {1}
 
 
 def test_alerts(stream_roughly, warehouse, odd_dir):
