@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.loads.weighings import usable_weighings
-from cropledger.operators.joins import lookup
-from cropledger.operators.medians import median_and_deviation
+from cropledger.operators.medians import with_median_and_deviation
 from cropledger.operators.sequences import first_per_group
 from cropledger.sources.scratch import materialize
 
@@ -18,13 +17,11 @@ def outliers(inbound: DataFrame, min_weighings: int = 10, max_score: float = 6.0
 
     The score counts deviations from the median, which the outliers themselves cannot inflate.
     """
-    batch = ["gh_name", "batch_id"]
     weighings = materialize(usable_weighings(inbound).where(F.isnotnull("batch_id")))
-    typical = median_and_deviation(weighings, batch, "bruto_kg")
-    typical = typical.where(F.col("size") >= min_weighings)
+    measured = with_median_and_deviation(weighings, ["gh_name", "batch_id"], "bruto_kg")
 
     score = F.try_divide(F.col("bruto_kg") - F.col("median"), NORMAL_SCALE * F.col("deviation"))
-    scored = lookup(weighings, typical, batch, "inner").select(
+    scored = measured.where(F.col("size") >= min_weighings).select(
         "harvest_date",
         F.col("batch_id").alias("batch_number"),
         "gh_name",

@@ -1,51 +1,56 @@
-"""Exact medians of groups that need not fit in memory.
+"""Exact medians of groups that need not fit in one task.
 
-Spark's ``median`` holds all distinct values of a group in one task. But a median stays the same if
-the values outside a bracket around it are moved onto the bracket's ends. So large groups are first
-sketched to find a narrow bracket, which leaves about the square root of their size to be held.
+Spark's ``median`` holds all distinct values of a group in memory, so groups are counted first and
+only the small ones go through a window. A median stays the same if the values outside a bracket
+around it are moved onto the bracket's ends. So each large group is sketched to find a narrow
+bracket, which leaves about the square root of its size to be held.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.operators.joins import lookup
 from cropledger.sources.scratch import materialize
 
-IN_MEMORY_VALUES = 100_000
+LARGEST_SMALL_GROUP = 100_000
 
 
-def median_and_deviation(
-    rows: DataFrame, keys: Sequence[str], value: str, in_memory: int = IN_MEMORY_VALUES
+def with_median_and_deviation(
+    rows: DataFrame, keys: Sequence[str], value: str, small: int = LARGEST_SMALL_GROUP
 ) -> DataFrame:
-    """Each group's ``size``, ``median`` and median absolute ``deviation`` from that median.
+    """Add the group's ``size``, ``median`` and median absolute ``deviation`` from that median.
 
     The keys and the value must not be null. ``rows`` is read several times: materialize it.
     """
-    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > in_memory))
-    largest = large.agg(F.max("count")).first()[0]
-
-    def narrowed(values: DataFrame) -> DataFrame:
-        return _clamp(values, keys, large, largest) if largest else values
-
-    values = rows.select(*keys, F.col(value).alias("value"))
-    size, median = F.count("*").alias("size"), F.median("value").alias("median")
-    medians = materialize(narrowed(values).groupBy(*keys).agg(size, median))
-
-    distances = lookup(values, medians, keys).withColumn("value", F.expr("abs(value - median)"))
-    spreads = narrowed(distances).groupBy(*keys, "size", "median")
-    return spreads.agg(F.median("value").alias("deviation"))
-
-
-def _clamp(values: DataFrame, keys: Sequence[str], large: DataFrame, largest: int) -> DataFrame:
-    """Move the outer values of the ``large`` groups onto a bracket around the middle ones."""
+    measures = {"median": F.col(value), "deviation": F.abs(F.col(value) - F.col("median"))}
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    large_groups = materialize(sizes.where(F.col("size") > small))
+
+    group = Window.partitionBy(*keys)
+    in_small = lookup(rows, large_groups, keys, "anti").withColumn("size", F.count("*").over(group))
+    for name, measure in measures.items():
+        in_small = in_small.withColumn(name, F.median(measure).over(group))
+
+    largest = large_groups.agg(F.max("size")).first()[0]
+    if largest is None:
+        return in_small
+    in_large = lookup(rows, large_groups, keys, "inner")
+    for name, measure in measures.items():
+        medians = _bracketed_medians(in_large, keys, measure, largest).toDF(*keys, name)
+        in_large = lookup(in_large, medians, keys)
+    return in_small.unionByName(in_large)
+
+
+def _bracketed_medians(
+    rows: DataFrame, keys: Sequence[str], value: Column, largest: int
+) -> DataFrame:
     accuracy = max(math.isqrt(largest), 10)
     # The sketch misses a rank by at most 1 / accuracy of the group, so this margin is safe.
     margin = 3 / accuracy
-    ends = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("ends")
-    brackets = materialize(lookup(values, large, keys, "semi").groupBy(*keys).agg(ends))
-    # greatest and least skip nulls, so groups without a bracket keep their values.
-    clamped = F.expr("least(greatest(value, ends[0]), ends[1])")
-    return lookup(values, brackets, keys).withColumn("value", clamped).drop("ends")
+    ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_ends")
+    brackets = materialize(rows.groupBy(*keys).agg(ends))
+    clamped = F.least(F.greatest(value, F.col("_ends")[0]), F.col("_ends")[1])
+    return materialize(lookup(rows, brackets, keys).groupBy(*keys).agg(F.median(clamped)))

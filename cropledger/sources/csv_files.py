@@ -1,7 +1,7 @@
 """CSV exchange that loses nothing.
 
-The dialect is RFC 4180 as databases use it for bulk copies: quotes are doubled, a backslash is an
-ordinary character, an empty field is null and ``""`` is empty text.
+The dialect is the one that databases use for bulk copies: a line feed ends a record, quotes are
+doubled, a backslash is an ordinary character, an empty field is null and ``""`` is empty text.
 """
 
 import uuid
@@ -15,6 +15,7 @@ ROWS_PER_FILE = 100_000
 
 _DIALECT = {
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,28 +28,24 @@ def write_csv(rows: DataFrame, path: str, header: bool) -> None:
     rows.write.options(
         **_DIALECT,
         header=header,
-        lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """Read files whose first line names the columns, all as text. Differing headers fail."""
-    return _reader(spark, line_end).options(header=True, enforceSchema=False).csv(path)
+    return _reader(spark).options(header=True, enforceSchema=False).csv(path)
 
 
-def read_csv_by_position(
-    spark: SparkSession, path: str, schema: str, line_end: str = "\n"
-) -> DataFrame:
+def read_csv_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headerless files whose fields follow ``schema``. A record that does not fit fails."""
-    return nan_to_null(_reader(spark, line_end).schema(schema).csv(path))
+    return nan_to_null(_reader(spark).schema(schema).csv(path))
 
 
-def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(
         **_DIALECT,
-        lineSep=line_end,
         multiLine=True,
         mode="FAILFAST",
         enableDateTimeParsingFallback=False,

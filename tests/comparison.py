@@ -63,6 +63,7 @@ def _ordered(rows) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = ["" if isinstance(value, float) else repr(value) for value in row]
-    floats = [f"{round(value, 6) + 0.0:.7e}" for value in row if isinstance(value, float)]
-    return exact, floats
+    """Floats come last, and their last digits only decide between otherwise equal rows."""
+    others = ["" if isinstance(value, float) else repr(value) for value in row]
+    floats = [value for value in row if isinstance(value, float)]
+    return others, [f"{round(value, 6) + 0.0:.7e}" for value in floats], floats

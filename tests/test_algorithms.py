@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropledger.operators.graphs import connected_components, follow_chains
-from cropledger.operators.medians import median_and_deviation
+from cropledger.operators.medians import with_median_and_deviation
 from cropledger.operators.periods import join_periods, total_per_period
 from cropledger.operators.screening import FILTER_WORDS, screen
 from cropledger.operators.sequences import first_per_group, with_neighbours
@@ -19,8 +19,8 @@ from tests.comparison import assert_same_rows
 from tests.frames import frame
 
 
-@pytest.mark.parametrize("in_memory", [0, 50, 100_000])
-def test_medians_are_exact_whichever_groups_count_as_large(spark, in_memory):
+@pytest.mark.parametrize("small", [0, 50, 100_000])
+def test_medians_are_exact_whichever_groups_count_as_large(spark, small):
     chance = random.Random(5)
     groups = {
         f"spread {size}": [chance.lognormvariate(0, 3) for _ in range(size)]
@@ -34,9 +34,9 @@ def test_medians_are_exact_whichever_groups_count_as_large(spark, in_memory):
     for name, values in groups.items():
         median = statistics.median(values)
         deviation = statistics.median(abs(value - median) for value in values)
-        expected.append((name, len(values), median, deviation))
+        expected += [(name, value, len(values), median, deviation) for value in values]
     scattered = frame(spark, "name string, kg double", rows).repartition(7)
-    assert_same_rows(median_and_deviation(scattered, ["name"], "kg", in_memory), expected)
+    assert_same_rows(with_median_and_deviation(scattered, ["name"], "kg", small), expected)
 
 
 def test_period_joins_equal_trying_every_pair(spark):

@@ -1,9 +1,12 @@
 """Each command reaches its job with the options that it was given."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from cropledger.catalog import QUERIES
 from cropledger.cli import main
 from cropledger.definitions import definition
 from cropledger.loads.costs import BOOKING_ERRORS
@@ -67,3 +70,8 @@ def test_the_help_tells_what_each_name_does(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "The five weighings that arrived last." in capsys.readouterr().out
+
+
+def test_the_documentation_lists_exactly_the_queries():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == QUERIES.keys()
