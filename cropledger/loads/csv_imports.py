@@ -60,7 +60,7 @@ def import_weighings(run: Run, path: str) -> None:
     ``harvest_master`` and ``batch_master``. Nothing is written if either target exists.
     """
     for spec in (IMPORTED_WEIGHINGS, IMPORTED_WEIGHING_ERRORS):
-        if run.warehouse.table(spec).exists():
+        if not run.warehouse.table(spec).is_vacant():
             raise FileExistsError(f"Table {spec.name} already exists.")
 
     spark = run.warehouse.spark

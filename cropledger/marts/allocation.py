@@ -48,13 +48,14 @@ def with_area_share(batches: DataFrame, greenhouses: DataFrame) -> DataFrame:
     renamed = greenhouses.withColumnsRenamed(
         {"gh_code": "gh_name", "no_of_polybags": "gh_population"}
     )
-    placed = lookup(batches, renamed.select("gh_name", *GREENHOUSE_VALUES), ["gh_name"])
-
     plants = F.col("original_population").cast("double")
     planted = batches.groupBy("gh_name").agg(F.sum(plants).alias("all_plants"))
+    houses = planted.join(renamed.select("gh_name", *GREENHOUSE_VALUES), "gh_name", "left")
+
     occupancy = F.try_divide(plants, "gh_population")
-    return lookup(placed, planted, ["gh_name"]).select(
-        *placed.columns,
+    return lookup(batches, houses, ["gh_name"]).select(
+        *batches.columns,
+        *GREENHOUSE_VALUES,
         F.try_divide(F.col("area_sqm") * plants, "all_plants").alias("variety_sqm"),
         (occupancy * F.col("area_sqm")).alias("actual_area_sqm"),
         (occupancy * F.col("no_of_gables")).alias("actual_gable"),
@@ -73,7 +74,8 @@ def with_staff(batches: DataFrame, spells: DataFrame) -> DataFrame:
     """Repeat each batch for every team that is in charge of its greenhouse."""
     teams = current_staff(spells).drop("end_date")
     in_charge = F.coalesce(named_farmer(), F.lit(NOBODY)).alias("pic")
-    staffed = lookup(batches, teams, ["gh_name"])
+    # A second lookup by greenhouse would share the first one's shuffle, and neither could be split.
+    staffed = batches.join(teams, "gh_name", "left")
     return staffed.select(*batches.columns, in_charge, "agronomist", "block_leader")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.audits.profiles import row_counts
 from cropledger.loads.trial import RUN_TIME, scratch_warehouse
+from cropledger.plans.drill import stop_and_resume
 from cropledger.plans.nightly import STEPS, refresh
 from cropledger.sources.staging import Staging
 
@@ -16,3 +17,9 @@ def staging_row_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The rows that each step of a refresh into an empty warehouse read, loaded and rejected."""
     return refresh(Staging(spark, staging_dir), scratch_warehouse(spark), RUN_TIME).drop("skipped")
+
+
+def nightly_refresh_resume(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """What a refresh skips after a stop in mid-job, and the rows that its tables then hold."""
+    report = stop_and_resume(Staging(spark, staging_dir), scratch_warehouse(spark), RUN_TIME)
+    return report.drop("source_rows")

@@ -61,6 +61,10 @@ class Table:
         """Whether rows were ever written to the table, or to one of its partitions."""
         return any(self._matching(self._folder(partition)))
 
+    def is_vacant(self) -> bool:
+        """Whether nothing at all lies in the table's place, not even another program's files."""
+        return not any(self._matching(f"{self.path}/*"))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows with their ``load_id``, of all or some partitions; none if unwritten."""
         schema = self.spec.schema and f"{self.spec.schema}, {self._bookkeeping}"

@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cropledger.audits.weights import audit_sample
+from cropledger.loads.derived import DerivedTables
+from cropledger.loads.masters import GREENHOUSES
+from cropledger.loads.people import STAFF_SPELLS
 from cropledger.loads.weighings import daily_totals
+from cropledger.marts.allocation import with_area_share, with_staff
 from cropledger.operators.duplicates import keep_greatest, keep_unrepeated, with_key_count
 from cropledger.operators.joins import flag_known
 from cropledger.operators.merge import upsert, with_keys_of
 from cropledger.operators.screening import screen
 from cropledger.reports.harvest import best_harvesters
+from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SyncWindow
 
 # Thresholds so small that a few thousand rows are planned as terabytes would be.
@@ -21,6 +26,9 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    # Spark's defaults, because hot keys have to be split in anyone's session.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false",
 }
 
 
@@ -56,6 +64,21 @@ def test_joins_split_a_hot_key_when_no_table_can_be_broadcast(skewed, configure,
     assert set(re.findall(r"Broadcast\w+Join \[?(\w+)", plan)) <= {"_word"}
 
 
+def test_a_hot_key_is_split_on_its_way_into_the_cache(skewed, configure, capsys):
+    configure(AS_IF_LARGE)
+    with cached(with_key_count(skewed, ["key"])) as counted:
+        assert "skew=true" in executed_plan(counted.where("value > 0"), capsys)
+
+
+def test_the_mart_splits_a_hot_greenhouse_in_both_its_joins(odd, skewed, configure, capsys):
+    configure(AS_IF_LARGE)
+    tables = DerivedTables(odd)
+    batches = skewed.selectExpr("'G' || (key + 1) AS gh_name", "value AS original_population")
+    shared = with_area_share(batches, tables.read(GREENHOUSES))
+    plan = executed_plan(with_staff(shared, tables.read(STAFF_SPELLS)), capsys)
+    assert plan.count("skew=true") == 2
+
+
 @pytest.mark.parametrize("keep", [keep_greatest, keep_unrepeated])
 def test_copies_collapse_before_the_only_shuffle(skewed, capsys, keep):
     plan = executed_plan(keep(skewed, ["key"]), capsys)
