@@ -90,5 +90,5 @@ def _first_variety() -> Column:
 
 def _assignable(run: Run) -> DataFrame:
     """The weighings that name a SKU. The assignment has rows exactly if there is one of these."""
-    named = run.staging.read("daily_inbound").where(all_present(["sku_name"]))
+    named = run.staging.require("daily_inbound").where(all_present(["sku_name"]))
     return require_rows(named, "The batch assignment")

@@ -54,7 +54,7 @@ def load_materials(run: Run, sheet: DataFrame | None = None) -> None:
     ``sheet`` stands in for the staged material sheet where that is kept somewhere else.
     """
     if sheet is None:
-        sheet = run.staging.read("cogs_material")
+        sheet = run.staging.require("cogs_material")
     with cached(check_required(sheet, "material_id", ["material_name", "unit"])) as checked:
         require_rows(checked, "The material sheet")
         run.replace(MATERIALS, passed(checked))

@@ -111,8 +111,8 @@ def reload_harvest_months(run: Run) -> None:
     if not months:
         return
     reloaded = SyncWindow(until=run.window.until).select(inbound).where(_dated_in(months))
-    with cached(passed(check_harvest(daily_totals(reloaded), run.tables))) as totals:
-        table.replace_partitions(run.stamp(totals), months)
+    totals = passed(check_harvest(daily_totals(reloaded), run.tables))
+    table.replace_partitions(run.stamp(totals), months)
 
 
 def build_harvest_from_sheets(run: Run) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_present
-from cropledger.operators.joins import lookup
+from cropledger.operators.joins import join_back
 
 KEY_COUNT = "key_count"
 
@@ -28,7 +28,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], nulls_equal: bool = True
 def with_key_count(rows: DataFrame, keys: Sequence[str], nulls_equal: bool = True) -> DataFrame:
     """Add ``key_count``, the number of rows with this row's key. Only repeats are joined back."""
     repeats = repeated_keys(rows, keys, nulls_equal)
-    return lookup(rows, repeats, keys, nulls_match=True).fillna({KEY_COUNT: 1})
+    return join_back(rows, repeats, keys, KEY_COUNT).fillna({KEY_COUNT: 1})
 
 
 def is_repeated() -> Column:

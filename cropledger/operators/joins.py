@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cropledger.functions.rules import all_of, all_present
 from cropledger.operators.cleaning import stack
 
+# A key with more rows than this is hot. At most so many hot keys are broadcast.
+HOT_ROWS = 10_000
+HOT_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +38,20 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Add to each row the ``summary`` of its key, nulls equal, as a window over the key would.
+
+    The summary's column ``size`` counts the key's rows, so the hottest keys are known. Theirs is
+    broadcast and their rows are never shuffled; all other keys meet in an ordinary :func:`lookup`.
+    Adaptive execution alone would overlook a large group of copies, as it compresses so well.
+    """
+    hottest = summary.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)
+    hot, others = (
+        lookup(rows, F.broadcast(hottest), keys, how, nulls_match=True) for how in ("inner", "anti")
+    )
+    return hot.unionByName(lookup(others, summary, keys, nulls_match=True))
+
+
 def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Check a foreign key: add a boolean ``flag`` telling whether ``column`` is in ``known``.
 

@@ -37,20 +37,22 @@ def with_median_and_deviation(
     largest = large_groups.agg(F.max("size")).first()[0]
     if largest is None:
         return in_small
-    in_large = lookup(rows, large_groups, keys, "inner")
     for name, measure in measures.items():
-        medians = _bracketed_medians(in_large, keys, measure, largest).toDF(*keys, name)
-        in_large = lookup(in_large, medians, keys)
-    return in_small.unionByName(in_large)
+        large_groups = _with_bracketed_median(large_groups, rows, keys, name, measure, largest)
+    return in_small.unionByName(lookup(rows, large_groups, keys, "inner"))
 
 
-def _bracketed_medians(
-    rows: DataFrame, keys: Sequence[str], value: Column, largest: int
+def _with_bracketed_median(
+    groups: DataFrame, rows: DataFrame, keys: Sequence[str], name: str, value: Column, largest: int
 ) -> DataFrame:
+    def aggregate(known: DataFrame, result: Column) -> DataFrame:
+        members = lookup(rows, known, keys, "inner")
+        return materialize(members.groupBy(*groups.columns).agg(result))
+
     accuracy = max(math.isqrt(largest), 10)
     # The sketch misses a rank by at most 1 / accuracy of the group, so this margin is safe.
     margin = 3 / accuracy
-    ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_ends")
-    brackets = materialize(rows.groupBy(*keys).agg(ends))
+    ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    brackets = aggregate(groups, ends.alias("_ends"))
     clamped = F.least(F.greatest(value, F.col("_ends")[0]), F.col("_ends")[1])
-    return materialize(lookup(rows, brackets, keys).groupBy(*keys).agg(F.median(clamped)))
+    return aggregate(brackets, F.median(clamped).alias(name))

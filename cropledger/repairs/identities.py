@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.text import fold
 from cropledger.operators.graphs import connected_components, follow_chains
-from cropledger.operators.joins import lookup
+from cropledger.operators.joins import join_back, lookup
 from cropledger.sources.scratch import materialize
 
 
@@ -37,8 +37,10 @@ def farmer_identities(enrolments: DataFrame) -> DataFrame:
     enrolled = enrolments.where(F.isnotnull("id_farmer"))
     names = enrolled.select("id_farmer", fold("farmer_name").alias("name")).where("name != ''")
     # Linking every id to the first of its name connects the same ids as linking all to each other.
-    first_ids = names.groupBy("name").agg(F.min("id_farmer").alias("first_id"))
-    links = lookup(names, first_ids, ["name"], "inner").select("id_farmer", "first_id")
+    first_ids = names.groupBy("name").agg(
+        F.min("id_farmer").alias("first_id"), F.count("*").alias("rows")
+    )
+    links = join_back(names, first_ids, ["name"], "rows").select("id_farmer", "first_id")
     roots = connected_components(links).withColumnRenamed("node", "id_farmer")
 
     ids = enrolled.groupBy("id_farmer").count().join(roots, "id_farmer", "left")
@@ -46,4 +48,4 @@ def farmer_identities(enrolments: DataFrame) -> DataFrame:
     persons = ids.groupBy("person_id").agg(
         F.count("*").alias("person_ids"), F.sum("count").alias("person_rows")
     )
-    return lookup(ids.select("id_farmer", "person_id"), persons, ["person_id"])
+    return join_back(ids.select("id_farmer", "person_id"), persons, ["person_id"], "person_ids")

@@ -1,10 +1,12 @@
 """The physical plans have the properties that large and skewed input depends on."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cropledger.audits.weights import audit_sample
 from cropledger.loads.derived import DerivedTables
@@ -12,6 +14,7 @@ from cropledger.loads.masters import GREENHOUSES
 from cropledger.loads.people import STAFF_SPELLS
 from cropledger.loads.weighings import daily_totals
 from cropledger.marts.allocation import with_area_share, with_staff
+from cropledger.operators import joins
 from cropledger.operators.duplicates import keep_greatest, keep_unrepeated, with_key_count
 from cropledger.operators.joins import flag_known
 from cropledger.operators.merge import upsert, with_keys_of
@@ -49,12 +52,11 @@ def skewed(spark) -> DataFrame:
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: with_key_count(rows, ["key"]),
         lambda rows: flag_known(rows, "key", rows.select("key"), "known"),
         lambda rows: with_keys_of(rows, rows.where("value > 0"), ["key"]),
         lambda rows: upsert(rows, rows.where("value > 0"), ["key"], ["value"], prefer=["value"]),
     ],
-    ids=["key count", "foreign key", "semi join", "upsert"],
+    ids=["foreign key", "semi join", "upsert"],
 )
 def test_joins_split_a_hot_key_when_no_table_can_be_broadcast(skewed, configure, capsys, operator):
     configure(AS_IF_LARGE)
@@ -66,8 +68,28 @@ def test_joins_split_a_hot_key_when_no_table_can_be_broadcast(skewed, configure,
 
 def test_a_hot_key_is_split_on_its_way_into_the_cache(skewed, configure, capsys):
     configure(AS_IF_LARGE)
-    with cached(with_key_count(skewed, ["key"])) as counted:
-        assert "skew=true" in executed_plan(counted.where("value > 0"), capsys)
+    with cached(flag_known(skewed, "key", skewed.select("key"), "known")) as flagged:
+        assert "skew=true" in executed_plan(flagged.where("value > 0"), capsys)
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_large_group_of_copies_is_counted_without_gathering_it(spark, configure, hot_key):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(60_000, numPartitions=10).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    counted = with_key_count(rows, ["key"]).select("key_count", F.spark_partition_id()).collect()
+    assert Counter(count for count, _ in counted) == {1: 40_000, 20_000: 20_000}
+    assert max(Counter(task for _, task in counted).values()) <= 2_000
+
+
+def test_hot_keys_beyond_the_broadcast_limit_are_counted_and_split(
+    skewed, configure, capsys, monkeypatch
+):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    counted = with_key_count(skewed.union(skewed.selectExpr("-1 - key", "value")), ["key"])
+    assert "skew=true" in executed_plan(counted, capsys)
+    assert Counter(row.key_count for row in counted.collect()) == {1: 40_000, 10_000: 20_000}
 
 
 def test_the_mart_splits_a_hot_greenhouse_in_both_its_joins(odd, skewed, configure, capsys):
