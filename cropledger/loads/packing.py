@@ -8,7 +8,8 @@ from cropledger.loads.masters import GREENHOUSES, SKUS
 from cropledger.loads.required import ERROR_COLUMNS
 from cropledger.loads.run import Run
 from cropledger.operators.duplicates import is_repeated, keep_unrepeated, with_key_count
-from cropledger.operators.joins import flag_known, lookup
+from cropledger.operators.foreign_keys import key_check
+from cropledger.operators.joins import lookup
 from cropledger.operators.quarantine import describe_failures, once_per_failure
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import TableReader, TableSpec
@@ -40,28 +41,26 @@ LOT_FAILURE = ("PK_CHECK_FAILURE", "Duplicate primary key or missing required fi
 
 def failing_lots(lots: DataFrame, masters: TableReader) -> DataFrame:
     """Each lot once per rule that it breaks, named in ``failed_rule``."""
-    products = masters.read(SKUS).select("harvest_name")
-    greenhouses = masters.read(GREENHOUSES).select("gh_code")
-    flagged = with_key_count(lots, SORTING_KEY)
-    flagged = flag_known(flagged, "harvest_name_final", products, "product_known")
-    flagged = flag_known(flagged, "gh_actual", greenhouses, "greenhouse_known")
+    known = {
+        "harvest_name_final": masters.read(SKUS).select("harvest_name"),
+        "gh_actual": masters.read(GREENHOUSES).select("gh_code"),
+    }
+    flagged = with_key_count(lots, SORTING_KEY).transform(key_check(lots, known))
     failures = {
         "missing": any_null(REQUIRED),
         "repeated": is_repeated(),
-        "unknown_product": ~F.col("product_known"),
-        "unknown_greenhouse": ~F.col("greenhouse_known"),
+        "unknown_product": ~F.col("harvest_name_final_known"),
+        "unknown_greenhouse": ~F.col("gh_actual_known"),
     }
-    described = describe_failures(
-        once_per_failure(flagged, failures), dict.fromkeys(failures, LOT_FAILURE)
-    )
-    return described.drop("product_known", "greenhouse_known")
+    kinds = dict.fromkeys(failures, LOT_FAILURE)
+    return describe_failures(once_per_failure(flagged, failures), kinds)
 
 
 def lot_errors(lots: DataFrame, masters: TableReader) -> DataFrame:
     """The :func:`failing_lots` with null markers and the day's number of dated lots."""
-    per_day = lots.groupBy("tanggal_proses").agg(
-        F.count("tanggal_panen").alias("harvest_name_count")
-    )
+    dated_lots = F.count("tanggal_panen").alias("harvest_name_count")
+    # One number per day of the calendar, however many lots there are.
+    per_day = F.broadcast(lots.groupBy("tanggal_proses").agg(dated_lots))
     markers = {f"{name}_na": null_flag(name) for name in ("bruto_kg", *SORTING_RESULT)}
     for name in ("tanggal_panen", "harvest_name_final"):
         markers[f"{name}_na"] = F.when(F.isnull(name), "True").otherwise("False")

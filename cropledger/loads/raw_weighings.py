@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.functions.rules import all_of, all_present
 from cropledger.loads.run import Run
 from cropledger.operators.duplicates import is_repeated, with_key_count
-from cropledger.operators.joins import flag_known
+from cropledger.operators.foreign_keys import key_check
 from cropledger.operators.quarantine import FAILED_RULE, passed, rejected, route
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SCHEMAS, Staging
@@ -44,9 +44,8 @@ def check_raw_weighings(staging: Staging) -> DataFrame:
         "gh_name": staging.read("gh_construction").select(F.explode(F.array("gh_code", "nama_gh"))),
         "sku_name": staging.read("harvest_master").select("sku_variant_name"),
     }
-    rows = flag_surrogate_keys(staging.read("daily_inbound"))
-    for column, values in known.items():
-        rows = flag_known(rows, column, values, f"{column}_known")
+    inbound = staging.read("daily_inbound")
+    rows = flag_surrogate_keys(inbound).transform(key_check(inbound, known))
     fk_error = ~all_of(F.col(f"{column}_known") for column in known)
     key_error = F.col("key_error")
     routed = route(rows, ~fk_error & ~key_error, {"fk_error": fk_error, "key_error": key_error})

@@ -10,7 +10,7 @@ from cropledger.functions.numbers import whole_count
 from cropledger.loads.masters import BATCHES
 from cropledger.loads.run import Run
 from cropledger.operators.duplicates import KEY_COUNT, is_repeated, with_key_count
-from cropledger.operators.joins import flag_known
+from cropledger.operators.foreign_keys import key_check
 from cropledger.operators.quarantine import passed, rejected, split
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import TableReader, TableSpec
@@ -60,9 +60,11 @@ def check_stages(
     log: DataFrame, masters: TableReader, key: Sequence[str] = WIDE_STAGE_KEY
 ) -> DataFrame:
     """Reject all rows of a repeated key, and of the others those with an unknown batch."""
+    known_batches = masters.read(BATCHES).select("batch_id")
     counted = with_key_count(clean_stages(log), key, nulls_equal=False)
-    flagged = flag_known(counted, "batch_id", masters.read(BATCHES).select("batch_id"), "known")
-    error_flag = F.when(is_repeated(), "Duplicate").when(~F.col("known"), "Not Passed FK Check")
+    flagged = counted.transform(key_check(log, {"batch_id": known_batches}))
+    is_orphan = ~F.col("batch_id_known")
+    error_flag = F.when(is_repeated(), "Duplicate").when(is_orphan, "Not Passed FK Check")
     explained = flagged.select(
         *STAGE_KEY,
         *STAGE_VALUES,

@@ -7,6 +7,7 @@ from cropledger.functions.dates import parse_date
 from cropledger.functions.numbers import is_positive
 from cropledger.functions.rules import all_present, reasons
 from cropledger.loads.masters import BATCHES, GREENHOUSES, SKUS
+from cropledger.operators.foreign_keys import key_check
 from cropledger.operators.joins import flag_known
 from cropledger.operators.quarantine import split
 from cropledger.sources.warehouse import TableReader
@@ -101,10 +102,18 @@ def flag_keys(rows: DataFrame, masters: TableReader) -> DataFrame:
 
 
 def check_harvest(rows: DataFrame, masters: TableReader) -> DataFrame:
-    """Pass the weighings or totals that are complete and known; give others an ``error_reason``."""
+    """Pass the distinct weighings or totals that are complete and known, and explain the others."""
+    return _explained(flag_keys(rows, masters), rows.columns)
+
+
+def check_each_weighing(weighings: DataFrame, masters: TableReader) -> DataFrame:
+    """Like :func:`check_harvest`, for weighings whose copies have not been collapsed."""
+    flagged = weighings.transform(key_check(weighings, known_keys(masters)))
+    return _explained(flagged, weighings.columns)
+
+
+def _explained(flagged: DataFrame, columns: list[str]) -> DataFrame:
     failures = {text: ~F.col(f"{column}_known") for column, text in UNKNOWN_REASONS.items()}
     failures |= {text: F.isnull(column) for column, text in MISSING_REASONS.items()}
-    explained = flag_keys(rows, masters).select(
-        *rows.columns, reasons(failures).alias("error_reason")
-    )
+    explained = flagged.select(*columns, reasons(failures).alias("error_reason"))
     return split(explained, F.isnull("error_reason"))

@@ -6,11 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.loads.derived import derived_tables
-from cropledger.loads.masters import BATCHES, GREENHOUSES, IDEAL_YIELD
+from cropledger.loads.masters import GREENHOUSES, IDEAL_YIELD
 from cropledger.loads.people import STAFF_SPELLS
 from cropledger.loads.trial import RUN_TIME, run_once
 from cropledger.marts import allocation
-from cropledger.marts.running_batches import PLACED_BATCH, harvest_per_batch, running_batches
+from cropledger.marts.running_batches import (
+    PLACED_BATCH,
+    distinct_plantings,
+    harvest_per_batch,
+    running_batches,
+)
 from cropledger.sources.scratch import materialize
 
 REPORT_DAY = RUN_TIME.date()
@@ -27,7 +32,7 @@ def allocation_mart(
 def batch_harvest_totals(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The harvest that falls into each batch's growing period."""
     tables = derived_tables(spark, staging_dir)
-    return harvest_per_batch(tables.read(BATCHES), tables)
+    return harvest_per_batch(distinct_plantings(tables), tables)
 
 
 def open_batch_rollup(spark: SparkSession, staging_dir: str) -> DataFrame:

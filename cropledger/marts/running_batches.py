@@ -19,15 +19,19 @@ PLACED_BATCH = ("gh_name", "batch_id")
 PLANTING_VALUES = ("batch_start_date", "transplant_date", "batch_end_date", "original_population")
 
 
-def harvest_per_batch(batches: DataFrame, tables: TableReader) -> DataFrame:
-    """Total the harvest of each batch's greenhouse and variety from transplanting to its end.
+def distinct_plantings(tables: TableReader) -> DataFrame:
+    """The different rows of the batch master, each with its number of ``batch_copies``."""
+    plantings = tables.read(BATCHES).groupBy("batch_id", "gh_name", VARIETY, *PLANTING_VALUES)
+    return plantings.agg(F.count("*").alias("batch_copies"))
+
+
+def harvest_per_batch(plantings: DataFrame, tables: TableReader) -> DataFrame:
+    """Total the harvest of each planting's greenhouse and variety from transplanting to its end.
 
     The batch number on the harvest is ignored, so overlapping batches each count the same weight.
     It also counts once per copy of a repeated batch, SKU or variety row; copies are carried as
     factors instead of being joined. A batch whose variety has no SKU keeps a null variety.
     """
-    batch = ["batch_id", "gh_name", VARIETY, *PLANTING_VALUES]
-    plantings = batches.groupBy(*batch).agg(F.count("*").alias("batch_copies"))
     picked = total_per_period(
         _harvest_per_variety(tables),
         plantings,
@@ -58,10 +62,10 @@ def running_batches(tables: TableReader) -> DataFrame:
 
     # Only running batches go into the range join, and their totals are reduced to one row per key,
     # so that many stages never meet many totals.
-    batches = with_keys_of(tables.read(BATCHES), stages, PLACED_BATCH)
+    plantings = with_keys_of(distinct_plantings(tables), stages, PLACED_BATCH)
     key, batch_values = [*PLACED_BATCH, VARIETY], ["vegetable_subcategory", *PLANTING_VALUES]
     totals = (
-        harvest_per_batch(batches, tables)
+        harvest_per_batch(plantings, tables)
         .groupBy(*key)
         .agg(*[F.max(name).alias(name) for name in batch_values], F.sum("bruto_kg").alias("kg"))
     )

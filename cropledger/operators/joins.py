@@ -46,10 +46,9 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: st
     Adaptive execution alone would overlook a large group of copies, as it compresses so well.
     """
     hottest = summary.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)
-    hot, others = (
-        lookup(rows, F.broadcast(hottest), keys, how, nulls_match=True) for how in ("inner", "anti")
-    )
-    return hot.unionByName(lookup(others, summary, keys, nulls_match=True))
+    marked = lookup(rows, F.broadcast(hottest), keys, nulls_match=True)
+    hot, others = marked.where(F.isnotnull(size)), marked.where(F.isnull(size))
+    return hot.unionByName(lookup(others.select(*rows.columns), summary, keys, nulls_match=True))
 
 
 def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:

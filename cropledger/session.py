@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Nothing that grows with the data carries a broadcast hint. Spark broadcasts a table only if
-    # it is under its size threshold, and otherwise splits the partitions of hot keys at run time.
+    # Only data of a fixed or counted size carries a broadcast hint. Spark broadcasts other tables
+    # if they are under its threshold, and otherwise splits the partitions of hot keys at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

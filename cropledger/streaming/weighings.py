@@ -17,6 +17,7 @@ from cropledger.loads.weighings import (
     INBOUND_NAMES,
     VARIANT,
     WEIGHING_KEY,
+    check_each_weighing,
     check_harvest,
     collapse_copies,
     complete_weighings,
@@ -51,7 +52,7 @@ def validate_weighings(feed: Feed) -> StreamingQuery:
     """Append each arriving weighing to the valid or the invalid table, with its reasons."""
 
     def store(weighings: DataFrame, load_id: str) -> None:
-        with cached(check_harvest(weighings, feed.tables)) as checked:
+        with cached(check_each_weighing(weighings, feed.tables)) as checked:
             feed.warehouse.table(VALID_WEIGHINGS).append(passed(checked), load_id)
             feed.warehouse.table(INVALID_WEIGHINGS).append(rejected(checked), load_id)
 

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.audits.weights import audit_sample
+from cropledger.catalog import QUERIES
+from cropledger.definitions import definition
 from cropledger.loads.derived import DerivedTables
 from cropledger.loads.masters import GREENHOUSES
 from cropledger.loads.people import STAFF_SPELLS
 from cropledger.loads.weighings import daily_totals
 from cropledger.marts.allocation import with_area_share, with_staff
-from cropledger.operators import joins
+from cropledger.operators import foreign_keys, joins
 from cropledger.operators.duplicates import keep_greatest, keep_unrepeated, with_key_count
 from cropledger.operators.joins import flag_known
 from cropledger.operators.merge import upsert, with_keys_of
@@ -22,6 +24,7 @@ from cropledger.operators.screening import screen
 from cropledger.reports.harvest import best_harvesters
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SyncWindow
+from tests.comparison import assert_matches_sql
 
 # Thresholds so small that a few thousand rows are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -81,6 +84,36 @@ def test_a_large_group_of_copies_is_counted_without_gathering_it(spark, configur
     assert max(Counter(task for _, task in counted).values()) <= 2_000
 
 
+@pytest.mark.parametrize("limit", [0, 100_000], ids=["large masters", "small masters"])
+def test_key_checks_do_not_gather_copies(spark, configure, monkeypatch, limit):
+    monkeypatch.setattr(foreign_keys, "BROADCAST_ROWS", limit)
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    # A third of the rows are copies with known keys, and a third are copies without any.
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
+    log = spark.range(60_000, numPartitions=20).selectExpr(f"{key} AS a", f"{key} AS b")
+    masters = {"a": spark.range(0, 60_000, 2), "b": spark.range(500).union(spark.range(9))}
+    flagged = log.transform(foreign_keys.key_check(log, masters))
+
+    rows = flagged.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 60_000
+    for row in rows:
+        assert row.a_known is (row.a is not None and row.a % 2 == 0)
+        assert row.b_known is (row.b is not None and row.b < 500)
+    assert max(Counter(row.task for row in rows).values()) <= 3_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["gh_status_load", "inbound_surrogate_load", "packing_house_errors", "stream_inbound_validate"],
+)
+def test_the_paths_for_large_masters_and_hot_keys_give_the_same_result(odd, monkeypatch, name):
+    monkeypatch.setattr(foreign_keys, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(foreign_keys, "HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+    assert_matches_sql(QUERIES[name](odd.spark, odd.folder), definition(name), odd.folder)
+
+
 def test_hot_keys_beyond_the_broadcast_limit_are_counted_and_split(
     skewed, configure, capsys, monkeypatch
 ):
