@@ -44,7 +44,7 @@ def check_raw_weighings(staging: Staging) -> DataFrame:
         "gh_name": staging.read("gh_construction").select(F.explode(F.array("gh_code", "nama_gh"))),
         "sku_name": staging.read("harvest_master").select("sku_variant_name"),
     }
-    inbound = staging.read("daily_inbound")
+    inbound = staging.read_spread("daily_inbound")
     rows = flag_surrogate_keys(inbound).transform(key_check(inbound, known))
     fk_error = ~all_of(F.col(f"{column}_known") for column in known)
     key_error = F.col("key_error")

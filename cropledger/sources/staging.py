@@ -84,6 +84,12 @@ class Staging:
         """All rows of a table."""
         return nan_to_null(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
 
+    def read_spread(self, table: str) -> DataFrame:
+        """Like :meth:`read`, for heavy work on each row: a table in too few pieces is split up."""
+        rows = self.read(table)
+        has_idle_cores = rows.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
+        return rows.hint("rebalance") if has_idle_cores else rows
+
     def require(self, table: str) -> DataFrame:
         """All rows of a table that must have rows and all its columns, or its export has failed."""
         if lacking := self.lacking_columns(table):
