@@ -1,13 +1,14 @@
 """Following links through any number of steps, in a logarithmic number of passes.
 
 Each pass is written to the shared scratch folder, so a lost executor costs only its running tasks.
+Only the last one stays there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.operators.joins import flag_known, lookup
-from cropledger.sources.scratch import materialize
+from cropledger.sources.scratch import materialize, passing_tables
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -20,19 +21,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     goes_on = F.col("goes_on")
     first_hops = links.select("source", "target", "factor", F.lit(1).cast("bigint").alias("hops"))
-    walks = materialize(flag_known(first_hops, "target", links.select("source"), "goes_on"))
-
-    # A long finite walk contains shorter ones of every length, so each pass finishes some walk
-    # until only those in cycles are left.
-    unfinished_before = None
-    while (unfinished := walks.where(goes_on).count()) not in (0, unfinished_before):
-        unfinished_before = unfinished
-        walks = materialize(walks.where(~goes_on).unionByName(_extend(walks.where(goes_on), walks)))
-
     results = {"end": "target", "hops": "hops", "factor": "factor"}
-    return walks.select(
-        "source", *[F.when(~goes_on, F.col(column)).alias(name) for name, column in results.items()]
-    )
+    finished = [F.when(~goes_on, F.col(column)).alias(name) for name, column in results.items()]
+
+    with passing_tables(links.sparkSession) as store:
+        walks = store(flag_known(first_hops, "target", links.select("source"), "goes_on"))
+        # A long finite walk contains shorter ones of every length, so each pass finishes some
+        # walk until only those in cycles are left.
+        unfinished_before = None
+        while (unfinished := walks.where(goes_on).count()) not in (0, unfinished_before):
+            unfinished_before = unfinished
+            walks = store(walks.where(~goes_on).unionByName(_extend(walks.where(goes_on), walks)))
+        return materialize(walks.select("source", *finished))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,10 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with a
     neighbourhood's minimum found by aggregation, so that no hub's links meet in one task.
     """
-    edges = materialize(_downward(links.toDF("node", "root")))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    with passing_tables(links.sparkSession) as store:
+        edges = store(_downward(links.toDF("node", "root")))
+        while not _are_stars(edges):
+            edges = store(_small_star(_large_star(edges)))
+        return materialize(edges)
 
 
 def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:

@@ -45,12 +45,32 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: st
     broadcast and their rows are never shuffled; all other keys meet in an ordinary :func:`lookup`.
     Adaptive execution alone would overlook a large group of copies, as it compresses so well.
     """
-    hottest = summary.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)
-    marked = lookup(rows, F.broadcast(hottest), keys, nulls_match=True)
+    marked = lookup(rows, F.broadcast(_hottest(summary, keys, size)), keys, nulls_match=True)
     hot, others = marked.where(F.isnotnull(size)), marked.where(F.isnull(size))
     return hot.unionByName(lookup(others.select(*rows.columns), summary, keys, nulls_match=True))
 
 
+def join_back_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str
+) -> DataFrame:
+    """Like :func:`join_back`, but it reads ``rows`` once and shuffles them all.
+
+    Rows that got a broadcast summary are salted with their input partition, so they spread as
+    widely as they were before.
+    """
+    facts = F.struct(*[name for name in summary.columns if name not in keys])
+    hottest = _hottest(summary, keys, size).select(*keys, facts.alias("_hot"))
+    marked = lookup(rows, F.broadcast(hottest), keys, nulls_match=True)
+
+    # The salt of all other rows is 0 or 1. Spark would take a constant out of the join key.
+    unsalted = F.hash(*keys).bitwiseAND(1)
+    salt = F.when(F.isnull("_hot"), unsalted).otherwise(F.spark_partition_id() + 2)
+    table = summary.select(*keys, unsalted.alias("_salt"), facts.alias("_other"))
+    joined = lookup(marked.withColumn("_salt", salt), table, [*keys, "_salt"], nulls_match=True)
+    joined = joined.withColumn("_facts", F.coalesce("_hot", "_other"))
+    return joined.select(*rows.columns, "_facts.*")
+
+
 def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Check a foreign key: add a boolean ``flag`` telling whether ``column`` is in ``known``.
 
@@ -69,3 +89,7 @@ def totals_side_by_side(
     """
     rows = stack(side.select(*keys, F.col(value).alias(name)) for name, side in sides.items())
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sides])
+
+
+def _hottest(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    return summary.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.session import settings_applied
+from cropledger.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files of a statement once its result is stored.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -20,10 +26,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables are deleted when the block ends."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files = Files(spark, folder)
+        files.system.delete(files.path(folder), True)
 
 
 @contextmanager
@@ -36,6 +50,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with settings_applied(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
