@@ -67,7 +67,7 @@ def area_under_roc(risks: DataFrame) -> float | None:
     closed = risks.where(F.isnotnull("label"))
     if closed.agg(F.min("label"), F.max("label")).first() != (0, 1):
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(closed)
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(closed)
 
 
 def model_path(run: Run) -> str:

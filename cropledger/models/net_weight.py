@@ -6,7 +6,7 @@ model is a table of straight lines for the net share, which one aggregation fits
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.dates import in_wet_season
@@ -15,13 +15,14 @@ from cropledger.functions.rules import all_present
 from cropledger.loads.run import Run
 from cropledger.models.scores import mean_absolute_errors, report_scores
 from cropledger.operators.joins import lookup
+from cropledger.sources.scratch import materialize
 from cropledger.sources.warehouse import TableSpec
 
 # The row without a product and a season is the line through all lots.
 NET_WEIGHT_MODEL = TableSpec(
     "net_weight_model",
     """harvest_name_final string, wet_season boolean, lots bigint, fresh_share double,
-    share_per_day double, mean_share double""",
+    share_per_day double, usual_wait double, mean_share double""",
 )
 NET_WEIGHT_PREDICTIONS = TableSpec(
     "net_weight_predictions",
@@ -31,33 +32,45 @@ NET_WEIGHT_PREDICTIONS = TableSpec(
 
 SEGMENT = ("harvest_name_final", "wet_season")
 
-# A product and season with fewer lots than this gets no line of its own.
-MIN_LOTS = 20
+# Every line is drawn toward the overall one, as if it had this many more lots that lie on that.
+PRIOR_LOTS = 10
 
-# A longer wait is taken for a mistyped date, and must not tilt a line.
-LONGEST_WAIT_DAYS = 7
+# The longer a wait is against this, the likelier it is a mistyped date and the less it weighs.
+WAIT_SCALE_DAYS = 10
 
 
 def usable_lots(packing: DataFrame) -> DataFrame:
-    """The lots with both dates and a gross weight, with their ``wait`` and ``wet_season``."""
+    """The lots with both dates and a gross weight, with their ``wait`` and ``wet_season``.
+
+    The wait of a lot that was supposedly processed before its harvest is unknown.
+    """
     usable = all_present(["tanggal_proses", "tanggal_panen"]) & is_positive("bruto_kg")
-    wait = clamp(F.datediff("tanggal_proses", "tanggal_panen"), 0, LONGEST_WAIT_DAYS)
+    wait = F.datediff("tanggal_proses", "tanggal_panen").cast("double")
     return packing.where(usable).withColumns(
-        {"wait": wait, "wet_season": in_wet_season("tanggal_panen")}
+        {"wait": F.when(wait >= 0, wait), "wet_season": in_wet_season("tanggal_panen")}
     )
 
 
 def train(lots: DataFrame) -> DataFrame:
     """Fit the net share to the wait, per product and season and once over all lots."""
-    share = clamp(F.col("netto_kg") / F.col("bruto_kg"), 0, 1)
-    groups = lots.where(is_finite("netto_kg")).groupingSets([SEGMENT, []], *SEGMENT)
-    lines = groups.agg(
-        F.count("*").alias("lots"),
-        F.coalesce(F.regr_intercept(share, "wait"), F.avg(share)).alias("fresh_share"),
-        F.coalesce(F.regr_slope(share, "wait"), F.lit(0.0)).alias("share_per_day"),
-        (F.sum("netto_kg") / F.sum("bruto_kg")).alias("mean_share"),
+    moments = materialize(_weighted_moments(lots.where(is_finite("netto_kg"))))
+    overall = moments.where(F.isnull("wet_season")).select("wait", "share", "spread", "trend")
+    wait, share, spread, trend = overall.first() or (0.0, 1.0, 0.0, 0.0)
+    overall_slope = trend / (spread + PRIOR_LOTS)
+
+    # The imagined lots lie a day off the usual wait, so each adds 1 to the spread.
+    slope = (F.col("trend") + PRIOR_LOTS * overall_slope) / (F.col("spread") + PRIOR_LOTS)
+    expected = share + overall_slope * (F.col("wait") - wait)
+    own_part = F.col("weight") / (F.col("weight") + PRIOR_LOTS)
+    level = expected + own_part * (F.col("share") - expected)
+    return moments.select(
+        *SEGMENT,
+        "lots",
+        (level - slope * F.col("wait")).alias("fresh_share"),
+        slope.alias("share_per_day"),
+        F.col("wait").alias("usual_wait"),
+        "mean_share",
     )
-    return lines.where(F.isnull("wet_season") | (F.col("lots") >= MIN_LOTS))
 
 
 def predict(model: DataFrame, lots: DataFrame) -> DataFrame:
@@ -65,14 +78,13 @@ def predict(model: DataFrame, lots: DataFrame) -> DataFrame:
 
     A model that was trained on nothing predicts no loss.
     """
-    line = ["fresh_share", "share_per_day"]
+    line = ["fresh_share", "share_per_day", "usual_wait"]
     overall = model.where(F.isnull("wet_season")).select(*line, "mean_share").first()
-    fresh_share, share_per_day, mean_share = overall or (1.0, 0.0, 1.0)
+    *overall_line, mean_share = overall or (1.0, 0.0, 0.0, 1.0)
 
     fitted = lookup(lots, model.select(*SEGMENT, *line), SEGMENT, nulls_match=True)
-    fitted = fitted.fillna({"fresh_share": fresh_share, "share_per_day": share_per_day})
-    share = clamp(F.expr("fresh_share + share_per_day * wait"), 0, 1)
-    return fitted.select(
+    share = clamp(F.expr("fresh_share + share_per_day * coalesce(wait, usual_wait)"), 0, 1)
+    return fitted.fillna(dict(zip(line, overall_line))).select(
         *lots.columns,
         (F.col("bruto_kg") * share).alias("predicted_netto_kg"),
         (F.col("bruto_kg") * mean_share).alias("baseline_netto_kg"),
@@ -87,3 +99,23 @@ def publish_net_weights(run: Run, cutoff: date) -> None:
     later = run.warehouse.publish(NET_WEIGHT_PREDICTIONS, predict(model, lots.where(~is_early)))
     errors = mean_absolute_errors(later, "netto_kg", "predicted_netto_kg", "baseline_netto_kg")
     report_scores(run, "packing_net_model", errors)
+
+
+def _weighted_moments(lots: DataFrame) -> DataFrame:
+    """The mean ``wait`` and ``share``, the waits' ``spread`` and their ``trend`` with the share."""
+    wait, share = F.col("wait"), clamp(F.col("netto_kg") / F.col("bruto_kg"), 0, 1)
+    trust = (1 + (wait / WAIT_SCALE_DAYS) ** 2) ** -2
+
+    def mean(value: Column) -> Column:
+        return F.sum(trust * value) / F.sum(trust)
+
+    moments = lots.groupingSets([SEGMENT, []], *SEGMENT).agg(
+        F.count("*").alias("lots"),
+        F.sum(trust).alias("weight"),
+        mean(wait).alias("wait"),
+        F.coalesce(mean(share), F.avg(share)).alias("share"),
+        (F.sum(trust) * (mean(wait * wait) - mean(wait) ** 2)).alias("spread"),
+        (F.sum(trust) * (mean(wait * share) - mean(wait) * mean(share))).alias("trend"),
+        (F.sum("netto_kg") / F.sum("bruto_kg")).alias("mean_share"),
+    )
+    return moments.fillna(0.0, ["weight", "wait", "spread", "trend"])

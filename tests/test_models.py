@@ -104,6 +104,43 @@ def test_every_later_lot_gets_a_possible_net_weight(spark, mixed_dir, cutoff):
     assert all(0 <= lot.predicted_netto_kg <= lot.bruto_kg for lot in lots)
 
 
+def predicted_shares(spark, history: list[tuple], later: list[tuple]) -> list[float]:
+    """Lots are given by their product, their wait and, in the history, their net share."""
+
+    def lots(rows: list[tuple]):
+        records = [
+            {
+                "harvest_name_final": product,
+                "tanggal_panen": MONDAY,
+                "tanggal_proses": MONDAY + timedelta(wait),
+                "bruto_kg": 1.0,
+                "netto_kg": share[0] if share else float(number),
+            }
+            for number, (product, wait, *share) in enumerate(rows)
+        ]
+        return net_weight.usable_lots(sheet(spark, "packing_house", records))
+
+    predicted = net_weight.predict(net_weight.train(lots(history)), lots(later))
+    return [lot.predicted_netto_kg for lot in predicted.orderBy("netto_kg").collect()]
+
+
+STEADY_ROT = [("Kale", wait, 0.9 - 0.02 * wait) for wait in range(6)] * 200
+
+
+def test_every_day_of_waiting_counts_and_a_mistyped_year_tilts_nothing(spark):
+    history = [*STEADY_ROT, ("Kale", 6_570, 0.9), ("Kale", -30, 0.1)]
+    shares = predicted_shares(spark, history, [("Kale", wait) for wait in (0, 7, 20, -30)])
+    assert shares == pytest.approx([0.9, 0.76, 0.5, 0.85], abs=0.01)
+
+
+def test_each_lot_draws_a_product_a_little_further_from_the_overall_line(spark):
+    sizes = [0, 1, 19, 20, 21, 200]
+    history = [*STEADY_ROT, *((f"P{size}", 2, 0.5) for size in sizes for _ in range(size))]
+    shares = predicted_shares(spark, history, [(f"P{size}", 2) for size in sizes])
+    assert all(np.diff(shares) < 0) and shares[-1] < 0.52
+    assert shares[2] - shares[3] == pytest.approx(shares[3] - shares[4], rel=0.1)
+
+
 def test_the_forecast_beats_the_recent_average(run):
     forecast.publish_forecast(run, MONDAY)
     weeks = run.warehouse.read(forecast.HARVEST_FORECAST).toArrow().to_pandas()
