@@ -6,7 +6,10 @@ doubled, a backslash is an ordinary character, an empty field is null and ``""``
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from cropledger.operators.cleaning import nan_to_null
 
@@ -21,35 +24,52 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
+_WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def write_csv(rows: DataFrame, path: str, header: bool) -> None:
-    """Export the rows to a new folder of CSV files."""
-    rows.write.options(
-        **_DIALECT,
-        header=header,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+    """Export the rows to a new folder of CSV files.
+
+    Without a header all text is quoted, or a U+FEFF at the start of a file would be taken for a
+    byte order mark. Spark's own option for that quotes nulls too, so the records are built here.
+    """
+    if header:
+        rows.write.options(**_WRITING, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+        return
+    fields = [_field(name, kind) for name, kind in rows.dtypes]
+    records = rows.select(F.array_join(F.array(fields), ",", null_replacement=""))
+    records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """Read files whose first line names the columns, all as text. Differing headers fail."""
-    return _reader(spark).options(header=True, enforceSchema=False).csv(path)
+    return spark.read.options(**_reading(), header=True, enforceSchema=False).csv(path)
+
+
+def stream_csv_by_header(reader: DataStreamReader, path: str, header: StructType) -> DataFrame:
+    """Like :func:`read_csv_by_header`, for a stream of files that all have the given columns."""
+    return reader.options(**_reading(), header=True, enforceSchema=False).csv(path, header)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headerless files whose fields follow ``schema``. A record that does not fit fails."""
-    return nan_to_null(_reader(spark).schema(schema).csv(path))
+    return nan_to_null(spark.read.options(**_reading()).csv(path, schema))
+
+
+def _field(column: str, kind: str) -> Column:
+    if kind != "string":
+        return F.when(F.isnotnull(column), F.to_csv(F.struct(column), _WRITING))
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(column, quote, F.lit('""')), quote)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(
+def _reading() -> dict[str, str | bool]:
+    return {
         **_DIALECT,
-        multiLine=True,
-        mode="FAILFAST",
-        enableDateTimeParsingFallback=False,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "enableDateTimeParsingFallback": False,
         # Spark reads an empty field as null whatever this marker is. Under the default marker it
         # would do the same to "", so the marker is a text that no file holds.
-        nullValue=uuid.uuid4().hex,
-    )
+        "nullValue": uuid.uuid4().hex,
+    }

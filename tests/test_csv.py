@@ -25,7 +25,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, header):
     chance = random.Random(9)
 
     def text() -> str | None:
-        characters = chance.choices(' ",\\\n\r\t#\'\xa0\u2028é🌶a', k=chance.randrange(6))
+        characters = chance.choices(' ",\\\n\r\t#\'\xa0\u2028\ufeffé🌶a', k=chance.randrange(6))
         return None if chance.random() < 0.2 else "".join(characters)
 
     schema, path = "a string, b string, c string", str(tmp_path / "export")
@@ -35,6 +35,13 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, header):
     assert_same_rows(read, rows)
 
 
+def test_a_file_may_begin_with_what_looks_like_a_byte_order_mark(spark, tmp_path):
+    schema, rows = "a string, b string, c string, d int", [("\ufeffB1", None, "", 4)]
+    write_csv(frame(spark, schema, rows).coalesce(1), str(tmp_path / "export"), header=False)
+    assert next(tmp_path.glob("export/part-*")).read_text("utf-8") == '"\ufeffB1",,"",4\n'
+    assert_same_rows(read_csv_by_position(spark, str(tmp_path / "export"), schema), rows)
+
+
 def test_the_status_log_is_imported_unchanged(run, tmp_path):
     log, path = run.staging.read("gh_status"), str(tmp_path / "export")
     write_csv(log, path, header=False)
