@@ -1,12 +1,13 @@
 """Explaining the harvest table: where rows went, what late rows changed, and a second opinion."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.dates import wall_clock
 from cropledger.functions.rules import all_of
+from cropledger.loads.harvest import EARLIEST_PLAUSIBLE_DAY
 from cropledger.loads.weighings import (
     HARVEST_KEY,
     VARIANT,
@@ -108,15 +109,17 @@ def method_differences(typed: DataFrame, assigned: DataFrame) -> DataFrame:
     return rounded.where("typed_kg IS DISTINCT FROM assigned_kg").withColumn("verdict", verdict)
 
 
-def batch_mismatches(totals: DataFrame, batches: DataFrame) -> DataFrame:
+def batch_mismatches(totals: DataFrame, batches: DataFrame, report_day: date) -> DataFrame:
     """Loaded totals whose batch did not stand in that greenhouse on that day.
 
     The loads check each key on its own, so they pass an earlier batch's number or a wrong year.
+    No batch reaches beyond the report day. One without a readable sowing date starts when it was
+    transplanted, or failing that on the earliest day that is plausible for any harvest.
     """
     placed = ["batch_id", "gh_name"]
-    periods = batches.groupBy(*placed).agg(
-        F.min("batch_start_date").alias("start"), F.max("batch_end_date").alias("end")
-    )
+    start = F.coalesce("batch_start_date", "transplant_date", F.lit(EARLIEST_PLAUSIBLE_DAY))
+    end = F.least("batch_end_date", F.lit(report_day))
+    periods = batches.groupBy(*placed).agg(F.min(start).alias("start"), F.max(end).alias("end"))
     problem = (
         F.when(F.isnull("end"), "other_greenhouse")
         .when(F.col("harvest_date") < F.col("start"), "before_sowing")

@@ -1,5 +1,7 @@
 """Every audit as a function of a staging folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.audits import bookings, estimates, harvest, keys, periods, profiles, weights
@@ -7,7 +9,7 @@ from cropledger.loads.assignment import ASSIGNED_HARVEST
 from cropledger.loads.derived import derived_tables
 from cropledger.loads.harvest import HARVEST
 from cropledger.loads.masters import BATCHES
-from cropledger.loads.trial import EARLIER_CUTOFF, scratch_warehouse
+from cropledger.loads.trial import EARLIER_CUTOFF, REPORT_DAY, scratch_warehouse
 from cropledger.sources.staging import SYNCED_TABLES, Staging
 
 
@@ -99,10 +101,12 @@ def harvest_method_diff(spark: SparkSession, staging_dir: str) -> DataFrame:
     return harvest.method_differences(tables.read(HARVEST), tables.read(ASSIGNED_HARVEST))
 
 
-def harvest_batch_mismatches(spark: SparkSession, staging_dir: str) -> DataFrame:
+def harvest_batch_mismatches(
+    spark: SparkSession, staging_dir: str, report_day: date = REPORT_DAY
+) -> DataFrame:
     """Passed totals whose batch grew in another greenhouse or at another time."""
     tables = derived_tables(spark, staging_dir)
-    return harvest.batch_mismatches(tables.read(HARVEST), tables.read(BATCHES))
+    return harvest.batch_mismatches(tables.read(HARVEST), tables.read(BATCHES), report_day)
 
 
 def _inbound(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropledger.loads.derived import derived_tables
 from cropledger.loads.masters import GREENHOUSES, IDEAL_YIELD
 from cropledger.loads.people import STAFF_SPELLS
-from cropledger.loads.trial import RUN_TIME, run_once
+from cropledger.loads.trial import REPORT_DAY, run_once
 from cropledger.marts import allocation
 from cropledger.marts.running_batches import (
     PLACED_BATCH,
@@ -18,8 +18,6 @@ from cropledger.marts.running_batches import (
 )
 from cropledger.sources.scratch import materialize
 
-REPORT_DAY = RUN_TIME.date()
-
 
 def allocation_mart(
     spark: SparkSession, staging_dir: str, report_day: date = REPORT_DAY
