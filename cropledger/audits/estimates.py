@@ -15,6 +15,9 @@ QUANTILE_ACCURACY = 1000
 # With this many counters, a count is off by at most 0.05% of all rows.
 FREQUENCY_COUNTERS = 6000
 
+# The sketches of all input splits are merged into this many, and only those meet in one task.
+SKETCH_GROUPS = 256
+
 # What is counted, and the column whose distinct values tell it.
 ACTIVE = {"harvesters": "harvester_name", "batches": "batch_number", "greenhouses": "gh_name"}
 
@@ -60,11 +63,17 @@ def frequent_keys(inbound: DataFrame, share: float = 0.01) -> DataFrame:
     threshold = 0.75 * share
     # No more values than this can reach the threshold, even with null taking up a place.
     most = int(1 / threshold) + 1
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({name}, {FREQUENCY_COUNTERS}) AS {name}")
+        for name in KEY_COLUMNS
+    ]
     tops = [
-        F.expr(f"approx_top_k({name}, {most}, {FREQUENCY_COUNTERS})").alias(name)
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {FREQUENCY_COUNTERS}), {most})")
         for name in KEY_COLUMNS
     ]
-    sketched = inbound.agg(F.count("*").alias("total_rows"), *tops)
+    groups = inbound.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
+    merged = groups.agg(F.count("*").alias("rows"), *sketches).agg(F.sum("rows"), *tops)
+    sketched = merged.toDF("total_rows", *KEY_COLUMNS)
     values = sketched.unpivot("total_rows", KEY_COLUMNS, "column_name", "top").select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
     )
