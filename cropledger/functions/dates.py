@@ -1,5 +1,6 @@
 """Dates typed into spreadsheets, and the farm's wall clock."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -32,6 +33,16 @@ def parse_end_date(column: str) -> Column:
     return F.coalesce(parse_date(column), F.lit(OPEN_END))
 
 
+def is_one_of(column: str, days: Collection[date | None], kind: str = "date") -> Column:
+    """Whether a column of dates, or of their texts if ``kind`` is string, holds one of the days.
+
+    The days become literals, so the filter reaches the scan and lets it skip row groups.
+    """
+    literals = ", ".join(f"{kind}('{day}')" for day in sorted(filter(None, days)))
+    is_listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    return is_listed | F.isnull(column) if None in days else is_listed
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month of ``day``, as a column named ``month_start``."""
     return F.trunc(day, "month").alias("month_start")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from cropledger.loads.harvest import HARVEST_COLUMNS
 from cropledger.loads.masters import BATCHES
 from cropledger.loads.run import Run
-from cropledger.loads.weighings import VARIANT, WEIGHING_KEY, check_harvest, complete_weighings
+from cropledger.loads.weighings import (
+    VARIANT,
+    WEIGHING_KEY,
+    check_each_weighing,
+    complete_weighings,
+)
 from cropledger.operators.cleaning import nan_to_null
 from cropledger.operators.duplicates import keep_smallest
 from cropledger.operators.quarantine import passed, rejected
@@ -68,6 +73,6 @@ def import_weighings(run: Run, path: str) -> None:
     inbound = nan_to_null(texts.withColumn("bruto_kg", F.col("bruto_kg").try_cast("double")))
     weighings = complete_weighings(inbound).select(*WEIGHING_KEY, VARIANT, "harvester_name")
     distinct = keep_smallest(weighings, WEIGHING_KEY, by=[VARIANT, "harvester_name"])
-    with cached(check_harvest(distinct, CsvTables(spark, path))) as checked:
+    with cached(check_each_weighing(distinct, CsvTables(spark, path))) as checked:
         run.append(IMPORTED_WEIGHINGS, passed(checked))
         run.append(IMPORTED_WEIGHING_ERRORS, rejected(checked))

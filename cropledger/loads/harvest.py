@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.dates import parse_date
-from cropledger.functions.rules import all_present, reasons
+from cropledger.functions.dates import is_one_of, parse_date
+from cropledger.functions.rules import reasons
 from cropledger.loads.run import Run
 from cropledger.loads.weighings import (
     HARVEST_KEY,
@@ -18,10 +18,9 @@ from cropledger.loads.weighings import (
 )
 from cropledger.operators.merge import with_keys_of
 from cropledger.operators.quarantine import passed, rejected
-from cropledger.operators.screening import screen
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SyncWindow
-from cropledger.sources.warehouse import TableSpec
+from cropledger.sources.warehouse import TableSpec, month_of
 
 HARVEST_COLUMNS = """
     harvest_date date, batch_id string, gh_name string, harvest_variant_name string,
@@ -74,13 +73,16 @@ def report_harvest_errors(run: Run) -> None:
 
 
 def days_with_new_rows(inbound: DataFrame, window: SyncWindow) -> DataFrame:
-    """All weighings so far of each greenhouse and day that got a row within the window."""
+    """All weighings so far of each greenhouse and readable day that got a row within the window.
+
+    The days are pushed into the scan of the earlier rows, which so skips most of the history.
+    """
     new = window.select(inbound)
     if window.since is None:
         return new
-    day = ["harvest_date", "gh_name"]
-    earlier = screen(SyncWindow(until=window.since).select(inbound), new, day).candidates
-    return new.unionByName(with_keys_of(earlier, new, day))
+    is_touched = is_one_of("harvest_date", _harvest_days(new), "string")
+    earlier = SyncWindow(until=window.since).select(inbound).where(is_touched)
+    return new.unionByName(with_keys_of(earlier, new, ["harvest_date", "gh_name"]))
 
 
 def rebuild_harvest(run: Run) -> None:
@@ -105,14 +107,12 @@ def range_reasons() -> Column:
 def reload_harvest_months(run: Run) -> None:
     """Rebuild the months that received rows within the run's window, and touch no other."""
     inbound = run.staging.require("daily_inbound")
-    table = run.warehouse.table(HARVEST)
-    new_days = run.window.select(inbound).select(parse_date("harvest_date").alias("harvest_date"))
-    months = table.partitions_of(new_days.where(all_present(["harvest_date"])))
+    months = set(map(month_of, _harvest_days(run.window.select(inbound))))
     if not months:
         return
     reloaded = SyncWindow(until=run.window.until).select(inbound).where(_dated_in(months))
     totals = passed(check_harvest(daily_totals(reloaded), run.tables))
-    table.replace_partitions(run.stamp(totals), months)
+    run.warehouse.table(HARVEST).replace_months(run.stamp(totals), months)
 
 
 def build_harvest_from_sheets(run: Run) -> None:
@@ -150,6 +150,12 @@ def _new_weighings(run: Run) -> DataFrame:
     return run.window.select(run.staging.require("daily_inbound"))
 
 
+def _harvest_days(inbound: DataFrame) -> list[date]:
+    """The readable days of the weighings. The calendar bounds how many there are."""
+    texts = inbound.select("harvest_date").distinct()
+    return texts.agg(F.collect_set(parse_date("harvest_date"))).first()[0]
+
+
 # Readable date text sorts as its dates do, so the next two filters work on the raw column, where
 # Parquet can use them to skip row groups.
 def _on_sheet(year: int) -> Column:

@@ -19,7 +19,7 @@ from cropledger.operators.duplicates import (
     keep_unrepeated,
     with_key_count,
 )
-from cropledger.operators.foreign_keys import key_check
+from cropledger.operators.foreign_keys import with_key_checks
 from cropledger.operators.quarantine import (
     FAILED_RULE,
     describe_failures,
@@ -189,7 +189,7 @@ def check_batches(sheet: DataFrame, masters: TableReader) -> DataFrame:
         "gh_name": masters.read(GREENHOUSES).select("gh_code"),
         "vegetable_variety": masters.read(VEGETABLES).select("vegetable_variant"),
     }
-    batches = type_batches(sheet).transform(key_check(sheet, known))
+    batches = with_key_checks(type_batches(sheet), known)
     first_failure = F.coalesce(*[F.when(~F.col(f"{column}_known"), column) for column in known])
     kinds = {
         column: (f"Foreign Key Check Failed: {column}", f"Its master lacks this {column}.", 1)

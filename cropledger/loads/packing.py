@@ -7,8 +7,8 @@ from cropledger.functions.rules import any_null, flag, null_flag
 from cropledger.loads.masters import GREENHOUSES, SKUS
 from cropledger.loads.required import ERROR_COLUMNS
 from cropledger.loads.run import Run
-from cropledger.operators.duplicates import is_repeated, keep_unrepeated, with_key_count
-from cropledger.operators.foreign_keys import key_check
+from cropledger.operators.duplicates import is_repeated, keep_unrepeated
+from cropledger.operators.foreign_keys import with_key_checks
 from cropledger.operators.joins import lookup
 from cropledger.operators.quarantine import describe_failures, once_per_failure
 from cropledger.sources.scratch import cached
@@ -45,7 +45,7 @@ def failing_lots(lots: DataFrame, masters: TableReader) -> DataFrame:
         "harvest_name_final": masters.read(SKUS).select("harvest_name"),
         "gh_actual": masters.read(GREENHOUSES).select("gh_code"),
     }
-    flagged = with_key_count(lots, SORTING_KEY).transform(key_check(lots, known))
+    flagged = with_key_checks(lots, known, SORTING_KEY)
     failures = {
         "missing": any_null(REQUIRED),
         "repeated": is_repeated(),
@@ -81,6 +81,7 @@ def report_packing_errors(run: Run) -> None:
 def upsert_packing(run: Run) -> None:
     """Merge the run's lots; one that was sorted again takes its latest net weight and waste."""
     lots = run.window.select(run.staging.require("packing_house"))
+    errors = lot_errors(lots, run.tables)
     with cached(keep_unrepeated(lots, SORTING_KEY)) as unrepeated:
         run.upsert(PACKING, unrepeated, LOT_KEY, SORTING_RESULT, prefer=["synced_at", "netto_kg"])
-    run.replace(PACKING_ERRORS, lot_errors(lots, run.tables))
+    run.replace(PACKING_ERRORS, errors)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_of, all_present
 from cropledger.loads.run import Run
-from cropledger.operators.duplicates import is_repeated, with_key_count
-from cropledger.operators.foreign_keys import key_check
-from cropledger.operators.quarantine import FAILED_RULE, passed, rejected, route
+from cropledger.operators.duplicates import is_repeated
+from cropledger.operators.foreign_keys import with_key_checks
+from cropledger.operators.quarantine import FAILED_RULE, OUTCOME, passed, rejected, route
 from cropledger.sources.scratch import cached
 from cropledger.sources.staging import SCHEMAS, Staging
 from cropledger.sources.warehouse import TableSpec
@@ -25,15 +25,6 @@ def surrogate_key() -> Column:
     return F.when(all_present(SURROGATE_PARTS), F.concat_ws("_", *SURROGATE_PARTS))
 
 
-def flag_surrogate_keys(inbound: DataFrame) -> DataFrame:
-    """Add ``surrogate_key``, and ``key_error`` for one that is null or not unique."""
-    counted = with_key_count(
-        inbound.withColumn("surrogate_key", surrogate_key()), ["surrogate_key"], nulls_equal=False
-    )
-    key_error = F.isnull("surrogate_key") | is_repeated()
-    return counted.select(*inbound.columns, "surrogate_key", key_error.alias("key_error"))
-
-
 def check_raw_weighings(staging: Staging) -> DataFrame:
     """Report a weighing once if the sheets lack one of its keys, and once if its own key is bad.
 
@@ -44,13 +35,14 @@ def check_raw_weighings(staging: Staging) -> DataFrame:
         "gh_name": staging.read("gh_construction").select(F.explode(F.array("gh_code", "nama_gh"))),
         "sku_name": staging.read("harvest_master").select("sku_variant_name"),
     }
-    inbound = staging.read_spread("daily_inbound")
-    rows = flag_surrogate_keys(inbound).transform(key_check(inbound, known))
+    inbound = staging.read("daily_inbound").withColumn("surrogate_key", surrogate_key())
+    rows = with_key_checks(inbound, known, ["surrogate_key"], nulls_equal=False)
     fk_error = ~all_of(F.col(f"{column}_known") for column in known)
-    key_error = F.col("key_error")
+    key_error = F.isnull("surrogate_key") | is_repeated()
     routed = route(rows, ~fk_error & ~key_error, {"fk_error": fk_error, "key_error": key_error})
     shows_key = ~F.col(FAILED_RULE).eqNullSafe("fk_error")
-    return routed.withColumn("surrogate_key", F.when(shows_key, F.col("surrogate_key")))
+    reported = routed.select(*inbound.columns, FAILED_RULE, OUTCOME)
+    return reported.withColumn("surrogate_key", F.when(shows_key, F.col("surrogate_key")))
 
 
 def load_raw_weighings(run: Run) -> None:

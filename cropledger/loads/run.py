@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cropledger.functions.dates import farm_time, wall_clock
 from cropledger.operators.merge import replace_keys, upsert
 from cropledger.sources.staging import Staging, SyncWindow
-from cropledger.sources.warehouse import LOAD_ID, TableReader, TableSpec, Warehouse
+from cropledger.sources.warehouse import LOAD_ID, LoadedTables, TableReader, TableSpec, Warehouse
 
 LOAD_TIME = "loading_datetime"
 
@@ -21,7 +21,7 @@ class Run:
     """The job name and the time identify a run: repeating it stores no row twice.
 
     Incremental jobs read only the log rows in ``window``. The tables of other jobs come from the
-    warehouse, unless ``lookups`` names another source.
+    warehouse, where they must have been loaded, unless ``lookups`` names another source.
     """
 
     job: str
@@ -39,7 +39,7 @@ class Run:
     @property
     def tables(self) -> TableReader:
         """The tables of other jobs, such as the masters that keys are checked against."""
-        return self.lookups or self.warehouse
+        return self.lookups or LoadedTables(self.warehouse)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the run's id, time and day. A table stores those that its schema declares."""
@@ -54,7 +54,7 @@ class Run:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a table's rows, unless there are no new ones."""
-        self.warehouse.table(spec).replace(self.stamp(rows))
+        self.warehouse.table(spec).replace(self.stamp(rows), farm_time(self.time))
 
     def upsert(
         self,

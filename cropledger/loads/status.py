@@ -9,8 +9,8 @@ from cropledger.functions.dates import parse_date, parse_end_date
 from cropledger.functions.numbers import whole_count
 from cropledger.loads.masters import BATCHES
 from cropledger.loads.run import Run
-from cropledger.operators.duplicates import KEY_COUNT, is_repeated, with_key_count
-from cropledger.operators.foreign_keys import key_check
+from cropledger.operators.duplicates import KEY_COUNT, is_repeated
+from cropledger.operators.foreign_keys import with_key_checks
 from cropledger.operators.quarantine import passed, rejected, split
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import TableReader, TableSpec
@@ -42,6 +42,9 @@ STAGE_VALUES = (
 
 NOBODY = "N/A"
 
+# The values of error_flag.
+REPEATED, UNKNOWN_BATCH = "Duplicate", "Not Passed FK Check"
+
 
 def type_stages(log: DataFrame) -> DataFrame:
     """The status log with real dates; a stage without a readable end is still running."""
@@ -60,11 +63,10 @@ def check_stages(
     log: DataFrame, masters: TableReader, key: Sequence[str] = WIDE_STAGE_KEY
 ) -> DataFrame:
     """Reject all rows of a repeated key, and of the others those with an unknown batch."""
-    known_batches = masters.read(BATCHES).select("batch_id")
-    counted = with_key_count(clean_stages(log), key, nulls_equal=False)
-    flagged = counted.transform(key_check(log, {"batch_id": known_batches}))
+    known = {"batch_id": masters.read(BATCHES).select("batch_id")}
+    flagged = with_key_checks(clean_stages(log), known, key, nulls_equal=False)
     is_orphan = ~F.col("batch_id_known")
-    error_flag = F.when(is_repeated(), "Duplicate").when(is_orphan, "Not Passed FK Check")
+    error_flag = F.when(is_repeated(), REPEATED).when(is_orphan, UNKNOWN_BATCH)
     explained = flagged.select(
         *STAGE_KEY,
         *STAGE_VALUES,

@@ -7,7 +7,7 @@ from cropledger.functions.dates import parse_date
 from cropledger.functions.numbers import is_positive
 from cropledger.functions.rules import all_present, reasons
 from cropledger.loads.masters import BATCHES, GREENHOUSES, SKUS
-from cropledger.operators.foreign_keys import key_check
+from cropledger.operators.foreign_keys import with_key_checks
 from cropledger.operators.joins import flag_known
 from cropledger.operators.quarantine import split
 from cropledger.sources.warehouse import TableReader
@@ -108,8 +108,7 @@ def check_harvest(rows: DataFrame, masters: TableReader) -> DataFrame:
 
 def check_each_weighing(weighings: DataFrame, masters: TableReader) -> DataFrame:
     """Like :func:`check_harvest`, for weighings whose copies have not been collapsed."""
-    flagged = weighings.transform(key_check(weighings, known_keys(masters)))
-    return _explained(flagged, weighings.columns)
+    return _explained(with_key_checks(weighings, known_keys(masters)), weighings.columns)
 
 
 def _explained(flagged: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,43 +1,60 @@
-"""Checking the foreign keys of a log, whose rows are many, wide and possibly all alike."""
+"""Checking the keys of a log, whose rows are many, wide and possibly all alike."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.rules import all_of
+from cropledger.functions.rules import all_of, all_present
 from cropledger.operators.cleaning import stack
-from cropledger.operators.joins import HOT_ROWS, flag_known, join_back
+from cropledger.operators.duplicates import KEY_COUNT, is_repeated, with_key_count
+from cropledger.operators.joins import HOT_ROWS, flag_known, join_back, lookup
 from cropledger.sources.scratch import materialize
 
-# Masters with no more rows than this between them are broadcast.
-BROADCAST_ROWS = 1_000_000
+# Masters whose keys take no more bytes than this between them are broadcast.
+BROADCAST_BYTES = 2**26
 
+# What a key takes in a broadcast table besides its text.
+_ENTRY_BYTES = 48
 
-def key_check(log: DataFrame, masters: Mapping[str, DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that adds ``<column>_known`` to rows of the log.
+
+def with_key_checks(
+    log: DataFrame,
+    masters: Mapping[str, DataFrame],
+    own_key: Sequence[str] = (),
+    nulls_equal: bool = True,
+) -> DataFrame:
+    """Add ``<column>_known`` for each foreign key, and the ``key_count`` of an ``own_key``.
 
     ``masters`` holds the allowed values of each column. Small masters are broadcast. Large ones
-    meet only the log's distinct combinations of keys, of which the faulty and the hot are joined
-    back. The rows are then shuffled once for all keys, and those of a hot combination not at all.
+    meet only the log's distinct combinations of keys, which get all verdicts at once. The faulty
+    and the hot are joined back, so a row is shuffled once at most, and a hot one not at all.
     """
-    flags = {column: f"{column}_known" for column in masters}
-
-    def flagged(rows: DataFrame, broadcast: bool = True) -> DataFrame:
-        for column, known in masters.items():
-            known = F.broadcast(known) if broadcast else known
-            rows = flag_known(rows, column, known, flags[column])
-        return rows
-
-    if stack(known.select() for known in masters.values()).count() <= BROADCAST_ROWS:
-        return flagged
-
-    combinations = log.groupBy(*masters).agg(F.count("*").alias("_rows"))
-    is_notable = ~all_of(map(F.col, flags.values())) | (F.col("_rows") > HOT_ROWS)
-    verdicts = materialize(flagged(combinations, broadcast=False).where(is_notable))
-
-    def with_verdicts(rows: DataFrame) -> DataFrame:
-        judged = join_back(rows, verdicts, list(masters), "_rows")
-        return judged.fillna(True, list(flags.values())).drop("_rows")
-
-    return with_verdicts
+    sizes = stack(known.toDF("key").select(F.octet_length("key")) for known in masters.values())
+    n_bytes = sizes.toDF("size").agg(F.sum(F.col("size") + _ENTRY_BYTES)).first()[0] or 0
+    if n_bytes <= BROADCAST_BYTES:
+        counted = with_key_count(log, own_key, nulls_equal) if own_key else log
+        return _flagged(counted, {column: F.broadcast(known) for column, known in masters.items()})
+
+    keys, flags = list(dict.fromkeys([*own_key, *masters])), [f"{key}_known" for key in masters]
+    combinations = log.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    is_notable = ~all_of(map(F.col, flags)) | (F.col("_rows") > HOT_ROWS)
+    if own_key:
+        combinations = _with_repeats(combinations, own_key, nulls_equal)
+        is_notable |= is_repeated()
+    verdicts = materialize(_flagged(combinations, masters).where(is_notable))
+    judged = join_back(log, verdicts, keys, "_rows").drop("_rows").fillna(True, flags)
+    return judged.fillna({KEY_COUNT: 1}) if own_key else judged
+
+
+def _flagged(rows: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    for column, known in masters.items():
+        rows = flag_known(rows, column, known, f"{column}_known")
+    return rows
+
+
+def _with_repeats(combinations: DataFrame, key: Sequence[str], nulls_equal: bool) -> DataFrame:
+    # A filter in its place would be pushed into the scan, and the two uses could not share it.
+    rows = F.when(F.lit(nulls_equal) | all_present(key), F.col("_rows"))
+    repeats = combinations.groupBy(*key).agg(F.sum(rows).alias(KEY_COUNT)).where(is_repeated())
+    return lookup(combinations, repeats, key, nulls_match=True)

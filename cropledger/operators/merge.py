@@ -1,8 +1,7 @@
 """The meaning of SQL ``MERGE`` for tables that have no row-level updates.
 
-Stored rows are screened first, so that few of those which a delivery leaves alone are shuffled.
-The rest meet the incoming rows in left and anti joins, which unlike a full outer join can be split
-on a hot key.
+Stored rows meet the incoming rows in left and anti joins. Unlike a full outer join, those can be
+split on a hot key, and a small delivery can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from cropledger.functions.rules import any_of
 from cropledger.operators.cleaning import stack
 from cropledger.operators.joins import lookup
-from cropledger.operators.screening import screen
 
 
 def upsert(
@@ -40,23 +38,20 @@ def upsert(
         complaint = F.concat(F.lit("Several incoming rows match "), F.to_json(F.struct(*keys)))
         applies = F.when(F.col("_offers") > 1, F.raise_error(complaint)).otherwise(applies)
 
-    candidates, untouched = screen(stored, incoming, keys)
-    matched = lookup(candidates, offers, keys).withColumn("_applies", applies)
+    matched = lookup(stored, offers, keys).withColumn("_applies", applies)
     updated = matched.withColumns(
         {
             name: F.when(F.col("_applies"), F.col(f"_new.{name}")).otherwise(F.col(name))
             for name in update
         }
     )
-    inserted = without_keys_of(incoming, candidates, keys)
-    return stack(part.select(*stored.columns) for part in (untouched, updated, inserted))
+    inserted = without_keys_of(incoming, stored, keys)
+    return stack(part.select(*stored.columns) for part in (updated, inserted))
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows after each incoming key's rows replaced all stored rows of that key."""
-    candidates, untouched = screen(stored, incoming, keys)
-    kept = without_keys_of(candidates, incoming, keys)
-    return stack([untouched, kept, incoming.select(*stored.columns)])
+    return stack([without_keys_of(stored, incoming, keys), incoming.select(*stored.columns)])
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

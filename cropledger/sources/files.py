@@ -1,4 +1,6 @@
-"""Listing and naming files in any store that Spark can reach."""
+"""Listing, naming, reading and writing single files in any store that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +22,13 @@ class Files:
         target = self.path(new)
         if self.system.exists(target) or not self.system.rename(self.path(old), target):
             raise OSError(f"Cannot rename {old} to {new}.")
+
+    def read_text(self, file: str) -> str:
+        """The content of a small file."""
+        with closing(self.system.open(self.path(file))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, file: str, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self.system.create(self.path(file), False)) as stream:
+            stream.write(text.encode())

@@ -1,14 +1,18 @@
 """The staging layer: raw copies of the farm's spreadsheets, read by their declared schemas."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropledger.functions.dates import wall_clock
-from cropledger.operators.cleaning import nan_to_null, require_rows
+from cropledger.operators.cleaning import conform, nan_to_null, require_rows
+from cropledger.sources.csv_files import read_csv_by_header, stream_csv_by_header
 
 SCHEMAS = {
     "daily_inbound": """
@@ -66,29 +70,45 @@ class MissingColumnsError(ValueError):
     """A sheet does not have all the columns that are declared for it."""
 
 
+class Source(NamedTuple):
+    """Where a sheet lies: a file, a folder, or a pattern such as ``/staging/inbound_20*``.
+
+    The format may be any that Spark reads. CSV files need a header.
+    """
+
+    path: str
+    file_format: str = "parquet"
+
+
 @dataclass(frozen=True)
 class Staging:
-    """A folder with one ``<table>.parquet`` file or folder per sheet.
+    """A folder with one ``<table>.parquet`` file or folder per sheet, unless ``sources`` differ.
 
     The sheets use NaN for a missing number, so every reader turns it into null.
     """
 
     spark: SparkSession
     folder: str
+    sources: Mapping[str, Source] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.sources.keys() - SCHEMAS.keys()):
+            raise ValueError(f"There is no staging table called {', '.join(unknown)}.")
+
+    def source(self, table: str) -> Source:
+        """Where the table lies, and in which format."""
+        return self.sources.get(table) or Source(f"{self.folder}/{table}.parquet")
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self.source(table).path
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-        return nan_to_null(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
-
-    def read_spread(self, table: str) -> DataFrame:
-        """Like :meth:`read`, for heavy work on each row: a table in too few pieces is split up."""
-        rows = self.read(table)
-        has_idle_cores = rows.rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
-        return rows.hint("rebalance") if has_idle_cores else rows
+        """All rows of a table. A CSV value that does not fit its column is null."""
+        path, file_format = self.source(table)
+        if file_format == "csv":
+            return _typed(read_csv_by_header(self.spark, path), table)
+        return nan_to_null(self.spark.read.load(path, file_format, SCHEMAS[table]))
 
     def require(self, table: str) -> DataFrame:
         """All rows of a table that must have rows and all its columns, or its export has failed."""
@@ -98,16 +118,27 @@ class Staging:
 
     def lacking_columns(self, table: str) -> list[str]:
         """The declared columns that the table does not have, and that so are read as null."""
-        present = self.spark.read.parquet(self.path(table)).columns
+        present = self._as_stored(table).columns
         return [name for name in StructType.fromDDL(SCHEMAS[table]).names if name not in present]
 
     def stream(self, table: str, files_per_delivery: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        path, file_format = self.source(table)
+        # A file stream rejects the path of a single file, but accepts a pattern that matches it.
+        pattern = re.sub(r"([^/]+)/*$", r"{\1}", path, count=1)
+        reader = self.spark.readStream
         if files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-        # A file stream rejects the path of a single file, but accepts a pattern that matches it.
-        return nan_to_null(reader.parquet(self.path("{" + table + "}")))
+        if file_format == "csv":
+            header = self._as_stored(table).schema
+            return _typed(stream_csv_by_header(reader, pattern, header), table)
+        return nan_to_null(reader.load(pattern, file_format, SCHEMAS[table]))
+
+    def _as_stored(self, table: str) -> DataFrame:
+        path, file_format = self.source(table)
+        if file_format == "csv":
+            return read_csv_by_header(self.spark, path)
+        return self.spark.read.load(path, file_format)
 
 
 @dataclass(frozen=True)
@@ -124,3 +155,9 @@ class SyncWindow:
         if self.until is not None:
             log = log.where(F.col("synced_at") < wall_clock(self.until))
         return log
+
+
+def _typed(texts: DataFrame, table: str) -> DataFrame:
+    declared = StructType.fromDDL(SCHEMAS[table]).names
+    absent = {name: F.lit(None) for name in declared if name not in texts.columns}
+    return nan_to_null(conform(texts.withColumns(absent), SCHEMAS[table]).rows)

@@ -1,28 +1,34 @@
-"""The warehouse layer: clean, error and mart tables as ordinary partitioned folders.
+"""The warehouse layer: clean, error and mart tables as folders of files that never change.
 
-Rows are replaced through Spark's dynamic partition overwrite, which stages the new files and
-swaps them in only after every task has succeeded. So a failed write leaves the table as it was,
-a merge may read the partitions that it replaces, and a write without rows changes nothing.
+Every write adds its files under a new ``version`` and then publishes one commit record, which lists
+the files that make up the table. Readers go by the latest record, so they see all of a change or
+none of it, wherever a job fails. Nothing is deleted; see :meth:`Table.obsolete_files`.
 """
 
-import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence, Set
 from dataclasses import dataclass
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cropledger.functions.dates import is_one_of
+from cropledger.operators.cleaning import EmptyInputError
 from cropledger.operators.merge import with_keys_of
-from cropledger.operators.screening import screen
-
-log = logging.getLogger(__name__)
+from cropledger.sources.commits import Commit, CommitLog
+from cropledger.sources.files import Files
 
 LOAD_ID = "load_id"
 _WHOLE_TABLE = "snapshot"
 
 
+class MissingTableError(EmptyInputError):
+    """A table that a job depends on has never been loaded."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and columns.
@@ -46,121 +52,122 @@ class TableReader(Protocol):
 class Table:
     """A table with one folder per load, for tables that are appended to or replaced whole."""
 
-    _partition = LOAD_ID
-    _bookkeeping = f"{LOAD_ID} string"
+    _partition = "load"
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, file_format: str):
         self.spark = spark
         self.path = path
         self.spec = spec
         self.file_format = file_format
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, path)
+        self._log = CommitLog(self._files, path)
 
-    def exists(self, partition: str | int = "*") -> bool:
-        """Whether rows were ever written to the table, or to one of its partitions."""
-        return any(self._matching(self._folder(partition)))
+    def exists(self, partition: str | int | None = None) -> bool:
+        """Whether a load has ever run, even one without rows; or whether a partition has rows."""
+        state = self._log.latest()
+        return state.number > 0 if partition is None else bool(self._within(state, [partition]))
 
     def is_vacant(self) -> bool:
         """Whether nothing at all lies in the table's place, not even another program's files."""
-        return not any(self._matching(f"{self.path}/*"))
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows with their ``load_id``, of all or some partitions; none if unwritten."""
-        schema = self.spec.schema and f"{self.spec.schema}, {self._bookkeeping}"
-        if schema and not self.exists():
-            log.info("Table %s has never been written, so it has no rows.", self.spec.name)
-            rows = _no_rows(self.spark, schema)
-        else:
-            rows = self.spark.read.load(self.path, self.file_format, schema)
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(sorted(partitions)))
-        return rows
+        return not self._files.matching(f"{self.path}/*")
+
+    def replaced_at(self) -> datetime | None:
+        """The time of the run that last replaced all rows."""
+        time = self._log.latest().replaced_at
+        return datetime.fromisoformat(time) if time else None
+
+    def obsolete_files(self) -> list[str]:
+        """The data files of earlier states and failed writes. They may go while no job runs."""
+        stored = self._files.matching(f"{self.path}/*=*/version=*/part-*")
+        live = self._log.latest().files
+        return [file for file in stored if _relative(file) not in live]
+
+    def read(self) -> DataFrame:
+        """The stored rows with their ``load_id``; none if the table is unwritten."""
+        state = self._log.latest()
+        return self._rows(state, state.files)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of one load. They are stored once, however often the load is repeated."""
-        self._write(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        state, rows = self._log.latest(), rows.withColumn(LOAD_ID, F.lit(load_id))
+        self._commit(state, rows, self._within(state, [load_id]))
 
-    def replace(self, rows: DataFrame, even_by_none: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, time: datetime | None = None, even_by_none: bool = False
+    ) -> None:
         """Make ``rows`` the table's only rows. By default, having none leaves it as it is."""
-        rows = rows.withColumn(LOAD_ID, F.lit(_WHOLE_TABLE))
-        before = self._versions()
-        self._write(rows)
-        if before and (even_by_none or self._versions() != before):
-            self._empty_unchanged(before, like=rows)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make ``rows`` the only rows of the partitions, also of those that get none."""
-        before = self._versions(partitions)
-        self._write(rows)
-        self._empty_unchanged(before, like=rows)
-
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions that the rows belong in: at most one value per load or month."""
-        return set(rows.agg(F.collect_set(self.partition_value())).first()[0])
-
-    def partition_value(self) -> Column:
-        """The partition that a row belongs in."""
-        return F.col(LOAD_ID)
-
-    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        writer = self._arranged(rows).write.partitionBy(self._partition)
-        writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
-
-    def _versions(self, partitions: Collection | None = None) -> dict[str | int, str]:
-        """One file of each written partition. Its name changes when the partition is rewritten."""
-        if partitions is None:
-            partitions = [path.rpartition("=")[2] for path in self._matching(self._folder("*"))]
-        return {
-            partition: file
-            for partition in partitions
-            if (file := next(self._matching(f"{self._folder(partition)}/part-*"), None))
-        }
-
-    def _empty_unchanged(self, versions: dict[str | int, str], like: DataFrame) -> None:
-        """Overwrite with no rows the partitions that a write left at their earlier version."""
-        for partition, _ in versions.items() & self._versions(versions).items():
-            nothing = self._arranged(like).drop(self._partition).limit(0)
-            nothing.write.save(self._folder(partition), self.file_format, "overwrite")
+        state = self._log.latest()
+        rows = self._conformed(rows.withColumn(LOAD_ID, F.lit(_WHOLE_TABLE)))
+        written = self._write(rows)
+        if written or even_by_none or not state.number:
+            replaced_at = time.isoformat() if time else None
+            self._log.publish(Commit(state.number + 1, written, _schema_of(rows), replaced_at))
+
+    def _commit(self, state: Commit, rows: DataFrame, outdated: Set[str]) -> None:
+        """Publish the state in which ``rows`` have taken the place of the ``outdated`` files."""
+        rows = self._conformed(rows)
+        files = state.files - outdated | self._write(rows)
+        if files != state.files or not state.number:
+            self._log.publish(Commit(state.number + 1, files, _schema_of(rows), state.replaced_at))
+
+    def _write(self, rows: DataFrame) -> frozenset[str]:
+        version = uuid.uuid4().hex
+        writer = self._arranged(rows).withColumn("version", F.lit(version)).write
+        writer.save(self.path, self.file_format, "append", [self._partition, "version"])
+        written = self._files.matching(f"{self.path}/{self._partition}=*/version={version}/part-*")
+        return frozenset(map(_relative, written))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partition, F.col(LOAD_ID))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         if self.spec.schema is None:
             return rows
         schema = StructType.fromDDL(f"{self.spec.schema}, {LOAD_ID} string")
         return rows.selectExpr(*schema.names).to(schema)
 
-    def _folder(self, partition: str | int) -> str:
-        return f"{self.path}/{self._partition}={partition}"
+    def _rows(self, state: Commit, files: Set[str]) -> DataFrame:
+        schema = f"{self.spec.schema}, {LOAD_ID} string" if self.spec.schema else state.schema
+        if schema is None:
+            raise MissingTableError(f"There is no table in {self.path}.")
+        if not files:
+            return _no_rows(self.spark, schema)
+        paths = [f"{self.path}/{file}" for file in sorted(files)]
+        return self.spark.read.load(paths, self.file_format, schema)
 
-    def _matching(self, pattern: str) -> Iterator[str]:
-        matches = self._file_system.globStatus(self._hadoop_path(pattern))
-        return (match.getPath().toString() for match in matches or ())
+    def _within(self, state: Commit, partitions: Iterable) -> set[str]:
+        folders = {f"{self._partition}={partition}" for partition in partitions}
+        return {file for file in state.files if file.partition("/")[0] in folders}
 
 
 class MonthlyTable(Table):
     """A table with one folder per calendar month, such as ``month=202401``, for merges.
 
-    Undated rows lie in ``month=0``. Each row keeps its ``load_id`` as an ordinary column.
-    Appends and merges read their rows more than once, so cache those.
+    Each file holds a range of days, a narrow one if the table is large, and a change rewrites only
+    the files that it concerns. Undated rows lie in ``month=0``. Changes read their rows more than
+    once, so cache those.
     """
 
     _partition = "month"
-    _bookkeeping = f"{LOAD_ID} string, month int"
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        return super().read(partitions).drop(self._partition)
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that occur in ``rows``."""
+        state, days = self._log.latest(), self._days_of(rows)
+        return self._rows(state, self._within(state, map(month_of, days))).where(self._on(days))
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-        if self.exists():
-            stored = self.read(self.partitions_of(rows))
-            earlier_attempt = F.col(LOAD_ID) == load_id
-            if not stored.where(earlier_attempt).isEmpty():
-                # That attempt may have stored only some of its files, so its rows are redone.
-                redone = stored.where(~earlier_attempt).unionByName(rows.select(*stored.columns))
-                self._write(redone)
-                return
-        self._write(rows, "append")
+        state, outdated = self._log.latest(), set()
+        rows, is_repeat = rows.withColumn(LOAD_ID, F.lit(load_id)), F.col(LOAD_ID) == load_id
+        if state.files:
+            months = self._within(state, map(month_of, self._days_of(rows)))
+            outdated = self._holding(state, months, lambda stored: stored.where(is_repeat))
+        others = self._rows(state, outdated).where(~is_repeat)
+        self._commit(state, others.unionByName(self._conformed(rows)), outdated)
+
+    def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
+        """Make ``rows`` the only rows of the months, also of those that get none."""
+        state = self._log.latest()
+        self._commit(state, rows, self._within(state, months))
 
     def merge(
         self,
@@ -168,30 +175,44 @@ class MonthlyTable(Table):
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
     ) -> None:
-        """Rewrite the months that ``rows`` touch with ``combine(their stored rows, rows, keys)``.
+        """Replace the files that ``rows`` concern by ``combine(their stored rows, rows, keys)``.
 
-        If the date is not among the ``keys``, a row may move to another month, so the months that
-        hold its key now are rewritten too.
+        Those are the files that hold one of the days of ``rows``. If the date is not among the
+        ``keys``, a row may have any earlier date, so the key columns of all files are searched.
         """
-        if not self.exists():
-            self._write(rows)
-            return
-        months = self.partitions_of(rows)
-        if self.spec.dated_by in keys:
-            self._write(combine(self.read(months), rows, keys))
+        state = self._log.latest()
+        if state.files and self.spec.dated_by in keys:
+            days = self._days_of(rows)
+            months = self._within(state, map(month_of, days))
+            outdated = self._holding(state, months, lambda stored: stored.where(self._on(days)))
         else:
-            candidates = screen(self.read(), rows, keys).candidates
-            months |= self.partitions_of(with_keys_of(candidates, rows, keys))
-            self.replace_partitions(combine(self.read(months), rows, keys), months)
-
-    def partition_value(self) -> Column:
-        day = self.spec.dated_by
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+            outdated = self._holding(state, state.files, lambda old: with_keys_of(old, rows, keys))
+        self._commit(state, combine(self._rows(state, outdated), rows, keys), outdated)
+
+    def _days_of(self, rows: DataFrame) -> list[date | None]:
+        """The calendar bounds how many there are."""
+        days = rows.agg(F.collect_set(F.struct(self.spec.dated_by))).first()[0]
+        return [day for (day,) in days]
+
+    def _on(self, days: Collection[date | None]) -> Column:
+        return is_one_of(self.spec.dated_by, days)
+
+    def _holding(
+        self, state: Commit, files: Set[str], select: Callable[[DataFrame], DataFrame]
+    ) -> set[str]:
+        """Those of the files that hold a row which ``select`` keeps."""
+        if not files:
+            return set()
+        file = F.substring_index("_metadata.file_path", "/", -3)
+        selected = select(self._rows(state, files).withColumn("_file", file))
+        return set(selected.agg(F.collect_set("_file")).first()[0])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        dated = super()._arranged(rows).withColumn(self._partition, self.partition_value())
-        return dated.hint("rebalance", self._partition)
+        day = self.spec.dated_by
+        month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+        # The hash lets a day with very many rows be cut into several ranges.
+        ranges = rows.repartitionByRange(day, F.xxhash64(*rows.columns))
+        return ranges.withColumn(self._partition, month).sortWithinPartitions(self._partition, day)
 
 
 @dataclass(frozen=True)
@@ -217,7 +238,37 @@ class Warehouse:
         return self.read(spec)
 
 
+@dataclass(frozen=True)
+class LoadedTables:
+    """A warehouse's tables as the input of other jobs, which must not take absent for empty."""
+
+    warehouse: Warehouse
+
+    def table(self, spec: TableSpec) -> Table:
+        """A table whose load has run at least once."""
+        table = self.warehouse.table(spec)
+        if not table.exists():
+            raise MissingTableError(f"Table {spec.name} has never been loaded into {table.path}.")
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of such a table."""
+        return self.table(spec).read().drop(LOAD_ID)
+
+
+def month_of(day: date | None) -> int:
+    """The number in the name of the folder that holds a day."""
+    return day.year * 100 + day.month if day else 0
+
+
+def _relative(file: str) -> str:
+    return "/".join(file.split("/")[-3:])
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    nothing = F.lit(None).cast(StructType.fromDDL(schema))
+    return spark.range(0).select(nothing.alias("row")).select("row.*").limit(0)

@@ -1,5 +1,6 @@
 """Watching for harvest that does not reach the packing house in time."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -11,17 +12,18 @@ from cropledger.functions.dates import wall_clock
 from cropledger.functions.rules import all_present
 from cropledger.loads.weighings import type_weighings
 from cropledger.operators.cleaning import stack
-from cropledger.operators.merge import replace_keys
-from cropledger.sources.warehouse import Table, TableSpec
+from cropledger.operators.merge import replace_keys, without_keys_of
+from cropledger.sources.warehouse import TableSpec, Warehouse
 from cropledger.streaming.feed import Feed
 
-# The picks that were not packed in time. Those that still have time left have no alert yet.
+_PICK_COLUMNS = """
+    gh_name string, harvest_date date, weighed_at timestamp_ntz, packed_at timestamp_ntz"""
+
+# The picks that were not packed in time, and those of the last days that still have time left.
 UNPACKED_PICKS = TableSpec(
-    "unpacked_picks",
-    """gh_name string, harvest_date date, weighed_at timestamp_ntz, packed_at timestamp_ntz,
-    alert string""",
-    dated_by="harvest_date",
+    "unpacked_picks", f"{_PICK_COLUMNS}, alert string", dated_by="harvest_date"
 )
+PENDING_PICKS = TableSpec("pending_picks", _PICK_COLUMNS)
 
 PICK = ("gh_name", "harvest_date")
 TIME_TO_PACK = timedelta(hours=72)
@@ -46,12 +48,15 @@ def watch_packing(feed: Feed) -> StreamingQuery:
         F.min("packed_at").alias("packed_at"),
         F.max("synced_at").alias("clock"),
     )
-    update = partial(_update_alerts, feed.warehouse.table(UNPACKED_PICKS))
+    update = partial(_update_alerts, feed.warehouse)
     return feed.start_aggregation(UNPACKED_PICKS.name, picks, update)
 
 
-def _update_alerts(table: Table, changed: DataFrame) -> None:
-    """Rewrite the months in which a pick has changed or has run out of time."""
+def _update_alerts(warehouse: Warehouse, changed: DataFrame) -> None:
+    """Judge the picks that have changed or have run out of time.
+
+    A pick leaves the pending table only after its alert is stored, so a crash loses nothing.
+    """
     now = changed.agg(F.max("clock")).first()[0]
     if now is None:
         return
@@ -61,7 +66,11 @@ def _update_alerts(table: Table, changed: DataFrame) -> None:
     alert = F.when(is_late, "late").when(is_missing, "missing")
 
     picks = changed.where(all_present([*PICK, "weighed_at"]))
-    fallen_due = table.read().where(F.isnull("alert") & is_missing)
-    months = table.partitions_of(stack([picks, fallen_due]))
-    current = replace_keys(table.read(months).drop("alert"), picks, PICK).withColumn("alert", alert)
-    table.replace_partitions(current.where(is_late | is_unpacked), months)
+    waiting = without_keys_of(warehouse.table(PENDING_PICKS).read(), picks, PICK)
+    judged = stack([picks, waiting.where(is_missing)]).withColumn("alert", alert)
+    warehouse.table(UNPACKED_PICKS).merge(judged, PICK, _replace_alerts)
+    warehouse.publish(PENDING_PICKS, stack([picks, waiting]).where(is_unpacked & ~is_missing))
+
+
+def _replace_alerts(stored: DataFrame, judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return replace_keys(stored, judged, keys).where(F.isnotnull("alert"))

@@ -29,8 +29,8 @@ WEEKLY_HARVEST = TableSpec(
 STATUS_BOARD = TableSpec(
     "status_board",
     """batch_id string, gh_name string, status string, start_date date, rows_seen bigint,
-    last_synced_at timestamp_ntz""",
-    dated_by="start_date",
+    last_synced_at timestamp_ntz, listed_on date""",
+    dated_by="listed_on",
 )
 
 # Counted from the start of its Monday.
@@ -52,19 +52,27 @@ def total_weeks(feed: Feed) -> StreamingQuery:
 
 
 def track_stages(feed: Feed) -> StreamingQuery:
-    """Keep each batch's current stage, which no late edit of an earlier stage can displace."""
+    """Keep each batch's current stage, which no late edit of an earlier stage can displace.
+
+    A batch is stored under the day of the first delivery that named it. That day never changes,
+    not even if a delivery is repeated, so its row is found without searching the whole board.
+    """
     batch = ["batch_id", "gh_name"]
+    delivered_on = F.date_from_unix_date(F.expr("int(unix_seconds(current_timestamp()) DIV 86400)"))
     batches = (
         type_stages(feed.read("gh_status"))
         .where(all_present(batch))
+        .withColumn("delivered_on", delivered_on)
         .groupBy(*batch)
         .agg(
             F.max(F.struct("start_date", "synced_at", "status")).alias("latest"),
             F.count("*").alias("rows_seen"),
             F.max("synced_at").alias("last_synced_at"),
+            F.min("delivered_on").alias("listed_on"),
         )
     )
-    return _keep_current(feed, STATUS_BOARD, batches.select("*", "latest.*").drop("latest"), batch)
+    board = batches.select("*", "latest.*").drop("latest")
+    return _keep_current(feed, STATUS_BOARD, board, [*batch, "listed_on"])
 
 
 def _rows_and_weight(kind: str, condition: Column) -> list[Column]:

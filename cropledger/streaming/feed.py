@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cropledger.session import settings_applied
 from cropledger.sources.scratch import scratch_folder
 from cropledger.sources.staging import Staging
-from cropledger.sources.warehouse import LOAD_ID, TableReader, Warehouse
+from cropledger.sources.warehouse import LOAD_ID, LoadedTables, TableReader, Warehouse
 
 Store = Callable[[DataFrame, str], None]
 
+# Rows may be months late, so streams keep their state for good: on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,7 +40,7 @@ class Feed:
     @property
     def tables(self) -> TableReader:
         """The clean tables that keys are checked against, as they are at each delivery."""
-        return self.lookups or self.warehouse
+        return self.lookups or LoadedTables(self.warehouse)
 
     def read(self, table: str) -> DataFrame:
         """A staging table as a stream."""
@@ -44,13 +53,15 @@ class Feed:
         delivery that was interrupted comes again under the same id, and must change nothing twice.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.folder}/stream_progress/{name}")
             .foreachBatch(lambda rows, number: store(rows, f"{name}-{number}"))
             .trigger(**trigger)
-            .start()
         )
+        # A stream takes a copy of the session's settings when it starts.
+        with settings_applied(stream.sparkSession, STATE_ON_DISK):
+            return writer.start()
 
     def start_aggregation(
         self, name: str, summary: DataFrame, store: Callable[[DataFrame], None]

@@ -1,7 +1,6 @@
 """The streaming jobs as trials: each takes all that is in staging and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cropledger.loads.derived import DerivedTables
 from cropledger.loads.trial import scratch_warehouse, stored_outcomes
@@ -30,13 +29,13 @@ def stream_weekly_harvest(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def stream_latest_status(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The board of each batch's current stage."""
-    return _catch_up(spark, staging_dir, boards.track_stages).read(boards.STATUS_BOARD)
+    warehouse = _catch_up(spark, staging_dir, boards.track_stages)
+    return warehouse.read(boards.STATUS_BOARD).drop("listed_on")
 
 
 def stream_unpacked_alerts(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The harvest days that did not reach the packing house within three days."""
-    picks = _catch_up(spark, staging_dir, alerts.watch_packing).read(alerts.UNPACKED_PICKS)
-    return picks.where(F.isnotnull("alert"))
+    return _catch_up(spark, staging_dir, alerts.watch_packing).read(alerts.UNPACKED_PICKS)
 
 
 def _catch_up(spark: SparkSession, staging_dir: str, job: StreamJob) -> Warehouse:

@@ -1,6 +1,6 @@
 """Validating, deduplicating and totalling weighings as they arrive.
 
-What was seen before is looked up in a stored table, month by month, instead of with a streaming
+What was seen before is looked up in a stored table, day by day, instead of with a streaming
 ``dropDuplicates``. That would keep every weighing in state for good, and send all copies of one to
 the same task; here copies collapse on the map side.
 """
@@ -25,11 +25,10 @@ from cropledger.loads.weighings import (
     type_weighings,
 )
 from cropledger.operators.duplicates import keep_smallest
-from cropledger.operators.merge import replace_keys, without_keys_of
+from cropledger.operators.merge import replace_keys, with_keys_of, without_keys_of
 from cropledger.operators.quarantine import passed, rejected
-from cropledger.operators.screening import screen
 from cropledger.sources.scratch import cached
-from cropledger.sources.warehouse import LOAD_ID, Table, TableSpec
+from cropledger.sources.warehouse import LOAD_ID, MonthlyTable, TableSpec
 from cropledger.streaming.feed import Feed
 
 VALID_WEIGHINGS = TableSpec("valid_weighings", f"{HARVEST_COLUMNS}, synced_at timestamp_ntz")
@@ -84,9 +83,7 @@ def keep_harvest_current(feed: Feed) -> StreamingQuery:
     def store(weighings: DataFrame, load_id: str) -> None:
         with cached(weighings.distinct()) as delivered:
             _append_unseen(counted, delivered, key, load_id)
-            months = counted.read(counted.partitions_of(delivered))
-            # The screen passes whole days. The odd day too many is totalled to what it was.
-            days = screen(months, delivered, HARVEST_KEY).candidates
+            days = with_keys_of(counted.read_days_of(delivered), delivered, HARVEST_KEY)
             totals = total_per_day(collapse_copies(days))
             checked = check_harvest(totals, feed.tables).withColumn(LOAD_ID, F.lit(load_id))
             with cached(checked):
@@ -96,12 +93,11 @@ def keep_harvest_current(feed: Feed) -> StreamingQuery:
     return feed.start(LIVE_HARVEST.name, stream.select(*key), store)
 
 
-def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], load_id: str) -> None:
+def _append_unseen(table: MonthlyTable, rows: DataFrame, key: Sequence[str], load_id: str) -> None:
     """Append the rows whose key no other load has stored, nulls equal."""
     if not table.exists():
         table.append(rows, load_id)
         return
-    earlier = table.read(table.partitions_of(rows)).where(F.col(LOAD_ID) != load_id)
-    similar = screen(earlier, rows, key).candidates
-    with cached(without_keys_of(rows, similar, key, nulls_match=True)) as unseen:
+    earlier = table.read_days_of(rows).where(F.col(LOAD_ID) != load_id)
+    with cached(without_keys_of(rows, earlier, key, nulls_match=True)) as unseen:
         table.append(unseen, load_id)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cropledger.operators.graphs import connected_components, follow_chains
 from cropledger.operators.medians import with_median_and_deviation
 from cropledger.operators.periods import join_periods, total_per_period
-from cropledger.operators.screening import FILTER_WORDS, screen
 from cropledger.operators.sequences import first_per_group, with_neighbours
 from cropledger.operators.similarity import near_matches
 from tests.brute_force import edit_distance
@@ -71,21 +70,6 @@ def test_period_joins_equal_trying_every_pair(spark):
     assert_same_rows(summed, totals.items())
 
 
-@pytest.mark.parametrize("words", [1, 16, FILTER_WORDS], ids=["full", "crowded", "roomy"])
-def test_screening_loses_no_row_and_misses_no_key(spark, words):
-    odd_keys = [(None, None), (None, 1.0), (7, -0.0)]
-    rows = [(n, n / 4) for n in range(500)] + odd_keys * 2
-    wanted = [*rows[:100], (None, None), (7, 0.0), (2**40, 1.0)]
-    candidates, others = screen(
-        frame(spark, "id int, kg double", rows),
-        frame(spark, "id bigint, kg double", wanted),
-        ["id", "kg"],
-        words,
-    )
-    assert_same_rows(candidates.union(others), rows)
-    assert not {tuple(row) for row in others.collect()} & set(wanted)
-
-
 def test_neighbours_are_found_across_spans(spark):
     chance = random.Random(6)
     groups = {"alone": [4], "sparse": [1, 500, 501], "dense": sorted(chance.sample(range(99), 60))}

@@ -8,21 +8,25 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.audits import estimates
 from cropledger.audits.weights import audit_sample
 from cropledger.catalog import QUERIES
 from cropledger.definitions import definition
 from cropledger.loads.derived import DerivedTables
+from cropledger.loads.harvest import days_with_new_rows
 from cropledger.loads.masters import GREENHOUSES
+from cropledger.loads.packing import lot_errors
 from cropledger.loads.people import STAFF_SPELLS
+from cropledger.loads.raw_weighings import check_raw_weighings
+from cropledger.loads.status import check_stages
 from cropledger.loads.weighings import daily_totals
 from cropledger.marts.allocation import with_area_share, with_staff
 from cropledger.operators import foreign_keys, joins
 from cropledger.operators.duplicates import keep_greatest, keep_unrepeated, with_key_count
-from cropledger.operators.joins import flag_known
+from cropledger.operators.joins import flag_known, join_back_salted
 from cropledger.operators.merge import upsert, with_keys_of
-from cropledger.operators.screening import screen
 from cropledger.reports.harvest import best_harvesters
-from cropledger.sources.scratch import cached
+from cropledger.sources.scratch import cached, materialize
 from cropledger.sources.staging import SyncWindow
 from tests.comparison import assert_matches_sql
 
@@ -65,8 +69,7 @@ def test_joins_split_a_hot_key_when_no_table_can_be_broadcast(skewed, configure,
     configure(AS_IF_LARGE)
     plan = executed_plan(operator(skewed), capsys)
     assert "skew=true" in plan
-    # Only the screening filter, whose size is fixed, may still be broadcast.
-    assert set(re.findall(r"Broadcast\w+Join \[?(\w+)", plan)) <= {"_word"}
+    assert "Broadcast" not in plan
 
 
 def test_a_hot_key_is_split_on_its_way_into_the_cache(skewed, configure, capsys):
@@ -84,15 +87,15 @@ def test_a_large_group_of_copies_is_counted_without_gathering_it(spark, configur
     assert max(Counter(task for _, task in counted).values()) <= 2_000
 
 
-@pytest.mark.parametrize("limit", [0, 100_000], ids=["large masters", "small masters"])
+@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["large masters", "small masters"])
 def test_key_checks_do_not_gather_copies(spark, configure, monkeypatch, limit):
-    monkeypatch.setattr(foreign_keys, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(foreign_keys, "BROADCAST_BYTES", limit)
     configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
     # A third of the rows are copies with known keys, and a third are copies without any.
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
     log = spark.range(60_000, numPartitions=20).selectExpr(f"{key} AS a", f"{key} AS b")
     masters = {"a": spark.range(0, 60_000, 2), "b": spark.range(500).union(spark.range(9))}
-    flagged = log.transform(foreign_keys.key_check(log, masters))
+    flagged = foreign_keys.with_key_checks(log, masters)
 
     rows = flagged.withColumn("task", F.spark_partition_id()).collect()
     assert len(rows) == 60_000
@@ -102,15 +105,36 @@ def test_key_checks_do_not_gather_copies(spark, configure, monkeypatch, limit):
     assert max(Counter(row.task for row in rows).values()) <= 3_000
 
 
+@pytest.fixture
+def large_masters_and_hot_keys(monkeypatch):
+    monkeypatch.setattr(foreign_keys, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(foreign_keys, "HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+
+
+@pytest.mark.usefixtures("large_masters_and_hot_keys")
+@pytest.mark.parametrize(
+    ("log", "other_column", "check"),
+    [
+        ("daily_inbound", "harvester_name", lambda staging, _: check_raw_weighings(staging)),
+        ("packing_house", "waste_tangkai", lambda odd, log: lot_errors(log, DerivedTables(odd))),
+        ("gh_status", "remarks", lambda odd, log: check_stages(log, DerivedTables(odd))),
+    ],
+)
+def test_whole_rows_of_a_log_are_read_only_twice(odd, configure, capsys, log, other_column, check):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(check(odd, odd.read(log)), capsys)
+    scans = re.findall(rf"FileScan parquet \[(.*?)\].*/{log}.parquet", plan)
+    assert sum(other_column in columns for columns in scans) == 2 and len(scans) <= 3
+
+
+@pytest.mark.usefixtures("large_masters_and_hot_keys")
 @pytest.mark.parametrize(
     "name",
     ["gh_status_load", "inbound_surrogate_load", "packing_house_errors", "stream_inbound_validate"],
 )
-def test_the_paths_for_large_masters_and_hot_keys_give_the_same_result(odd, monkeypatch, name):
-    monkeypatch.setattr(foreign_keys, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(foreign_keys, "HOT_ROWS", 1)
-    monkeypatch.setattr(joins, "HOT_ROWS", 1)
-    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+def test_the_paths_for_large_masters_and_hot_keys_give_the_same_result(odd, name):
     assert_matches_sql(QUERIES[name](odd.spark, odd.folder), definition(name), odd.folder)
 
 
@@ -140,11 +164,24 @@ def test_copies_collapse_before_the_only_shuffle(skewed, capsys, keep):
     assert plan.count("Exchange") == 1 and "partial_" in plan and "Window" not in plan
 
 
-def test_screening_shuffles_only_its_filter(spark, skewed, configure, capsys):
-    configure(AS_IF_LARGE)
-    candidates = screen(skewed, spark.range(1, 3).toDF("key"), ["key"]).candidates
-    assert re.findall(r"hashpartitioning\((\w+)", executed_plan(candidates, capsys)) == ["_word"]
-    assert candidates.count() == 2
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_join_reads_its_rows_once_and_spreads_copies(spark, configure, capsys, hot_key):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(60_000, numPartitions=40).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    sizes = materialize(rows.groupBy("key").count())
+    counted = join_back_salted(rows, sizes, ["key"], "count")
+    counted = counted.select("count", F.spark_partition_id())
+    assert Counter(count for count, _ in counted.collect()) == {1: 40_000, 20_000: 20_000}
+    assert max(Counter(task for _, task in counted.collect()).values()) <= 4_000
+    assert executed_plan(counted, capsys).count("Range (") == 1
+
+
+def test_the_last_task_merges_a_fixed_number_of_sketches(odd, capsys, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCH_GROUPS", 3)
+    plan = executed_plan(estimates.frequent_keys(odd.read("daily_inbound")), capsys)
+    last_step, _, first_step = plan.partition("Exchange hashpartitioning(group")
+    assert "SinglePartition" in last_step and "partial_approx_top_k_combine" in last_step
+    assert "SPARK_PARTITION_ID() % 3" in first_step and "partial_approx_top_k_acc" in first_step
 
 
 @pytest.mark.parametrize("ranking", [best_harvesters, audit_sample])
@@ -159,3 +196,11 @@ def test_the_harvest_scan_skips_unused_columns_and_earlier_rows(odd, configure,
     plan = executed_plan(daily_totals(recent), capsys)
     assert "GreaterThanOrEqual(synced_at" in plan and "IsNotNull(gh_name)" in plan
     assert "harvester_name" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_night_reads_only_its_own_days_of_the_history(odd, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    inbound = days_with_new_rows(odd.read("daily_inbound"), SyncWindow(since=datetime(2025, 1, 1)))
+    pushed = re.findall(r"PushedFilters: (.*)", executed_plan(daily_totals(inbound), capsys))
+    (history,) = [filters for filters in pushed if "LessThan(synced_at" in filters]
+    assert "In(harvest_date, [" in history

@@ -14,10 +14,11 @@ from cropledger.definitions import definition
 from cropledger.loads.derived import DerivedTables
 from cropledger.loads.trial import stored_outcomes
 from cropledger.sources.staging import SCHEMAS, Staging
+from cropledger.sources.warehouse import Warehouse
 from cropledger.streaming import alerts, boards, weighings
-from cropledger.streaming.feed import Feed, StreamJob
+from cropledger.streaming.feed import STATE_ON_DISK, Feed, StreamJob
 from cropledger.streaming.queries import stream_inbound_dedup
-from tests.comparison import assert_matches_sql, assert_same_rows, staging_database, stored_files
+from tests.comparison import assert_matches_sql, assert_same_rows, staging_database
 from tests.frames import arrow_schema
 
 LOGS = ("daily_inbound", "packing_house", "gh_status")
@@ -81,14 +82,14 @@ def test_validation(stream_roughly, warehouse, odd_dir):
 )
 def test_merged_tables(stream_roughly, warehouse, odd_dir, job, spec, result):
     stream_roughly(job)
-    assert_matches_sql(warehouse.read(spec), definition(result), odd_dir)
-    files_per_month = Counter(path.parent for path in stored_files(warehouse.table(spec).path))
-    assert set(files_per_month.values()) == {1}
+    assert_matches_sql(warehouse.read(spec).drop("listed_on"), definition(result), odd_dir)
+    places = warehouse.read(spec).select(spec.dated_by, "_metadata.file_path").distinct()
+    assert set(Counter(day for day, _ in places.collect()).values()) == {1}
 
 
 def test_alerts(stream_roughly, warehouse, odd_dir):
     stream_roughly(alerts.watch_packing)
-    result = warehouse.read(alerts.UNPACKED_PICKS).where("alert IS NOT NULL")
+    result = warehouse.read(alerts.UNPACKED_PICKS)
     assert_matches_sql(result, definition("stream_unpacked_alerts"), odd_dir)
 
 
@@ -109,14 +110,15 @@ def test_each_weighing_is_passed_on_once_as_one_of_its_copies(
 def test_an_alert_appears_when_time_runs_out_and_goes_when_the_lot_turns_up(feed, warehouse):
     weighed, deadline = datetime(2024, 3, 1, 8), datetime(2024, 3, 4, 8)
 
-    def alerts_after(table: str, row: dict) -> list[str | None]:
+    def alerts_after(table: str, row: dict) -> list[str]:
         deliver(feed, table, [row])
         alerts.watch_packing(feed).awaitTermination()
-        return [pick.alert for pick in warehouse.read(alerts.UNPACKED_PICKS).collect()]
+        pending = ["pending"] * warehouse.read(alerts.PENDING_PICKS).count()
+        return pending + [pick.alert for pick in warehouse.read(alerts.UNPACKED_PICKS).collect()]
 
     deliver(feed, "packing_house", [{"synced_at": deadline}])
     pick = {"gh_name": "G", "harvest_date": "2024-03-01", "synced_at": weighed}
-    assert alerts_after("daily_inbound", pick) == [None]
+    assert alerts_after("daily_inbound", pick) == ["pending"]
     unrelated = {"synced_at": deadline + timedelta(microseconds=1)}
     assert alerts_after("packing_house", unrelated) == ["missing"]
     lot = {"gh_actual": "G", "tanggal_panen": date(2024, 3, 1), "synced_at": deadline}
@@ -136,3 +138,13 @@ def test_a_running_stream_takes_its_files_one_by_one(feed, warehouse):
     assert [step.numInputRows for step in query.recentProgress if step.numInputRows] == [1, 1]
     board = warehouse.read(boards.STATUS_BOARD)
     assert_same_rows(board.select("status", "rows_seen"), [("harvesting", 2)])
+
+
+@pytest.mark.parametrize("job", [boards.total_weeks, boards.track_stages, alerts.watch_packing])
+def test_state_is_kept_on_disk_in_a_session_without_any_settings(spark, odd_dir, tmp_path, job):
+    plain = spark.newSession()
+    query = job(Feed(Staging(plain, odd_dir), Warehouse(plain, str(tmp_path))))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal > 0 and "rocksdbPutCount" in state.customMetrics
+    assert not any(plain.conf.get(name, None) for name in STATE_ON_DISK)

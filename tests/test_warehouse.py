@@ -4,10 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cropledger.operators.merge import replace_keys
-from cropledger.sources.scratch import CHECKPOINT_SETTING, materialize
+from cropledger.sources.files import Files
+from cropledger.sources.scratch import CHECKPOINT_SETTING, materialize, passing_tables
 from cropledger.sources.warehouse import LOAD_ID, TableSpec, Warehouse
 from tests.comparison import assert_same_rows, stored_files
 from tests.frames import frame
@@ -77,6 +79,73 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(warehouse, rows):
     assert_same_rows(warehouse.read(MONTHLY), [JANUARY, FEBRUARY, ("d", FEBRUARY[1])])
 
 
+@pytest.mark.parametrize("keys", [["key", "day"], ["key"]], ids=["by day", "by key"])
+def test_a_merge_spares_the_other_files_of_a_touched_month(warehouse, rows, keys):
+    table, next_day = warehouse.table(MONTHLY), ("d", date(2024, 1, 6))
+    table.merge(rows(JANUARY), keys, replace_keys)
+    spared = set(table.read().inputFiles())
+    for _ in range(2):
+        table.merge(rows(next_day), keys, replace_keys)
+    assert spared < set(table.read().inputFiles()) and len(table.obsolete_files()) == 1
+    assert_same_rows(warehouse.read(MONTHLY), [JANUARY, next_day])
+
+
+def test_a_large_month_is_cut_into_ranges_of_days_and_a_hot_day_into_files(
+    spark, warehouse, configure
+):
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"})
+    day = "date_add(DATE '2024-01-01', int(if(id % 3 = 0, 0, id % 31))) AS day"
+    warehouse.table(MONTHLY).replace(spark.range(9_000).selectExpr("string(id) AS key", day))
+    files = warehouse.read(MONTHLY).groupBy("_metadata.file_path")
+    for _, n_rows, n_days in files.agg(F.count("*"), F.count_distinct("day")).collect():
+        assert n_rows < 1_200 and n_days <= 6
+
+
+@pytest.mark.parametrize("step", ["data", "draft", "record"])
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda table, rows: table.merge(rows, ["key"], replace_keys),
+        lambda table, rows: table.replace(rows),
+        lambda table, rows: table.replace_months(rows, [202401, 202402]),
+    ],
+    ids=["merge", "replace", "replace months"],
+)
+def test_readers_see_the_old_or_the_new_table_whichever_write_fails(
+    warehouse, rows, monkeypatch, change, step
+):
+    table, moved = warehouse.table(MONTHLY), ("a", FEBRUARY[1])
+    table.append(rows(JANUARY), "first")
+    owner, name = {
+        "data": (DataFrameWriter, "save"),
+        "draft": (Files, "write_text"),
+        "record": (Files, "rename"),
+    }[step]
+
+    def write_and_crash(*arguments, write=getattr(owner, name)):
+        write(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(owner, name, write_and_crash)
+        change(table, rows(moved))
+    assert_same_rows(warehouse.read(MONTHLY), [moved if step == "record" else JANUARY])
+    change(table, rows(moved))
+    assert_same_rows(warehouse.read(MONTHLY), [moved])
+
+
+def test_of_two_writers_at_once_the_slower_fails(warehouse, rows):
+    table = warehouse.table(MONTHLY)
+
+    def overtaken(stored, incoming, keys):
+        table.append(rows(FEBRUARY), "faster")
+        return incoming
+
+    with pytest.raises(OSError, match="Cannot rename"):
+        table.merge(rows(JANUARY), ["key"], overtaken)
+    assert_same_rows(warehouse.read(MONTHLY), [FEBRUARY])
+
+
 def test_a_merge_moves_a_row_whose_date_changed(warehouse, rows):
     table = warehouse.table(MONTHLY)
     table.append(rows(JANUARY, UNDATED), "first")
@@ -102,3 +171,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     files = materialize(rows(JANUARY)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(Path(shared).name in Path(file).parts for file in files)
+
+
+def test_passing_tables_go_and_results_made_from_them_stay(spark, rows):
+    with passing_tables(spark) as store:
+        passing = store(rows(JANUARY))
+        result = materialize(passing.drop(LOAD_ID))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+    assert_same_rows(result, [JANUARY])
