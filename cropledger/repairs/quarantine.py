@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_present
 from cropledger.functions.text import fold
-from cropledger.loads.harvest import HARVEST_ERRORS
+from cropledger.loads.harvest import HARVEST_ERRORS, rejected_totals
 from cropledger.loads.masters import BATCH_ERRORS, GREENHOUSE_ERRORS
 from cropledger.loads.run import Run
 from cropledger.loads.status import STATUS_ERRORS
-from cropledger.loads.weighings import VARIANT, known_keys
+from cropledger.loads.weighings import VARIANT, check_harvest, known_keys
 from cropledger.operators.cleaning import stack_labelled
 from cropledger.operators.duplicates import keep_unrepeated
 from cropledger.operators.joins import flag_known, lookup
+from cropledger.repairs.open_errors import OpenErrors
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import TableReader, TableSpec
 
@@ -43,12 +44,15 @@ _ERROR_TABLES = {
 
 
 def publish_work_list(run: Run) -> None:
-    """Stack the error tables of the harvest, greenhouse, batch and status jobs into one table."""
-    errors = {
-        job: run.tables.read(spec).withColumnsRenamed(names)
-        for job, (spec, names) in _ERROR_TABLES.items()
+    """Stack the open errors of the harvest, greenhouse, batch and status jobs into one table."""
+    errors = {spec: _open_errors(run).read(spec) for spec, _ in _ERROR_TABLES.values()}
+    # A total whose master rows were fixed needs no more work, although it is not loaded yet.
+    totals = errors[HARVEST_ERRORS].withColumnRenamed("batch_number", "batch_id")
+    errors[HARVEST_ERRORS] = rejected_totals(check_harvest(totals.drop("error_reason"), run.tables))
+    named = {
+        job: errors[spec].withColumnsRenamed(names) for job, (spec, names) in _ERROR_TABLES.items()
     }
-    run.warehouse.publish(WORK_LIST, stack_labelled(errors, "job"))
+    run.warehouse.publish(WORK_LIST, stack_labelled(named, "job"))
 
 
 def repair_spelling(rows: DataFrame, column: str, known: DataFrame, fixed: str) -> DataFrame:
@@ -78,7 +82,12 @@ def repair_totals(errors: DataFrame, masters: TableReader) -> DataFrame:
 
 
 def replay_quarantine(run: Run) -> None:
-    """Sort the quarantined harvest totals into those that can be recovered and the rest."""
-    with cached(repair_totals(run.tables.read(HARVEST_ERRORS), run.tables)) as repaired:
+    """Sort the totals still in quarantine into those that can be recovered and the rest."""
+    with cached(repair_totals(_open_errors(run).read(HARVEST_ERRORS), run.tables)) as repaired:
         run.warehouse.publish(RECOVERED_HARVEST, repaired.where("recovered"))
         run.warehouse.publish(UNRECOVERED_HARVEST, repaired.where("NOT recovered"))
+
+
+def _open_errors(run: Run) -> TableReader:
+    """Only a warehouse has a history; errors from any other source are all open."""
+    return run.lookups or OpenErrors(run.warehouse)

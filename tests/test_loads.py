@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,9 @@ from cropledger.loads import assignment, costs, harvest, masters, packing, peopl
 from cropledger.loads.derived import DerivedTables
 from cropledger.loads.run import Run
 from cropledger.operators.cleaning import EmptyInputError
+from cropledger.repairs.quarantine import RECOVERED_HARVEST, WORK_LIST
 from cropledger.sources.staging import MissingColumnsError, Staging, SyncWindow
+from cropledger.sources.warehouse import MissingTableError
 from tests.comparison import assert_same_rows, stored_files
 from tests.odd_tables import write_table
 
@@ -200,6 +203,55 @@ def test_an_empty_sheet_fails_the_job_before_it_writes(spark, empty_dir, warehou
     assert not stored_files(warehouse.folder)
 
 
+@pytest.mark.parametrize(
+    "name", ["upsert_harvest", "load_batches", "load_status", "upsert_packing", "publish_work_list"]
+)
+def test_a_job_whose_masters_were_never_loaded_fails_before_it_writes(odd, warehouse, name):
+    with pytest.raises(MissingTableError):
+        JOBS[name](Run(name, odd, warehouse, FIRST_TIME))
+    assert not Path(warehouse.folder).exists()
+
+
+def test_a_master_whose_load_passed_no_row_is_merely_empty(two_runs, warehouse):
+    run = replace(two_runs(gh_construction=[{"gh_code": "G"}] * 2)[0], lookups=None)
+    for job in (masters.load_vegetables, masters.load_greenhouses, masters.load_batches):
+        job(run)
+    assert_same_rows(warehouse.read(masters.BATCH_ERRORS).select("batch_id"), [("B",)])
+
+
+@pytest.mark.parametrize("whole_log", [True, False], ids=["full runs", "nightly windows"])
+def test_the_work_list_has_each_open_error_once_and_drops_the_fixed(two_runs, warehouse, whole_log):
+    def night(number: int, codes: list[str]) -> list[tuple]:
+        stages = [{**BATCH, "batch_id": name, "synced_at": EARLY} for name in ("B", "Unknown")]
+        loads = [weighing("2024-03-01", 1.0, EARLY), weighing("2024-03-02", 2.0, EARLY, sku="s1")]
+        houses = [{"gh_code": code} for code in codes]
+        run = two_runs(gh_construction=houses, gh_status=stages, daily_inbound=loads)[number]
+        run = replace(run, lookups=None, window=SyncWindow() if whole_log else run.window)
+        for name in ("load_vegetables", "load_skus", "load_greenhouses", "load_batches"):
+            JOBS[name](run)
+        (status.load_status if whole_log else status.upsert_status)(run)
+        for name in ("upsert_harvest", "publish_work_list", "replay_quarantine"):
+            JOBS[name](run)
+        return warehouse.read(WORK_LIST).select("job", "gh_name", "batch_id", "bruto_kg").collect()
+
+    still_open = [
+        ("gh_master_load", " H", None, None),
+        ("gh_status_load", "G", "Unknown", None),
+        ("inbound_daily_errors", "G", "B", 2.0),
+    ]
+    due_to_the_repeat = [
+        *[("gh_master_load", "G", None, None)] * 2,
+        ("batch_master_load", "G", "B", None),
+        ("gh_status_load", "G", "B", None),
+        ("inbound_daily_errors", "G", "B", 1.0),
+    ]
+    assert_same_rows(night(0, ["G", "G", " H"]), still_open + due_to_the_repeat)
+    assert_same_rows(night(1, ["G", " H"]), still_open)
+    # A total that no run has loaded yet stays among those that can be recovered.
+    recovered = warehouse.read(RECOVERED_HARVEST).select("bruto_kg")
+    assert_same_rows(recovered, [(2.0,)] if whole_log else [(1.0,), (2.0,)])
+
+
 def test_the_material_sheet_is_split_by_its_required_fields(two_runs, warehouse):
     material = {"material_id": "M", "material_name": "Twine", "unit": "roll"}
     incomplete = [{**material, "material_id": None}, {**material, "unit": None}]
