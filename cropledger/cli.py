@@ -11,8 +11,8 @@ from cropledger.functions.dates import farm_now
 from cropledger.loads.run import Run
 from cropledger.plans.nightly import refresh
 from cropledger.session import build_session, local_settings
-from cropledger.sources.staging import Staging, SyncWindow
-from cropledger.sources.warehouse import TableSpec, Warehouse
+from cropledger.sources.staging import Source, Staging, SyncWindow
+from cropledger.sources.warehouse import LoadedTables, TableSpec, Warehouse
 from cropledger.streaming.feed import Feed
 
 Command = Callable[[argparse.Namespace, Staging, Warehouse], None]
@@ -26,13 +26,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(extra=local_settings(options.cores) if options.cores else None)
     warehouse = Warehouse(spark, options.warehouse, options.format)
-    options.command(options, Staging(spark, options.staging), warehouse)
+    sources = {table: Source(path, kind) for table, kind, path in options.source}
+    options.command(options, Staging(spark, options.staging, sources), warehouse)
 
 
 def _refresh(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> None:
     """Refresh the masters, the status table and the harvest table, or resume a refresh."""
     window = SyncWindow(options.since, options.until)
-    refresh(staging, warehouse, options.run_time, window).show(truncate=False)
+    refresh(staging, warehouse, options.run_time, window, options.retry_delay).show(truncate=False)
 
 
 def _job(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> None:
@@ -65,8 +66,15 @@ def _query(options: argparse.Namespace, staging: Staging, warehouse: Warehouse)
 
 def _export(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> None:
     """Copy a stored table to anything that Spark can write to, such as a database over JDBC."""
-    writer = warehouse.read(TableSpec(options.table)).write.format(options.target)
-    writer.options(**dict(options.option)).mode(options.mode).save()
+    rows = warehouse.read(TableSpec(options.table))
+    writer = (rows.orderBy(options.sort_by) if options.sort_by else rows).write
+    writer.format(options.target).options(**dict(options.option)).mode(options.mode).save()
+
+
+def _obsolete(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> None:
+    """List the files that are no longer part of a table, for a clean-up while no job runs."""
+    for file in LoadedTables(warehouse).table(TableSpec(options.table)).obsolete_files():
+        print(file)
 
 
 def _run(options: argparse.Namespace, staging: Staging, warehouse: Warehouse) -> Run:
@@ -90,6 +98,14 @@ def _parser() -> argparse.ArgumentParser:
         if named:
             sub.add_argument("name", choices=named, metavar="NAME", help="one of the names below")
         sub.add_argument("--staging", required=True, help="the folder of the staged sheets")
+        sub.add_argument(
+            "--source",
+            nargs=3,
+            action="append",
+            default=[],
+            metavar=("TABLE", "FORMAT", "PATH"),
+            help="a sheet that lies elsewhere; the path may be a pattern",
+        )
         sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
         sub.add_argument("--format", default="parquet", help="the warehouse's file format")
         sub.add_argument("--cores", type=int, help="run on this machine, with so many cores")
@@ -103,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--until", help="merge the log rows synced before then", **time)
         return sub
 
-    timed(add("refresh", _refresh, {}))
+    timed(add("refresh", _refresh, {})).add_argument(
+        "--retry-delay", type=float, default=300, metavar="SECONDS", help="the wait after a failure"
+    )
     timed(add("job", _job, catalog.JOBS))
     timed(add("import", _import, catalog.IMPORTS)).add_argument("path", help="the CSV folder")
     timed(add("model", _model, catalog.MODELS)).add_argument(
@@ -118,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("target", help="the name of a Spark data source, such as jdbc or json")
     export.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
     export.add_argument("--mode", choices=["error", "append"], default="error")
+    export.add_argument("--sort-by", nargs="+", metavar="COLUMN", help="the order of the rows")
+    add("obsolete", _obsolete, {}).add_argument("table", help="the table's folder in the warehouse")
     return parser
 
 

@@ -7,6 +7,7 @@ skips those steps, and redoes an unfinished one without storing any row twice.
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,12 +95,17 @@ STEPS = (
 
 
 def refresh(
-    staging: Staging, warehouse: Warehouse, time: datetime, window: SyncWindow = SyncWindow()
+    staging: Staging,
+    warehouse: Warehouse,
+    time: datetime,
+    window: SyncWindow = SyncWindow(),
+    retry_seconds: float = 0,
 ) -> DataFrame:
     """Run the steps that are not finished for this run time, and report on all of them.
 
-    The harvest merge reads only the days that got rows within ``window``. The report tells whether
-    a step was ``skipped``, and counts the rows of its source, its clean table and its error table.
+    The harvest merge reads only the days that got rows within ``window``. A step that fails is
+    tried again after ``retry_seconds``. The report tells whether a step was ``skipped``, and counts
+    the rows of its source, its clean table and its error table.
     """
     reports = []
     for step_no, step in enumerate(STEPS, start=1):
@@ -109,14 +115,14 @@ def refresh(
         )
         skipped = warehouse.table(FINISHED_STEPS).exists(run.load_id)
         if not skipped:
-            _run_with_retry(step, run)
+            _run_with_retry(step, run, retry_seconds)
             run.append(FINISHED_STEPS, heading)
         log.info("Step %d, %s: %s", step_no, step.job, "skipped" if skipped else "finished")
         reports.append(_report(step, run, heading.withColumn("skipped", F.lit(skipped))))
     return stack(reports)
 
 
-def _run_with_retry(step: Step, run: Run) -> None:
+def _run_with_retry(step: Step, run: Run, retry_seconds: float) -> None:
     for attempt in range(1, ATTEMPTS + 1):
         try:
             step.load(run)
@@ -124,7 +130,8 @@ def _run_with_retry(step: Step, run: Run) -> None:
         except Exception as error:
             if attempt == ATTEMPTS:
                 raise RefreshError(f"The refresh stopped at {step.job}: {error}") from error
-            log.warning("%s failed and is tried again: %s", step.job, error)
+            log.warning("%s failed and is tried again in %g s: %s", step.job, retry_seconds, error)
+            sleep(retry_seconds)
 
 
 def _report(step: Step, run: Run, heading: DataFrame) -> DataFrame:

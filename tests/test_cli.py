@@ -1,5 +1,6 @@
 """Each command reaches its job with the options that it was given."""
 
+import json
 import re
 from datetime import datetime
 from pathlib import Path
@@ -13,10 +14,10 @@ from cropledger.loads.costs import BOOKING_ERRORS
 from cropledger.loads.csv_imports import IMPORTED_BATCHES
 from cropledger.loads.masters import IDEAL_YIELD
 from cropledger.models.scores import MODEL_SCORES
-from cropledger.plans.nightly import RefreshError
+from cropledger.plans import nightly
 from cropledger.sources.warehouse import TableSpec
-from cropledger.streaming.boards import STATUS_BOARD
-from tests.comparison import assert_matches_sql, assert_same_rows
+from cropledger.streaming.boards import STATUS_BOARD, WEEKLY_HARVEST
+from tests.comparison import assert_matches_sql, assert_same_rows, stored_files
 
 
 @pytest.fixture
@@ -61,9 +62,54 @@ def test_an_export_refuses_an_existing_target(spark, cropledger, warehouse, tmp_
         cropledger(*export)
 
 
-def test_a_failed_refresh_names_its_job(empty_dir, warehouse):
-    with pytest.raises(RefreshError, match="vegetable_master_load"):
-        main(["refresh", "--staging", empty_dir, "--warehouse", warehouse.folder])
+def test_an_export_can_be_sorted(cropledger, tmp_path):
+    cropledger("job", "load_greenhouses")
+    target = ["json", "--option", "path", str(tmp_path / "copy")]
+    cropledger("export", "gh_master_errors", *target, "--sort-by", "gh_code")
+    lines = "".join(file.read_text("utf-8") for file in sorted(tmp_path.glob("copy/part-*")))
+    codes = [json.loads(line)["gh_code"] for line in lines.split("\n") if line]
+    assert len(set(codes)) > 2 and codes == sorted(codes)
+
+
+def test_only_the_files_of_earlier_states_are_listed_as_obsolete(cropledger, warehouse, capsys):
+    cropledger("job", "load_packing")
+    earlier = {f"file:{file}" for file in stored_files(warehouse.folder)}
+    cropledger("job", "load_packing")
+    cropledger("obsolete", "packing_house")
+    assert set(capsys.readouterr().out.split()) == earlier
+
+
+def test_a_sheet_may_be_yearly_csv_files_in_another_place(cropledger, warehouse, tmp_path):
+    header = "gh_name,harvest_date,bruto_kg,synced_at,batch_number,sku_name,harvester_name\n"
+    for year, kg in [(2023, "1.5"), (2024, "2"), (2025, "heavy")]:
+        record = f"G,{year}-03-01,{kg},{year}-03-01 08:00:00,,,\n"
+        (tmp_path / f"inbound_{year}.csv").write_text(header + record)
+    cropledger("stream", "total_weeks", "--source", "daily_inbound", "csv", f"{tmp_path}/inbound_*")
+    assert_same_rows(warehouse.read(WEEKLY_HARVEST).select("on_time_kg"), [(1.5,), (2.0,)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "content"),
+    [
+        ("json", '{"days_from_transplant": 3, "gh_yield": 0.5, "cumulative_yield": 2}'),
+        ("csv", "cumulative_yield,gh_yield,days_from_transplant\n2,0.5,3"),
+    ],
+)
+def test_a_job_reads_a_sheet_under_another_name(cropledger, warehouse, tmp_path, kind, content):
+    (tmp_path / "curve").write_text(content)
+    cropledger("job", "load_ideal_yield", "--source", "ideal_yield", kind, str(tmp_path / "curve"))
+    assert_same_rows(warehouse.read(IDEAL_YIELD).drop("loading_datetime"), [(3, 0.5, 2.0)])
+    with pytest.raises(ValueError, match="ideal_yeld"):
+        cropledger("job", "load_ideal_yield", "--source", "ideal_yeld", kind, str(tmp_path))
+
+
+def test_a_failed_refresh_waits_tries_again_and_names_its_job(empty_dir, warehouse, monkeypatch):
+    waits = []
+    monkeypatch.setattr(nightly, "sleep", waits.append)
+    places = ["--staging", empty_dir, "--warehouse", warehouse.folder]
+    with pytest.raises(nightly.RefreshError, match="vegetable_master_load"):
+        main(["refresh", *places, "--retry-delay", "90"])
+    assert waits == [90]
 
 
 def test_the_help_tells_what_each_name_does(capsys):
