@@ -93,50 +93,53 @@ def _is_blank(line: Column) -> Column:
 
 
 def _first_occurrences(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each distinct line's first place, with the keys of its ``segments`` and its ``probes``."""
+    """Each distinct line's first place, its ``keys``, and the ``edits`` that it allows."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(~_is_blank(F.col("line"))).withColumn("length", F.length("line"))
-
-    length = F.col("length")
-    partner_lengths = F.sequence(F.greatest(length - tolerance.max_edits, F.lit(1)), length)
-    layouts = F.array_distinct(F.transform(partner_lengths, tolerance.layout))
-    probes = F.transform(layouts, lambda layout: _keys(layout, tolerance, shifted=True))
-    occurrence = F.struct(
-        *document_order(),
-        "number",
-        _keys(tolerance.layout(length), tolerance, shifted=False).alias("segments"),
-        F.array_distinct(F.flatten(probes)).alias("probes"),
-    )
     # Two hashes, 96 bits together, stand for a line, so that its text need not be shuffled.
-    by_line = lines.groupBy(F.xxhash64("line").alias("member"), F.crc32("line"))
-    return by_line.agg(F.min(occurrence).alias("first")).select("member", "first.*")
+    # With four bytes to a code point, a substring is found without reading up to it.
+    lines = lines.where(~_is_blank(F.col("line"))).select(
+        *_PLACE,
+        F.xxhash64("line").alias("member"),
+        F.crc32("line").alias("checksum"),
+        F.encode("line", "UTF-32").alias("points"),
+    )
+    length = F.shiftright(F.octet_length("points"), 2)
+    partner_lengths = F.sequence(length, F.greatest(length - tolerance.max_edits, F.lit(1)))
+    layouts = F.array_distinct(F.transform(partner_lengths, tolerance.layout))
+    keys = F.array_distinct(F.flatten(F.transform(layouts, lambda each: _keys(each, tolerance))))
+    keyed = lines.withColumns({"keys": keys, "edits": tolerance.layout(length)["edits"]})
+
+    first = F.min(F.struct(*document_order(), "number", "keys", "edits")).alias("first")
+    return keyed.groupBy("member", "checksum").agg(first).select("member", "first.*")
 
 
-def _keys(layout: Column, tolerance: Tolerance, shifted: bool) -> Column:
-    """The index keys of the line's segments, or of all places that edits may have moved them to.
+def _keys(layout: Column, tolerance: Tolerance) -> Column:
+    """The index keys of the line's segments, followed by those of the substrings near them.
 
     Segments are counted from the nearer end of the line. Some untouched segment has no more edits
     than segments between it and either end, so that is as far as it can have moved.
     """
+    width = 4 * layout["width"]
     keys = F.when(layout["edits"] == 0, F.array().cast("array<bigint>"))
     for edits in range(1, tolerance.max_edits + 1):
-        hashes = []
+        segments, probes = [], []
         for segment in range(edits + 1):
             depth = min(segment, edits - segment)
-            start = depth * layout["width"]
+            start = depth * width
             if depth != segment:
-                start = F.col("length") - start - layout["width"]
-            for shift in range(-depth, depth + 1) if shifted else [0]:
-                part = F.substring("line", start + shift + 1, layout["width"])
-                hashes.append(F.xxhash64(F.lit(edits), F.lit(segment), part))
-        keys = keys.when(layout["edits"] == edits, F.array(*hashes))
+                start = F.octet_length("points") - start - width
+            for shift in range(-depth, depth + 1):
+                part = F.substring("points", start + (4 * shift + 1), width)
+                key = F.xxhash64(F.lit(edits), F.lit(segment), part)
+                (probes if shift else segments).append(key)
+        keys = keys.when(layout["edits"] == edits, F.array(*segments, *probes))
     return keys
 
 
 def _sharing_a_key(firsts: DataFrame) -> DataFrame:
     """The lines that meet another under the key of a segment, with those ``buckets``."""
-    entries = firsts.select("member", "segments", F.explode("probes").alias("bucket")).select(
-        "member", "bucket", F.array_contains("segments", F.col("bucket")).alias("is_segment")
+    entries = firsts.select("member", "edits", F.posexplode("keys").alias("at", "bucket")).select(
+        "member", "bucket", (F.col("at") <= F.col("edits")).alias("is_segment")
     )
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bool_or("is_segment").alias("has_segment")
