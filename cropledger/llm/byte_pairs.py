@@ -16,7 +16,7 @@ from cropledger.llm.vocabularies import read_ranks
 PADDING = -1
 NO_RANK = np.iinfo(np.int32).max
 
-# One merge a round is quadratic in a row's length, so longer rows take several rounds at once.
+# One merge a step is quadratic in a row's length, so longer rows take several steps at once.
 WIDEST_MATRIX = 4096
 
 
@@ -130,7 +130,7 @@ def encode_pieces(pieces: pa.Array, table: RankTable) -> pa.ListArray:
 def merge_rows(symbols: np.ndarray, table: RankTable) -> np.ndarray:
     """Merge each row of a matrix, padded at both ends, as far as it goes.
 
-    In a round, every row merges its leftmost pair of lowest rank. Finished rows leave the matrix
+    In each step, every row merges its leftmost pair of lowest rank. Finished rows leave the matrix
     and the others lose exactly one column, so it stays rectangular as it shrinks.
     """
     merged, rows = np.full_like(symbols, PADDING), np.arange(len(symbols))
@@ -154,7 +154,7 @@ def merge_rows(symbols: np.ndarray, table: RankTable) -> np.ndarray:
 
 
 def merge_long_rows(symbols: np.ndarray, table: RankTable) -> np.ndarray:
-    """Like :func:`merge_rows`, but all consecutive rounds of one rank are taken in one step."""
+    """Like :func:`merge_rows`, but all consecutive merges of one rank are made in one step."""
     merged = np.full_like(symbols, PADDING)
     for row, result in zip(symbols, merged):
         ranks = table.pair_ranks(row[:-1], row[1:])

@@ -49,7 +49,8 @@ def find_article(page: Page, deleted: Collection[Element] = ()) -> Article:
     """The article among the blocks outside the ``deleted`` elements.
 
     Chrome goes first. If elements marked as an article hold the title or a third of the remaining
-    prose, only they stay. Rows of links go too, except in what is named an article outright.
+    prose, only they stay; failing that, the smallest element with the title and most of the prose.
+    Rows of links go too, except in what is named an article outright.
     """
     is_gone = covered(page, [*deleted, *_chrome(page)])
     left = [(block, not gone) for block, gone in zip(page.blocks, is_gone)]
@@ -67,7 +68,10 @@ def find_article(page: Page, deleted: Collection[Element] = ()) -> Article:
             if "article" not in marks:
                 numbers = _without_link_rows(page, numbers)
             return Article(_with_title(page, numbers, is_gone), True)
-    numbers = [number for number, gone in enumerate(is_gone) if not gone]
+
+    with_title = (e for e in page.elements if titles.of(e) and len(e.span) > 1)
+    span = next((e.span for e in with_title if 2 * prose.of(e) > prose.total), range(len(left)))
+    numbers = [number for number in span if not is_gone[number]]
     return Article(_without_link_rows(page, numbers), False)
 
 

@@ -1,7 +1,8 @@
 """Reading WARC files: parsing, reassembling segmented records, and decoding their payloads.
 
 The segments of a record may lie in any files, so they are gathered by a shuffle, which whole
-records bypass. Damage never stops a job: the affected row says what its ``problem`` is.
+records bypass at the price of a second pass over the files. A reassembled record is one row, so it
+has to fit into memory. Damage never stops a job: the affected row says what its ``problem`` is.
 """
 
 import zlib

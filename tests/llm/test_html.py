@@ -58,8 +58,9 @@ def test_blocks_of_text(markup, text):
         f"<div><a href=/>Home</a> | <a href=/a>About</a></div>{STORY}<p class=cookie-notice>OK?",
         "<article><header><h1>Title</h1>By someone</header>" + STORY.removeprefix("<h1>Title</h1>"),
         STORY.replace("</h1>", "</h1><article>"),
+        f"<table><tr><td><p>Weather: fine</p><td>{STORY}</table><div>Imprint</div>",
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_alone_finds_the_article_of_a_single_page(markup):
     assert main_text(markup)["text"] == STORY_TEXT
