@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets collapse into one.
 2. Sets that share a band are candidates. Each is compared with just one well-connected leader,
    which joins up a group of near copies in linear work.
-3. Wherever a band still spans several components, all pairs across them are compared, so that no
-   link is lost.
+3. Wherever the sets under a leader still fall into several components, all pairs across those are
+   compared, so that no link is lost.
 
 A comparison first counts differing signature bits, and fetches texts only for plausible pairs.
 """
@@ -107,39 +107,47 @@ def _components(candidates: DataFrame, minhash: MinHash, store: Store) -> DataFr
         texts = candidates.select("digest", "text")
         return store(_confirm(lookup(suspects, texts, ["digest"], "inner"), minhash))
 
-    sketches = candidates.drop("text")
-    stars = store(_around_leaders(sketches))
-    roots = connected_components(links(stars, F.col("member") == F.col("bucket")))
+    sketches = candidates.drop("text", "buckets", "reach")
+    followers = store(_followers(candidates))
+    stars = store(_around_favourites(followers).join(sketches, "member"))
+    is_leader = F.col("member") == F.col("bucket")
+    roots = connected_components(links(stars.withColumn("component", F.col("digest")), is_leader))
 
-    split = store(_split_buckets(sketches, roots.toDF("digest", "root")))
+    split = store(_split_buckets(followers, sketches, roots.toDF("digest", "root")))
     bridges = links(split, F.col("component") != F.col("largest"))
     if not bridges.isEmpty():
         roots = connected_components(roots.union(bridges))
     return roots.toDF("digest", "root")
 
 
-def _around_leaders(sketches: DataFrame) -> DataFrame:
-    """New buckets: a leader, and the sets that it leads in more bands than any other does."""
-    entries = sketches.select("member", "reach", F.explode("buckets").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.max(F.struct("reach", "member")).alias("leader"))
-    led = lookup(entries, leaders, ["bucket"], "inner").where("member != leader.member")
-    favourite = F.mode("leader.member", deterministic=True)
-    followers = led.groupBy("member").agg(favourite.alias("bucket"))
+def _followers(candidates: DataFrame) -> DataFrame:
+    """Each leader as a new ``bucket``, with each ``member`` that it leads in ``count`` bands.
+
+    Near copies meet in dozens of bands. Merging those by their leader lets them meet just once.
+    """
+    entries = candidates.select("member", "reach", F.explode("buckets").alias("band"))
+    leader = F.max(F.struct("reach", "member"))["member"].alias("bucket")
+    led = lookup(entries, entries.groupBy("band").agg(leader), ["band"], "inner")
+    return led.groupBy("bucket", "member").count()
+
+
+def _around_favourites(followers: DataFrame) -> DataFrame:
+    """Each leader with only those sets that it leads in more bands than any other leader does."""
+    favourite = F.max(F.struct("count", "bucket"))["bucket"].alias("bucket")
+    chosen = followers.where("member != bucket").groupBy("member").agg(favourite)
     both = F.explode(F.array("member", "bucket")).alias("member")
-    stars = followers.select("bucket", both).distinct()
-    return stars.join(sketches.drop("buckets"), "member").withColumn("component", F.col("digest"))
+    return chosen.select("bucket", both).distinct()
 
 
-def _split_buckets(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+def _split_buckets(followers: DataFrame, sketches: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of the buckets that span several components, with the ``largest`` of those."""
-    placed = lookup(sketches, roots, ["digest"]).withColumns(
-        {"component": F.coalesce("root", "digest"), "bucket": F.explode("buckets")}
-    )
+    rooted = lookup(sketches, roots, ["digest"])
+    placed = rooted.withColumn("component", F.coalesce("root", "digest")).join(followers, "member")
     sizes = placed.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     spans = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n_components"))
     split = spans.where("n_components > 1").drop("n_components")
-    return lookup(placed.drop("buckets", "root"), split, ["bucket"], "inner")
+    return lookup(placed.drop("root", "count"), split, ["bucket"], "inner")
 
 
 def _screen(tiled: DataFrame, minhash: MinHash) -> DataFrame:
