@@ -60,7 +60,10 @@ def pack_documents(
     pieces = _cut_into_pieces(docs, vocabulary, end_id, window, id_type)
     groups = max(math.ceil(docs.count() / group_docs), 1)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), groups))
-    longest_first = dealt.repartition("group").sortWithinPartitions(
+    # Groups go to the partitions in turn; hashing would give some several and others none.
+    partitions = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = dealt.repartitionById(partitions, F.col("group").cast("int"))
+    longest_first = spread.sortWithinPartitions(
         "group", F.desc("length"), "doc_id", "start", "doc_tokens", "token_ids"
     )
     return longest_first.mapInArrow(place, f"{_PIECE}, sequence_id bigint, offset bigint")
