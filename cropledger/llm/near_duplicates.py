@@ -60,13 +60,14 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns."""
-    kept = near_duplicate_groups(docs, minhash).where("kept").select(*_DOCUMENT).distinct()
-    rows = docs.select("doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    kept = near_duplicate_groups(docs, minhash).where("kept")
+    keys = kept.select(F.struct(*_DOCUMENT).alias("key")).distinct()
+    key = F.struct("doc_id", _text_hash().alias("text_hash")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+
     # Only one copy of a repeated row leaves each task, and the join reuses the window's shuffle.
-    rows = rows.select(F.struct(*_DOCUMENT).alias("key"), "row")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
-    distinct = rows.withColumn("copy", copy).where("copy = 1")
-    keys = kept.select(F.struct(*_DOCUMENT).alias("key"))
+    copies = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    distinct = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     return distinct.join(keys, "key", "semi").select("row.*")
 
 
