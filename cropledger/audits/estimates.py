@@ -67,14 +67,12 @@ def frequent_keys(inbound: DataFrame, share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_accumulate({name}, {FREQUENCY_COUNTERS}) AS {name}")
         for name in KEY_COLUMNS
     ]
-    tops = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {FREQUENCY_COUNTERS}), {most})")
-        for name in KEY_COLUMNS
-    ]
     groups = inbound.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
-    merged = groups.agg(F.count("*").alias("rows"), *sketches).agg(F.sum("rows"), *tops)
-    sketched = merged.toDF("total_rows", *KEY_COLUMNS)
-    values = sketched.unpivot("total_rows", KEY_COLUMNS, "column_name", "top").select(
+    sketched = groups.agg(F.count("*").alias("rows"), *sketches)
+
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENCY_COUNTERS}), {most})"
+    columns = sketched.unpivot("rows", KEY_COLUMNS, "column_name", "sketch").groupBy("column_name")
+    values = columns.agg(F.expr(top).alias("top"), F.sum("rows").alias("total_rows")).select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
     )
     is_frequent = F.col("estimated_rows") >= threshold * F.col("total_rows")

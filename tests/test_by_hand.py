@@ -320,6 +320,8 @@ def test_the_methods_differ_where_the_previous_batch_was_typed(query):
         (day(6, 20), "B1", "G1", None, 4.0, "assigned_only"),
         # Without a sowing date, B2 cannot be assigned any day.
         (day(6, 20), "B2", "G1", 2.0, None, "typed_only"),
+        # The assignment needs no typed batch, and neither method rejects a negative weight.
+        (day(6, 22), "B1", "G1", None, -1.0, "assigned_only"),
     )
 
 

@@ -180,7 +180,7 @@ def test_the_last_task_merges_a_fixed_number_of_sketches(odd, capsys, monkeypatc
     monkeypatch.setattr(estimates, "SKETCH_GROUPS", 3)
     plan = executed_plan(estimates.frequent_keys(odd.read("daily_inbound")), capsys)
     last_step, _, first_step = plan.partition("Exchange hashpartitioning(group")
-    assert "SinglePartition" in last_step and "partial_approx_top_k_combine" in last_step
+    assert "SinglePartition" not in plan and "partial_approx_top_k_combine" in last_step
     assert "SPARK_PARTITION_ID() % 3" in first_step and "partial_approx_top_k_acc" in first_step
 
 
