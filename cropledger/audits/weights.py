@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.loads.weighings import usable_weighings
 from cropledger.operators.medians import with_median_and_deviation
 from cropledger.operators.sequences import first_per_group
-from cropledger.sources.scratch import materialize
+from cropledger.sources.scratch import materialize, passing_tables
 
 # Turns the median absolute deviation of normally distributed values into their standard deviation.
 NORMAL_SCALE = 1.4826
@@ -17,20 +17,20 @@ def outliers(inbound: DataFrame, min_weighings: int = 10, max_score: float = 6.0
 
     The score counts deviations from the median, which the outliers themselves cannot inflate.
     """
-    weighings = materialize(usable_weighings(inbound).where(F.isnotnull("batch_id")))
-    measured = with_median_and_deviation(weighings, ["gh_name", "batch_id"], "bruto_kg")
-
     score = F.try_divide(F.col("bruto_kg") - F.col("median"), NORMAL_SCALE * F.col("deviation"))
-    scored = measured.where(F.col("size") >= min_weighings).select(
-        "harvest_date",
-        F.col("batch_id").alias("batch_number"),
-        "gh_name",
-        "bruto_kg",
-        F.col("median").alias("median_kg"),
-        F.col("deviation").alias("mad_kg"),
-        score.alias("robust_score"),
-    )
-    return scored.where(F.abs("robust_score") > max_score)
+    with passing_tables(inbound.sparkSession) as store:
+        weighings = store(usable_weighings(inbound).where(F.isnotnull("batch_id")))
+        measured = with_median_and_deviation(weighings, ["gh_name", "batch_id"], "bruto_kg")
+        scored = measured.where(F.col("size") >= min_weighings).select(
+            "harvest_date",
+            F.col("batch_id").alias("batch_number"),
+            "gh_name",
+            "bruto_kg",
+            F.col("median").alias("median_kg"),
+            F.col("deviation").alias("mad_kg"),
+            score.alias("robust_score"),
+        )
+        return materialize(scored.where(F.abs("robust_score") > max_score))
 
 
 def audit_sample(inbound: DataFrame, per_greenhouse: int = 20, seed: int = 0) -> DataFrame:

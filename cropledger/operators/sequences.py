@@ -31,28 +31,30 @@ def with_neighbours(
     ``keys`` and ``order`` must hold no nulls and together identify a row.
 
     A plain window would sort a whole group in one task. Here ``span``, a coarser form of the order
-    such as the hour of a time, cuts the group into pieces that are sorted separately. Only one
-    summary row per piece passes through a window over the group.
+    such as the hour of a time, cuts the group into pieces that are sorted separately. Only the
+    first and last row of each piece meet in a window over the group. The rows are read once.
     """
-    item = F.struct(*order, *values)
-    piece = [*keys, "_span"]
-    spanned = rows.withColumn("_span", span)
-
-    summaries = spanned.groupBy(*piece).agg(
-        F.min(item).alias("first"), F.max(item).alias("last"), F.count("*").alias("size")
-    )
-    across = Window.partitionBy(*keys).orderBy("_span")
-    borders = summaries.select(
-        *piece,
-        F.lag("last").over(across).alias("_before"),
-        F.lead("first").over(across).alias("_after"),
-        (F.sum("size").over(across) - F.col("size")).alias("_offset"),
+    item, number = F.struct(*order, *values), F.col("_number")
+    piece = Window.partitionBy(*keys, "_span")
+    within = piece.orderBy(*order)
+    placed = rows.withColumn("_span", span).withColumns(
+        {
+            "_number": F.row_number().over(within),
+            "previous": F.lag(item).over(within),
+            "next": F.lead(item).over(within),
+        }
     )
 
-    within = Window.partitionBy(*piece).orderBy(*order)
-    return spanned.join(borders, piece).select(
-        *rows.columns,
-        (F.col("_offset") + F.row_number().over(within)).alias("position"),
-        F.coalesce(F.lag(item).over(within), "_before").alias("previous"),
-        F.coalesce(F.lead(item).over(within), "_after").alias("next"),
+    is_first, is_last = F.isnull("previous"), F.isnull("next")
+    inner_piece = F.when(~is_first & ~is_last, F.col("_span"))
+    across = Window.partitionBy(*keys, inner_piece).orderBy(*order)
+    size = F.when(is_last, number).otherwise(0)
+    linked = placed.withColumns(
+        {
+            "_offset": F.sum(size).over(across) - size,
+            "previous": F.coalesce("previous", F.lag(item).over(across)),
+            "next": F.coalesce("next", F.lead(item).over(across)),
+        }
     )
+    position = (F.max("_offset").over(piece) + number).alias("position")
+    return linked.select(*rows.columns, position, "previous", "next")
