@@ -66,8 +66,10 @@ def backfill_assigned_harvest(run: Run) -> None:
     one_sku = (F.min(VARIANT) == F.max(VARIANT)).alias("one_sku")
     totals = weights.agg(F.min(VARIANT).alias(VARIANT), _first_variety(), one_sku).where("one_sku")
     with cached(check_harvest(totals, run.tables)) as checked:
-        run.append(ASSIGNED_HARVEST, passed(checked))
-        quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
+        run.side_by_side(
+            lambda: run.append(ASSIGNED_HARVEST, passed(checked)),
+            lambda: quarantine(run, checked, ASSIGNED_HARVEST_ERRORS),
+        )
 
 
 def check_assigned_totals(inbound: DataFrame, masters: TableReader) -> DataFrame:
@@ -80,8 +82,10 @@ def upsert_assigned_harvest(run: Run) -> None:
     """Merge assigned SKU totals by day, batch and greenhouse, and quarantine unassigned ones."""
     inbound = days_with_new_rows(_assignable(run), run.window)
     with cached(check_assigned_totals(inbound, run.tables)) as checked:
-        run.replace_keys(ASSIGNED_HARVEST, passed(checked), HARVEST_KEY)
-        quarantine(run, checked, ASSIGNED_HARVEST_ERRORS)
+        run.side_by_side(
+            lambda: run.replace_keys(ASSIGNED_HARVEST, passed(checked), HARVEST_KEY),
+            lambda: quarantine(run, checked, ASSIGNED_HARVEST_ERRORS),
+        )
 
 
 def _first_variety() -> Column:

@@ -57,8 +57,10 @@ def load_materials(run: Run, sheet: DataFrame | None = None) -> None:
         sheet = run.staging.require("cogs_material")
     with cached(check_required(sheet, "material_id", ["material_name", "unit"])) as checked:
         require_rows(checked, "The material sheet")
-        run.replace(MATERIALS, passed(checked))
-        run.append(MATERIAL_ERRORS, rejected(checked))
+        run.side_by_side(
+            lambda: run.replace(MATERIALS, passed(checked)),
+            lambda: run.append(MATERIAL_ERRORS, rejected(checked)),
+        )
 
 
 def check_units(sheet: DataFrame) -> DataFrame:
@@ -73,8 +75,10 @@ def check_units(sheet: DataFrame) -> DataFrame:
 def load_units(run: Run) -> None:
     """Replace the unit-of-measure master and report units that lack an id or are listed twice."""
     checked = check_units(run.staging.require("cogs_uom"))
-    run.replace(UNITS, passed(checked))
-    run.append(UNIT_ERRORS, rejected(checked))
+    run.side_by_side(
+        lambda: run.replace(UNITS, passed(checked)),
+        lambda: run.append(UNIT_ERRORS, rejected(checked)),
+    )
 
 
 def latest_bookings(log: DataFrame) -> DataFrame:
@@ -101,5 +105,8 @@ def upsert_bookings(run: Run) -> None:
     """Merge the run's bookings by usage id, and quarantine the incomplete and repeated ones."""
     log = run.window.select(run.staging.require("cogs_transaction"))
     with cached(latest_bookings(log)) as bookings:
-        run.upsert(BOOKINGS, bookings, ["usage_id"], update=bookings.drop("usage_id").columns)
-    run.append(BOOKING_ERRORS, booking_errors(log))
+        values = bookings.drop("usage_id").columns
+        run.side_by_side(
+            lambda: run.upsert(BOOKINGS, bookings, ["usage_id"], update=values),
+            lambda: run.append(BOOKING_ERRORS, booking_errors(log)),
+        )

@@ -1,26 +1,35 @@
 """The warehouse's tables computed straight from staging, for work without a stored warehouse."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.loads import assignment, costs, harvest, masters, people, status
 from cropledger.loads.weighings import check_harvest, daily_totals
 from cropledger.operators.quarantine import passed, rejected
+from cropledger.sources.scratch import materialize
 from cropledger.sources.staging import Staging
 from cropledger.sources.warehouse import TableSpec
 
 
 class DerivedTables:
-    """Supplies the rows that a fresh load would store, by the very checks that the loads use."""
+    """Supplies the rows that a fresh load would store, by the very checks that the loads use.
+
+    A table is derived anew in each action, alongside its other work, unless it is among the
+    ``stored`` ones. Storing pays only for a table that several actions read.
+    """
 
-    def __init__(self, staging: Staging):
+    def __init__(self, staging: Staging, stored: Collection[TableSpec] = ()):
         self._staging = staging
-        self._plans: dict[TableSpec, DataFrame] = {}
+        self._stored = stored
+        self._tables: dict[TableSpec, DataFrame] = {}
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a clean table or an error table, without a load time."""
-        if spec not in self._plans:
-            self._plans[spec] = self._derive(spec)
-        return self._plans[spec]
+        if spec not in self._tables:
+            rows = self._derive(spec)
+            self._tables[spec] = materialize(rows) if spec in self._stored else rows
+        return self._tables[spec]
 
     def _derive(self, spec: TableSpec) -> DataFrame:
         sheet = self._staging.read

@@ -136,14 +136,18 @@ def sheet_name() -> Column:
 
 def _append_totals(run: Run, totals: DataFrame, errors: TableSpec) -> None:
     with cached(check_harvest(totals, run.tables)) as checked:
-        run.append(HARVEST, passed(checked))
-        quarantine(run, checked, errors)
+        run.side_by_side(
+            lambda: run.append(HARVEST, passed(checked)),
+            lambda: quarantine(run, checked, errors),
+        )
 
 
 def _upsert_totals(run: Run, totals: DataFrame, errors: TableSpec) -> None:
     with cached(check_harvest(totals, run.tables)) as checked:
-        run.upsert(HARVEST, passed(checked), HARVEST_KEY, update=["bruto_kg", VARIANT])
-        quarantine(run, checked, errors)
+        run.side_by_side(
+            lambda: run.upsert(HARVEST, passed(checked), HARVEST_KEY, update=["bruto_kg", VARIANT]),
+            lambda: quarantine(run, checked, errors),
+        )
 
 
 def _new_weighings(run: Run) -> DataFrame:

@@ -102,8 +102,10 @@ def check_vegetables(sheet: DataFrame) -> DataFrame:
 def load_vegetables(run: Run) -> None:
     """Replace the variety master and quarantine rows that lack required fields."""
     checked = check_vegetables(run.staging.require("vegetable_master"))
-    run.replace(VEGETABLES, passed(checked))
-    run.append(VEGETABLE_ERRORS, rejected(checked))
+    run.side_by_side(
+        lambda: run.replace(VEGETABLES, passed(checked)),
+        lambda: run.append(VEGETABLE_ERRORS, rejected(checked)),
+    )
 
 
 def check_skus(sheet: DataFrame) -> DataFrame:
@@ -117,8 +119,10 @@ def check_skus(sheet: DataFrame) -> DataFrame:
 def load_skus(run: Run) -> None:
     """Replace the SKU master and report its incomplete rows."""
     checked = check_skus(run.staging.require("harvest_master"))
-    run.replace(SKUS, passed(checked))
-    run.append(SKU_ERRORS, rejected(checked))
+    run.side_by_side(
+        lambda: run.replace(SKUS, passed(checked)),
+        lambda: run.append(SKU_ERRORS, rejected(checked)),
+    )
 
 
 def conform_greenhouses(sheet: DataFrame) -> Conformed:
@@ -161,8 +165,10 @@ def load_greenhouses(run: Run) -> None:
     """Replace the greenhouse master and quarantine repeated and badly spaced codes."""
     lacking = run.staging.lacking_columns("gh_construction")
     sheet = run.staging.read("gh_construction").drop(*lacking)
-    run.replace(GREENHOUSES, clean_greenhouses(sheet))
-    run.append(GREENHOUSE_ERRORS, greenhouse_errors(sheet))
+    run.side_by_side(
+        lambda: run.replace(GREENHOUSES, clean_greenhouses(sheet)),
+        lambda: run.append(GREENHOUSE_ERRORS, greenhouse_errors(sheet)),
+    )
 
 
 def type_batches(sheet: DataFrame) -> DataFrame:
@@ -202,8 +208,10 @@ def check_batches(sheet: DataFrame, masters: TableReader) -> DataFrame:
 def load_batches(run: Run) -> None:
     """Replace the batch master, and the report of batches with an unknown greenhouse or variety."""
     with cached(check_batches(run.staging.require("batch_master"), run.tables)) as checked:
-        run.replace(BATCHES, passed(checked))
-        run.replace(BATCH_ERRORS, rejected(checked))
+        run.side_by_side(
+            lambda: run.replace(BATCHES, passed(checked)),
+            lambda: run.replace(BATCH_ERRORS, rejected(checked)),
+        )
 
 
 def load_ideal_yield(run: Run) -> None:

@@ -52,8 +52,10 @@ def load_staff_spells(run: Run) -> None:
     """Replace the history of who runs each greenhouse, and report spells that have any gap."""
     run.staging.require("mitra_group")
     sheet = run.staging.require("pic_allocation")
-    run.replace(STAFF_SPELLS, clean_staff_spells(sheet))
-    run.append(STAFF_SPELL_ERRORS, sheet.where(any_null(sheet.columns)))
+    run.side_by_side(
+        lambda: run.replace(STAFF_SPELLS, clean_staff_spells(sheet)),
+        lambda: run.append(STAFF_SPELL_ERRORS, sheet.where(any_null(sheet.columns))),
+    )
 
 
 def type_enrolments(rows: DataFrame) -> DataFrame:

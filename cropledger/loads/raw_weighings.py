@@ -48,5 +48,7 @@ def check_raw_weighings(staging: Staging) -> DataFrame:
 def load_raw_weighings(run: Run) -> None:
     """Replace the table of uniquely keyed weighings and quarantine the rest."""
     with cached(check_raw_weighings(run.staging)) as checked:
-        run.replace(KEYED_WEIGHINGS, passed(checked))
-        run.append(KEYED_WEIGHING_ERRORS, rejected(checked))
+        run.side_by_side(
+            lambda: run.replace(KEYED_WEIGHINGS, passed(checked)),
+            lambda: run.append(KEYED_WEIGHING_ERRORS, rejected(checked)),
+        )

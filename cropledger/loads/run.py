@@ -1,10 +1,12 @@
 """One run of one job: where it reads, where it writes and the time that it stamps on its rows."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,17 @@ class Run:
         """Replace all that a monthly table holds under the keys of ``rows``."""
         self._merge(spec, rows, keys, replace_keys)
 
+    def side_by_side(self, *writes: Callable[[], None]) -> None:
+        """Make writes to different tables at the same time. All end before a failure is raised.
+
+        Small tables and the last tasks of large ones would otherwise leave the cluster idle.
+        """
+        spark = self.warehouse.spark
+        with ThreadPoolExecutor(len(writes)) as pool:
+            outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        for outcome in outcomes:
+            outcome.result()
+
     def actions_on(self, spec: TableSpec) -> DataFrame:
         """A merged table with ``last_action``: whether this run inserted, updated or kept a row."""
         action = (

@@ -84,8 +84,10 @@ def rejected_stages(checked: DataFrame) -> DataFrame:
 def load_status(run: Run) -> None:
     """Replace the status table, and quarantine repeated stages and unknown batches."""
     with cached(check_stages(run.staging.require("gh_status"), run.tables)) as checked:
-        run.replace(STATUS, passed(checked))
-        run.append(STATUS_ERRORS, rejected_stages(checked))
+        run.side_by_side(
+            lambda: run.replace(STATUS, passed(checked)),
+            lambda: run.append(STATUS_ERRORS, rejected_stages(checked)),
+        )
 
 
 def upsert_status(run: Run, key: Sequence[str] = STAGE_KEY) -> None:
@@ -95,5 +97,7 @@ def upsert_status(run: Run, key: Sequence[str] = STAGE_KEY) -> None:
     """
     log = run.window.select(run.staging.require("gh_status"))
     with cached(check_stages(log, run.tables, key)) as checked:
-        run.upsert(STATUS, passed(checked), key, update=STAGE_VALUES, if_changed=STAGE_VALUES)
-        run.append(STATUS_ERRORS, rejected_stages(checked))
+        run.side_by_side(
+            lambda: run.upsert(STATUS, passed(checked), key, STAGE_VALUES, if_changed=STAGE_VALUES),
+            lambda: run.append(STATUS_ERRORS, rejected_stages(checked)),
+        )

@@ -1,14 +1,14 @@
 """The allocation mart and each of its steps, computed straight from staging."""
 
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.loads.derived import derived_tables
-from cropledger.loads.masters import GREENHOUSES, IDEAL_YIELD
+from cropledger.loads.derived import DerivedTables
+from cropledger.loads.masters import BATCHES, GREENHOUSES, IDEAL_YIELD
 from cropledger.loads.people import STAFF_SPELLS
-from cropledger.loads.trial import REPORT_DAY, run_once
+from cropledger.loads.trial import REPORT_DAY, trial_run
 from cropledger.marts import allocation
 from cropledger.marts.running_batches import (
     PLACED_BATCH,
@@ -17,44 +17,46 @@ from cropledger.marts.running_batches import (
     running_batches,
 )
 from cropledger.sources.scratch import materialize
+from cropledger.sources.staging import Staging
 
 
 def allocation_mart(
     spark: SparkSession, staging_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
     """The stored mart of running batches: harvest, area, staff, ideal yields and productivity."""
-    build = partial(allocation.build_allocation_mart, report_day=report_day)
-    return run_once(spark, staging_dir, build).read(allocation.ALLOCATION_MART)
+    run = replace(trial_run(spark, staging_dir), lookups=_mart_tables(spark, staging_dir))
+    allocation.build_allocation_mart(run, report_day)
+    return run.warehouse.read(allocation.ALLOCATION_MART)
 
 
 def batch_harvest_totals(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The harvest that falls into each batch's growing period."""
-    tables = derived_tables(spark, staging_dir)
+    tables = _mart_tables(spark, staging_dir)
     return harvest_per_batch(distinct_plantings(tables), tables)
 
 
 def open_batch_rollup(spark: SparkSession, staging_dir: str) -> DataFrame:
     """One row per greenhouse and running batch, with its stage and its harvest so far."""
-    return running_batches(derived_tables(spark, staging_dir))
+    return running_batches(_mart_tables(spark, staging_dir))
 
 
 def batch_area_share(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Each running batch's share of its greenhouse's area and gables."""
-    tables = derived_tables(spark, staging_dir)
+    tables = _mart_tables(spark, staging_dir)
     batches = materialize(running_batches(tables).select(*PLACED_BATCH, "original_population"))
     return allocation.with_area_share(batches, tables.read(GREENHOUSES))
 
 
 def current_gh_staff(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The farmers, agronomists and block leaders who are now in charge of each greenhouse."""
-    return allocation.current_staff(derived_tables(spark, staging_dir).read(STAFF_SPELLS))
+    return allocation.current_staff(_mart_tables(spark, staging_dir).read(STAFF_SPELLS))
 
 
 def batch_age_targets(
     spark: SparkSession, staging_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
     """Each running batch's harvest against the ideal yield for its age on the report day."""
-    tables = derived_tables(spark, staging_dir)
+    tables = _mart_tables(spark, staging_dir)
     inputs = ["transplant_date", "actual_population", "bruto_kg"]
     batches = running_batches(tables).select(*PLACED_BATCH, *inputs)
     return allocation.with_age_targets(batches, tables.read(IDEAL_YIELD), report_day).drop(*inputs)
@@ -62,6 +64,11 @@ def batch_age_targets(
 
 def agronomist_scorecard(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The running batches, plants, harvest and productivity of each agronomist and crop."""
-    tables = derived_tables(spark, staging_dir)
+    tables = _mart_tables(spark, staging_dir)
     mart = allocation.allocation(materialize(running_batches(tables)), tables, REPORT_DAY)
     return allocation.scorecard(mart)
+
+
+def _mart_tables(spark: SparkSession, staging_dir: str) -> DerivedTables:
+    """The stages, the harvest and the plantings all need the batch master, so it is stored once."""
+    return DerivedTables(Staging(spark, staging_dir), stored=[BATCHES])

@@ -1,6 +1,6 @@
 """Checking the keys of a log, whose rows are many, wide and possibly all alike."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,7 @@ def with_key_checks(
     meet only the log's distinct combinations of keys, which get all verdicts at once. The faulty
     and the hot are joined back, so a row is shuffled once at most, and a hot one not at all.
     """
-    sizes = stack(known.toDF("key").select(F.octet_length("key")) for known in masters.values())
-    n_bytes = sizes.toDF("size").agg(F.sum(F.col("size") + _ENTRY_BYTES)).first()[0] or 0
-    if n_bytes <= BROADCAST_BYTES:
+    if _fit_a_broadcast(masters.values()):
         counted = with_key_count(log, own_key, nulls_equal) if own_key else log
         return _flagged(counted, {column: F.broadcast(known) for column, known in masters.items()})
 
@@ -47,6 +45,16 @@ def with_key_checks(
     return judged.fillna({KEY_COUNT: 1}) if own_key else judged
 
 
+def _fit_a_broadcast(masters: Iterable[DataFrame]) -> bool:
+    """The keys are measured, unless even the files that they come from are tiny."""
+    keys = stack(known.toDF("key") for known in masters)
+    stored_bytes = int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored_bytes * _ENTRY_BYTES <= BROADCAST_BYTES:
+        return True
+    (n_bytes,) = keys.agg(F.sum(F.octet_length("key") + _ENTRY_BYTES)).first()
+    return (n_bytes or 0) <= BROADCAST_BYTES
+
+
 def _flagged(rows: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     for column, known in masters.items():
         rows = flag_known(rows, column, known, f"{column}_known")

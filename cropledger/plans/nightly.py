@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.loads import harvest, masters, people, status
 from cropledger.loads.run import Job, Run
-from cropledger.operators.cleaning import stack
+from cropledger.sources.files import Files
 from cropledger.sources.staging import Staging, SyncWindow
 from cropledger.sources.warehouse import TableSpec, Warehouse
 
@@ -22,9 +22,8 @@ log = logging.getLogger(__name__)
 
 ATTEMPTS = 2
 
-FINISHED_STEPS = TableSpec(
-    "finished_steps", "step_no int, job string, loading_datetime timestamp_ntz"
-)
+# The warehouse's folder with one empty file for each finished step of each refresh.
+FINISHED_STEPS = "finished_steps"
 
 
 class RefreshError(RuntimeError):
@@ -107,19 +106,18 @@ def refresh(
     tried again after ``retry_seconds``. The report tells whether a step was ``skipped``, and counts
     the rows of its source, its clean table and its error table.
     """
-    reports = []
+    files, reports = Files(warehouse.spark, warehouse.folder), []
     for step_no, step in enumerate(STEPS, start=1):
         run = Run(step.job, staging, warehouse, time, window)
-        heading = staging.spark.range(1, numPartitions=1).select(
-            F.lit(step_no).alias("step_no"), F.lit(step.job).alias("job")
-        )
-        skipped = warehouse.table(FINISHED_STEPS).exists(run.load_id)
+        record = f"{warehouse.folder}/{FINISHED_STEPS}/{run.load_id}"
+        skipped = bool(files.matching(record))
         if not skipped:
             _run_with_retry(step, run, retry_seconds)
-            run.append(FINISHED_STEPS, heading)
+            files.write_text(record, "")
         log.info("Step %d, %s: %s", step_no, step.job, "skipped" if skipped else "finished")
-        reports.append(_report(step, run, heading.withColumn("skipped", F.lit(skipped))))
-    return stack(reports)
+        reports.append(_report(step_no, step, run, skipped))
+    report = warehouse.spark.range(1, numPartitions=1).select(F.array(reports).alias("steps"))
+    return report.select(F.inline("steps"))
 
 
 def _run_with_retry(step: Step, run: Run, retry_seconds: float) -> None:
@@ -134,13 +132,15 @@ def _run_with_retry(step: Step, run: Run, retry_seconds: float) -> None:
             sleep(retry_seconds)
 
 
-def _report(step: Step, run: Run, heading: DataFrame) -> DataFrame:
+def _report(step_no: int, step: Step, run: Run, skipped: bool) -> Column:
     clean, errors = step.tables
+    heading = {"step_no": step_no, "job": step.job, "skipped": skipped}
     counted = {
         "source_rows": run.staging.read(step.source),
         "passed_rows": run.warehouse.read(clean),
         "error_rows": run.warehouse.read(errors),
     }
-    return heading.withColumns(
-        {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
+    return F.struct(
+        *[F.lit(value).alias(name) for name, value in heading.items()],
+        *[rows.selectExpr("count(*)").scalar().alias(name) for name, rows in counted.items()],
     )

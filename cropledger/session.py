@@ -33,11 +33,19 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.driver.memory": f"{cores}g",
         "spark.driver.defaultJavaOptions": (
             "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+            # Without its native library, Hadoop starts a process for every file that it creates.
+            " -XX:MetaspaceSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
         ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # Data that fits one machine comes in small pieces, which should still use every core.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
 
 

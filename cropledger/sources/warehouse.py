@@ -5,6 +5,7 @@ the files that make up the table. Readers go by the latest record, so they see a
 none of it, wherever a job fails. Nothing is deleted; see :meth:`Table.obsolete_files`.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence, Set
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ from cropledger.sources.files import Files
 LOAD_ID = "load_id"
 _WHOLE_TABLE = "snapshot"
 
+# About so many days are shared out among the shuffle partitions, whose number follows the data's
+# size. A file so holds a month on one machine, and a single day on a large cluster.
+_DAYS_OF_HISTORY = 1000
+
 
 class MissingTableError(EmptyInputError):
     """A table that a job depends on has never been loaded."""
@@ -62,10 +67,9 @@ class Table:
         self._files = Files(spark, path)
         self._log = CommitLog(self._files, path)
 
-    def exists(self, partition: str | int | None = None) -> bool:
-        """Whether a load has ever run, even one without rows; or whether a partition has rows."""
-        state = self._log.latest()
-        return state.number > 0 if partition is None else bool(self._within(state, [partition]))
+    def exists(self) -> bool:
+        """Whether a load has ever run, even one without rows."""
+        return self._log.latest().number > 0
 
     def is_vacant(self) -> bool:
         """Whether nothing at all lies in the table's place, not even another program's files."""
@@ -143,7 +147,7 @@ class Table:
 class MonthlyTable(Table):
     """A table with one folder per calendar month, such as ``month=202401``, for merges.
 
-    Each file holds a range of days, a narrow one if the table is large, and a change rewrites only
+    Each file holds a span of days, a short one if the table is large, and a change rewrites only
     the files that it concerns. Undated rows lie in ``month=0``. Changes read their rows more than
     once, so cache those.
     """
@@ -210,9 +214,12 @@ class MonthlyTable(Table):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         day = self.spec.dated_by
         month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
-        # The hash lets a day with very many rows be cut into several ranges.
-        ranges = rows.repartitionByRange(day, F.xxhash64(*rows.columns))
-        return ranges.withColumn(self._partition, month).sortWithinPartitions(self._partition, day)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        span = F.floor(F.dayofmonth(day) / math.ceil(_DAYS_OF_HISTORY / partitions))
+        # Rebalancing gathers a small span into one file and spreads a large one over many tasks.
+        spans = rows.withColumns({self._partition: month, "_span": span})
+        balanced = spans.hint("rebalance", self._partition, "_span").drop("_span")
+        return balanced.sortWithinPartitions(self._partition, day)
 
 
 @dataclass(frozen=True)

@@ -90,15 +90,17 @@ def test_a_merge_spares_the_other_files_of_a_touched_month(warehouse, rows, keys
     assert_same_rows(warehouse.read(MONTHLY), [JANUARY, next_day])
 
 
-def test_a_large_month_is_cut_into_ranges_of_days_and_a_hot_day_into_files(
+def test_on_a_large_cluster_a_file_holds_a_day_and_a_hot_day_gets_several(
     spark, warehouse, configure
 ):
-    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"})
-    day = "date_add(DATE '2024-01-01', int(if(id % 3 = 0, 0, id % 31))) AS day"
+    sizes = {"advisoryPartitionSizeInBytes": "1k", "coalescePartitions.minPartitionSize": "1"}
+    configure({f"spark.sql.adaptive.{name}": size for name, size in sizes.items()})
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    day = "date_add(DATE '2024-01-01', int(if(id % 3 = 0, 0, id % 10))) AS day"
     warehouse.table(MONTHLY).replace(spark.range(9_000).selectExpr("string(id) AS key", day))
     files = warehouse.read(MONTHLY).groupBy("_metadata.file_path")
     for _, n_rows, n_days in files.agg(F.count("*"), F.count_distinct("day")).collect():
-        assert n_rows < 1_200 and n_days <= 6
+        assert n_rows < 1_200 and n_days == 1
 
 
 @pytest.mark.parametrize("step", ["data", "draft", "record"])
