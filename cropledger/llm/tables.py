@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 # Documents fall into folds by their id. The labels of one fold are kept for judging a model.
 N_FOLDS, HELD_OUT_FOLD = 4, 2
 
+# A batch of texts is held several times on its way to Python, and Spark's default is 64 MB.
+BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """All rows of a table."""
+    """All rows of a table. A session without a limit of its own gets smaller Arrow batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
