@@ -3,6 +3,10 @@
 A stage is a function of the session, the documents that are left, and the corpus folder. The two
 filters learn from the folder's labelled documents, since an earlier stage's survivors would hold
 hardly any bad examples.
+
+Every stage reads long texts whole and turns no rows into no rows. Until packing, extra columns pass
+through unchanged, nulls included, whatever their names. A row with a null id is treated like any
+other but ranks last, and repeated rows stay until near-dedup keeps one of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +29,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score as good. Without any labels to learn from, all of them stay."""
+    """The documents that score 0.7 or more, a null text as the empty one; all, without labels."""
     weights = queries.corpus_weights(spark, sf_dir)
     if not weights.any():
         return docs

@@ -23,8 +23,9 @@ WIDEST_MATRIX = 4096
 def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, as ``tiktoken`` gives them for a rank file without special tokens.
 
-    Null and empty texts get an empty list, and long ones are encoded whole. Every row is encoded
-    by itself, so repeated rows stay, and other columns pass through unless they have that name.
+    Null and empty texts get an empty list, long ones are encoded whole, and of pairs with equal
+    rank the leftmost merges first. Every row is encoded by itself, so repeated rows stay and no
+    rows give no rows. Other columns pass through unless they have that name.
     """
     table = RankTable(read_ranks(ranks_path))
 

@@ -2,7 +2,7 @@
 
 This is the measure of Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv
 Jaccard Distance" (2017). All functions here are column expressions, so every row is treated by
-itself: repeated rows get equal values, and no other column is touched.
+itself: repeated rows get equal values, no rows give no rows, and no other column is touched.
 """
 
 from collections.abc import Iterator

@@ -66,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
 
     Every row is returned, with a null text as the empty one, and long lines are compared whole. A
     null id ranks after all others; texts under one id are separate documents, ranked by their hash;
-    and a repeated row gets the same result each time.
+    and a repeated row gets the same result each time. No rows give no rows.
     """
     keyed = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),

@@ -101,8 +101,9 @@ def train_quality_classifier(
 def with_quality_scores(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """Add ``score``, the estimated chance that the whole text is of good quality.
 
-    A null or empty text is scored as a text without words. Every row is scored by itself, so equal
-    texts get equal scores, and other columns pass through unless they have that name.
+    A null or empty text gets the intercept's score, and a long one is read whole. Every row is
+    scored by itself, so repeated rows stay, with equal scores, and no rows give no rows. Other
+    columns pass through unless they have that name.
     """
 
     @F.arrow_udf("double")

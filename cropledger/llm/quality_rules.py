@@ -78,9 +78,9 @@ def learn_quality_rules(
 def with_rule_verdicts(docs: DataFrame, rules: DecisionList, text: str = "text") -> DataFrame:
     """Add the :data:`REPORTED_COUNTS`, ``base_failed``, ``rejecting_rule`` and ``kept``.
 
-    A null or empty text has no words and fails the base rules; a long one is measured whole. Every
-    row is judged by itself, so repeated rows stay, and other columns pass through unless they have
-    one of these names.
+    A null or empty text has no words and fails the base rules; a long one is measured whole. A
+    measure that equals a threshold is not above it. Every row is judged by itself, so repeated rows
+    stay and no rows give no rows. Other columns pass through unless they have one of these names.
     """
     counts = text_counts(text)
     base_failed, rule = _fails_base(counts), rules.rejecting_rule(measures(counts))

@@ -23,7 +23,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text")
 
     No begin or end token is counted; a special token's string inside a text counts as one. Null and
     empty texts have 0 of both, and long ones are counted whole. Every row is counted by itself, so
-    repeated rows stay, and other columns pass through unless they have one of the two names.
+    repeated rows stay and no rows give no rows. Other columns pass through unless they have one of
+    the two names.
     """
     _, merges, special_ids = read_merge_list(tokenizer_path)
     ranks = {pair: rank for rank, pair in enumerate(merges)}
