@@ -97,14 +97,13 @@ def booking_errors(log: DataFrame) -> DataFrame:
 
 def report_booking_errors(run: Run) -> None:
     """Append the run's incomplete and repeated bookings to the error table."""
-    log = run.window.select(run.staging.require("cogs_transaction"))
-    run.append(BOOKING_ERRORS, booking_errors(log))
+    with run.delivery("cogs_transaction") as log:
+        run.append(BOOKING_ERRORS, booking_errors(log))
 
 
 def upsert_bookings(run: Run) -> None:
     """Merge the run's bookings by usage id, and quarantine the incomplete and repeated ones."""
-    log = run.window.select(run.staging.require("cogs_transaction"))
-    with cached(latest_bookings(log)) as bookings:
+    with run.delivery("cogs_transaction") as log, cached(latest_bookings(log)) as bookings:
         values = bookings.drop("usage_id").columns
         run.side_by_side(
             lambda: run.upsert(BOOKINGS, bookings, ["usage_id"], update=values),

@@ -75,13 +75,14 @@ def report_harvest_errors(run: Run) -> None:
 def days_with_new_rows(inbound: DataFrame, window: SyncWindow) -> DataFrame:
     """All weighings so far of each greenhouse and readable day that got a row within the window.
 
-    The days are pushed into the scan of the earlier rows, which so skips most of the history.
+    One pass over two columns finds the days. They are pushed into all further scans, which so skip
+    most of the history.
     """
-    new = window.select(inbound)
     if window.since is None:
-        return new
-    is_touched = is_one_of("harvest_date", _harvest_days(new), "string")
-    earlier = SyncWindow(until=window.since).select(inbound).where(is_touched)
+        return window.select(inbound)
+    days = _harvest_days(window.select(inbound))
+    touched = inbound.where(is_one_of("harvest_date", days, "string"))
+    new, earlier = window.select(touched), SyncWindow(until=window.since).select(touched)
     return new.unionByName(with_keys_of(earlier, new, ["harvest_date", "gh_name"]))
 
 

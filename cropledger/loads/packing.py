@@ -80,8 +80,10 @@ def report_packing_errors(run: Run) -> None:
 
 def upsert_packing(run: Run) -> None:
     """Merge the run's lots; one that was sorted again takes its latest net weight and waste."""
-    lots = run.window.select(run.staging.require("packing_house"))
-    errors = lot_errors(lots, run.tables)
-    with cached(keep_unrepeated(lots, SORTING_KEY)) as unrepeated:
-        run.upsert(PACKING, unrepeated, LOT_KEY, SORTING_RESULT, prefer=["synced_at", "netto_kg"])
-    run.replace(PACKING_ERRORS, errors)
+    with run.delivery("packing_house") as lots, cached(keep_unrepeated(lots, SORTING_KEY)) as sound:
+        errors = lot_errors(lots, run.tables)
+        latest = ["synced_at", "netto_kg"]
+        run.side_by_side(
+            lambda: run.upsert(PACKING, sound, LOT_KEY, SORTING_RESULT, prefer=latest),
+            lambda: run.replace(PACKING_ERRORS, errors),
+        )

@@ -1,7 +1,8 @@
 """One run of one job: where it reads, where it writes and the time that it stamps on its rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.dates import farm_time, wall_clock
 from cropledger.operators.merge import replace_keys, upsert
+from cropledger.sources.scratch import passing_tables
 from cropledger.sources.staging import Staging, SyncWindow
 from cropledger.sources.warehouse import LOAD_ID, LoadedTables, TableReader, TableSpec, Warehouse
 
@@ -43,6 +45,16 @@ class Run:
         """The tables of other jobs, such as the masters that keys are checked against."""
         return self.lookups or LoadedTables(self.warehouse)
 
+    @contextmanager
+    def delivery(self, table: str) -> Iterator[DataFrame]:
+        """A log's rows in the window, for a block that reads them several times.
+
+        Finding recent rows takes a scan of the whole log, so they are set aside until it ends.
+        """
+        rows = self.window.select(self.staging.require(table))
+        with passing_tables(rows.sparkSession) as store:
+            yield rows if self.window.since is None else store(rows)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the run's id, time and day. A table stores those that its schema declares."""
         time = wall_clock(self.time)

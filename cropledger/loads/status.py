@@ -95,8 +95,7 @@ def upsert_status(run: Run, key: Sequence[str] = STAGE_KEY) -> None:
 
     ``key`` may also be :data:`WIDE_STAGE_KEY`, under which a new status or count is a new row.
     """
-    log = run.window.select(run.staging.require("gh_status"))
-    with cached(check_stages(log, run.tables, key)) as checked:
+    with run.delivery("gh_status") as log, cached(check_stages(log, run.tables, key)) as checked:
         run.side_by_side(
             lambda: run.upsert(STATUS, passed(checked), key, STAGE_VALUES, if_changed=STAGE_VALUES),
             lambda: run.append(STATUS_ERRORS, rejected_stages(checked)),

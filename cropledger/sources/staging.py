@@ -149,7 +149,10 @@ class SyncWindow:
     until: datetime | None = None
 
     def select(self, log: DataFrame) -> DataFrame:
-        """The log's rows in the window. The filter lets Parquet skip older row groups."""
+        """The log's rows in the window.
+
+        Spark skips no row groups by a time without a zone, so this alone scans the whole log.
+        """
         if self.since is not None:
             log = log.where(F.col("synced_at") >= wall_clock(self.since))
         if self.until is not None:
