@@ -28,12 +28,16 @@ class CommitLog:
 
     def latest(self) -> Commit:
         """The table as it is now."""
-        records = self._files.matching(f"{self._folder}/*.json")
-        if not records:
+        record = self._files.last_matching(f"{self._folder}/*.json")
+        if record is None:
             return Commit()
-        stored = Commit(**json.loads(self._files.read_text(records[-1])))
+        stored = Commit(**json.loads(self._files.read_text(record)))
         return stored._replace(files=frozenset(stored.files))
 
+    def superseded(self) -> list[str]:
+        """The records of all earlier states."""
+        return self._files.matching(f"{self._folder}/*.json")[:-1]
+
     def publish(self, commit: Commit) -> None:
         """Show a new state all at once. This fails if another writer has taken its number."""
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"

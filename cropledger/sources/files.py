@@ -17,6 +17,11 @@ class Files:
         matches = self.system.globStatus(self.path(pattern))
         return sorted(match.getPath().toString() for match in matches or ())
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The greatest of the :meth:`matching` paths, without fetching all the others."""
+        matches = self.system.globStatus(self.path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def rename(self, old: str, new: str) -> None:
         """Give a file a name that is not taken."""
         target = self.path(new)

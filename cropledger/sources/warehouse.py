@@ -81,10 +81,10 @@ class Table:
         return datetime.fromisoformat(time) if time else None
 
     def obsolete_files(self) -> list[str]:
-        """The data files of earlier states and failed writes. They may go while no job runs."""
+        """The files of earlier states and failed writes. They may go while no job runs."""
         stored = self._files.matching(f"{self.path}/*=*/version=*/part-*")
         live = self._log.latest().files
-        return [file for file in stored if _relative(file) not in live]
+        return [file for file in stored if _relative(file) not in live] + self._log.superseded()
 
     def read(self) -> DataFrame:
         """The stored rows with their ``load_id``; none if the table is unwritten."""

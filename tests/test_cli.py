@@ -73,7 +73,8 @@ def test_an_export_can_be_sorted(cropledger, tmp_path):
 
 def test_only_the_files_of_earlier_states_are_listed_as_obsolete(cropledger, warehouse, capsys):
     cropledger("job", "load_packing")
-    earlier = {f"file:{file}" for file in stored_files(warehouse.folder)}
+    records = Path(warehouse.folder).rglob("*.json")
+    earlier = {f"file:{file}" for file in [*stored_files(warehouse.folder), *records]}
     cropledger("job", "load_packing")
     cropledger("obsolete", "packing_house")
     assert set(capsys.readouterr().out.split()) == earlier

@@ -86,7 +86,8 @@ def test_a_merge_spares_the_other_files_of_a_touched_month(warehouse, rows, keys
     spared = set(table.read().inputFiles())
     for _ in range(2):
         table.merge(rows(next_day), keys, replace_keys)
-    assert spared < set(table.read().inputFiles()) and len(table.obsolete_files()) == 1
+    assert spared < set(table.read().inputFiles())
+    assert sum("/part-" in file for file in table.obsolete_files()) == 1
     assert_same_rows(warehouse.read(MONTHLY), [JANUARY, next_day])
 
 
