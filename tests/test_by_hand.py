@@ -356,3 +356,25 @@ def test_root_causes_tell_a_rejected_master_row_from_a_slip(query):
         ("gh_name", " G1", 1, 1, 16.0, "not_in_sheet"),
         ("batch_id", "B9", 1, 0, 8.0, "not_in_sheet"),
     )
+
+
+def test_under_the_wide_key_a_new_count_is_a_new_row_and_a_new_leader_an_update(query):
+    early = datetime(2024, 12, 31)
+    log = rows(
+        "batch_id actual_population leader synced_at",
+        ("B0", 10.0, "Ana", early),
+        ("B0", 9.0, "Ana", at(2)),
+        ("B1", 30.0, "Ana", early),
+        ("B1", 30.5, "Cy", at(2)),
+        gh_name="G1",
+        vegetable_variety="Chili",
+        status="growing",
+        start_date="2024-12-01",
+    )
+    check(
+        query("gh_status_wide_upsert", gh_status=log),
+        "batch_id actual_population leader last_action",
+        ("B0", 10, "Ana", "kept"),
+        ("B0", 9, "Ana", "inserted"),
+        ("B1", 30, "Cy", "updated"),
+    )
