@@ -82,7 +82,7 @@ def encoded_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's group of near duplicates, which share 80% of their word pairs."""
     groups = near_duplicate_groups(_documents(spark, corpus_dir), MinHash(shingle_words=2))
-    return groups.drop("text_hash")
+    return groups.drop("text_hash").withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:

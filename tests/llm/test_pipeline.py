@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -79,6 +81,27 @@ def test_the_pipeline_packs_clean_documents_and_leaves_no_copy_of_the_texts(
     assert all("text" not in spark.read.parquet(str(left)).columns for left in tmp_path.iterdir())
 
 
+@pytest.fixture(scope="module")
+def unkeyed_dir(tmp_path_factory, clean) -> str:
+    """Six rows in each table, with null and repeated ids, and with columns of clashing names."""
+    folder, ids = tmp_path_factory.mktemp("unkeyed"), [1, 1, None, None, 2, 3]
+    texts = [clean[0][:900], clean[0][:900] + " more", clean[1][:900], None, "", clean[1][:900]]
+    others = dict.fromkeys(["score", "kept", "draw", "digest", "url"], pa.nulls(6, pa.string()))
+    tables = {
+        "documents": {"doc_id": ids, "text": texts},
+        "pages": {"page_id": ids, "html": texts},
+        "labels": {"doc_id": ids, "quality": [1, 1, 0, None, 0, 1], "text": texts},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns | others), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_rows_without_a_sound_key_each_get_a_result(spark, unkeyed_dir, query):
+    assert len(query(spark, unkeyed_dir).collect()) == 6
+
+
 @pytest.mark.parametrize("job", [*QUERIES, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_no_rows_give_no_rows(spark, empty_corpus_dir, job):
     assert job(spark, empty_corpus_dir).collect() == []
