@@ -1,4 +1,4 @@
-"""Deciding for many pairs at once whether a few edits turn one text into the other.
+"""Deciding for many pairs at once whether so many edits turn one text into the other.
 
 This is the banded form of Myers' bit-vector algorithm, from Hyyrö, "A Bit-Vector Algorithm for
 Computing Levenshtein and Damerau Edit Distances" (2003).
@@ -10,10 +10,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from cropledger.llm.splitting import Characters
 
-# A band of diagonals has to fit into one 64-bit word.
-MOST_EDITS = 31
+# The band for so many edits fits into a 64-bit word. Pairs that need more are taken one by one.
+_BAND_EDITS = 31
 
-_MARGIN = 2 * MOST_EDITS + 2
+_MARGIN = 2 * _BAND_EDITS + 2
 _STRIDE = 32
 
 
@@ -39,7 +39,15 @@ class EditVerifier:
         long_tail = len(self._points) - long_at - length - excess
         tail = _common_length(self._points[::-1], short_tail, long_tail, length - head)
         n_columns = length + excess - head - tail
-        return self._banded(short_at + head, long_at + head, n_columns, excess, limits)
+        short_at, long_at = short_at + head, long_at + head
+        within = self._banded(short_at, long_at, n_columns, excess, np.minimum(limits, _BAND_EDITS))
+        within |= n_columns <= limits
+
+        for pair in np.flatnonzero(~within & (limits > _BAND_EDITS) & (excess <= limits)):
+            shorter = self._points[short_at[pair] :][: n_columns[pair] - excess[pair]]
+            longer = self._points[long_at[pair] :][: n_columns[pair]]
+            within[pair] = _is_within(shorter.tolist(), longer.tolist(), int(limits[pair]))
+        return within
 
     def _banded(
         self,
@@ -77,6 +85,28 @@ class EditVerifier:
         return distances <= limits
 
 
+def _is_within(short: list[int], long: list[int], limit: int) -> bool:
+    """The banded walk for one pair, on Python's integers, which hold a band of any width."""
+    top, falls, distance = 1 << 2 * limit, (1 << limit) - 1, len(long) - len(short)
+    band, last_diagonal = 2 * top - 1, 1 << (limit - distance)
+    rises, places = band ^ falls, {}
+    for row in range(len(long) + limit):
+        # A letter's places in the band are shifted only when the letter comes up again.
+        if row < len(short):
+            bits, seen_at = places.get(short[row], (0, row))
+            places[short[row]] = bits >> (row - seen_at) | top, row
+        if row >= limit:
+            bits, seen_at = places.get(long[row - limit], (0, row))
+            equal = bits >> (row - seen_at)
+            level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            gains, losses = falls | ~(level | rises), level & rises
+            rises, falls = losses | ~(level >> 1 | gains), level >> 1 & gains
+            distance += not level & last_diagonal
+            if distance > limit:
+                return False
+    return True
+
+
 def _common_length(
     points: np.ndarray, first_at: np.ndarray, second_at: np.ndarray, most: np.ndarray
 ) -> np.ndarray:

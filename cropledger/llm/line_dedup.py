@@ -1,14 +1,16 @@
-"""Removing lines that the corpus has had before, exactly or but for a few edits.
+"""Removing lines that the corpus has had before, exactly or but for a small share of edits.
 
 Near repeats are found as in Li et al., "Pass-Join: A Partition-based Method for Similarity Joins"
 (2011). If ``k`` edits turn a line into another, one of its ``k + 1`` segments is untouched and lies
-almost where it was. So segments are indexed, and each line probes that index with a few substrings.
+almost where it was. So segments are indexed, and each line probes that index with its substrings.
 
 Lines that meet under a key are first compared with the earliest of them, which settles a group of
-near copies in linear work. Only lines that are still open then meet all the others.
+near copies in linear work. Only lines that are still open then meet all the others. A long line has
+many keys, so only its character counts go with them, and texts are fetched once for each pair.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,45 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.llm import ragged
 from cropledger.llm.columns import document_order, whole_text
-from cropledger.llm.edit_distance import MOST_EDITS, EditVerifier
+from cropledger.llm.edit_distance import EditVerifier
+from cropledger.llm.line_keys import KEY_SCHEMA, LineKeys, Tolerance
+from cropledger.llm.splitting import Characters
 from cropledger.llm.tiles import Pairs, deal_into_tiles, map_tiles
+from cropledger.operators.cleaning import stack
 from cropledger.operators.joins import lookup
 from cropledger.sources.scratch import materialize, passing_tables
 
+# Keys take several times the room of their texts, so a large index is probed a part at a time.
+PART_CHARS, MOST_PARTS = 2**25, 4
+
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """Two lines may differ by one edit per ``chars_per_edit`` of the shorter, to ``max_edits``.
-
-    An edit inserts, deletes or replaces a code point. Short lines thus have to be equal.
-    """
-
-    max_edits: int = 3
-    chars_per_edit: int = 20
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= MOST_EDITS or self.chars_per_edit < 2:
-            raise ValueError(f"Allow 0 to {MOST_EDITS} edits, and at most one per two characters.")
-
-    def edits(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits that lines of these lengths allow."""
-        return np.minimum(lengths // self.chars_per_edit, self.max_edits)
-
-    def layout(self, length: Column) -> Column:
-        """The ``edits`` that a line of this length allows, and the ``width`` of its segments.
-
-        The width is rounded down to four binary digits, and the remainder is left in the middle.
-        Neighbouring lengths so share a layout and an index, which saves two thirds of the probes.
-        """
-        edits = F.least(F.floor(length / self.chars_per_edit), F.lit(self.max_edits))
-        share = F.floor(length / (edits + 1))
-        step = F.pow(2, F.greatest(F.floor(F.log2(share)) - 3, F.lit(0)))
-        width = share - share % step
-        return F.struct(edits.cast("int").alias("edits"), width.cast("int").alias("width"))
+_N_COUNTS = 32
 
 
 def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -75,16 +54,28 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     )
     texts = keyed.select(*_DOCUMENT, "row.text")
     with passing_tables(docs.sparkSession) as store:
-        firsts = store(_first_occurrences(texts, tolerance))
-        candidates = store(_with_lines(store(_sharing_a_key(firsts)), texts))
-        members = store(_bucket_members(candidates))
-
-        like_earliest = store(_near_repeats(members, F.col("is_earliest"), tolerance))
-        verdicts = like_earliest.withColumn("is_settled", F.lit(True))
-        others = lookup(members.where("NOT is_earliest"), verdicts, _PLACE, nulls_match=True)
-        like_others = store(_near_repeats(others, F.isnull("is_settled"), tolerance))
-
-        decisions = materialize(_per_document(firsts, like_earliest.union(like_others)))
+        firsts = store(_first_occurrences(texts))
+        n_chars = firsts.agg(F.sum("length")).first()[0] or 1
+        n_parts = min(math.ceil(n_chars / PART_CHARS), MOST_PARTS)
+        shared = []
+        for part in range(n_parts):
+            keys = LineKeys(tolerance, part, n_parts)
+            segments = _entries(firsts, keys.of_segments)
+            hits = store(_hits(_entries(firsts, keys.of_windows), segments, tolerance))
+            hit = lookup(segments, hits.select("bucket"), ["bucket"], "semi")
+            shared.append(hits.withColumn("is_segment", F.lit(False)))
+            shared.append(store(hit.select("bucket", "member", F.lit(True).alias("is_segment"))))
+        members = store(_bucket_members(stack(shared), firsts))
+
+        with_earliest = _candidates(members, F.col("is_earliest"), ~F.col("is_earliest"), tolerance)
+        like_earliest = store(_near_repeats(store(with_earliest), firsts, tolerance))
+        verdicts = like_earliest.select("member", F.lit(True).alias("is_settled"))
+        others = lookup(members.where("NOT is_earliest"), verdicts, ["member"])
+        with_others = _candidates(others, F.isnull("is_settled"), F.isnull("is_settled"), tolerance)
+        like_others = store(_near_repeats(store(with_others), firsts, tolerance))
+
+        near_repeats = like_earliest.union(like_others).drop("member")
+        decisions = materialize(_per_document(firsts, near_repeats))
     return _rewritten(lookup(keyed, decisions, _DOCUMENT, nulls_match=True))
 
 
@@ -92,99 +83,122 @@ def _is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def _first_occurrences(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each distinct line's first place, its ``keys``, and the ``edits`` that it allows."""
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """Each distinct ``line``: its first place, ``length`` and ``counts``, and a ``member`` id."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    # Two hashes, 96 bits together, stand for a line, so that its text need not be shuffled.
-    # With four bytes to a code point, a substring is found without reading up to it.
-    lines = lines.where(~_is_blank(F.col("line"))).select(
-        *_PLACE,
-        F.xxhash64("line").alias("member"),
-        F.crc32("line").alias("checksum"),
-        F.encode("line", "UTF-32").alias("points"),
+    first = F.min(F.struct(*document_order(), "number")).alias("first")
+    distinct = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(first)
+    return distinct.select(
+        F.monotonically_increasing_id().alias("member"),
+        *[f"first.{name}" for name in _PLACE],
+        "line",
+        F.length("line").alias("length"),
+        _character_counts(F.col("line")).alias("counts"),
     )
-    length = F.shiftright(F.octet_length("points"), 2)
-    partner_lengths = F.sequence(length, F.greatest(length - tolerance.max_edits, F.lit(1)))
-    layouts = F.array_distinct(F.transform(partner_lengths, tolerance.layout))
-    keys = F.array_distinct(F.flatten(F.transform(layouts, lambda each: _keys(each, tolerance))))
-    keyed = lines.withColumns({"keys": keys, "edits": tolerance.layout(length)["edits"]})
 
-    first = F.min(F.struct(*document_order(), "number", "keys", "edits")).alias("first")
-    return keyed.groupBy("member", "checksum").agg(first).select("member", "first.*")
+
+def _character_counts(line: Column) -> Column:
+    """A byte for each class of code points. Overflow only makes two lines seem more alike."""
+
+    @F.arrow_udf("binary")
+    def count_characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lines in ragged.text_slices(batches):
+            characters = Characters(lines)
+            cells = ragged.row_numbers(characters.edges) * _N_COUNTS + characters.points % _N_COUNTS
+            counts = np.bincount(cells, minlength=len(lines) * _N_COUNTS).astype(np.uint8)
+            yield ragged.binary_rows(counts, np.arange(len(lines) + 1) * _N_COUNTS)
+
+    return count_characters(line)
 
 
-def _keys(layout: Column, tolerance: Tolerance) -> Column:
-    """The index keys of the line's segments, followed by those of the substrings near them.
+def _entries(
+    firsts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in ragged.text_portions(batch["line"]):
+                yield from keys_of(batch[rows])
 
-    Segments are counted from the nearer end of the line. Some untouched segment has no more edits
-    than segments between it and either end, so that is as far as it can have moved.
+    return firsts.select("member", "line").mapInArrow(all_keys, KEY_SCHEMA)
+
+
+def _hits(probes: DataFrame, segments: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The probes that may meet a segment of another line, which is no longer than their own.
+
+    The index holds only the extremes of a bucket's segments, so a huge bucket is a single row.
     """
-    width = 4 * layout["width"]
-    keys = F.when(layout["edits"] == 0, F.array().cast("array<bigint>"))
-    for edits in range(1, tolerance.max_edits + 1):
-        segments, probes = [], []
-        for segment in range(edits + 1):
-            depth = min(segment, edits - segment)
-            start = depth * width
-            if depth != segment:
-                start = F.octet_length("points") - start - width
-            for shift in range(-depth, depth + 1):
-                part = F.substring("points", start + (4 * shift + 1), width)
-                key = F.xxhash64(F.lit(edits), F.lit(segment), part)
-                (probes if shift else segments).append(key)
-        keys = keys.when(layout["edits"] == edits, F.array(*segments, *probes))
-    return keys
-
-
-def _sharing_a_key(firsts: DataFrame) -> DataFrame:
-    """The lines that meet another under the key of a segment, with those ``buckets``."""
-    entries = firsts.select("member", "edits", F.posexplode("keys").alias("at", "bucket")).select(
-        "member", "bucket", (F.col("at") <= F.col("edits")).alias("is_segment")
-    )
-    sizes = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bool_or("is_segment").alias("has_segment")
+    length = F.col("before") + F.col("after")
+    index = segments.groupBy("bucket").agg(
+        F.min(length).alias("shortest"),
+        *[F.min(name).alias(f"min_{name}") for name in ("member", "before", "after")],
+        *[F.max(name).alias(f"max_{name}") for name in ("member", "before", "after")],
     )
-    crowded = sizes.where("size > 1 AND has_segment").select("bucket")
-    shared = lookup(entries, crowded, ["bucket"], "semi").groupBy("member")
-    found = shared.agg(F.collect_list(F.struct("bucket", "is_segment")).alias("buckets"))
-    return firsts.select("member", *_PLACE).join(found, "member")
 
+    def gap(name: str) -> Column:
+        value = F.col(name)
+        return F.greatest(F.col(f"min_{name}") - value, value - F.col(f"max_{name}"), F.lit(0))
 
-def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = F.collect_list(F.struct("number", "member", "buckets")).alias("wanted")
-    found = lookup(texts, places.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT, "inner", True)
-    split = found.dropDuplicates(_DOCUMENT).withColumn("lines", F.split("text", "\n"))
-    lines = F.transform("wanted", lambda each: each.withField("line", F.get("lines", each.number)))
-    return split.select(*_DOCUMENT, F.inline(lines))
+    is_other = F.expr("member != min_member OR member != max_member")
+    is_close = gap("before") + gap("after") <= length / tolerance.chars_per_edit
+    may_match = is_other & is_close & (length >= F.col("shortest"))
+    return lookup(probes, index, ["bucket"], "semi", where=may_match).select("bucket", "member")
 
 
-def _bucket_members(candidates: DataFrame) -> DataFrame:
-    members = candidates.select(*_PLACE, "member", "line", F.inline("buckets"))
+def _bucket_members(entries: DataFrame, firsts: DataFrame) -> DataFrame:
+    distinct = entries.groupBy("bucket", "member").agg(F.bool_or("is_segment").alias("is_segment"))
+    members = lookup(distinct, firsts.drop("line"), ["member"], "inner")
     place = F.struct(*document_order(), "number")
     earliest = members.groupBy("bucket").agg(F.min(place).alias("earliest"))
     joined = lookup(members, earliest, ["bucket"], "inner")
     return joined.withColumn("is_earliest", place == F.col("earliest")).drop("earliest")
 
 
-def _near_repeats(members: DataFrame, is_open: Column, tolerance: Tolerance) -> DataFrame:
-    """The place of the later line, for all matching pairs that have an open member."""
+def _candidates(
+    members: DataFrame, is_open: Column, is_undecided: Column, tolerance: Tolerance
+) -> DataFrame:
+    """Pairs of an undecided ``member`` and an ``earlier`` one that may match, one of them open."""
 
-    def later_lines(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-        verifier, is_repeat = EditVerifier(rows["line"]), np.zeros(len(rows), bool)
-        is_segment = rows["is_segment"].to_numpy(zero_copy_only=False)
+    def likely_pairs(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+        ids, lengths, is_segment, undecided = (
+            rows[name].to_numpy(zero_copy_only=False)
+            for name in ("member", "length", "is_segment", "is_undecided")
+        )
+        counts = ragged.flat_bytes(rows["counts"])[0].view(np.int8).reshape(-1, _N_COUNTS)
         ranks = np.argsort(pc.sort_indices(rows, [(name, "ascending") for name in _PLACE]))
+        found = [np.empty((2, 0), np.int64)]
         for first, second in pairs:
-            later = np.where(ranks[first] > ranks[second], first, second)
-            shorter, longer = np.sort(verifier.lengths[[first, second]], axis=0)
-            limits = tolerance.edits(shorter)
-            is_candidate = (is_segment[first] | is_segment[second]) & (longer - shorter <= limits)
-            ask = is_candidate & ~is_repeat[later]
-            is_repeat[later[ask][verifier.are_within(first[ask], second[ask], limits[ask])]] = True
-        return rows.select(_PLACE).filter(is_repeat)
-
-    tiled = deal_into_tiles(members, is_open, F.octet_length("line"))
-    tiled = tiled.select("tile", "side", *_PLACE, "is_segment", "line")
-    return map_tiles(tiled, later_lines, "doc_id bigint, text_hash bigint, number int").distinct()
+            both = np.where(ranks[first] > ranks[second], [first, second], [second, first])
+            limits = tolerance.edits(np.minimum(lengths[first], lengths[second]))
+            excess = np.abs(lengths[first] - lengths[second])
+            ask = (is_segment[first] | is_segment[second]) & (excess <= limits) & undecided[both[0]]
+            both = both[:, ask]
+            # An edit changes two counts by one, or one count and the length.
+            changes = np.abs(counts[both[0]] - counts[both[1]]).view(np.uint8).sum(1, np.int64)
+            found.append(ids[both[:, changes + excess[ask] <= 2 * limits[ask]]])
+        return pa.record_batch(list(np.hstack(found)), names=["member", "earlier"])
+
+    marked = members.withColumn("is_undecided", is_undecided)
+    tiled = deal_into_tiles(marked, is_open, F.octet_length("counts"))
+    return map_tiles(tiled, likely_pairs, "member bigint, earlier bigint").distinct()
+
+
+def _near_repeats(candidates: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``member`` and place of each line that is near one of its earlier candidates."""
+
+    def later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in ragged.text_portions(batch["line"]):
+                rows = batch[portion]
+                verifier = EditVerifier(pa.concat_arrays([rows["line"], rows["earlier_line"]]))
+                both = np.arange(2 * len(rows)).reshape(2, -1)
+                limits = tolerance.edits(verifier.lengths[both].min(axis=0))
+                yield rows.select(["member", *_PLACE]).filter(verifier.are_within(*both, limits))
+
+    earlier = firsts.select(F.col("member").alias("earlier"), F.col("line").alias("earlier_line"))
+    pairs = lookup(candidates, earlier, ["earlier"], "inner")
+    pairs = lookup(pairs, firsts.select("member", *_PLACE, "line"), ["member"], "inner")
+    schema = "member bigint, doc_id bigint, text_hash bigint, number int"
+    return pairs.mapInArrow(later_lines, schema).distinct()
 
 
 def _per_document(firsts: DataFrame, near_repeats: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cropledger.llm import tiles
+from cropledger.llm import line_dedup, tiles
 from cropledger.llm.edit_distance import EditVerifier
 from cropledger.llm.line_dedup import Tolerance, drop_repeated_lines
+from cropledger.llm.line_keys import LineKeys
 from tests.brute_force import edit_distance
 from tests.comparison import assert_same_rows
 from tests.frames import frame
@@ -24,7 +25,9 @@ def mutated(rng: random.Random, line: str, edits: int) -> str:
 
 def without_repeats(texts: list[str], tolerance: Tolerance) -> list[str]:
     def are_near(one: str, other: str) -> bool:
-        limit = min(tolerance.max_edits, min(len(one), len(other)) // tolerance.chars_per_edit)
+        limit = min(len(one), len(other)) // tolerance.chars_per_edit
+        if tolerance.max_edits is not None:
+            limit = min(limit, tolerance.max_edits)
         return abs(len(one) - len(other)) <= limit and edit_distance(one, other) <= limit
 
     seen, results = set(), []
@@ -67,6 +70,64 @@ def test_the_join_agrees_with_comparing_all_pairs(spark, monkeypatch, tolerance)
     assert sum(by_id(cleaned, "n_near_repeats")) > 40
 
 
+def test_the_distance_is_exact_beyond_the_width_of_the_band():
+    rng = random.Random(3)
+    ones = ["".join(rng.choices("abc🙂", k=rng.randint(0, 220))) for _ in range(60)]
+    others = [mutated(rng, one, rng.randint(40, 150)) for one in ones]
+    distances = np.array(list(map(edit_distance, ones, others)))
+    verifier, pairs = EditVerifier(pa.array(ones + others)), np.arange(120).reshape(2, -1)
+    assert (distances > 32).sum() > 20
+    assert verifier.are_within(*pairs, distances).all()
+    assert not verifier.are_within(*pairs, distances - 1).any()
+
+
+@pytest.mark.parametrize(
+    "tolerance", [Tolerance(), Tolerance(3), Tolerance(None, 2), Tolerance(None, 50)], ids=str
+)
+def test_lines_share_a_key_even_if_all_segments_but_one_are_edited(tolerance):
+    rng, pairs = random.Random(4), []
+    for length in range(tolerance.chars_per_edit, 900):
+        line = edited = "".join(rng.choices("abcdefghé🙂", k=length))
+        edits = int(tolerance.edits(np.array(length)))
+        kinds = rng.choices([("#", 0), ("#", 1), ("", 1)], k=2)
+        for segment in sorted(rng.sample(range(edits + 1), edits), reverse=True):
+            at = (2 * segment + 1) * length // (2 * edits + 2)
+            added, n_removed = kinds[2 * segment > edits]
+            edited = edited[:at] + added + edited[at + n_removed :]
+        if edits <= tolerance.edits(np.array(len(edited))):
+            pairs.append(sorted([line, edited], key=len))
+
+    def entries(keys_of, lines) -> set[tuple]:
+        rows = pa.record_batch({"member": range(len(lines)), "line": lines})
+        found = pa.Table.from_batches(keys_of(rows)).to_pydict()
+        return set(zip(found["member"], found["bucket"]))
+
+    keys, (shorter, longer) = LineKeys(tolerance), zip(*pairs)
+    shared = entries(keys.of_segments, shorter) & entries(keys.of_windows, longer)
+    assert {member for member, _ in shared} == set(range(len(pairs)))
+
+
+def test_a_long_line_with_one_or_two_replaced_words_goes(spark):
+    words = prose(random.Random(5), 90).split()
+    one = [*words[:20], "0123456", *words[21:]]
+    two = [*words[:5], "789789", *words[6:70], "987987", *words[71:]]
+    texts = [" ".join(each) for each in (words, one, two)]
+    assert by_id(drop_repeated_lines(documents(spark, texts)), "text") == [texts[0], "", ""]
+
+
+def test_the_allowed_edits_grow_with_the_length_without_end(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART_CHARS", 1_000)
+    rng, texts, expected = random.Random(6), [], []
+    for length in (80, 639, 640, 2_000, 20_000):
+        line = prose(rng, length)[:length]
+        # The damage is made up for the test: as many edits as are allowed, and one more.
+        near, far = list(line), ["%", *line[1:]]
+        near[19::20], far[19::20] = "#" * (length // 20), "%" * (length // 20)
+        texts += [line, "".join(near), "".join(far)]
+        expected += [line, "", "".join(far)]
+    assert by_id(drop_repeated_lines(documents(spark, texts)), "text") == expected
+
+
 def test_nulls_ties_long_lines_and_clashing_columns(spark):
     long_line = prose(random.Random(2), 30_000)
     edited = long_line[:9_000] + "#" + long_line[9_000:9_500] + long_line[9_501:]
