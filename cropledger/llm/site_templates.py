@@ -4,6 +4,7 @@ Every element subtree is hashed, the hashes are counted per host, and the subtre
 many pages are deleted. Markup rules then tidy up what counting cannot see.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,19 +15,29 @@ from pyspark.sql import functions as F
 from cropledger.llm import ragged
 from cropledger.llm.columns import whole_text
 from cropledger.llm.html_articles import Tally, covered, find_article
-from cropledger.llm.html_pages import CONTAINERS, Element, Page, parse_page
+from cropledger.llm.html_pages import CONTAINERS, HEADINGS, Element, Page, parse_page
 from cropledger.operators.joins import lookup
 from cropledger.sources.scratch import materialize, passing_tables
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
+# The lowest bits of a subtree's hash tell by which rule it is counted.
+_OUTSIDE, _CENTRAL, _INSET, _RULE_BITS = 0, 1, 2, 3
 
-def extract_main_text(pages: DataFrame, min_pages: int = 3, core_share: float = 0.6) -> DataFrame:
+# What these tags hold is an article's own text, even if a box is put around it.
+_CONTENT_TAGS = HEADINGS | {"blockquote", "figure", "pre", "table"}
+
+
+def extract_main_text(
+    pages: DataFrame, min_pages: int = 3, core_share: float = 0.6, inset_pages: int = 10
+) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text``, its ``n_chars``, and the blocks removed.
 
     A subtree is template if it is on ``min_pages`` pages of a host; copies of an article count as
     one page. Within an article, where quotations recur too, it must also be on ``core_share`` of
-    the host's pages, and the plain paragraphs of a marked article always stay. What went as
+    the host's pages, and the plain paragraphs of a marked article always stay. A box that is set
+    apart from those also goes if it is in ``inset_pages`` articles, however large the host; that is
+    more than ``min_pages`` so that a few versions of one article keep their lead. What went as
     template is counted in ``n_template_blocks``, and what went after that in ``n_markup_blocks``.
 
     Null or empty html gives an empty text, and long pages are read whole. A page whose url is null
@@ -40,7 +51,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, core_share: float =
         hosted = pages.withColumn("host", host_of(F.col("url"))).where("host != ''")
         outlined = hosted.withColumn("outline", _outline(F.col("html")))
         outlines = store(outlined.select("page", F.xxhash64("host").alias("site"), "outline.*"))
-        templates = store(_templates(outlines, min_pages, core_share))
+        templates = store(_templates(outlines, min_pages, core_share, inset_pages))
 
         subtrees = outlines.select("page", "site", F.explode("subtrees").alias("subtree"))
         found = lookup(subtrees, templates, ["site", "subtree"], "semi").groupBy("page")
@@ -56,15 +67,18 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(url), _HOST, 1)
 
 
-def _templates(outlines: DataFrame, min_pages: int, core_share: float) -> DataFrame:
+def _templates(
+    outlines: DataFrame, min_pages: int, core_share: float, inset_pages: int
+) -> DataFrame:
     """Both counts combine on the map side, so a huge host is as easy as many small ones."""
     distinct = outlines.groupBy("site", "core").agg(F.min("subtrees").alias("subtrees"))
     sizes = distinct.groupBy("site").agg(F.count("*").alias("site_pages"))
     subtrees = distinct.select("site", F.explode("subtrees").alias("subtree"))
     recurring = subtrees.groupBy("site", "subtree").count().where(F.col("count") >= min_pages)
 
-    is_central = F.col("subtree").bitwiseAND(1) == 1
-    is_template = ~is_central | (F.col("count") >= core_share * F.col("site_pages"))
+    rule = F.col("subtree").bitwiseAND(_RULE_BITS)
+    needed = F.when(rule == _CENTRAL, core_share * F.col("site_pages"))
+    is_template = F.col("count") >= needed.when(rule == _INSET, inset_pages).otherwise(min_pages)
     return lookup(recurring, sizes, ["site"]).where(is_template).select("site", "subtree")
 
 
@@ -78,7 +92,7 @@ def _outline(markup: Column) -> Column:
             for page in map(parse_page, texts.to_pylist()):
                 core, hashes = subtree_hashes(page)
                 cores.append(_hash("\n".join(page.blocks[number].text for number in core)))
-                subtrees.append(sorted(set(hashes.values())))
+                subtrees.append(sorted({code for _, code in hashes}))
             yield ragged.struct_rows(
                 core=pa.array(cores, pa.int64()), subtrees=pa.array(subtrees, pa.list_(pa.int64()))
             )
@@ -99,7 +113,7 @@ def _extract(markup: Column, templates: Column) -> Column:
 def main_text(markup: str, templates: list[int] | None = None) -> dict:
     """The text of one page without the subtrees that have these hashes, and what was removed."""
     page, unwanted = parse_page(markup), set(templates or ())
-    deleted = [element for element, code in subtree_hashes(page)[1].items() if code in unwanted]
+    deleted = [element for element, code in subtree_hashes(page)[1] if code in unwanted]
     numbers = find_article(page, deleted).numbers
     text = "\n".join(page.blocks[number].text for number in numbers)
     n_template_blocks = sum(covered(page, deleted))
@@ -111,11 +125,11 @@ def main_text(markup: str, templates: list[int] | None = None) -> dict:
     }
 
 
-def subtree_hashes(page: Page) -> tuple[list[int], dict[Element, int]]:
+def subtree_hashes(page: Page) -> tuple[list[int], list[tuple[Element, int]]]:
     """The blocks at the core of the page, and a hash of each subtree that may be template.
 
     A hash covers tags and text but no attributes, which vary with the current menu item. Its lowest
-    bit tells whether the subtree reaches into the core.
+    bits tell whether the subtree reaches into the core. An inset has a second hash as such.
     """
     numbers, is_marked = find_article(page)
     sizes = _sizes(page, numbers)
@@ -124,14 +138,37 @@ def subtree_hashes(page: Page) -> tuple[list[int], dict[Element, int]]:
         numbers = [number for number in numbers if not around or number in around[0].span]
         sizes = _sizes(page, numbers)
 
-    hashes = {}
+    hashes, insets = [], _insets(page, numbers, sizes) if is_marked else set()
     for element, code in _merkle_hashes(page):
         is_box = element.tag in CONTAINERS and 2 * sizes.of(element) < sizes.total
         if not (is_marked and sizes.of(element)) or is_box:
-            hashes[element] = code & ~1 | (sizes.of(element) > 0)
+            rule = _CENTRAL if sizes.of(element) else _OUTSIDE
+            hashes.append((element, code & ~_RULE_BITS | rule))
+        if element in insets:
+            hashes.append((element, code & ~_RULE_BITS | _INSET))
     return numbers, hashes
 
 
+def _insets(page: Page, numbers: list[int], sizes: Tally) -> set[Element]:
+    """The boxes in an article, except those that only wrap its own text.
+
+    Such wrappers hold just headings, quotations and the like, or their kind holds most of the text.
+    """
+    parts = [element for element in page.elements if 0 < 2 * sizes.of(element) < sizes.total]
+    boxes = [element for element in parts if element.tag in CONTAINERS]
+    if not boxes:
+        return set()
+
+    held, counted_from = Counter(), {}
+    for box in reversed(boxes):
+        if box.end <= counted_from.get(box.names, box.end):
+            held[box.names] += sizes.of(box)
+            counted_from[box.names] = box.first
+    is_content = covered(page, (element for element in parts if element.tag in _CONTENT_TAGS))
+    other = _sizes(page, [number for number in numbers if not is_content[number]])
+    return {box for box in boxes if other.of(box) and 2 * held[box.names] <= sizes.total}
+
+
 def _merkle_hashes(page: Page) -> Iterator[tuple[Element, int]]:
     """Each element's hash, from its tag, its own blocks and the hashes of its children."""
     parts = {number: (block.text, number + 1) for number, block in enumerate(page.blocks)}

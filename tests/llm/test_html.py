@@ -95,6 +95,26 @@ def test_boxes_inside_a_marked_article_may_be_template_but_its_headings_may_not(
     assert texts == [f"Method\n{story}" for story in stories]
 
 
+def test_a_box_that_only_one_section_repeats_goes_but_recurring_content_stays(spark):
+    rng, saying = random.Random(4), "A saying that many articles quote."
+    sections = [
+        ("<p>{}</p><div><p>Get our sports letter</p></div><p>{}</p><p>{}</p>", []),
+        ("<p>{}</p><section><h3>Offer</h3>Cheap seeds</section><p>{}</p><p>{}</p>", []),
+        ("<div>{}</div><div class=x1>Win a trip</div><div>{}</div><div>{}</div>", []),
+        ("<p>{}</p><p>{saying}</p><p>{}</p><p>{}</p>", [saying]),
+        ("<p>{}</p><div><blockquote>{saying}</blockquote></div><p>{}</p><p>{}</p>", [saying]),
+        ("<div>{}</div><div>{saying}</div><div>{}</div><div>{}</div>", [saying]),
+    ]
+    rare = ("<p>{}</p><div>A shared lead</div><p>{}</p><p>{}</p>", ["A shared lead"])
+    rows, expected = [], []
+    for number, (layout, kept) in enumerate(12 * sections + 3 * [rare]):
+        story = [prose(rng, 30) for _ in range(3)]
+        markup = f"<article>{layout.format(*story, saying=saying)}</article>"
+        rows.append((number, "http://a.example/", markup))
+        expected.append("\n".join([story[0], *kept, *story[1:]]))
+    assert by_id(extract_main_text(frame(spark, PAGES, rows)), "text") == expected
+
+
 def test_copies_nulls_and_clashing_columns(spark):
     url, long_text = "http://a.example/", prose(random.Random(3), 200_000)
     rows = [(n, url, f"<div>{STORY}</div>", "x") for n in (1, 1, 2, 3, None)]
