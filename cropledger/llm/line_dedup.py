@@ -9,8 +9,7 @@ near copies in linear work. Only lines that are still open then meet all the oth
 many keys, so only its character counts go with them, and texts are fetched once for each pair.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.llm import ragged
+from cropledger.operators.cleaning import stack
 from cropledger.llm.columns import document_order, whole_text
 from cropledger.llm.edit_distance import EditVerifier
-from cropledger.llm.line_keys import KEY_SCHEMA, LineKeys, Tolerance
+from cropledger.llm.line_keys import Tolerance
+from cropledger.llm.shared_keys import shared_keys
 from cropledger.llm.splitting import Characters
 from cropledger.llm.tiles import Pairs, deal_into_tiles, map_tiles
-from cropledger.operators.cleaning import stack
 from cropledger.operators.joins import lookup
 from cropledger.sources.scratch import materialize, passing_tables
 
-# Keys take several times the room of their texts, so a large index is probed a part at a time.
-PART_CHARS, MOST_PARTS = 2**25, 4
+# Keys take several times the room of their texts, so they are joined a part at a time. A part has
+# up to so many characters, or this share of all if that is more.
+PART_CHARS, PART_SHARE = 2**25, 1 / 7
+
+# The buckets that lines share are likewise compared in up to so many turns.
+MOST_TURNS = 4
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
@@ -56,23 +60,18 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     with passing_tables(docs.sparkSession) as store:
         firsts = store(_first_occurrences(texts))
         n_chars = firsts.agg(F.sum("length")).first()[0] or 1
-        n_parts = min(math.ceil(n_chars / PART_CHARS), MOST_PARTS)
-        shared = []
-        for part in range(n_parts):
-            keys = LineKeys(tolerance, part, n_parts)
-            segments = _entries(firsts, keys.of_segments)
-            hits = store(_hits(_entries(firsts, keys.of_windows), segments, tolerance))
-            hit = lookup(segments, hits.select("bucket"), ["bucket"], "semi")
-            shared.append(hits.withColumn("is_segment", F.lit(False)))
-            shared.append(store(hit.select("bucket", "member", F.lit(True).alias("is_segment"))))
-        members = store(_bucket_members(stack(shared), firsts))
-
-        with_earliest = _candidates(members, F.col("is_earliest"), ~F.col("is_earliest"), tolerance)
-        like_earliest = store(_near_repeats(store(with_earliest), firsts, tolerance))
+        parts = shared_keys(firsts, tolerance, max(PART_CHARS, int(n_chars * PART_SHARE)), store)
+        turns = [stack(parts[turn::MOST_TURNS]) for turn in range(min(len(parts), MOST_TURNS))]
+        members = [store(_bucket_members(shared, firsts)) for shared in turns]
+
+        def repeats_in(tables: list[DataFrame], is_open: Column, is_undecided: Column) -> DataFrame:
+            pairs = [store(_candidates(each, is_open, is_undecided, tolerance)) for each in tables]
+            return store(_near_repeats(stack(pairs).distinct(), firsts, tolerance))
+
+        like_earliest = repeats_in(members, F.col("is_earliest"), ~F.col("is_earliest"))
         verdicts = like_earliest.select("member", F.lit(True).alias("is_settled"))
-        others = lookup(members.where("NOT is_earliest"), verdicts, ["member"])
-        with_others = _candidates(others, F.isnull("is_settled"), F.isnull("is_settled"), tolerance)
-        like_others = store(_near_repeats(store(with_others), firsts, tolerance))
+        others = [lookup(each.where("NOT is_earliest"), verdicts, ["member"]) for each in members]
+        like_others = repeats_in(others, F.isnull("is_settled"), F.isnull("is_settled"))
 
         near_repeats = like_earliest.union(like_others).drop("member")
         decisions = materialize(_per_document(firsts, near_repeats))
@@ -88,7 +87,8 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     first = F.min(F.struct(*document_order(), "number")).alias("first")
     distinct = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(first)
-    return distinct.select(
+    # In this order, a reader of some lengths skips the pages of all others.
+    return distinct.sortWithinPartitions(F.length("line")).select(
         F.monotonically_increasing_id().alias("member"),
         *[f"first.{name}" for name in _PLACE],
         "line",
@@ -111,39 +111,6 @@ def _character_counts(line: Column) -> Column:
     return count_characters(line)
 
 
-def _entries(
-    firsts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
-) -> DataFrame:
-    def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in ragged.text_portions(batch["line"]):
-                yield from keys_of(batch[rows])
-
-    return firsts.select("member", "line").mapInArrow(all_keys, KEY_SCHEMA)
-
-
-def _hits(probes: DataFrame, segments: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The probes that may meet a segment of another line, which is no longer than their own.
-
-    The index holds only the extremes of a bucket's segments, so a huge bucket is a single row.
-    """
-    length = F.col("before") + F.col("after")
-    index = segments.groupBy("bucket").agg(
-        F.min(length).alias("shortest"),
-        *[F.min(name).alias(f"min_{name}") for name in ("member", "before", "after")],
-        *[F.max(name).alias(f"max_{name}") for name in ("member", "before", "after")],
-    )
-
-    def gap(name: str) -> Column:
-        value = F.col(name)
-        return F.greatest(F.col(f"min_{name}") - value, value - F.col(f"max_{name}"), F.lit(0))
-
-    is_other = F.expr("member != min_member OR member != max_member")
-    is_close = gap("before") + gap("after") <= length / tolerance.chars_per_edit
-    may_match = is_other & is_close & (length >= F.col("shortest"))
-    return lookup(probes, index, ["bucket"], "semi", where=may_match).select("bucket", "member")
-
-
 def _bucket_members(entries: DataFrame, firsts: DataFrame) -> DataFrame:
     distinct = entries.groupBy("bucket", "member").agg(F.bool_or("is_segment").alias("is_segment"))
     members = lookup(distinct, firsts.drop("line"), ["member"], "inner")

@@ -4,7 +4,8 @@ If ``k`` edits turn a line into one that is no shorter, one of its ``k + 1`` seg
 and so is a window of the other. Each window is stood for by an *anchor*, a part of it that is
 picked by the window's content alone, and that neighbouring windows mostly share (Groot Koerkamp and
 Pibiri, "The mod-minimizer", 2024). A key hashes an anchor, the length *band* of the longer line,
-and the *zone* of that line in which the anchor lies.
+and the *zone* of that line in which the anchor lies. A few bits for each character next to the
+anchor, its *context*, tell apart most of the windows that merely share the anchor.
 """
 
 from collections.abc import Iterator
@@ -13,16 +14,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cropledger.llm import ragged
 from cropledger.llm.splitting import Characters
 
-KEY_SCHEMA = "bucket bigint, member bigint, before int, after int"
-
 # The shortest length of each band.
 _BANDS = np.unique((1.125 ** np.arange(190)).astype(np.int64))
 _ANCHOR_CHARS = 15
 
+# A context has so many characters on either side of the anchor, with so many bits each.
+_SIDE_CHARS, _CHAR_BITS = 4, 3
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -46,54 +50,85 @@ class Tolerance:
 
 @dataclass(frozen=True)
 class LineKeys:
-    """The keys of every ``n_parts``-th band, with the characters ``before`` and ``after`` each."""
+    """The keys of some bands, or of one ``share`` of their buckets.
+
+    A key has a ``bucket``, its line's ``member``, the characters ``before`` and ``after`` it, a
+    ``context``, and a ``cover`` that says which part of that a segment spans; it is 0 for a window.
+    """
 
     tolerance: Tolerance
-    part: int = 0
-    n_parts: int = 1
+    first_band: int = 0
+    last_band: int = len(_BANDS) - 2
+    share: int = 0
+    n_shares: int = 1
+
+    def lengths(self) -> tuple[int, int]:
+        """The least and the greatest length of a line that may have such keys."""
+        return int(self._shortest(self.first_band)), int(_BANDS[self.last_band + 1]) - 1
 
     def of_segments(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The keys of each ``line`` as the shorter of two, for all bands and zones within reach."""
-        lengths = pc.utf8_length(rows["line"]).to_numpy().astype(np.int64)
-        edits = self.tolerance.edits(lengths)
-        reached = _spread(_band(lengths), _band(lengths + edits))
-        for lines, bands, width in self._by_width(*reached, edits):
-            anchors, limits = _Anchors(rows["line"].take(lines), width), edits[lines]
-            owners, numbers = _spread(np.zeros_like(limits), limits)
-            starts = numbers * lengths[lines][owners] // (limits[owners] + 1)
-            at = anchors.of_window[anchors.edges[owners] + starts]
-            before, size = at - anchors.edges[owners], self._zone_size(bands)[owners]
-            # What deletions move to the left, insertions have to make up for.
-            leftmost = np.maximum(before - limits[owners] // 2, 0)
-            each, zones = _spread(leftmost // size, (before + limits[owners]) // size)
-            yield anchors.keys(rows["member"].take(lines), bands, owners[each], at[each], zones)
+        return (keys.filter(pc.field("cover") > 0) for keys in self.of_lines(rows))
 
     def of_windows(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The keys of each ``line`` as the longer of two."""
-        lengths = pc.utf8_length(rows["line"]).to_numpy()
-        edits = self.tolerance.edits(lengths)
-        for lines, bands, width in self._by_width(np.arange(len(rows)), _band(lengths), edits):
-            anchors = _Anchors(rows["line"].take(lines), width)
-            starts = ragged.ranges(anchors.edges[:-1], lengths[lines] - width + 1)
-            is_anchor = np.zeros(anchors.edges[-1], bool)
-            is_anchor[anchors.of_window[starts]] = True
-            at = np.flatnonzero(is_anchor)
-            owners = ragged.row_numbers(np.searchsorted(at, anchors.edges))
-            zones = (at - anchors.edges[owners]) // self._zone_size(bands)[owners]
-            yield anchors.keys(rows["member"].take(lines), bands, owners, at, zones)
-
-    def _by_width(
-        self, lines: np.ndarray, bands: np.ndarray, edits: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        return (keys.filter(pc.field("cover") == 0) for keys in self.of_lines(rows))
+
+    def of_lines(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The keys of both kinds, for which the anchors are picked only once."""
+        lengths = pc.utf8_length(rows["line"]).to_numpy().astype(np.int64)
+        for lines, bands, width in self._by_width(lengths):
+            distinct, numbers = np.unique(lines, return_inverse=True)
+            anchors, is_own = _Anchors(rows.take(distinct), width), bands == _band(lengths[lines])
+            segments = self._segments(anchors, numbers, bands)
+            windows = self._windows(anchors, numbers[is_own], bands[is_own])
+            keys = pa.concat_batches([segments, windows])
+            if self.n_shares > 1:
+                keys = keys.filter((keys["bucket"].to_numpy() >> 32) % self.n_shares == self.share)
+            yield keys
+
+    def _segments(
+        self, anchors: "_Anchors", lines: np.ndarray, bands: np.ndarray
+    ) -> pa.RecordBatch:
+        lengths = np.diff(anchors.edges)[lines]
+        limits = self.tolerance.edits(lengths)
+        owners, numbers = _spread(np.zeros_like(limits), limits)
+        lines, bands, limits = lines[owners], bands[owners], limits[owners]
+        starts = anchors.edges[lines] + numbers * lengths[owners] // (limits + 1)
+        at = anchors.of_window[starts]
+        before, size = at - anchors.edges[lines], self._zone_size(bands)
+        # What deletions move to the left, insertions have to make up for.
+        leftmost = np.maximum(before - limits // 2, 0)
+        each, zones = _spread(leftmost // size, (before + limits) // size)
+        covers = anchors.covers(at - starts)[each]
+        return anchors.keys(lines[each], bands[each], at[each], zones, covers)
+
+    def _windows(self, anchors: "_Anchors", lines: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
+        begins, ends = anchors.edges[lines], anchors.edges[lines + 1]
+        starts = ragged.ranges(begins, ends - begins - anchors.width + 1)
+        is_anchor = np.zeros(anchors.edges[-1], bool)
+        is_anchor[anchors.of_window[starts]] = True
+        at = np.flatnonzero(is_anchor)
+        owners = ragged.row_numbers(np.append(np.searchsorted(at, begins), len(at)))
+        zones = (at - begins[owners]) // self._zone_size(bands)[owners]
+        return anchors.keys(lines[owners], bands[owners], at, zones, np.zeros(len(at), np.int8))
+
+    def _by_width(self, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """A band's windows are as wide as the narrowest segment of any line that reaches it."""
-        is_wanted = (edits[lines] > 0) & (bands % self.n_parts == self.part)
-        lines, bands, step = lines[is_wanted], bands[is_wanted], self.tolerance.chars_per_edit
-        shortest = np.maximum(_BANDS[bands] * step // (step + 1), step)
+        edits, step = self.tolerance.edits(lengths), self.tolerance.chars_per_edit
+        lines, bands = _spread(_band(lengths), _band(lengths + edits))
+        is_wanted = (edits[lines] > 0) & (self.first_band <= bands) & (bands <= self.last_band)
+        lines, bands = lines[is_wanted], bands[is_wanted]
+        shortest = self._shortest(bands)
         n_segments = shortest // step + 1
         widths = np.minimum(shortest // n_segments, n_segments * step // (n_segments + 1))
         for width in np.unique(widths).tolist():
             yield lines[widths == width], bands[widths == width], width
 
+    def _shortest(self, bands: np.ndarray | int) -> np.ndarray:
+        step = self.tolerance.chars_per_edit
+        return np.maximum(_BANDS[bands] * step // (step + 1), step)
+
     def _zone_size(self, bands: np.ndarray) -> np.ndarray:
         return 4 * (self.tolerance.edits(_BANDS[bands]) + 1)
 
@@ -101,12 +136,18 @@ class LineKeys:
 class _Anchors:
     """Some lines end to end, and for each position the start of the anchor ``of_window`` there."""
 
-    def __init__(self, lines: pa.Array, width: int):
-        characters = Characters(lines)
+    def __init__(self, rows: pa.RecordBatch, width: int):
+        characters = Characters(rows["line"])
+        self.width, self._members = width, rows["member"].to_numpy()
         self.edges, self._size = characters.edges, min(width, _ANCHOR_CHARS)
         points, n_choices = characters.points.astype(np.uint64), width - self._size + 1
         self._hashes = _run_hashes(points, self._size)
 
+        codes = characters.points.view(np.uint32) * np.uint32(ragged.GOLDEN >> 32)
+        codes = np.pad((codes >> 32 - _CHAR_BITS).astype(np.int16), _SIDE_CHARS)
+        n_sides = len(codes) - _SIDE_CHARS + 1
+        self._sides = sum(codes[n:][:n_sides] << _CHAR_BITS * n for n in range(_SIDE_CHARS))
+
         # The short run with the smallest hash picks the anchor. Low bits carry its position.
         run = min(4 + (self._size - 4) % n_choices, self._size)
         ranks = (_run_hashes(points, run) * ragged.GOLDEN).view(np.int64) & -(2**32)
@@ -118,24 +159,45 @@ class _Anchors:
         starts = positions[: len(ranks)]
         self.of_window = starts + (np.arange(n_runs) % n_choices)[(ranks & 2**32 - 1) - starts]
 
+    def covers(self, offsets: np.ndarray) -> np.ndarray:
+        """The covers of windows whose anchors start so many characters into them."""
+        left, right = np.minimum([offsets, self.width - self._size - offsets], _SIDE_CHARS)
+        return (1 + left * (_SIDE_CHARS + 1) + right).astype(np.int8)
+
     def keys(
         self,
-        members: pa.Array,
+        lines: np.ndarray,
         bands: np.ndarray,
-        owners: np.ndarray,
         at: np.ndarray,
         zones: np.ndarray,
+        covers: np.ndarray,
     ) -> pa.RecordBatch:
-        cells = ragged.mixed((zones * len(_BANDS) + bands[owners]).astype(np.uint64))
+        places = ragged.mixed((zones * len(_BANDS) + bands).view(np.uint64))
+        right = self._sides[_SIDE_CHARS + self._size :][at].astype(np.int32)
         columns = {
-            "bucket": ragged.mixed(self._hashes[at] + cells).view(np.int64),
-            "member": members.take(owners),
-            "before": (at - self.edges[owners]).astype(np.int32),
-            "after": (self.edges[owners + 1] - at).astype(np.int32),
+            "bucket": (ragged.mixed(self._hashes[at] + places) >> 16).view(np.int64),
+            "member": self._members[lines],
+            "before": (at - self.edges[lines]).astype(np.int32),
+            "after": (self.edges[1:][lines] - at).astype(np.int32),
+            "context": self._sides[at] | right << _CHAR_BITS * _SIDE_CHARS,
+            "cover": covers,
         }
         return pa.record_batch(columns)
 
 
+def covered(contexts: np.ndarray, covers: np.ndarray) -> np.ndarray:
+    """A hash of the part of each context that its cover spans."""
+    left, right = np.divmod(covers.astype(np.int64) - 1, _SIDE_CHARS + 1)
+    bits = (contexts >> _CHAR_BITS * (_SIDE_CHARS - left)) % (1 << _CHAR_BITS * (left + right))
+    return ragged.mixed((bits << 8 | covers).view(np.uint64)).view(np.int64)
+
+
+def band_of(length: str) -> Column:
+    """The band of a line whose length is in this column."""
+    ends = F.expr(f"array{tuple(_BANDS[1:].tolist())}")
+    return F.array_size(F.filter(ends, lambda end: end <= F.col(length)))
+
+
 def _band(lengths: np.ndarray) -> np.ndarray:
     return np.searchsorted(_BANDS, lengths, "right") - 1
 

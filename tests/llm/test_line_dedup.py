@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cropledger.llm import line_dedup, tiles
 from cropledger.llm.edit_distance import EditVerifier
 from cropledger.llm.line_dedup import Tolerance, drop_repeated_lines
 from cropledger.llm.line_keys import LineKeys
+from cropledger.llm.shared_keys import joined_cell, packed_cells, split_into_parts
 from tests.brute_force import edit_distance
 from tests.comparison import assert_same_rows
 from tests.frames import frame
@@ -159,3 +161,56 @@ def test_of_two_texts_under_one_id_only_one_keeps_their_common_line(spark):
     docs = frame(spark, "doc_id int, text string", [(1, "both\none"), (1, "both\ntwo")])
     cleaned = drop_repeated_lines(docs, Tolerance(max_edits=0))
     assert sorted("\n".join(by_id(cleaned, "text")).split()) == ["both", "one", "two"]
+
+
+def packed(lines: list[str], first_member: int = 0) -> pa.RecordBatch:
+    rows = pa.record_batch({"member": first_member + np.arange(len(lines)), "line": lines})
+    return packed_cells(pa.concat_batches(list(LineKeys(Tolerance()).of_lines(rows))), 8)
+
+
+def shared_buckets(*slices: pa.RecordBatch) -> dict[int, set[int]]:
+    cells, buckets = pa.Table.from_batches(slices), {}
+    for cell in cells["cell"].unique():
+        for key in joined_cell(cells.filter(pc.field("cell") == cell), Tolerance()).to_pylist():
+            buckets.setdefault(key["member"], set()).add(key["bucket"])
+    return buckets
+
+
+def test_the_keys_of_unrelated_lines_take_a_row_per_cell_and_go_no_further():
+    rng = random.Random(7)
+    cells = packed(["".join(rng.choices("abcdefgh", k=400)) for _ in range(500)])
+    assert len(cells) == 8 and not shared_buckets(cells)
+
+
+def test_the_key_of_the_only_untouched_segment_survives_the_join():
+    rng, lines = random.Random(8), []
+    for length in range(20, 900):
+        line = edited = "".join(rng.choices("abcdefghé🙂", k=length))
+        edits, n_removed = length // 20, rng.randint(0, 1)
+        for segment in sorted(rng.sample(range(edits + 1), edits), reverse=True):
+            at = (2 * segment + 1) * length // (2 * edits + 2)
+            edited = edited[:at] + "#" + edited[at + n_removed :]
+        lines += [line, edited]
+    buckets = shared_buckets(packed(lines))
+    assert all(buckets[member] & buckets[member + 1] for member in range(0, len(lines), 2))
+
+
+def test_a_crowd_in_one_slice_meets_a_single_line_of_another():
+    line = prose(random.Random(9), 40)
+    crowd = packed([f"{line} {number}" for number in range(100, 200)])
+    buckets = shared_buckets(crowd, packed([f"{line} 999"], first_member=100))
+    assert all(buckets[member] & buckets[100] for member in range(100))
+
+
+def test_parts_stay_small_and_lose_no_key_if_most_lines_have_one_length():
+    rng = random.Random(10)
+    lines = ["".join(rng.choices("abcdefgh", k=length)) for length in range(20, 110)]
+    rows = pa.record_batch({"member": range(len(lines)), "line": lines})
+    parts = list(split_into_parts({26: 10, 30: 10, 37: 1_000, 45: 10}, Tolerance(), 100))
+
+    def buckets(keys: LineKeys) -> list[int]:
+        return [bucket for found in keys.of_lines(rows) for bucket in found["bucket"].to_pylist()]
+
+    assert max(n_chars for _, n_chars in parts) <= 100
+    in_parts = [bucket for keys, _ in parts for bucket in buckets(keys)]
+    assert sorted(in_parts) == sorted(buckets(LineKeys(Tolerance())))
