@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.llm import ragged
-from cropledger.operators.cleaning import stack
 from cropledger.llm.columns import document_order, whole_text
 from cropledger.llm.edit_distance import EditVerifier
 from cropledger.llm.line_keys import Tolerance
 from cropledger.llm.shared_keys import shared_keys
 from cropledger.llm.splitting import Characters
 from cropledger.llm.tiles import Pairs, deal_into_tiles, map_tiles
-from cropledger.operators.joins import lookup
+from cropledger.operators.cleaning import stack
+from cropledger.operators.joins import lookup, possible_matches
 from cropledger.sources.scratch import materialize, passing_tables
 
 # Keys take several times the room of their texts, so they are joined a part at a time. A part has
@@ -162,8 +162,10 @@ def _near_repeats(candidates: DataFrame, firsts: DataFrame, tolerance: Tolerance
                 yield rows.select(["member", *_PLACE]).filter(verifier.are_within(*both, limits))
 
     earlier = firsts.select(F.col("member").alias("earlier"), F.col("line").alias("earlier_line"))
-    pairs = lookup(candidates, earlier, ["earlier"], "inner")
-    pairs = lookup(pairs, firsts.select("member", *_PLACE, "line"), ["member"], "inner")
+    later = firsts.select("member", *_PLACE, "line")
+    pairs = candidates
+    for key, lines in {"earlier": earlier, "member": later}.items():
+        pairs = lookup(pairs, possible_matches(lines, candidates, [key]), [key], "inner")
     schema = "member bigint, doc_id bigint, text_hash bigint, number int"
     return pairs.mapInArrow(later_lines, schema).distinct()
 

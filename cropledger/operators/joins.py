@@ -12,6 +12,9 @@ from cropledger.operators.cleaning import stack
 HOT_ROWS = 10_000
 HOT_KEYS = 1_000
 
+# A bitmap of keys is broadcast as at most so many rows of 64 bits.
+BITMAP_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +41,26 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def flag_possible(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a boolean ``flag`` that is false only if ``table`` lacks the row's key, nulls equal.
+
+    It comes from a bitmap of bounded size, so rows can be spared a join without being shuffled. The
+    more keys ``table`` has, the more others are flagged too. Key types must be the same.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, 64).cast("int"))
+    bitmap = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.select(*rows.columns, is_set.alias(flag))
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``table``, and some others; see :func:`flag_possible`."""
+    return flag_possible(rows, table, keys, "_possible").where("_possible").drop("_possible")
+
+
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Add to each row the ``summary`` of its key, nulls equal, as a window over the key would.
 

@@ -49,6 +49,11 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The compression that the session's owner has chosen, or else one that is sparing of disk."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give any session the settings within the block, except those that its owner has chosen."""

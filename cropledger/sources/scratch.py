@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.session import settings_applied
+from cropledger.session import parquet_codec, settings_applied
 from cropledger.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,7 +52,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     with settings_applied(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

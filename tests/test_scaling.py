@@ -204,3 +204,16 @@ def test_a_night_reads_only_its_own_days_of_the_history(odd, configure, capsys):
     pushed = re.findall(r"PushedFilters: (.*)", executed_plan(daily_totals(inbound), capsys))
     (history,) = [filters for filters in pushed if "LessThan(synced_at" in filters]
     assert "In(harvest_date, [" in history
+
+
+@pytest.mark.parametrize(("words", "most"), [(joins.BITMAP_WORDS, 110), (1, 20_000)])
+def test_a_bitmap_spares_rows_a_join_and_loses_no_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 200 = 0")
+    kept = [key for (key,) in joins.possible_matches(rows, wanted, ["key"]).collect()]
+    assert {None, *range(200, 20_000, 200)} <= set(kept) and len(kept) <= most
+
+
+def test_intermediate_tables_are_compressed_tightly(skewed):
+    assert all(file.endswith(".zstd.parquet") for file in materialize(skewed).inputFiles())
