@@ -18,7 +18,7 @@ from cropledger.operators.cleaning import nan_to_null
 from cropledger.operators.duplicates import keep_smallest
 from cropledger.operators.quarantine import passed, rejected
 from cropledger.sources.csv_files import read_csv_by_header, read_csv_by_position
-from cropledger.sources.scratch import cached
+from cropledger.sources.scratch import cached, passing_tables
 from cropledger.sources.staging import SCHEMAS
 from cropledger.sources.warehouse import TableSpec
 
@@ -73,6 +73,10 @@ def import_weighings(run: Run, path: str) -> None:
     inbound = nan_to_null(texts.withColumn("bruto_kg", F.col("bruto_kg").try_cast("double")))
     weighings = complete_weighings(inbound).select(*WEIGHING_KEY, VARIANT, "harvester_name")
     distinct = keep_smallest(weighings, WEIGHING_KEY, by=[VARIANT, "harvester_name"])
-    with cached(check_each_weighing(distinct, CsvTables(spark, path))) as checked:
+    # The check reads its rows several times, and would parse and shuffle the files each time.
+    with (
+        passing_tables(spark) as store,
+        cached(check_each_weighing(store(distinct), CsvTables(spark, path))) as checked,
+    ):
         run.append(IMPORTED_WEIGHINGS, passed(checked))
         run.append(IMPORTED_WEIGHING_ERRORS, rejected(checked))

@@ -61,16 +61,23 @@ def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return flag_possible(rows, table, keys, "_possible").where("_possible").drop("_possible")
 
 
-def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, is_sparse: bool = False
+) -> DataFrame:
     """Add to each row the ``summary`` of its key, nulls equal, as a window over the key would.
 
     The summary's column ``size`` counts the key's rows, so the hottest keys are known. Theirs is
     broadcast and their rows are never shuffled; all other keys meet in an ordinary :func:`lookup`.
     Adaptive execution alone would overlook a large group of copies, as it compresses so well.
+    If the summary ``is_sparse``, most of the rows whose key it lacks are not shuffled either.
     """
     marked = lookup(rows, F.broadcast(_hottest(summary, keys, size)), keys, nulls_match=True)
-    hot, others = marked.where(F.isnotnull(size)), marked.where(F.isnull(size))
-    return hot.unionByName(lookup(others.select(*rows.columns), summary, keys, nulls_match=True))
+    is_open = F.isnull(size)
+    if is_sparse:
+        marked = flag_possible(marked, summary, keys, "_possible")
+        is_open &= F.col("_possible")
+    others = lookup(marked.where(is_open).select(*rows.columns), summary, keys, nulls_match=True)
+    return marked.where(~is_open).drop("_possible").unionByName(others)
 
 
 def join_back_salted(

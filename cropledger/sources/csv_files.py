@@ -27,18 +27,19 @@ _DIALECT = {
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def write_csv(rows: DataFrame, path: str, header: bool) -> None:
-    """Export the rows to a new folder of CSV files.
+def write_csv(rows: DataFrame, path: str, header: bool, compression: str = "none") -> None:
+    """Export the rows to a new folder of CSV files. The readers also take them as ``gzip``.
 
     Without a header all text is quoted, or a U+FEFF at the start of a file would be taken for a
     byte order mark. Spark's own option for that quotes nulls too, so the records are built here.
     """
+    files = {"maxRecordsPerFile": ROWS_PER_FILE, "compression": compression}
     if header:
-        rows.write.options(**_WRITING, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+        rows.write.options(**_WRITING, **files, header=True).csv(path)
         return
     fields = [_field(name, kind) for name, kind in rows.dtypes]
     records = rows.select(F.array_join(F.array(fields), ",", null_replacement=""))
-    records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(path)
+    records.write.options(**files).text(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:

@@ -91,3 +91,23 @@ def test_weighings_are_imported_only_into_new_tables(run, tmp_path):
         assert_same_rows(run.warehouse.read(spec).select("harvester_name"), [(harvester,)])
     with pytest.raises(FileExistsError):
         csv_imports.import_weighings(run, str(tmp_path))
+
+
+def test_a_compressed_export_is_read_like_any_other(odd, tmp_path):
+    texts = odd.read("gh_status").select("batch_id", "remarks")
+    write_csv(texts, str(tmp_path / "export"), header=True, compression="gzip")
+    assert {file.suffix for file in tmp_path.glob("export/part-*")} == {".gz"}
+    assert_same_rows(read_csv_by_header(odd.spark, str(tmp_path / "export")), texts)
+
+
+def test_the_key_check_does_not_go_back_to_the_exported_weighings(run, tmp_path, monkeypatch):
+    sources = []
+
+    def check(weighings, _):
+        sources.extend(weighings.inputFiles())
+        return weighings.selectExpr("*", "'passed' AS outcome")
+
+    monkeypatch.setattr(csv_imports, "check_each_weighing", check)
+    write_csv(run.staging.read("daily_inbound"), str(tmp_path / "daily_inbound"), header=True)
+    csv_imports.import_weighings(run, str(tmp_path))
+    assert sources and not any(file.endswith(".csv") for file in sources)
