@@ -7,6 +7,7 @@ from cropledger.functions.dates import parse_date
 from cropledger.functions.numbers import is_positive
 from cropledger.functions.rules import all_present, reasons
 from cropledger.loads.masters import BATCHES, GREENHOUSES, SKUS
+from cropledger.operators.duplicates import distinct_within
 from cropledger.operators.foreign_keys import with_key_checks
 from cropledger.operators.joins import flag_known
 from cropledger.operators.quarantine import split
@@ -66,7 +67,8 @@ def usable_weighings(inbound: DataFrame, *also_by: str) -> DataFrame:
     Neither the batch nor the variant has to be known. Columns in ``also_by`` join the key.
     """
     usable = all_present(["harvest_date", "gh_name", *also_by]) & is_positive("bruto_kg")
-    return type_weighings(inbound).where(usable).select(*WEIGHING_KEY, *also_by).distinct()
+    weighings = type_weighings(inbound).where(usable).select(*WEIGHING_KEY, *also_by)
+    return distinct_within(weighings, ["gh_name", "harvest_date"])
 
 
 def total_per_day(weighings: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def require_rows(rows: DataFrame, description: str) -> DataFrame:
     return rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of the rows, which goes by the files that they come from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
     numbers = [name for name, kind in rows.dtypes if kind == "double"]

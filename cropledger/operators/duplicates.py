@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_present
-from cropledger.operators.joins import join_back
+from cropledger.operators.cleaning import estimated_bytes
+from cropledger.operators.joins import join_back, split_off_hot
 
 KEY_COUNT = "key_count"
 
+# Rows take many times their stored size in a hash table, so a task gets about so many bytes.
+TASK_BYTES = 2**21
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], nulls_equal: bool = True) -> DataFrame:
     """The keys that occur more than once, with their ``key_count``.
@@ -36,6 +40,19 @@ def is_repeated() -> Column:
     return F.col(KEY_COUNT) > 1
 
 
+def distinct_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``distinct`` for rows that are mostly unique, and are totalled by ``group`` afterwards.
+
+    Only hot groups collapse on the map side, where a task would otherwise hold all that it reads.
+    The others are dealt out whole, to tasks that adaptive execution does not merge.
+    """
+    spark = rows.sparkSession
+    wanted = max(estimated_bytes(rows) // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    n_tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot, others = split_off_hot(rows, group)
+    return hot.distinct().unionByName(others.repartition(n_tasks, *group).distinct())
+
+
 def keep_unrepeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs exactly once, nulls equal. No copy of a repeated key stays."""
     values = [F.first(name).alias(name) for name in _others(rows, keys)]

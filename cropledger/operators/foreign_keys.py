@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.rules import all_of, all_present
-from cropledger.operators.cleaning import stack
+from cropledger.operators.cleaning import estimated_bytes, stack
 from cropledger.operators.duplicates import KEY_COUNT, is_repeated, with_key_count
 from cropledger.operators.joins import HOT_ROWS, flag_known, join_back, lookup
 from cropledger.sources.scratch import materialize
@@ -49,8 +49,7 @@ def with_key_checks(
 def _fit_a_broadcast(masters: Iterable[DataFrame]) -> bool:
     """The keys are measured, unless even the files that they come from are tiny."""
     keys = stack(known.toDF("key") for known in masters)
-    stored_bytes = int(str(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if stored_bytes * _ENTRY_BYTES <= BROADCAST_BYTES:
+    if estimated_bytes(keys) * _ENTRY_BYTES <= BROADCAST_BYTES:
         return True
     (n_bytes,) = keys.agg(F.sum(F.octet_length("key") + _ENTRY_BYTES)).first()
     return (n_bytes or 0) <= BROADCAST_BYTES

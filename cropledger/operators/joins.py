@@ -12,6 +12,9 @@ from cropledger.operators.cleaning import stack
 HOT_ROWS = 10_000
 HOT_KEYS = 1_000
 
+# Rows are counted in so many ranges of hashes, to find the hot keys without counting each key.
+HASH_RANGES = 2**16
+
 # A bitmap of keys is broadcast as at most so many rows of 64 bits.
 BITMAP_WORDS = 2**19
 
@@ -101,6 +104,17 @@ def join_back_salted(
     return joined.select(*rows.columns, "_facts.*")
 
 
+def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hottest keys and of a few others, and the rest. No key is on both sides.
+
+    Tasks count ranges of hashes, so their memory does not grow with the number of keys.
+    """
+    ranged = rows.withColumn("_range", F.pmod(F.xxhash64(*keys), HASH_RANGES))
+    fullest = F.broadcast(_hottest(ranged.groupBy("_range").count(), ["_range"], "count"))
+    hot, others = (ranged.join(fullest, "_range", how).drop("_range") for how in ("semi", "anti"))
+    return hot, others
+
+
 def flag_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Check a foreign key: add a boolean ``flag`` telling whether ``column`` is in ``known``.
 

@@ -27,7 +27,8 @@ def join_periods(
     how: str = "inner",
 ) -> DataFrame:
     """Pair each day with its key's periods that include it. A ``left`` join keeps all days."""
-    days, periods = _bin_days(days, day), _bin_periods(periods, bounds)
+    # Spark would judge by the periods' files, not by their copies, and broadcast far too many.
+    days, periods = _bin_days(days, day), _bin_periods(periods, bounds).hint("merge")
     return lookup(days, periods, [*keys, "_bin"], how, where=_within(day, bounds)).drop("_bin")
 
 

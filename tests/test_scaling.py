@@ -19,13 +19,13 @@ from cropledger.loads.packing import lot_errors
 from cropledger.loads.people import STAFF_SPELLS
 from cropledger.loads.raw_weighings import check_raw_weighings
 from cropledger.loads.status import check_stages
-from cropledger.loads.weighings import daily_totals
+from cropledger.loads.weighings import daily_totals, usable_weighings
 from cropledger.marts.allocation import with_area_share, with_staff
 from cropledger.operators import foreign_keys, joins
 from cropledger.operators.duplicates import keep_greatest, keep_unrepeated, with_key_count
 from cropledger.operators.joins import flag_known, join_back_salted
 from cropledger.operators.merge import upsert, with_keys_of
-from cropledger.reports.harvest import best_harvesters
+from cropledger.reports.harvest import best_harvesters, by_farmer
 from cropledger.sources.scratch import cached, materialize
 from cropledger.sources.staging import SyncWindow
 from tests.comparison import assert_matches_sql
@@ -217,3 +217,21 @@ def test_a_bitmap_spares_rows_a_join_and_loses_no_match(spark, monkeypatch, word
 
 def test_intermediate_tables_are_compressed_tightly(skewed):
     assert all(file.endswith(".zstd.parquet") for file in materialize(skewed).inputFiles())
+
+
+def test_the_binned_spells_are_not_broadcast_however_small_their_files(odd, capsys):
+    report = by_farmer(odd.read("daily_inbound"), DerivedTables(odd).read(STAFF_SPELLS))
+    plan = executed_plan(report, capsys)
+    assert set(re.findall(r"(\w+Join)\S* .*_bin", plan)) == {"SortMergeJoin"}
+
+
+def test_ordinary_weighings_are_dealt_out_before_any_task_holds_them(odd, capsys):
+    plan = executed_plan(usable_weighings(odd.read("daily_inbound")), capsys)
+    _, dealt_out, map_side = plan.partition("REPARTITION_BY_NUM")
+    assert dealt_out and not re.search(r"HashAggregate.*bruto_kg", map_side)
+
+
+@pytest.mark.usefixtures("large_masters_and_hot_keys")
+def test_weighings_of_hot_and_ordinary_days_count_once(odd):
+    name = "harvest_by_farmer"
+    assert_matches_sql(QUERIES[name](odd.spark, odd.folder), definition(name), odd.folder)
