@@ -7,7 +7,7 @@ the same task; here copies collapse on the map side.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,8 +24,10 @@ from cropledger.loads.weighings import (
     total_per_day,
     type_weighings,
 )
+from cropledger.operators.cleaning import stack
 from cropledger.operators.duplicates import keep_smallest
-from cropledger.operators.merge import replace_keys, with_keys_of, without_keys_of
+from cropledger.operators.joins import possible_matches, split_off_hot
+from cropledger.operators.merge import replace_keys, without_keys_of
 from cropledger.operators.quarantine import passed, rejected
 from cropledger.sources.scratch import cached
 from cropledger.sources.warehouse import LOAD_ID, MonthlyTable, TableSpec
@@ -75,24 +77,37 @@ def deduplicate_weighings(feed: Feed) -> StreamingQuery:
 def keep_harvest_current(feed: Feed) -> StreamingQuery:
     """Keep the checked daily totals current, correcting stored days when late weighings come in.
 
-    Each delivery adds its unseen weighings to a table, from which its days are totalled anew.
+    A delivery's days are totalled anew from it and a table of earlier weighings, which then gains
+    the unseen ones. One shuffle serves both.
     """
     key = [*WEIGHING_KEY, VARIANT]
     counted = feed.warehouse.table(COUNTED_WEIGHINGS)
 
     def store(weighings: DataFrame, load_id: str) -> None:
-        with cached(weighings.distinct()) as delivered:
-            _append_unseen(counted, delivered, key, load_id)
-            days = with_keys_of(counted.read_days_of(delivered), delivered, HARVEST_KEY)
+        earlier = counted.read_days_of(weighings).where(F.col(LOAD_ID) != load_id)
+        with cached(_whole_days(weighings, earlier.select(*key))) as days:
             totals = total_per_day(collapse_copies(days))
             checked = check_harvest(totals, feed.tables).withColumn(LOAD_ID, F.lit(load_id))
             with cached(checked):
                 feed.warehouse.table(LIVE_HARVEST).merge(checked, HARVEST_KEY, replace_keys)
+            # This comes last, since writing to a table empties the caches that were read from it.
+            counted.append(days.where("is_unseen"), load_id)
 
     stream = complete_weighings(feed.read("daily_inbound")).where(F.isnotnull("batch_id"))
     return feed.start(LIVE_HARVEST.name, stream.select(*key), store)
 
 
+def _whole_days(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct weighings under a delivery's harvest keys, and whether each ``is_unseen``."""
+    hot, others = split_off_hot(delivered, delivered.columns)
+    new = stack([hot.distinct(), others]).withColumn("_new", F.lit(True))
+    old = possible_matches(earlier, delivered, HARVEST_KEY).withColumn("_new", F.lit(False))
+    copies = stack([new, old]).repartition(*HARVEST_KEY).groupBy(*delivered.columns)
+    distinct = copies.agg(F.min("_new").alias("is_unseen"), F.max("_new").alias("_wanted"))
+    is_wanted = F.max("_wanted").over(Window.partitionBy(*HARVEST_KEY))
+    return distinct.withColumn("_wanted", is_wanted).where("_wanted").drop("_wanted")
+
+
 def _append_unseen(table: MonthlyTable, rows: DataFrame, key: Sequence[str], load_id: str) -> None:
     """Append the rows whose key no other load has stored, nulls equal."""
     if not table.exists():

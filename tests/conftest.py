@@ -62,6 +62,25 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """A function that runs an action and tells how many rows it has written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    def measure(action) -> int:
+        first = next_stage()
+        action()
+        stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""

@@ -148,3 +148,13 @@ def test_state_is_kept_on_disk_in_a_session_without_any_settings(spark, odd_dir,
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsTotal > 0 and "rocksdbPutCount" in state.customMetrics
     assert not any(plain.conf.get(name, None) for name in STATE_ON_DISK)
+
+
+def test_a_weighing_is_shuffled_once_for_its_total_and_once_to_be_stored(feed, shuffled_rows):
+    load = {"harvest_date": "2024-03-01", "gh_name": "G", "sku_name": "S"}
+    loads = [{**load, "batch_number": f"B{n % 500}", "bruto_kg": n / 4} for n in range(30_000)]
+    deliver(feed, "daily_inbound", loads)
+    shuffled = shuffled_rows(lambda: weighings.keep_harvest_current(feed).awaitTermination())
+    # The search for hot keys adds less than one small row for each.
+    assert shuffled < 3.2 * len(loads)
+    assert feed.warehouse.read(weighings.LIVE_HARVEST).count() == 500
