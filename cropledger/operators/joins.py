@@ -74,7 +74,7 @@ def join_back(
     Adaptive execution alone would overlook a large group of copies, as it compresses so well.
     If the summary ``is_sparse``, most of the rows whose key it lacks are not shuffled either.
     """
-    marked = lookup(rows, F.broadcast(_hottest(summary, keys, size)), keys, nulls_match=True)
+    marked = lookup(rows, F.broadcast(hottest_keys(summary, keys, size)), keys, nulls_match=True)
     is_open = F.isnull(size)
     if is_sparse:
         marked = flag_possible(marked, summary, keys, "_possible")
@@ -92,7 +92,7 @@ def join_back_salted(
     widely as they were before.
     """
     facts = F.struct(*[name for name in summary.columns if name not in keys])
-    hottest = _hottest(summary, keys, size).select(*keys, facts.alias("_hot"))
+    hottest = hottest_keys(summary, keys, size).select(*keys, facts.alias("_hot"))
     marked = lookup(rows, F.broadcast(hottest), keys, nulls_match=True)
 
     # The salt of all other rows is 0 or 1. Spark would take a constant out of the join key.
@@ -110,7 +110,7 @@ def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     Tasks count ranges of hashes, so their memory does not grow with the number of keys.
     """
     ranged = rows.withColumn("_range", F.pmod(F.xxhash64(*keys), HASH_RANGES))
-    fullest = F.broadcast(_hottest(ranged.groupBy("_range").count(), ["_range"], "count"))
+    fullest = F.broadcast(hottest_keys(ranged.groupBy("_range").count(), ["_range"], "count"))
     hot, others = (ranged.join(fullest, "_range", how).drop("_range") for how in ("semi", "anti"))
     return hot, others
 
@@ -135,5 +135,6 @@ def totals_side_by_side(
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sides])
 
 
-def _hottest(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def hottest_keys(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The summary's rows for the hot keys that are broadcast, going by its column ``size``."""
     return summary.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cropledger.functions.dates import is_one_of
 from cropledger.operators.cleaning import EmptyInputError
 from cropledger.operators.merge import with_keys_of
+from cropledger.session import parquet_codec
 from cropledger.sources.commits import Commit, CommitLog
 from cropledger.sources.files import Files
 
@@ -117,6 +118,8 @@ class Table:
     def _write(self, rows: DataFrame) -> frozenset[str]:
         version = uuid.uuid4().hex
         writer = self._arranged(rows).withColumn("version", F.lit(version)).write
+        if self.file_format == "parquet":
+            writer = writer.option("compression", parquet_codec(self.spark))
         writer.save(self.path, self.file_format, "append", [self._partition, "version"])
         written = self._files.matching(f"{self.path}/{self._partition}=*/version={version}/part-*")
         return frozenset(map(_relative, written))

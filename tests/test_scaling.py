@@ -235,3 +235,28 @@ def test_ordinary_weighings_are_dealt_out_before_any_task_holds_them(odd, capsys
 def test_weighings_of_hot_and_ordinary_days_count_once(odd):
     name = "harvest_by_farmer"
     assert_matches_sql(QUERIES[name](odd.spark, odd.folder), definition(name), odd.folder)
+
+
+def test_large_masters_add_no_shuffle_of_the_own_keys(spark, configure, monkeypatch, shuffled_rows):
+    monkeypatch.setattr(foreign_keys, "BROADCAST_BYTES", 0)
+    configure(AS_IF_LARGE)
+    log = spark.range(40_000, numPartitions=2).selectExpr("id AS own", "id % 100 AS a")
+
+    def check() -> None:
+        rows = foreign_keys.with_key_checks(log, {"a": spark.range(99)}, ["own"]).collect()
+        verdicts = Counter((row.a_known, row.key_count) for row in rows)
+        assert verdicts == {(True, 1): 39_600, (False, 1): 400}
+
+    assert shuffled_rows(check) < 2 * 40_000
+
+
+@pytest.mark.parametrize(("hot_key", "count"), [("0", 20_000), ("NULL", 1)])
+def test_copies_of_an_own_key_are_not_gathered(spark, configure, monkeypatch, hot_key, count):
+    monkeypatch.setattr(foreign_keys, "BROADCAST_BYTES", 0)
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    own = f"if(id % 3 = 0, {hot_key}, id) AS own"
+    log = spark.range(60_000, numPartitions=20).selectExpr(own, "id % 5 AS a")
+    checked = foreign_keys.with_key_checks(log, {"a": spark.range(5)}, ["own"], nulls_equal=False)
+    rows = checked.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.key_count == (1 if row.own else count) for row in rows) and len(rows) == 60_000
+    assert max(Counter(row.task for row in rows).values()) <= 6_000
