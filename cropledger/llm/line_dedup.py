@@ -4,9 +4,10 @@ Near repeats are found as in Li et al., "Pass-Join: A Partition-based Method for
 (2011). If ``k`` edits turn a line into another, one of its ``k + 1`` segments is untouched and lies
 almost where it was. So segments are indexed, and each line probes that index with its substrings.
 
-Lines that meet under a key are first compared with the earliest of them, which settles a group of
-near copies in linear work. Only lines that are still open then meet all the others. A long line has
-many keys, so only its character counts go with them, and texts are fetched once for each pair.
+Lines that meet under a key are first compared with the earliest of them, their *leader*, which
+settles most near copies in linear work. All the lines of one leader then form a *group*, however
+many keys they share, and those that are still open meet the others of their groups in tiles. Such
+pairs never become rows, and texts are fetched only for lines whose character counts allow a match.
 """
 
 from collections.abc import Iterator
@@ -32,12 +33,16 @@ from cropledger.sources.scratch import materialize, passing_tables
 # up to so many characters, or this share of all if that is more.
 PART_CHARS, PART_SHARE = 2**25, 1 / 7
 
-# The buckets that lines share are likewise compared in up to so many turns.
+# The buckets that lines share likewise get their leaders in up to so many turns.
 MOST_TURNS = 4
 
+# Most pairs are ruled out far more cheaply than a line is shuffled, so blocks are made larger.
+BLOCK_SCALE = 8
+
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
 _N_COUNTS = 32
+_REPEAT_SCHEMA = "member bigint, doc_id bigint, text_hash bigint, number int"
 
 
 def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -62,18 +67,18 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
         n_chars = firsts.agg(F.sum("length")).first()[0] or 1
         parts = shared_keys(firsts, tolerance, max(PART_CHARS, int(n_chars * PART_SHARE)), store)
         turns = [stack(parts[turn::MOST_TURNS]) for turn in range(min(len(parts), MOST_TURNS))]
-        members = [store(_bucket_members(shared, firsts)) for shared in turns]
-
-        def repeats_in(tables: list[DataFrame], is_open: Column, is_undecided: Column) -> DataFrame:
-            pairs = [store(_candidates(each, is_open, is_undecided, tolerance)) for each in tables]
-            return store(_near_repeats(stack(pairs).distinct(), firsts, tolerance))
-
-        like_earliest = repeats_in(members, F.col("is_earliest"), ~F.col("is_earliest"))
-        verdicts = like_earliest.select("member", F.lit(True).alias("is_settled"))
-        others = [lookup(each.where("NOT is_earliest"), verdicts, ["member"]) for each in members]
-        like_others = repeats_in(others, F.isnull("is_settled"), F.isnull("is_settled"))
-
-        near_repeats = like_earliest.union(like_others).drop("member")
+        links = stack([store(_leaders(shared, firsts)) for shared in turns]).distinct()
+        followers = store(lookup(links, firsts.drop("line"), ["member"], "inner"))
+
+        candidates = store(_close_to_leader(followers, firsts, tolerance))
+        like_leader = store(_near_repeats(candidates, firsts, tolerance))
+        verdicts = like_leader.select("member", F.lit(False).alias("is_open"))
+        others = lookup(followers, verdicts, ["member"]).fillna({"is_open": True})
+        suspects = store(_suspects(others, tolerance))
+        with_texts = store(_fetch(suspects, firsts, "member"))
+        like_others = store(_repeats_in_groups(with_texts, tolerance))
+
+        near_repeats = like_leader.union(like_others).drop("member")
         decisions = materialize(_per_document(firsts, near_repeats))
     return _rewritten(lookup(keyed, decisions, _DOCUMENT, nulls_match=True))
 
@@ -111,42 +116,54 @@ def _character_counts(line: Column) -> Column:
     return count_characters(line)
 
 
-def _bucket_members(entries: DataFrame, firsts: DataFrame) -> DataFrame:
+def _counts(column: pa.Array) -> np.ndarray:
+    return ragged.flat_bytes(column)[0].view(np.int8).reshape(-1, _N_COUNTS)
+
+
+def _may_match(
+    both: np.ndarray, lengths: np.ndarray, counts: np.ndarray, tolerance: Tolerance
+) -> np.ndarray:
+    """Those pairs of row numbers that lengths and character counts do not rule out."""
+    ones, others = lengths[both]
+    limits, excess = tolerance.edits(np.minimum(ones, others)), np.abs(ones - others)
+    ask = excess <= limits
+    both = both[:, ask]
+    # An edit changes two counts by one, or one count and the length.
+    changes = np.abs(np.subtract(*counts.take(both, axis=0))).view(np.uint8).sum(1, np.int64)
+    return both[:, changes + excess[ask] <= 2 * limits[ask]]
+
+
+def _fetch(rows: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """Add the columns of ``lines``, of which hardly any are shuffled that no row asks for."""
+    return lookup(rows, possible_matches(lines, rows, [key]), [key], "inner")
+
+
+def _leaders(entries: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each ``member`` once with each ``leader``, an earlier line that heads one of its buckets."""
     distinct = entries.groupBy("bucket", "member").agg(F.bool_or("is_segment").alias("is_segment"))
-    members = lookup(distinct, firsts.drop("line"), ["member"], "inner")
-    place = F.struct(*document_order(), "number")
-    earliest = members.groupBy("bucket").agg(F.min(place).alias("earliest"))
-    joined = lookup(members, earliest, ["bucket"], "inner")
-    return joined.withColumn("is_earliest", place == F.col("earliest")).drop("earliest")
-
-
-def _candidates(
-    members: DataFrame, is_open: Column, is_undecided: Column, tolerance: Tolerance
-) -> DataFrame:
-    """Pairs of an undecided ``member`` and an ``earlier`` one that may match, one of them open."""
-
-    def likely_pairs(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-        ids, lengths, is_segment, undecided = (
-            rows[name].to_numpy(zero_copy_only=False)
-            for name in ("member", "length", "is_segment", "is_undecided")
-        )
-        counts = ragged.flat_bytes(rows["counts"])[0].view(np.int8).reshape(-1, _N_COUNTS)
-        ranks = np.argsort(pc.sort_indices(rows, [(name, "ascending") for name in _PLACE]))
-        found = [np.empty((2, 0), np.int64)]
-        for first, second in pairs:
-            both = np.where(ranks[first] > ranks[second], [first, second], [second, first])
-            limits = tolerance.edits(np.minimum(lengths[first], lengths[second]))
-            excess = np.abs(lengths[first] - lengths[second])
-            ask = (is_segment[first] | is_segment[second]) & (excess <= limits) & undecided[both[0]]
-            both = both[:, ask]
-            # An edit changes two counts by one, or one count and the length.
-            changes = np.abs(counts[both[0]] - counts[both[1]]).view(np.uint8).sum(1, np.int64)
-            found.append(ids[both[:, changes + excess[ask] <= 2 * limits[ask]]])
-        return pa.record_batch(list(np.hstack(found)), names=["member", "earlier"])
-
-    marked = members.withColumn("is_undecided", is_undecided)
-    tiled = deal_into_tiles(marked, is_open, F.octet_length("counts"))
-    return map_tiles(tiled, likely_pairs, "member bigint, earlier bigint").distinct()
+    places = possible_matches(firsts.select("member", *_PLACE), entries, ["member"])
+    earliest = F.min(F.struct(*document_order(), "number", "member"))
+    buckets = lookup(distinct, places, ["member"], "inner").groupBy("bucket")
+    leaders = buckets.agg(earliest.member.alias("leader"), F.bool_or("is_segment").alias("links"))
+    led = lookup(entries, leaders.where("links"), ["bucket"], "inner")
+    return led.where("member != leader").select("leader", "member").distinct()
+
+
+def _close_to_leader(followers: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``member`` with those of its leaders, as ``earlier``, that it may match."""
+
+    def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            lengths = np.concatenate([rows["length"], rows["leader_length"]])
+            counts = np.concatenate([_counts(rows["counts"]), _counts(rows["leader_counts"])])
+            both = np.arange(2 * len(rows)).reshape(2, -1)
+            likely, _ = _may_match(both, lengths, counts, tolerance)
+            yield rows.select(["member", "leader"]).take(likely)
+
+    members = followers.select("leader", "member", "length", "counts")
+    leaders = firsts.select("member", "length", "counts")
+    pairs = _fetch(members, leaders.toDF("leader", "leader_length", "leader_counts"), "leader")
+    return pairs.mapInArrow(likely_pairs, "member bigint, leader bigint").toDF("member", "earlier")
 
 
 def _near_repeats(candidates: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -166,8 +183,56 @@ def _near_repeats(candidates: DataFrame, firsts: DataFrame, tolerance: Tolerance
     pairs = candidates
     for key, lines in {"earlier": earlier, "member": later}.items():
         pairs = lookup(pairs, possible_matches(lines, candidates, [key]), [key], "inner")
-    schema = "member bigint, doc_id bigint, text_hash bigint, number int"
-    return pairs.mapInArrow(later_lines, schema).distinct()
+    return pairs.mapInArrow(later_lines, _REPEAT_SCHEMA).distinct()
+
+
+def _open_pairs(rows: pa.RecordBatch, pairs: Pairs, tolerance: Tolerance) -> Iterator[np.ndarray]:
+    """The pairs of some tiles in which an open line, named first, may match an earlier one."""
+    lengths, counts = rows["length"].to_numpy(), _counts(rows["counts"])
+    is_open = rows["is_open"].to_numpy(zero_copy_only=False)
+    ranks = np.argsort(pc.sort_indices(rows, [(name, "ascending") for name in _PLACE]))
+    for first, second in pairs:
+        both = np.where(ranks[first] > ranks[second], [first, second], [second, first])
+        yield _may_match(both[:, is_open[both[0]]], lengths, counts, tolerance)
+
+
+def _tiled(members: DataFrame, payload: str) -> DataFrame:
+    grouped = members.withColumn("bucket", F.col("leader"))
+    return deal_into_tiles(grouped, F.col("is_open"), F.octet_length(payload), BLOCK_SCALE)
+
+
+def _suspects(followers: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``member`` whose text is needed, with the sorted ``leaders`` of the groups that ask."""
+
+    def paired_lines(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+        is_paired = np.zeros(len(rows), bool)
+        for both in _open_pairs(rows, pairs, tolerance):
+            is_paired[both] = True
+        return rows.select(["leader", "member", "is_open"]).filter(is_paired)
+
+    schema = "leader bigint, member bigint, is_open boolean"
+    paired = map_tiles(_tiled(followers, "counts"), paired_lines, schema)
+    leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
+    return paired.groupBy("member", "is_open").agg(leaders)
+
+
+def _repeats_in_groups(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``member`` and place of each open line that is near an earlier one of its groups."""
+
+    def later_lines(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+        verifier, is_repeat = EditVerifier(rows["line"]), np.zeros(len(rows), bool)
+        for both in _open_pairs(rows, pairs, tolerance):
+            both = both[:, ~is_repeat[both[0]]]
+            # Two lines that share several groups are compared only in the first of them.
+            both = both[:, ~ragged.lists_overlap(rows["prior_leaders"], *both)]
+            limits = tolerance.edits(verifier.lengths[both].min(axis=0))
+            is_repeat[both[0, verifier.are_within(*both, limits)]] = True
+        return rows.select(["member", *_PLACE]).filter(is_repeat)
+
+    members = suspects.select("*", F.posexplode("leaders").alias("n_prior", "leader"))
+    members = members.withColumn("prior_leaders", F.slice("leaders", 1, F.col("n_prior")))
+    tiled = _tiled(members.drop("leaders", "n_prior"), "line")
+    return map_tiles(tiled, later_lines, _REPEAT_SCHEMA).distinct()
 
 
 def _per_document(firsts: DataFrame, near_repeats: DataFrame) -> DataFrame:

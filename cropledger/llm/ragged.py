@@ -92,6 +92,22 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return ordered[is_new]
 
 
+def lists_overlap(lists: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each pair of row numbers: whether their lists have a value in common."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    edges = edges_of(sizes)
+    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    held = np.sort(row_numbers(edges) * len(values) + codes)
+    overlap = np.zeros(len(first), bool)
+    pairs, step = np.flatnonzero((sizes[first] > 0) & (sizes[second] > 0)), 0
+    while len(pairs):
+        wanted = second[pairs] * len(values) + codes[edges[first[pairs]] + step]
+        overlap[pairs] = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+        step += 1
+        pairs = pairs[~overlap[pairs] & (step < sizes[first[pairs]])]
+    return overlap
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers scrambled one to one, so that every bit depends on all others."""
     hashes = (hashes ^ (hashes >> 30)) * _MIX_A

@@ -24,16 +24,19 @@ PAIRS_AT_ONCE = 2**16
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def deal_into_tiles(members: DataFrame, is_open: Column, weight: Column) -> DataFrame:
+def deal_into_tiles(
+    members: DataFrame, is_open: Column, weight: Column, scale: int = 1
+) -> DataFrame:
     """Repeat each member for every ``tile`` that it is in, with its ``side`` there.
 
     ``members`` has a ``bucket`` and a hash called ``member``; ``weight`` is a member's bytes. The
     side is 0 where a block meets itself, and else -1 or 1. Blocks grow with the square root of the
-    open members, which balances the repeats of a member against the work in a tile.
+    open members, which balances the repeats of a member against the work in a tile. Where pairs
+    are cheap, ``scale`` gives a block so many times the members, though never more bytes.
     """
     marked = members.withColumns({"_open": is_open, "_weight": weight})
     opened = F.col("_open")
-    block_members = F.greatest(F.lit(SMALLEST_BLOCK), 4 * F.sqrt(F.count_if(opened)))
+    block_members = scale * F.greatest(F.lit(SMALLEST_BLOCK), 4 * F.sqrt(F.count_if(opened)))
 
     def blocks(kind: Column) -> Column:
         by_bytes = F.sum(F.when(kind, F.col("_weight"))) / BLOCK_BYTES

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from cropledger.llm import line_dedup, tiles
+from cropledger.llm import line_dedup, ragged, tiles
 from cropledger.llm.edit_distance import EditVerifier
 from cropledger.llm.line_dedup import Tolerance, drop_repeated_lines
 from cropledger.llm.line_keys import LineKeys
@@ -163,6 +163,33 @@ def test_of_two_texts_under_one_id_only_one_keeps_their_common_line(spark):
     assert sorted("\n".join(by_id(cleaned, "text")).split()) == ["both", "one", "two"]
 
 
+def test_lines_that_just_miss_each_other_do_not_become_a_row_per_pair(spark, shuffled_rows):
+    # Made up for the test: one opening, and then the same letters in ever different orders.
+    rng, letters = random.Random(11), "abcdefghijklmnopqrstuvwxyz0123"
+    opening = prose(rng, 30)[:30]
+
+    def rows_for(n_lines: int) -> int:
+        lines = [opening + "".join(rng.sample(letters, 30)) for _ in range(n_lines)]
+        # This line shares only the opening's keys with its original, which leads no bucket.
+        near = list(lines[n_lines // 2])
+        near[36::9] = "###"
+
+        def clean() -> None:
+            cleaned = drop_repeated_lines(documents(spark, [*lines, "".join(near)]))
+            assert by_id(cleaned, "text") == [*lines, ""]
+
+        return shuffled_rows(clean)
+
+    assert rows_for(1_000) < 6 * rows_for(250)
+
+
+def test_overlapping_lists_are_told_from_disjoint_and_empty_ones():
+    lists = [[], [7], [1, 2**40], [3, 5, 2**40], [1, 7], [4]]
+    first, second = np.divmod(np.arange(36), 6)
+    found = ragged.lists_overlap(pa.array([[9, 4], *lists])[1:], first, second)
+    assert found.tolist() == [bool({*one} & {*other}) for one in lists for other in lists]
+
+
 def packed(lines: list[str], first_member: int = 0) -> pa.RecordBatch:
     rows = pa.record_batch({"member": first_member + np.arange(len(lines)), "line": lines})
     return packed_cells(pa.concat_batches(list(LineKeys(Tolerance()).of_lines(rows))), 8)
