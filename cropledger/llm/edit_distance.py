@@ -4,17 +4,28 @@ This is the banded form of Myers' bit-vector algorithm, from Hyyrö, "A Bit-Vect
 Computing Levenshtein and Damerau Edit Distances" (2003).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from cropledger.llm.splitting import Characters
 
-# The band for so many edits fits into a 64-bit word. Pairs that need more are taken one by one.
-_BAND_EDITS = 31
+# Eight bytes hold so many bits from any position in the first of them.
+_WORD_BITS = 56
+_WORD = np.uint64(2**_WORD_BITS - 1)
+
+# Pairs whose bands take more words are taken one by one, and so are too few pairs of one width.
+_MOST_WORDS = 16
+_FEWEST_PAIRS_PER_WORD = 10
+_WORDS_AT_ONCE = 2**13
+
+# A letter's number is split into digits, so that a large alphabet needs few bitmaps.
+_DIGIT_BITS = 7
 
-_MARGIN = 2 * _BAND_EDITS + 2
 _STRIDE = 32
+_MARGIN = (_MOST_WORDS + 2) * _WORD_BITS + _STRIDE
 
 
 class EditVerifier:
@@ -24,6 +35,7 @@ class EditVerifier:
         characters = Characters(texts)
         self._points = np.pad(characters.points, _MARGIN)
         self._starts = characters.edges[:-1] + _MARGIN
+        self._bitmaps = list(_digit_bitmaps(self._points))
         self.lengths = np.diff(characters.edges)
 
     def are_within(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -40,13 +52,21 @@ class EditVerifier:
         tail = _common_length(self._points[::-1], short_tail, long_tail, length - head)
         n_columns = length + excess - head - tail
         short_at, long_at = short_at + head, long_at + head
-        within = self._banded(short_at, long_at, n_columns, excess, np.minimum(limits, _BAND_EDITS))
-        within |= n_columns <= limits
-
-        for pair in np.flatnonzero(~within & (limits > _BAND_EDITS) & (excess <= limits)):
-            shorter = self._points[short_at[pair] :][: n_columns[pair] - excess[pair]]
-            longer = self._points[long_at[pair] :][: n_columns[pair]]
-            within[pair] = _is_within(shorter.tolist(), longer.tolist(), int(limits[pair]))
+        within = n_columns <= limits
+
+        n_words = np.where(~within & (excess <= limits), limits // _WORD_BITS + 1, 0)
+        for width in np.unique(n_words[n_words > 0]).tolist():
+            pairs = np.flatnonzero(n_words == width)
+            if width <= _MOST_WORDS and len(pairs) >= width * _FEWEST_PAIRS_PER_WORD:
+                for some in np.array_split(pairs, len(pairs) * width // _WORDS_AT_ONCE + 1):
+                    within[some] = self._banded(
+                        short_at[some], long_at[some], n_columns[some], excess[some], limits[some]
+                    )
+                continue
+            for pair in pairs:
+                shorter = self._points[short_at[pair] :][: n_columns[pair] - excess[pair]]
+                longer = self._points[long_at[pair] :][: n_columns[pair]]
+                within[pair] = _is_within(shorter.tolist(), longer.tolist(), int(limits[pair]))
         return within
 
     def _banded(
@@ -62,28 +82,65 @@ class EditVerifier:
         ``rises`` and ``falls`` mark where a column's distances go up and down. The distance never
         falls along the diagonal that ends in the last cell, so a pair leaves once it is too high.
         """
-        reach = int(limits.max(initial=0))
-        windows = sliding_window_view(self._points, 2 * reach + 1)
-        bits = np.uint64(1) << np.arange(2 * reach + 1, dtype=np.uint64)
-        band, distances = bits.sum(), excess.copy()
-
-        pairs = np.flatnonzero((excess <= limits) & (n_columns > excess))
-        rises = np.full(len(pairs), bits[reach:].sum())
-        falls = np.full(len(pairs), bits[:reach].sum())
-        column = 0
-        while len(pairs):
-            letters = self._points[long_at[pairs] + column, None]
-            equal = (windows[short_at[pairs] + column - reach] == letters) @ bits
-            level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-            gains, losses = falls | ~(level | rises), level & rises
-            rises, falls = losses | ~(level >> 1 | gains), level >> 1 & gains
+        offsets = np.arange(0, limits.max() + 1, _WORD_BITS)[:, None]
+
+        def lowest(n_bits: np.ndarray) -> np.ndarray:
+            return ((1 << np.clip(n_bits - offsets, 0, _WORD_BITS)) - 1).astype(np.uint64)
 
-            distances[pairs] += level & bits[reach - excess[pairs]] == 0
-            column += 1
-            goes_on = (distances[pairs] <= limits[pairs]) & (column < n_columns[pairs])
-            pairs, rises, falls = pairs[goes_on], rises[goes_on], falls[goes_on]
+        # A path that strays further cannot return to the last cell within the limit.
+        reach = (limits + excess) // 2
+        rises, falls = lowest(reach) ^ _WORD, lowest(reach)
+        last_diagonal = lowest(reach - excess + 1) ^ lowest(reach - excess)
+        pairs, distances = np.arange(len(limits)), excess.copy()
+        columns = np.arange(_STRIDE)[:, None]
+        while len(pairs):
+            band_at = short_at[pairs] - reach[pairs] + columns
+            levels = self._equal_bits(long_at[pairs] + columns, band_at, offsets)
+            for level in levels:
+                total = (level & rises) + rises
+                for word in range(1, len(offsets)):
+                    total[word] += total[word - 1] >> _WORD_BITS
+                level |= (total ^ rises) | falls
+                level &= _WORD
+                below = level >> 1
+                if len(offsets) > 1:
+                    below[:-1] |= (level[1:] & 1) << _WORD_BITS - 1
+                gains, losses = falls | ~(level | rises), level & rises
+                rises, falls = losses | ~(below | gains), below & gains
+
+            is_free = (levels & last_diagonal[:, pairs]).any(axis=1)
+            distances[pairs] += (~is_free & (columns < n_columns[pairs])).sum(axis=0)
+            columns += _STRIDE
+            goes_on = (distances[pairs] <= limits[pairs]) & (columns[0] < n_columns[pairs])
+            pairs, rises, falls = (each.compress(goes_on, -1) for each in (pairs, rises, falls))
         return distances <= limits
 
+    def _equal_bits(
+        self, letter_at: np.ndarray, band_at: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """By column, word and pair: where in its band a letter occurs."""
+        equal = ~np.uint64(0)
+        for digits, n_bytes, words in self._bitmaps:
+            starts = digits[letter_at] * np.int64(n_bytes) + (band_at >> 3)
+            equal = equal & words[starts[:, None] + offsets // 8]
+        return equal >> (band_at & 7).view(np.uint64)[:, None]
+
+
+def _digit_bitmaps(points: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """For each digit of the letters' numbers: its values, and a bitmap of each value's positions.
+
+    The bitmaps lie end to end. They come as the bytes that one takes, and the word at every byte.
+    """
+    numbers = np.cumsum(np.bincount(points) > 0) - 1
+    n_bytes = len(points) // 8 + 1
+    for shift in range(0, int(numbers[-1]).bit_length() or 1, _DIGIT_BITS):
+        digits = ((numbers >> shift) % 2**_DIGIT_BITS).astype(np.uint8)[points]
+        bitmaps = np.zeros((int(digits.max()) + 1) * n_bytes, np.uint8)
+        for bit in range(8):
+            some = digits[bit::8]
+            bitmaps[some * np.int64(n_bytes) + np.arange(len(some))] |= 1 << bit
+        yield digits, n_bytes, np.ndarray(len(bitmaps) - 7, "<u8", bitmaps, strides=1)
+
 
 def _is_within(short: list[int], long: list[int], limit: int) -> bool:
     """The banded walk for one pair, on Python's integers, which hold a band of any width."""

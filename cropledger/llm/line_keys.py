@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 from cropledger.llm import ragged
 from cropledger.llm.splitting import Characters
 
+BUCKET_BYTES = 6
+
 # The shortest length of each band.
 _BANDS = np.unique((1.125 ** np.arange(190)).astype(np.int64))
 _ANCHOR_CHARS = 15
 
+# The arrays for so many characters stay in a processor's cache.
+_CHARS_AT_ONCE = 2**17
+
 # A context has so many characters on either side of the anchor, with so many bits each.
 _SIDE_CHARS, _CHAR_BITS = 4, 3
 
+_FACTOR = np.uint32(ragged.GOLDEN >> 32)
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -105,9 +112,11 @@ class LineKeys:
 
     def _windows(self, anchors: "_Anchors", lines: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
         begins, ends = anchors.edges[lines], anchors.edges[lines + 1]
-        starts = ragged.ranges(begins, ends - begins - anchors.width + 1)
+        cuts = np.column_stack([begins, ends - anchors.width + 1]).ravel()
+        spans = np.diff(cuts, prepend=0, append=len(anchors.of_window))
+        is_window = np.repeat(np.arange(len(spans)) % 2 == 1, spans)
         is_anchor = np.zeros(anchors.edges[-1], bool)
-        is_anchor[anchors.of_window[starts]] = True
+        is_anchor[anchors.of_window[is_window]] = True
         at = np.flatnonzero(is_anchor)
         owners = ragged.row_numbers(np.append(np.searchsorted(at, begins), len(at)))
         zones = (at - begins[owners]) // self._zone_size(bands)[owners]
@@ -123,7 +132,9 @@ class LineKeys:
         n_segments = shortest // step + 1
         widths = np.minimum(shortest // n_segments, n_segments * step // (n_segments + 1))
         for width in np.unique(widths).tolist():
-            yield lines[widths == width], bands[widths == width], width
+            alike = np.flatnonzero(widths == width)
+            for some in ragged.portions(lengths[lines[alike]], _CHARS_AT_ONCE):
+                yield lines[alike[some]], bands[alike[some]], width
 
     def _shortest(self, bands: np.ndarray | int) -> np.ndarray:
         step = self.tolerance.chars_per_edit
@@ -140,24 +151,26 @@ class _Anchors:
         characters = Characters(rows["line"])
         self.width, self._members = width, rows["member"].to_numpy()
         self.edges, self._size = characters.edges, min(width, _ANCHOR_CHARS)
-        points, n_choices = characters.points.astype(np.uint64), width - self._size + 1
-        self._hashes = _run_hashes(points, self._size)
+        points, n_choices = characters.points.view(np.uint32), width - self._size + 1
+        # Narrow hashes are quick to make for every position. An anchor has one for either half.
+        self._halves = _run_hashes(points, self._size - self._size // 2)
 
-        codes = characters.points.view(np.uint32) * np.uint32(ragged.GOLDEN >> 32)
-        codes = np.pad((codes >> 32 - _CHAR_BITS).astype(np.int16), _SIDE_CHARS)
+        codes = np.pad((points * _FACTOR >> 32 - _CHAR_BITS).astype(np.int16), _SIDE_CHARS)
         n_sides = len(codes) - _SIDE_CHARS + 1
         self._sides = sum(codes[n:][:n_sides] << _CHAR_BITS * n for n in range(_SIDE_CHARS))
 
-        # The short run with the smallest hash picks the anchor. Low bits carry its position.
+        # The short run with the smallest hash picks the anchor. Low bits carry its offset.
         run = min(4 + (self._size - 4) % n_choices, self._size)
-        ranks = (_run_hashes(points, run) * ragged.GOLDEN).view(np.int64) & -(2**32)
-        positions = np.arange(len(ranks))
-        ranks |= positions
         covered, n_runs = 1, width - run + 1
+        low_bits = np.uint32(2 ** n_runs.bit_length() - 1)
+        ranks = _run_hashes(points, run) * _FACTOR
+        ranks &= ~low_bits
         while step := min(covered, n_runs - covered):
-            ranks, covered = np.minimum(ranks[:-step], ranks[step:]), covered + step
-        starts = positions[: len(ranks)]
-        self.of_window = starts + (np.arange(n_runs) % n_choices)[(ranks & 2**32 - 1) - starts]
+            further = ranks[step:] + step
+            ranks, covered = np.minimum(ranks[:-step], further, out=further), covered + step
+        ranks &= low_bits
+        self.of_window = np.arange(len(ranks))
+        self.of_window += ragged.remainders(ranks, n_choices)
 
     def covers(self, offsets: np.ndarray) -> np.ndarray:
         """The covers of windows whose anchors start so many characters into them."""
@@ -172,10 +185,11 @@ class _Anchors:
         zones: np.ndarray,
         covers: np.ndarray,
     ) -> pa.RecordBatch:
-        places = ragged.mixed((zones * len(_BANDS) + bands).view(np.uint64))
+        places = (zones * len(_BANDS) + bands).view(np.uint64) * ragged.GOLDEN
         right = self._sides[_SIDE_CHARS + self._size :][at].astype(np.int32)
+        hashes = self._halves[at].astype(np.uint64) << 32 | self._halves[self._size // 2 :][at]
         columns = {
-            "bucket": (ragged.mixed(self._hashes[at] + places) >> 16).view(np.int64),
+            "bucket": (ragged.mixed(hashes + places) >> 64 - 8 * BUCKET_BYTES).view(np.int64),
             "member": self._members[lines],
             "before": (at - self.edges[lines]).astype(np.int32),
             "after": (self.edges[1:][lines] - at).astype(np.int32),
@@ -213,7 +227,7 @@ def _run_hashes(points: np.ndarray, size: int) -> np.ndarray:
     if size == 1:
         return points
     if size % 2:
-        return _run_hashes(points, size - 1)[:-1] * ragged.GOLDEN + points[size - 1 :]
+        return _run_hashes(points, size - 1)[:-1] * _FACTOR + points[size - 1 :]
     half = size // 2
     halves = _run_hashes(points, half)
-    return halves[:-half] * np.uint64(pow(int(ragged.GOLDEN), half, 2**64)) + halves[half:]
+    return halves[:-half] * np.uint32(pow(int(_FACTOR), half, 2**32)) + halves[half:]

@@ -115,6 +115,11 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by way of the division that numpy does several times faster."""
+    return values - values // divisor * divisor
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive hashes."""
     count = max(len(hashes) - size + 1, 0)

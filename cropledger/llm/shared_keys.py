@@ -10,11 +10,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.llm import ragged
-from cropledger.llm.line_keys import LineKeys, Tolerance, band_of, covered
+from cropledger.llm.line_keys import BUCKET_BYTES, LineKeys, Tolerance, band_of, covered
 
 # The characters whose keys make a cell, which one task joins in memory.
 CELL_CHARS = 2**19
@@ -89,49 +90,75 @@ def _of_part(lines: DataFrame, keys: LineKeys, n_chars: int) -> DataFrame:
 
 def packed_cells(found: pa.RecordBatch, n_cells: int) -> pa.RecordBatch:
     """A row of ``keys`` per ``cell``. Like bytes lie together, which the shuffle compresses."""
-    keys = np.zeros(len(found), _KEY)
-    for name in found.schema.names:
-        keys[name] = found[name]
-    cells = keys["bucket"] % n_cells
+    keys = {name: found[name].to_numpy() for name in found.schema.names}
+    cells = ragged.remainders(keys["bucket"], n_cells).astype(np.min_scalar_type(n_cells))
 
     buckets = np.sort(keys["bucket"])
     crowds = buckets[CROWD:][buckets[CROWD:] == buckets[:-CROWD]]
     if len(crowds := ragged.sorted_set(crowds)):
-        nearest = crowds.take(np.searchsorted(crowds, keys["bucket"]), mode="clip")
-        keys["is_crowded"] = nearest == keys["bucket"]
+        is_crowded = pc.is_in(found["bucket"], pa.array(crowds))
+        keys["is_crowded"] = is_crowded.to_numpy(zero_copy_only=False)
         # One key of each crowd stays, to tell the bucket's keys from other slices.
         crowded = np.flatnonzero(keys["is_crowded"])
-        leaving = np.delete(crowded, np.unique(nearest[crowded], return_index=True)[1])
+        leaving = np.delete(crowded, np.unique(keys["bucket"][crowded], return_index=True)[1])
         cells[leaving] = keys["member"][leaving] % n_cells
 
-    order = np.argsort(cells.astype(np.min_scalar_type(n_cells)), kind="stable")
-    rows, cells = keys.view(np.uint8).reshape(-1, _KEY.itemsize).take(order, axis=0), cells[order]
+    order = np.argsort(cells, kind="stable")
+    planes, cells = np.zeros((_KEY.itemsize, len(found)), np.uint8), cells[order]
+    for name, values in keys.items():
+        rows = values.astype(_KEY[name], copy=False).take(order)[:, None].view(np.uint8)
+        used = np.flatnonzero(np.bitwise_or.reduce(values, keepdims=True).view(np.uint8))
+        for byte in used:
+            _planes_of(planes, name)[byte] = rows[:, byte]
     starts = _run_starts(cells)
-    packs = [part.T.ravel().tobytes() for part in np.split(rows, starts)[1:]]
-    return pa.record_batch({"cell": cells[starts], "keys": pa.array(packs, pa.binary())})
+    packs = [part.ravel().tobytes() for part in np.split(planes, starts, axis=1)[1:]]
+    return pa.record_batch(
+        {"cell": cells[starts].astype(np.int64), "keys": pa.array(packs, pa.binary())}
+    )
 
 
 def joined_cell(cell: pa.Table, tolerance: Tolerance) -> pa.Table:
     """The distinct keys of a cell that are in a crowd, or may match a key of another line."""
     packs = [np.frombuffer(pack.as_buffer(), np.uint8) for pack in cell["keys"]]
-    keys = np.concatenate([pack.reshape(_KEY.itemsize, -1).T.ravel() for pack in packs]).view(_KEY)
-    order = np.argsort(keys["bucket"].copy())
-    buckets, members, crowded = (keys[name][order] for name in ("bucket", "member", "is_crowded"))
-    goes_on = buckets[1:] == buckets[:-1]
-    groups = ragged.edges_of(~goes_on)
-    is_mixed, is_crowd = np.zeros((2, groups[-1] + 1), bool)
-    is_mixed[groups[1:][goes_on & (members[1:] != members[:-1])]] = True
-    is_crowd[groups[crowded]] = True
-
-    segments, windows = _with_contexts(keys.take(order[(is_mixed & ~is_crowd)[groups]]))
+    keys = _without_lone_keys(np.hstack([pack.reshape(_KEY.itemsize, -1) for pack in packs]))
+    keys = keys.take(np.argsort(keys["bucket"]))
+    in_crowd = np.isin(keys["bucket"], keys["bucket"][keys["is_crowded"]])
+
+    segments, windows = _with_contexts(keys[~in_crowd])
     windows = _near_any(windows, segments, tolerance)
     segments = _near_any(segments, windows, tolerance)
-    kept = np.concatenate([keys.take(order[is_crowd[groups]]), segments, windows])
+    whole = _named_by_members(np.concatenate([segments, windows]))
+    kept = np.concatenate([keys[in_crowd], whole])
     shared = pa.table({"bucket": kept["bucket"], "member": kept["member"], "is": kept["cover"] > 0})
     distinct = shared.group_by(["bucket", "member"], use_threads=False).aggregate([("is", "any")])
     return distinct.rename_columns({"is_any": "is_segment"})
 
 
+def _planes_of(planes: np.ndarray, name: str) -> np.ndarray:
+    """Of keys laid out with a row for each of their bytes, the rows of one field."""
+    kind, offset = _KEY.fields[name]
+    return planes[offset : offset + kind.itemsize]
+
+
+def _without_lone_keys(planes: np.ndarray) -> np.ndarray:
+    """Unpack only the buckets that have a crowd or several lines, and a few others."""
+    # A key's number takes the place of its bucket's lowest bits, as sorting beats an argsort.
+    n_keys = planes.shape[1]
+    n_bits, tagged = n_keys.bit_length(), np.zeros(n_keys, "<i8")
+    for byte, plane in enumerate(_planes_of(planes, "bucket")[:BUCKET_BYTES], 8 - BUCKET_BYTES):
+        tagged.view(np.uint8)[byte::8] = plane
+    tagged = np.sort(tagged & -(2**n_bits) | np.arange(n_keys))
+    order, buckets = tagged & 2**n_bits - 1, tagged >> n_bits
+
+    alike = np.flatnonzero(buckets[1:] == buckets[:-1])
+    ones, others = (_planes_of(planes, "member").take(order[at], 1) for at in (alike, alike + 1))
+    is_shared = _planes_of(planes, "is_crowded")[0].view(bool)[order]
+    is_shared[alike[(ones != others).any(axis=0)]] = True
+    shared = ragged.sorted_set(buckets[is_shared])
+    first, end = (np.searchsorted(buckets, shared, side) for side in ("left", "right"))
+    return planes.take(order[ragged.ranges(first, end - first)], 1).T.ravel().view(_KEY)
+
+
 def _with_contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys as segments and windows, in finer buckets that also hash the covered context.
 
@@ -168,5 +195,16 @@ def _near_any(keys: np.ndarray, others: np.ndarray, tolerance: Tolerance) -> np.
     return keys[is_close & beyond("member").any(axis=0)]
 
 
+def _named_by_members(keys: np.ndarray) -> np.ndarray:
+    """The keys of whole buckets, renamed so that buckets of the same lines become one."""
+    keys = keys.take(np.lexsort([keys["member"], keys["bucket"]]))
+    starts, hashes = _run_starts(keys["bucket"]), np.zeros(len(keys), np.uint64)
+    distinct = np.append(starts, _run_starts(keys["member"]))
+    hashes[distinct] = ragged.mixed(keys["member"][distinct].view(np.uint64) + ragged.GOLDEN)
+    names = np.add.reduceat(hashes, starts).view(np.int64)
+    keys["bucket"] = np.repeat(names, np.diff(starts, append=len(keys)))
+    return keys
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=values[:1] - 1))

@@ -241,3 +241,9 @@ def test_parts_stay_small_and_lose_no_key_if_most_lines_have_one_length():
     assert max(n_chars for _, n_chars in parts) <= 100
     in_parts = [bucket for keys, _ in parts for bucket in buckets(keys)]
     assert sorted(in_parts) == sorted(buckets(LineKeys(Tolerance())))
+
+
+def test_the_many_keys_that_two_lines_share_leave_a_cell_as_one_bucket():
+    line = prose(random.Random(12), 200)
+    buckets = shared_buckets(packed([line, line + "#"]))
+    assert buckets[0] == buckets[1] and len(buckets[0]) == 1
