@@ -24,6 +24,9 @@ _WORDS_AT_ONCE = 2**13
 # A letter's number is split into digits, so that a large alphabet needs few bitmaps.
 _DIGIT_BITS = 7
 
+# Bitmaps are filled for so many positions at a time, which keeps them in a processor's cache.
+_POSITIONS_AT_ONCE = 2**14
+
 _STRIDE = 32
 _MARGIN = (_MOST_WORDS + 2) * _WORD_BITS + _STRIDE
 
@@ -66,7 +69,8 @@ class EditVerifier:
             for pair in pairs:
                 shorter = self._points[short_at[pair] :][: n_columns[pair] - excess[pair]]
                 longer = self._points[long_at[pair] :][: n_columns[pair]]
-                within[pair] = _is_within(shorter.tolist(), longer.tolist(), int(limits[pair]))
+                if _unmatched(longer, shorter) <= limits[pair]:
+                    within[pair] = _is_within(shorter.tolist(), longer.tolist(), int(limits[pair]))
         return within
 
     def _banded(
@@ -121,7 +125,7 @@ class EditVerifier:
         """By column, word and pair: where in its band a letter occurs."""
         equal = ~np.uint64(0)
         for digits, n_bytes, words in self._bitmaps:
-            starts = digits[letter_at] * np.int64(n_bytes) + (band_at >> 3)
+            starts = digits.take(letter_at) * np.int64(n_bytes) + (band_at >> 3)
             equal = equal & words[starts[:, None] + offsets // 8]
         return equal >> (band_at & 7).view(np.uint64)[:, None]
 
@@ -132,34 +136,44 @@ def _digit_bitmaps(points: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.nda
     The bitmaps lie end to end. They come as the bytes that one takes, and the word at every byte.
     """
     numbers = np.cumsum(np.bincount(points) > 0) - 1
-    n_bytes = len(points) // 8 + 1
+    n_bytes, positions = len(points) // 8 + 1, np.arange(_POSITIONS_AT_ONCE)
+    byte_at, bits = positions >> 3, (1 << (positions & 7)).astype(np.uint8)
     for shift in range(0, int(numbers[-1]).bit_length() or 1, _DIGIT_BITS):
-        digits = ((numbers >> shift) % 2**_DIGIT_BITS).astype(np.uint8)[points]
+        digits = ((numbers >> shift) % 2**_DIGIT_BITS).astype(np.uint8).take(points)
         bitmaps = np.zeros((int(digits.max()) + 1) * n_bytes, np.uint8)
-        for bit in range(8):
-            some = digits[bit::8]
-            bitmaps[some * np.int64(n_bytes) + np.arange(len(some))] |= 1 << bit
+        for start in range(0, len(points), _POSITIONS_AT_ONCE):
+            some = digits[start : start + _POSITIONS_AT_ONCE]
+            at = some * np.int64(n_bytes) + byte_at[: len(some)]
+            np.add.at(bitmaps[start // 8 :], at, bits[: len(some)])
         yield digits, n_bytes, np.ndarray(len(bitmaps) - 7, "<u8", bitmaps, strides=1)
 
 
+def _unmatched(long: np.ndarray, short: np.ndarray) -> int:
+    """At least so many letters of one text have no equal in the other, and each takes an edit."""
+    counts, others = (np.bincount(each.astype(np.uint8), minlength=256) for each in (long, short))
+    return int(np.maximum(counts - others, 0).sum())
+
+
 def _is_within(short: list[int], long: list[int], limit: int) -> bool:
     """The banded walk for one pair, on Python's integers, which hold a band of any width."""
-    top, falls, distance = 1 << 2 * limit, (1 << limit) - 1, len(long) - len(short)
-    band, last_diagonal = 2 * top - 1, 1 << (limit - distance)
-    rises, places = band ^ falls, {}
-    for row in range(len(long) + limit):
-        # A letter's places in the band are shifted only when the letter comes up again.
-        if row < len(short):
-            bits, seen_at = places.get(short[row], (0, row))
-            places[short[row]] = bits >> (row - seen_at) | top, row
-        if row >= limit:
-            bits, seen_at = places.get(long[row - limit], (0, row))
-            equal = bits >> (row - seen_at)
+    distance = len(long) - len(short)
+    reach = (limit + distance) // 2
+    band, falls, last_diagonal = (2 << limit) - 1, (1 << reach) - 1, 1 << (reach - distance)
+    rises, stride = band ^ falls, limit + _STRIDE
+    places, n_rows = dict.fromkeys({*short, *long}, 0), 0
+    for start in range(0, len(long), stride):
+        # Each letter's places in the rows that the band passes during a stride.
+        places = {letter: bits >> stride for letter, bits in places.items()}
+        end = start + stride + limit - reach
+        for bit, letter in enumerate(short[n_rows:end], n_rows + reach - start):
+            places[letter] |= 1 << bit
+        n_rows = end
+        for shift, letter in enumerate(long[start : start + stride]):
+            equal = places[letter] >> shift & band
             level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-            gains, losses = falls | ~(level | rises), level & rises
-            rises, falls = losses | ~(level >> 1 | gains), level >> 1 & gains
-            distance += not level & last_diagonal
-            if distance > limit:
+            gains, below = falls | (level | rises) ^ band, level >> 1
+            rises, falls = level & rises | (below | gains) ^ band, below & gains
+            if not level & last_diagonal and (distance := distance + 1) > limit:
                 return False
     return True
 

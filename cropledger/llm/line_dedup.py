@@ -4,10 +4,11 @@ Near repeats are found as in Li et al., "Pass-Join: A Partition-based Method for
 (2011). If ``k`` edits turn a line into another, one of its ``k + 1`` segments is untouched and lies
 almost where it was. So segments are indexed, and each line probes that index with its substrings.
 
-Lines that meet under a key are first compared with the earliest of them, their *leader*, which
-settles most near copies in linear work. All the lines of one leader then form a *group*, however
-many keys they share, and those that are still open meet the others of their groups in tiles. Such
-pairs never become rows, and texts are fetched only for lines whose character counts allow a match.
+Lines that meet under a key are first compared with one of them, their *leader*. Unless they are
+few, that is the earliest, which settles most near copies in linear work. All the lines of one
+leader then form a *group*, however many keys they share, and those that are still open meet the
+others of their groups in tiles. Such pairs never become rows, and texts are fetched only for lines
+whose character counts allow a match.
 """
 
 from collections.abc import Iterator
@@ -22,23 +23,27 @@ from cropledger.llm import ragged
 from cropledger.llm.columns import document_order, whole_text
 from cropledger.llm.edit_distance import EditVerifier
 from cropledger.llm.line_keys import Tolerance
-from cropledger.llm.shared_keys import shared_keys
-from cropledger.llm.splitting import Characters
-from cropledger.llm.tiles import Pairs, deal_into_tiles, map_tiles
+from cropledger.llm.shared_keys import chars_per_band, shared_keys, task_count
+from cropledger.llm.tiles import BLOCK_BYTES, Pairs, deal_into_tiles, map_tiles
 from cropledger.operators.cleaning import stack
 from cropledger.operators.joins import lookup, possible_matches
+from cropledger.session import settings_applied
 from cropledger.sources.scratch import materialize, passing_tables
 
 # Keys take several times the room of their texts, so they are joined a part at a time. A part has
 # up to so many characters, or this share of all if that is more.
-PART_CHARS, PART_SHARE = 2**25, 1 / 7
+PART_CHARS, PART_SHARE = 2**25, 2 / 7
 
-# The buckets that lines share likewise get their leaders in up to so many turns.
-MOST_TURNS = 4
+# The buckets that lines share likewise get their leaders in turns, if they outgrow a part. One of
+# their rows takes the room of so many characters' keys.
+SHARED_ROW_CHARS = 16
 
 # Most pairs are ruled out far more cheaply than a line is shuffled, so blocks are made larger.
 BLOCK_SCALE = 8
 
+# Distinct lines and ids gain nothing from a dictionary, and little from thorough compression.
+_QUICK_TABLES = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
 _N_COUNTS = 32
@@ -56,26 +61,35 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     null id ranks after all others; texts under one id are separate documents, ranked by their hash;
     and a repeated row gets the same result each time. No rows give no rows.
     """
-    keyed = docs.select(
+    keyed = docs.withColumn("text", whole_text("text")).select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(whole_text("text")).alias("text_hash"),
-        F.struct("*").withField("text", whole_text("text")).alias("row"),
+        F.xxhash64("text").alias("text_hash"),
+        F.struct("*").alias("row"),
     )
-    texts = keyed.select(*_DOCUMENT, "row.text")
-    with passing_tables(docs.sparkSession) as store:
+    texts, spark = keyed.select(*_DOCUMENT, "row.text"), docs.sparkSession
+    with settings_applied(spark, _QUICK_TABLES), passing_tables(spark) as store:
         firsts = store(_first_occurrences(texts))
-        n_chars = firsts.agg(F.sum("length")).first()[0] or 1
-        parts = shared_keys(firsts, tolerance, max(PART_CHARS, int(n_chars * PART_SHARE)), store)
-        turns = [stack(parts[turn::MOST_TURNS]) for turn in range(min(len(parts), MOST_TURNS))]
-        links = stack([store(_leaders(shared, firsts)) for shared in turns]).distinct()
-        followers = store(lookup(links, firsts.drop("line"), ["member"], "inner"))
-
-        candidates = store(_close_to_leader(followers, firsts, tolerance))
-        like_leader = store(_near_repeats(candidates, firsts, tolerance))
+        band_chars = chars_per_band(firsts)
+        n_chars = sum(band_chars.values())
+        part_chars = max(PART_CHARS, int(n_chars * PART_SHARE))
+        parts = [store(part) for part in shared_keys(firsts, band_chars, tolerance, part_chars)]
+        sharing = possible_matches(firsts, stack(parts), ["member"])
+        sharing = sharing.coalesce(task_count(firsts, n_chars))
+        lines = store(sharing.withColumn("counts", _character_counts(F.col("line"))))
+
+        n_turns = min(stack(parts).count() * SHARED_ROW_CHARS // part_chars + 1, len(parts))
+        turns = [stack(parts[turn::n_turns]).where("NOT is_led") for turn in range(n_turns)]
+        links = [store(_leaders(shared, lines)) for shared in turns]
+        led = stack(parts).where("is_led AND member != bucket")
+        links = stack([*links, led.select(F.col("bucket").alias("leader"), "member")]).distinct()
+        followers = store(lookup(links, lines.drop("line"), ["member"], "inner"))
+
+        candidates = store(_close_to_leader(followers, lines, tolerance))
+        like_leader = store(_near_repeats(candidates, lines, tolerance))
         verdicts = like_leader.select("member", F.lit(False).alias("is_open"))
         others = lookup(followers, verdicts, ["member"]).fillna({"is_open": True})
         suspects = store(_suspects(others, tolerance))
-        with_texts = store(_fetch(suspects, firsts, "member"))
+        with_texts = store(_fetch(suspects, lines, "member"))
         like_others = store(_repeats_in_groups(with_texts, tolerance))
 
         near_repeats = like_leader.union(like_others).drop("member")
@@ -84,21 +98,25 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"\S")
+    return F.ltrim(line, F.lit(" \t\n\v\f\r")) == ""
+
+
+def _rank() -> Column:
+    return F.struct(*document_order(), "number")
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:
-    """Each distinct ``line``: its first place, ``length`` and ``counts``, and a ``member`` id."""
+    """Each distinct ``line`` with its first place, its ``length`` and a ``member`` id."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    first = F.min(F.struct(*document_order(), "number")).alias("first")
-    distinct = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(first)
-    # In this order, a reader of some lengths skips the pages of all others.
-    return distinct.sortWithinPartitions(F.length("line")).select(
+    # Grouping sorts by this number, far quicker than by text, and so leaves the lines in order of
+    # length. A reader of some lengths then skips the pages of all others.
+    slot = F.shiftleft(F.length("line").cast("bigint"), 32) + F.pmod(F.xxhash64("line"), 2**32)
+    grouped = lines.where(~_is_blank(F.col("line"))).groupBy(slot.alias("slot"), "line")
+    return grouped.agg(F.min(_rank()).alias("first")).select(
         F.monotonically_increasing_id().alias("member"),
         *[f"first.{name}" for name in _PLACE],
         "line",
-        F.length("line").alias("length"),
-        _character_counts(F.col("line")).alias("counts"),
+        F.shiftright("slot", 32).cast("int").alias("length"),
     )
 
 
@@ -108,8 +126,8 @@ def _character_counts(line: Column) -> Column:
     @F.arrow_udf("binary")
     def count_characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in ragged.text_slices(batches):
-            characters = Characters(lines)
-            cells = ragged.row_numbers(characters.edges) * _N_COUNTS + characters.points % _N_COUNTS
+            cells = np.repeat(np.arange(len(lines)) * _N_COUNTS, pc.utf8_length(lines))
+            cells += ragged.remainders(ragged.last_bytes(lines), _N_COUNTS)
             counts = np.bincount(cells, minlength=len(lines) * _N_COUNTS).astype(np.uint8)
             yield ragged.binary_rows(counts, np.arange(len(lines) + 1) * _N_COUNTS)
 
@@ -138,10 +156,10 @@ def _fetch(rows: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     return lookup(rows, possible_matches(lines, rows, [key]), [key], "inner")
 
 
-def _leaders(entries: DataFrame, firsts: DataFrame) -> DataFrame:
+def _leaders(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """Each ``member`` once with each ``leader``, an earlier line that heads one of its buckets."""
     distinct = entries.groupBy("bucket", "member").agg(F.bool_or("is_segment").alias("is_segment"))
-    places = possible_matches(firsts.select("member", *_PLACE), entries, ["member"])
+    places = lines.select("member", *_PLACE)
     earliest = F.min(F.struct(*document_order(), "number", "member"))
     buckets = lookup(distinct, places, ["member"], "inner").groupBy("bucket")
     leaders = buckets.agg(earliest.member.alias("leader"), F.bool_or("is_segment").alias("links"))
@@ -149,8 +167,8 @@ def _leaders(entries: DataFrame, firsts: DataFrame) -> DataFrame:
     return led.where("member != leader").select("leader", "member").distinct()
 
 
-def _close_to_leader(followers: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each ``member`` with those of its leaders, as ``earlier``, that it may match."""
+def _close_to_leader(followers: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each line and a leader that it may match: the later as ``member``, and the ``earlier``."""
 
     def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -158,31 +176,46 @@ def _close_to_leader(followers: DataFrame, firsts: DataFrame, tolerance: Toleran
             counts = np.concatenate([_counts(rows["counts"]), _counts(rows["leader_counts"])])
             both = np.arange(2 * len(rows)).reshape(2, -1)
             likely, _ = _may_match(both, lengths, counts, tolerance)
-            yield rows.select(["member", "leader"]).take(likely)
-
-    members = followers.select("leader", "member", "length", "counts")
-    leaders = firsts.select("member", "length", "counts")
-    pairs = _fetch(members, leaders.toDF("leader", "leader_length", "leader_counts"), "leader")
-    return pairs.mapInArrow(likely_pairs, "member bigint, leader bigint").toDF("member", "earlier")
+            yield rows.select(["member", "earlier"]).take(likely)
+
+    leaders = lines.select("member", "length", "counts", _rank())
+    leaders = leaders.toDF("leader", "leader_length", "leader_counts", "leader_rank")
+    is_later = _rank() > F.col("leader_rank")
+    pairs = lookup(followers, leaders, ["leader"], "inner").select(
+        F.when(is_later, F.col("member")).otherwise(F.col("leader")).alias("member"),
+        F.when(is_later, F.col("leader")).otherwise(F.col("member")).alias("earlier"),
+        *["length", "counts", "leader_length", "leader_counts"],
+    )
+    return pairs.mapInArrow(likely_pairs, "member bigint, earlier bigint")
 
 
-def _near_repeats(candidates: DataFrame, firsts: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _near_repeats(candidates: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The ``member`` and place of each line that is near one of its earlier candidates."""
 
+    def verified(rows: pa.RecordBatch) -> pa.RecordBatch:
+        verifier = EditVerifier(pa.concat_arrays([rows["line"], rows["earlier_line"]]))
+        both = np.arange(2 * len(rows)).reshape(2, -1)
+        limits = tolerance.edits(verifier.lengths[both].min(axis=0))
+        return rows.select(["member", *_PLACE]).filter(verifier.are_within(*both, limits))
+
     def later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in ragged.text_portions(batch["line"]):
+            sizes = pc.binary_length(batch["line"]).to_numpy()
+            for portion in ragged.portions(sizes, BLOCK_BYTES):
+                # One match is enough, so a line's other candidates wait for the first verdict.
                 rows = batch[portion]
-                verifier = EditVerifier(pa.concat_arrays([rows["line"], rows["earlier_line"]]))
-                both = np.arange(2 * len(rows)).reshape(2, -1)
-                limits = tolerance.edits(verifier.lengths[both].min(axis=0))
-                yield rows.select(["member", *_PLACE]).filter(verifier.are_within(*both, limits))
+                is_first = np.diff(rows["member"].to_numpy(), prepend=-1) != 0
+                yield (found := verified(rows.filter(is_first)))
+                if len(rest := rows.filter(~is_first & ~np.isin(rows["member"], found["member"]))):
+                    yield verified(rest)
 
-    earlier = firsts.select(F.col("member").alias("earlier"), F.col("line").alias("earlier_line"))
-    later = firsts.select("member", *_PLACE, "line")
+    earlier = lines.select(F.col("member").alias("earlier"), F.col("line").alias("earlier_line"))
+    later = lines.select("member", *_PLACE, "line")
     pairs = candidates
-    for key, lines in {"earlier": earlier, "member": later}.items():
-        pairs = lookup(pairs, possible_matches(lines, candidates, [key]), [key], "inner")
+    for key, texts in {"earlier": earlier, "member": later}.items():
+        pairs = lookup(pairs, possible_matches(texts, candidates, [key]), [key], "inner")
+    # Pairs of about one length take the same steps, so they are verified together.
+    pairs = pairs.sortWithinPartitions(F.octet_length("line"), "member")
     return pairs.mapInArrow(later_lines, _REPEAT_SCHEMA).distinct()
 
 
@@ -240,9 +273,9 @@ def _per_document(firsts: DataFrame, near_repeats: DataFrame) -> DataFrame:
     both = firsts.select(*_DOCUMENT, F.col("number").alias("new")).unionByName(
         near_repeats.withColumnRenamed("number", "near"), allowMissingColumns=True
     )
-    return both.groupBy(*_DOCUMENT).agg(
-        F.collect_list("new").alias("new"), F.collect_set("near").alias("near")
-    )
+    # A document's lines lie all over the table, so there is nothing to combine before the shuffle.
+    documents = both.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
+    return documents.agg(F.collect_list("new").alias("new"), F.collect_set("near").alias("near"))
 
 
 def _rewritten(decided: DataFrame) -> DataFrame:

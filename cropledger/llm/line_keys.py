@@ -6,6 +6,9 @@ picked by the window's content alone, and that neighbouring windows mostly share
 Pibiri, "The mod-minimizer", 2024). A key hashes an anchor, the length *band* of the longer line,
 and the *zone* of that line in which the anchor lies. A few bits for each character next to the
 anchor, its *context*, tell apart most of the windows that merely share the anchor.
+
+Among the untouched segments there is always one, say number ``i`` counted from 0, with ``i`` edits
+before it and at most ``k - i`` after it. So no segment is looked for further away than that.
 """
 
 from collections.abc import Iterator
@@ -18,21 +21,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cropledger.llm import ragged
-from cropledger.llm.splitting import Characters
 
-BUCKET_BYTES = 6
+# The bits of a key's role: the cover of its segment, if any, and whether it stands for windows.
+COVER, WINDOW = 31, 32
 
 # The shortest length of each band.
 _BANDS = np.unique((1.125 ** np.arange(190)).astype(np.int64))
-_ANCHOR_CHARS = 15
+_ANCHOR_CHARS = 14
+
+# Offsets into a window have to leave room for a hash in 16 bits.
+_WIDEST_WINDOW = 63
 
 # The arrays for so many characters stay in a processor's cache.
 _CHARS_AT_ONCE = 2**17
 
 # A context has so many characters on either side of the anchor, with so many bits each.
-_SIDE_CHARS, _CHAR_BITS = 4, 3
+_SIDE_CHARS, _CHAR_BITS = 4, 2
 
-_FACTOR = np.uint32(ragged.GOLDEN >> 32)
+_BYTE_FACTOR, _FACTOR = np.uint8(157), np.uint16(ragged.GOLDEN >> 48)
 
 
 @dataclass(frozen=True)
@@ -59,8 +65,8 @@ class Tolerance:
 class LineKeys:
     """The keys of some bands, or of one ``share`` of their buckets.
 
-    A key has a ``bucket``, its line's ``member``, the characters ``before`` and ``after`` it, a
-    ``context``, and a ``cover`` that says which part of that a segment spans; it is 0 for a window.
+    A key has a ``bucket``, its line's ``member`` and ``length``, the characters ``before`` it, a
+    ``context`` and a ``role``. A segment's *cover* says which part of the context it spans.
     """
 
     tolerance: Tolerance
@@ -73,137 +79,166 @@ class LineKeys:
         """The least and the greatest length of a line that may have such keys."""
         return int(self._shortest(self.first_band)), int(_BANDS[self.last_band + 1]) - 1
 
+    def lower_bands(self, band: int) -> range:
+        """The bands whose lines may have segments in this one."""
+        return range(_band(self._shortest(band)), band)
+
     def of_segments(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The keys of each ``line`` as the shorter of two, for all bands and zones within reach."""
-        return (keys.filter(pc.field("cover") > 0) for keys in self.of_lines(rows))
+        return (keys.filter(keys["role"].to_numpy() & COVER > 0) for keys in self.of_lines(rows))
 
     def of_windows(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The keys of each ``line`` as the longer of two."""
-        return (keys.filter(pc.field("cover") == 0) for keys in self.of_lines(rows))
+        return (keys.filter(keys["role"].to_numpy() & WINDOW > 0) for keys in self.of_lines(rows))
 
     def of_lines(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The keys of both kinds, for which the anchors are picked only once."""
+        """The keys of both kinds. If a segment and a window have the same, it has both roles."""
+        return (keys for _, keys in self.by_band(rows))
+
+    def by_band(self, rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Each band in which the lines have keys, with those keys."""
         lengths = pc.utf8_length(rows["line"]).to_numpy().astype(np.int64)
-        for lines, bands, width in self._by_width(lengths):
-            distinct, numbers = np.unique(lines, return_inverse=True)
-            anchors, is_own = _Anchors(rows.take(distinct), width), bands == _band(lengths[lines])
-            segments = self._segments(anchors, numbers, bands)
-            windows = self._windows(anchors, numbers[is_own], bands[is_own])
-            keys = pa.concat_batches([segments, windows])
+        edits = self.tolerance.edits(lengths)
+        lines, bands = _spread(_band(lengths), _band(lengths + edits))
+        is_wanted = (edits[lines] > 0) & (self.first_band <= bands) & (bands <= self.last_band)
+        for band in np.unique(bands[is_wanted]).tolist():
+            alike, found = lines[is_wanted & (bands == band)], []
+            for portion in ragged.portions(lengths[alike], _CHARS_AT_ONCE):
+                some = alike[portion]
+                anchors = _Anchors(rows.take(some), lengths[some], self._width(band))
+                found += self._keys(anchors, band)
+            keys = pa.concat_batches(found)
             if self.n_shares > 1:
-                keys = keys.filter((keys["bucket"].to_numpy() >> 32) % self.n_shares == self.share)
-            yield keys
-
-    def _segments(
-        self, anchors: "_Anchors", lines: np.ndarray, bands: np.ndarray
-    ) -> pa.RecordBatch:
-        lengths = np.diff(anchors.edges)[lines]
-        limits = self.tolerance.edits(lengths)
-        owners, numbers = _spread(np.zeros_like(limits), limits)
-        lines, bands, limits = lines[owners], bands[owners], limits[owners]
-        starts = anchors.edges[lines] + numbers * lengths[owners] // (limits + 1)
-        at = anchors.of_window[starts]
-        before, size = at - anchors.edges[lines], self._zone_size(bands)
+                keys = keys.filter(keys["bucket"].to_numpy() % self.n_shares == self.share)
+            if len(keys):
+                yield band, keys
+
+    def _keys(self, anchors: "_Anchors", band: int) -> list[pa.RecordBatch]:
+        """The keys of the segments, and those of all other windows."""
+        zone_size = 4 * (int(self.tolerance.edits(_BANDS[band])) + 1)
+        n_zones = 2 * anchors.lengths.max() // zone_size + 1
+        places = ragged.mixed(np.arange(n_zones, dtype=np.uint64) * len(_BANDS) + band)
+        limits, is_own = self.tolerance.edits(anchors.lengths), anchors.lengths >= _BANDS[band]
+
+        lines, numbers = _spread(np.zeros_like(limits), limits)
+        limits = limits[lines]
+        starts = numbers * anchors.lengths[lines] // (limits + 1)
+        offsets = anchors.offsets[anchors.edges[lines] + starts]
+        before = starts + offsets
         # What deletions move to the left, insertions have to make up for.
-        leftmost = np.maximum(before - limits // 2, 0)
-        each, zones = _spread(leftmost // size, (before + limits) // size)
-        covers = anchors.covers(at - starts)[each]
-        return anchors.keys(lines[each], bands[each], at[each], zones, covers)
-
-    def _windows(self, anchors: "_Anchors", lines: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
-        begins, ends = anchors.edges[lines], anchors.edges[lines + 1]
-        cuts = np.column_stack([begins, ends - anchors.width + 1]).ravel()
-        spans = np.diff(cuts, prepend=0, append=len(anchors.of_window))
-        is_window = np.repeat(np.arange(len(spans)) % 2 == 1, spans)
-        is_anchor = np.zeros(anchors.edges[-1], bool)
-        is_anchor[anchors.of_window[is_window]] = True
+        leftmost = before - np.minimum(numbers, limits - numbers)
+        each, zones = _spread(leftmost // zone_size, (before + numbers) // zone_size)
+        lines, before = lines[each], before[each]
+        at = anchors.edges[lines] + before
+        is_window = is_own[lines] & (zones == before // zone_size)
+        roles = anchors.covers(offsets)[each] | is_window * np.uint8(WINDOW)
+        segments = anchors.keys(lines, at, before, places.take(zones), roles)
+
+        is_anchor = anchors.of_lines(is_own)
+        is_anchor[at[is_window]] = False
         at = np.flatnonzero(is_anchor)
-        owners = ragged.row_numbers(np.append(np.searchsorted(at, begins), len(at)))
-        zones = (at - begins[owners]) // self._zone_size(bands)[owners]
-        return anchors.keys(lines[owners], bands[owners], at, zones, np.zeros(len(at), np.int8))
-
-    def _by_width(self, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """A band's windows are as wide as the narrowest segment of any line that reaches it."""
-        edits, step = self.tolerance.edits(lengths), self.tolerance.chars_per_edit
-        lines, bands = _spread(_band(lengths), _band(lengths + edits))
-        is_wanted = (edits[lines] > 0) & (self.first_band <= bands) & (bands <= self.last_band)
-        lines, bands = lines[is_wanted], bands[is_wanted]
-        shortest = self._shortest(bands)
+        lines = ragged.row_numbers(np.searchsorted(at, anchors.edges))
+        before = (at - anchors.edges.take(lines)).astype(np.int32)
+        roles = np.full(len(at), WINDOW, np.uint8)
+        return [segments, anchors.keys(lines, at, before, places.take(before // zone_size), roles)]
+
+    def _width(self, band: int) -> int:
+        """A band's windows are no wider than the narrowest segment of any line that reaches it."""
+        shortest, step = self._shortest(band), self.tolerance.chars_per_edit
         n_segments = shortest // step + 1
-        widths = np.minimum(shortest // n_segments, n_segments * step // (n_segments + 1))
-        for width in np.unique(widths).tolist():
-            alike = np.flatnonzero(widths == width)
-            for some in ragged.portions(lengths[lines[alike]], _CHARS_AT_ONCE):
-                yield lines[alike[some]], bands[alike[some]], width
+        return min(shortest // n_segments, n_segments * step // (n_segments + 1), _WIDEST_WINDOW)
 
-    def _shortest(self, bands: np.ndarray | int) -> np.ndarray:
+    def _shortest(self, band: int) -> int:
         step = self.tolerance.chars_per_edit
-        return np.maximum(_BANDS[bands] * step // (step + 1), step)
-
-    def _zone_size(self, bands: np.ndarray) -> np.ndarray:
-        return 4 * (self.tolerance.edits(_BANDS[bands]) + 1)
+        return max(int(_BANDS[band]) * step // (step + 1), step)
 
 
 class _Anchors:
-    """Some lines end to end, and for each position the start of the anchor ``of_window`` there."""
-
-    def __init__(self, rows: pa.RecordBatch, width: int):
-        characters = Characters(rows["line"])
-        self.width, self._members = width, rows["member"].to_numpy()
-        self.edges, self._size = characters.edges, min(width, _ANCHOR_CHARS)
-        points, n_choices = characters.points.view(np.uint32), width - self._size + 1
-        # Narrow hashes are quick to make for every position. An anchor has one for either half.
-        self._halves = _run_hashes(points, self._size - self._size // 2)
-
-        codes = np.pad((points * _FACTOR >> 32 - _CHAR_BITS).astype(np.int16), _SIDE_CHARS)
-        n_sides = len(codes) - _SIDE_CHARS + 1
-        self._sides = sum(codes[n:][:n_sides] << _CHAR_BITS * n for n in range(_SIDE_CHARS))
+    """Some lines end to end, and the ``offsets`` of the anchors in the windows at all positions."""
+
+    def __init__(self, rows: pa.RecordBatch, lengths: np.ndarray, width: int):
+        self.lengths, self.edges = lengths, ragged.edges_of(lengths)
+        self._members = rows["member"].to_numpy()
+        self._width, self._size = width, min(width, _ANCHOR_CHARS)
+        self._n_choices, n_chars = width - self._size + 1, self.edges[-1]
+        padded = np.zeros(_SIDE_CHARS + n_chars + width + 8, np.uint8)
+        letters = padded[_SIDE_CHARS:]
+        letters[:n_chars] = ragged.last_bytes(rows["line"]) * _BYTE_FACTOR
+        self._words = np.ndarray(n_chars, "<u8", letters, strides=1).copy()
+
+        codes, n_sides = padded >> 8 - _CHAR_BITS, len(padded) - _SIDE_CHARS + 1
+        sides = sum(codes[n:][:n_sides] << _CHAR_BITS * n for n in range(_SIDE_CHARS))
+        right = sides[_SIDE_CHARS + self._size :][:n_chars].astype(np.uint16)
+        self._contexts = sides[:n_chars] | right << _CHAR_BITS * _SIDE_CHARS
 
         # The short run with the smallest hash picks the anchor. Low bits carry its offset.
-        run = min(4 + (self._size - 4) % n_choices, self._size)
+        run = min(4 + (self._size - 4) % self._n_choices, self._size)
         covered, n_runs = 1, width - run + 1
-        low_bits = np.uint32(2 ** n_runs.bit_length() - 1)
-        ranks = _run_hashes(points, run) * _FACTOR
+        low_bits = np.uint16(2 ** n_runs.bit_length() - 1)
+        ranks = _run_hashes(letters.astype(np.uint16), run) * _FACTOR
         ranks &= ~low_bits
         while step := min(covered, n_runs - covered):
             further = ranks[step:] + step
             ranks, covered = np.minimum(ranks[:-step], further, out=further), covered + step
-        ranks &= low_bits
-        self.of_window = np.arange(len(ranks))
-        self.of_window += ragged.remainders(ranks, n_choices)
+        smallest = (ranks[:n_chars] & low_bits).astype(np.uint8)
+        self.offsets = ragged.remainders(smallest, self._n_choices)
+
+    def of_lines(self, is_wanted: np.ndarray) -> np.ndarray:
+        """For each position: whether the anchor of a window of a wanted line starts there."""
+        n_windows = np.where(is_wanted, self.lengths - self._width + 1, 0)
+        spans = np.column_stack([n_windows, self.lengths - n_windows]).ravel()
+        offsets = self.offsets | np.repeat(np.tile(np.uint8([0, 255]), len(n_windows)), spans)
+        is_anchor = offsets == 0
+        for offset in range(1, self._n_choices):
+            is_anchor[offset:] |= offsets[:-offset] == offset
+        return is_anchor
 
     def covers(self, offsets: np.ndarray) -> np.ndarray:
         """The covers of windows whose anchors start so many characters into them."""
-        left, right = np.minimum([offsets, self.width - self._size - offsets], _SIDE_CHARS)
-        return (1 + left * (_SIDE_CHARS + 1) + right).astype(np.int8)
+        left, right = np.minimum([offsets, self._n_choices - 1 - offsets], _SIDE_CHARS)
+        return 1 + left * (_SIDE_CHARS + 1) + right
 
     def keys(
         self,
         lines: np.ndarray,
-        bands: np.ndarray,
         at: np.ndarray,
-        zones: np.ndarray,
-        covers: np.ndarray,
+        before: np.ndarray,
+        places: np.ndarray,
+        roles: np.ndarray,
     ) -> pa.RecordBatch:
-        places = (zones * len(_BANDS) + bands).view(np.uint64) * ragged.GOLDEN
-        right = self._sides[_SIDE_CHARS + self._size :][at].astype(np.int32)
-        hashes = self._halves[at].astype(np.uint64) << 32 | self._halves[self._size // 2 :][at]
+        # Two words span an anchor. What they hold beyond a short one is shifted out.
+        hashes = self._words.take(at) * ragged.GOLDEN
+        hashes += self._words[max(self._size - 8, 0) :].take(at)
+        if self._size < 8:
+            hashes <<= 8 * (8 - self._size)
+        hashes ^= hashes >> 32
+        hashes *= ragged.GOLDEN
+        hashes ^= places
         columns = {
-            "bucket": (ragged.mixed(hashes + places) >> 64 - 8 * BUCKET_BYTES).view(np.int64),
-            "member": self._members[lines],
-            "before": (at - self.edges[lines]).astype(np.int32),
-            "after": (self.edges[1:][lines] - at).astype(np.int32),
-            "context": self._sides[at] | right << _CHAR_BITS * _SIDE_CHARS,
-            "cover": covers,
+            "bucket": hashes.view(np.int64),
+            "member": self._members.take(lines),
+            "length": self.lengths.astype(np.int32).take(lines),
+            "before": before.astype(np.int32, copy=False),
+            "context": self._contexts.take(at),
+            "role": roles,
         }
         return pa.record_batch(columns)
 
 
+def within_reach(segments: np.ndarray, windows: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """For each pair of keys: whether the window is another line's and near enough to count."""
+    limits = tolerance.edits(segments["length"])
+    numbers = ((segments["before"] + np.int64(1)) * (limits + 1) - 1) // segments["length"]
+    excess, shift = (windows[name] - segments[name] for name in ("length", "before"))
+    is_close = (np.abs(shift) <= numbers) & (np.abs(excess - shift) <= limits - numbers)
+    return is_close & (excess >= 0) & (windows["member"] != segments["member"])
+
+
 def covered(contexts: np.ndarray, covers: np.ndarray) -> np.ndarray:
-    """A hash of the part of each context that its cover spans."""
-    left, right = np.divmod(covers.astype(np.int64) - 1, _SIDE_CHARS + 1)
-    bits = (contexts >> _CHAR_BITS * (_SIDE_CHARS - left)) % (1 << _CHAR_BITS * (left + right))
-    return ragged.mixed((bits << 8 | covers).view(np.uint64)).view(np.int64)
+    """Each cover and the part of its context that it spans, as one number of 24 bits."""
+    left, right = np.divmod(np.arange((_SIDE_CHARS + 1) ** 2), _SIDE_CHARS + 1)
+    masks = (1 << _CHAR_BITS * (left + right)) - 1 << _CHAR_BITS * (_SIDE_CHARS - left)
+    return (contexts & masks.take(covers - 1)) << 8 | covers
 
 
 def band_of(length: str) -> Column:
@@ -212,7 +247,7 @@ def band_of(length: str) -> Column:
     return F.array_size(F.filter(ends, lambda end: end <= F.col(length)))
 
 
-def _band(lengths: np.ndarray) -> np.ndarray:
+def _band(lengths: np.ndarray | int) -> np.ndarray:
     return np.searchsorted(_BANDS, lengths, "right") - 1
 
 
@@ -227,7 +262,9 @@ def _run_hashes(points: np.ndarray, size: int) -> np.ndarray:
     if size == 1:
         return points
     if size % 2:
-        return _run_hashes(points, size - 1)[:-1] * _FACTOR + points[size - 1 :]
-    half = size // 2
-    halves = _run_hashes(points, half)
-    return halves[:-half] * np.uint32(pow(int(_FACTOR), half, 2**32)) + halves[half:]
+        hashes, ends = _run_hashes(points, size - 1)[:-1] * _FACTOR, points[size - 1 :]
+    else:
+        half = size // 2
+        halves = _run_hashes(points, half)
+        hashes, ends = halves[:-half] * np.uint16(pow(int(_FACTOR), half, 2**16)), halves[half:]
+    return np.add(hashes, ends, out=hashes)

@@ -68,6 +68,14 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def last_bytes(texts: pa.Array) -> np.ndarray:
+    """The last byte of each character in UTF-8, which has the code point's lowest six bits."""
+    flat, _ = flat_bytes(texts)
+    is_last = np.ones(len(flat), bool)
+    is_last[:-1] = flat[1:] & 0xC0 != 0x80
+    return flat[is_last]
+
+
 def binary_rows(flat: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The bytes of each row as a binary value."""
     offsets = pa.array(edges * flat.itemsize, pa.int32()).buffers()[1]

@@ -1,57 +1,90 @@
 """Joining the keys of lines, to find the few under which two different lines may meet.
 
-A line has a key for every third character, and as rows those take many times the room of the text.
+A line has a key for every fourth character, and as rows those take many times the text's room.
 So a row of the shuffle packs all the keys that a slice of lines has in one *cell*, a range of
-hashes, and the lines are worked through in *parts*, of which only one is on disk at a time.
+one band's hashes, and the lines are worked through in *parts*, only one of them on disk at a time.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.llm import ragged
-from cropledger.llm.line_keys import BUCKET_BYTES, LineKeys, Tolerance, band_of, covered
+from cropledger.llm.line_keys import (
+    COVER,
+    WINDOW,
+    LineKeys,
+    Tolerance,
+    band_of,
+    covered,
+    within_reach,
+)
+from cropledger.llm.tiles import PAIRS_AT_ONCE
 
 # The characters whose keys make a cell, which one task joins in memory.
-CELL_CHARS = 2**19
+CELL_CHARS = 2**21
+
+# Starting a task in Python is costly, so each one is given the lines of so many characters.
+TASK_CHARS = 2**24
 
 # A bucket with more keys than this in a slice counts as shared, and is not gathered in its cell.
 CROWD = 32
 
+# Any line may lead a bucket of up to so many lines, as hardly a pair is left for the tiles.
+FEW_LINES = 4
+
+# The bit that a key's role has in a crowd.
+_CROWDED = 2 * WINDOW
+
 _KEY = np.dtype(
     [
         ("bucket", "i8"),
         ("member", "i8"),
+        ("length", "i4"),
         ("before", "i4"),
-        ("after", "i4"),
         ("context", "i4"),
-        ("cover", "i1"),
-        ("is_crowded", "?"),
+        ("role", "i4"),
+    ]
+)
+
+# These fields travel as their excess over a slice's least value, in as few bytes as that takes.
+_NARROWED = ["member", "length", "before"]
+_PACK_SCHEMA = ", ".join(
+    [
+        "band bigint, cell bigint",
+        *[f"least_{name} bigint" for name in _NARROWED],
+        *[f"{name} binary" for name in _KEY.names],
     ]
 )
-_SHARED_SCHEMA = "bucket bigint, member bigint, is_segment boolean"
+_SHARED_SCHEMA = "bucket bigint, member bigint, is_led boolean, is_segment boolean"
+
+
+def chars_per_band(lines: DataFrame) -> dict[int, int]:
+    """The total ``length`` of each band's lines."""
+    per_length = lines.groupBy("length").agg(F.sum("length").alias("n_chars"))
+    return dict(per_length.groupBy(band_of("length")).agg(F.sum("n_chars")).collect())
+
+
+def task_count(lines: DataFrame, n_chars: int) -> int:
+    """The tasks for lines of so many characters: enough to keep each small and all cores busy."""
+    return max(n_chars // TASK_CHARS, lines.sparkSession.sparkContext.defaultParallelism)
 
 
 def shared_keys(
-    lines: DataFrame,
-    tolerance: Tolerance,
-    part_chars: int,
-    store: Callable[[DataFrame], DataFrame],
-) -> list[DataFrame]:
+    lines: DataFrame, band_chars: dict[int, int], tolerance: Tolerance, part_chars: int
+) -> Iterator[DataFrame]:
     """The ``bucket``, ``member`` and ``is_segment`` of the keys that may link two of the lines.
 
     ``lines`` has a ``member``, a ``line`` and its ``length``. Any two within the tolerance share a
-    bucket, in which at least one of them is a segment. Each part's table holds whole buckets.
+    bucket, in which at least one of them is a segment. Each part's table holds whole buckets. One
+    that ``is_led`` is named after its leader, which need not be the earliest of its lines.
     """
-    per_length = lines.groupBy("length").agg(F.sum("length").alias("n_chars"))
-    per_band = per_length.groupBy(band_of("length")).agg(F.sum("n_chars"))
-    parts = split_into_parts(dict(per_band.collect()), tolerance, part_chars)
-    return [store(_of_part(lines, keys, n_chars)) for keys, n_chars in parts]
+    for keys, _ in split_into_parts(band_chars, tolerance, part_chars):
+        yield _of_part(lines, keys, band_chars)
 
 
 def split_into_parts(
@@ -71,140 +104,175 @@ def split_into_parts(
             yield LineKeys(tolerance, first, last, share, n_shares), n_chars // n_shares
 
 
-def _of_part(lines: DataFrame, keys: LineKeys, n_chars: int) -> DataFrame:
-    n_cells = n_chars // CELL_CHARS + 1
+def _of_part(lines: DataFrame, keys: LineKeys, band_chars: dict[int, int]) -> DataFrame:
+    # Segments, which are all that a lower band adds, make up less than a quarter of the keys.
+    loads = {
+        band: n_chars + sum(band_chars.get(lower, 0) for lower in keys.lower_bands(band)) // 4
+        for band, n_chars in band_chars.items()
+        if keys.first_band <= band <= keys.last_band
+    }
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in ragged.text_portions(batch["line"]):
-                if found := list(keys.of_lines(batch[rows])):
-                    yield packed_cells(pa.concat_batches(found), n_cells)
+        slices = (batch[rows] for batch in batches for rows in ragged.text_portions(batch["line"]))
+        for rows in slices:
+            for band, found in keys.by_band(rows):
+                if band in loads:
+                    cells = packed_cells(found, loads[band] // keys.n_shares // CELL_CHARS + 1)
+                    yield cells.add_column(0, "band", pa.repeat(band, len(cells)))
 
     def join(cell: pa.Table) -> pa.Table:
         return joined_cell(cell, keys.tolerance)
 
+    n_tasks = task_count(lines, sum(loads.values()))
     reaching = lines.where(F.col("length").between(*keys.lengths())).select("member", "line")
-    packed = reaching.mapInArrow(pack, "cell bigint, keys binary")
-    return packed.groupBy("cell").applyInArrow(join, _SHARED_SCHEMA)
+    packed = reaching.coalesce(n_tasks).mapInArrow(pack, _PACK_SCHEMA)
+    packed = packed.repartition(n_tasks, "band", "cell")
+    return packed.groupBy("band", "cell").applyInArrow(join, _SHARED_SCHEMA)
 
 
 def packed_cells(found: pa.RecordBatch, n_cells: int) -> pa.RecordBatch:
-    """A row of ``keys`` per ``cell``. Like bytes lie together, which the shuffle compresses."""
-    keys = {name: found[name].to_numpy() for name in found.schema.names}
-    cells = ragged.remainders(keys["bucket"], n_cells).astype(np.min_scalar_type(n_cells))
-
-    buckets = np.sort(keys["bucket"])
-    crowds = buckets[CROWD:][buckets[CROWD:] == buckets[:-CROWD]]
-    if len(crowds := ragged.sorted_set(crowds)):
-        is_crowded = pc.is_in(found["bucket"], pa.array(crowds))
-        keys["is_crowded"] = is_crowded.to_numpy(zero_copy_only=False)
+    """A row per ``cell``, with the bytes of each field of its keys in a column.
+
+    The upper half of a bucket's hash picks the cell, and only the lower half travels.
+    """
+    keys = {name: found[name].to_numpy() for name in _KEY.names}
+    upper = (keys["bucket"] >> 32).astype(np.uint32)
+    cells = ragged.remainders(upper, n_cells).astype(np.min_scalar_type(n_cells))
+
+    if len(crowded := _crowded(keys["bucket"])):
+        keys["role"] = keys["role"].copy()
+        keys["role"][crowded] |= _CROWDED
         # One key of each crowd stays, to tell the bucket's keys from other slices.
-        crowded = np.flatnonzero(keys["is_crowded"])
         leaving = np.delete(crowded, np.unique(keys["bucket"][crowded], return_index=True)[1])
         cells[leaving] = keys["member"][leaving] % n_cells
 
     order = np.argsort(cells, kind="stable")
-    planes, cells = np.zeros((_KEY.itemsize, len(found)), np.uint8), cells[order]
-    for name, values in keys.items():
-        rows = values.astype(_KEY[name], copy=False).take(order)[:, None].view(np.uint8)
-        used = np.flatnonzero(np.bitwise_or.reduce(values, keepdims=True).view(np.uint8))
-        for byte in used:
-            _planes_of(planes, name)[byte] = rows[:, byte]
-    starts = _run_starts(cells)
-    packs = [part.ravel().tobytes() for part in np.split(planes, starts, axis=1)[1:]]
-    return pa.record_batch(
-        {"cell": cells[starts].astype(np.int64), "keys": pa.array(packs, pa.binary())}
-    )
+    starts = _run_starts(cells.take(order))
+    packs = {"cell": cells[order[starts]].astype(np.int64)}
+    keys["bucket"] = keys["bucket"].astype(np.uint32)
+    for name in _NARROWED:
+        least, most = keys[name].min(), keys[name].max()
+        packs[f"least_{name}"] = np.full(len(starts), least, np.int64)
+        keys[name] = (keys[name] - least).astype(np.min_scalar_type(most - least))
+    edges = np.append(starts, len(order))
+    packs |= {name: ragged.binary_rows(values.take(order), edges) for name, values in keys.items()}
+    return pa.record_batch(packs)
 
 
 def joined_cell(cell: pa.Table, tolerance: Tolerance) -> pa.Table:
     """The distinct keys of a cell that are in a crowd, or may match a key of another line."""
-    packs = [np.frombuffer(pack.as_buffer(), np.uint8) for pack in cell["keys"]]
-    keys = _without_lone_keys(np.hstack([pack.reshape(_KEY.itemsize, -1) for pack in packs]))
-    keys = keys.take(np.argsort(keys["bucket"]))
-    in_crowd = np.isin(keys["bucket"], keys["bucket"][keys["is_crowded"]])
-
-    segments, windows = _with_contexts(keys[~in_crowd])
-    windows = _near_any(windows, segments, tolerance)
-    segments = _near_any(segments, windows, tolerance)
-    whole = _named_by_members(np.concatenate([segments, windows]))
-    kept = np.concatenate([keys[in_crowd], whole])
-    shared = pa.table({"bucket": kept["bucket"], "member": kept["member"], "is": kept["cover"] > 0})
-    distinct = shared.group_by(["bucket", "member"], use_threads=False).aggregate([("is", "any")])
-    return distinct.rename_columns({"is_any": "is_segment"})
-
-
-def _planes_of(planes: np.ndarray, name: str) -> np.ndarray:
-    """Of keys laid out with a row for each of their bytes, the rows of one field."""
-    kind, offset = _KEY.fields[name]
-    return planes[offset : offset + kind.itemsize]
-
-
-def _without_lone_keys(planes: np.ndarray) -> np.ndarray:
-    """Unpack only the buckets that have a crowd or several lines, and a few others."""
-    # A key's number takes the place of its bucket's lowest bits, as sorting beats an argsort.
-    n_keys = planes.shape[1]
-    n_bits, tagged = n_keys.bit_length(), np.zeros(n_keys, "<i8")
-    for byte, plane in enumerate(_planes_of(planes, "bucket")[:BUCKET_BYTES], 8 - BUCKET_BYTES):
-        tagged.view(np.uint8)[byte::8] = plane
-    tagged = np.sort(tagged & -(2**n_bits) | np.arange(n_keys))
-    order, buckets = tagged & 2**n_bits - 1, tagged >> n_bits
-
-    alike = np.flatnonzero(buckets[1:] == buckets[:-1])
-    ones, others = (_planes_of(planes, "member").take(order[at], 1) for at in (alike, alike + 1))
-    is_shared = _planes_of(planes, "is_crowded")[0].view(bool)[order]
-    is_shared[alike[(ones != others).any(axis=0)]] = True
-    shared = ragged.sorted_set(buckets[is_shared])
-    first, end = (np.searchsorted(buckets, shared, side) for side in ("left", "right"))
-    return planes.take(order[ragged.ranges(first, end - first)], 1).T.ravel().view(_KEY)
+    keys = _without_lone_keys(pa.concat_batches(cell.to_batches()))
+    in_crowd = np.isin(keys["bucket"], keys["bucket"][keys["role"] & _CROWDED > 0])
+    whole = _matching(*_with_contexts(keys.compress(~in_crowd)), tolerance)
+    whole, is_led = _named_by_members(whole)
+
+    def as_rows(some: np.ndarray, is_led: np.ndarray) -> pa.Table:
+        columns = [some["bucket"], some["member"], is_led, some["role"] & COVER > 0]
+        return pa.table(columns, ["bucket", "member", "is_led", "is"])
+
+    crowds = as_rows(keys.compress(in_crowd), np.zeros(in_crowd.sum(), bool))
+    shared = pa.concat_tables([crowds, as_rows(whole, is_led)])
+    distinct = shared.group_by(["bucket", "member", "is_led"], use_threads=False)
+    return distinct.aggregate([("is", "any")]).rename_columns({"is_any": "is_segment"})
+
+
+def _crowded(buckets: np.ndarray) -> np.ndarray:
+    """The numbers of the keys in crowds. Only those in full ranges of hashes are sorted."""
+    slots = buckets & 2 ** (len(buckets) // 8).bit_length() - 1
+    is_full = np.bincount(slots) > CROWD
+    some = np.flatnonzero(is_full.take(slots)) if is_full.any() else slots[:0]
+    _, numbers, sizes = np.unique(buckets[some], return_inverse=True, return_counts=True)
+    return some[sizes[numbers] > CROWD]
+
+
+def _without_lone_keys(packs: pa.RecordBatch) -> np.ndarray:
+    """Unpack and sort the buckets with a crowd or a segment among several keys, and few others."""
+    roles, edges = ragged.flat_bytes(packs["role"])
+    buckets = ragged.flat_bytes(packs["bucket"])[0].view(np.uint32)
+    is_sought = np.zeros(2 ** (2 * len(buckets)).bit_length(), bool)
+    slots = buckets & np.int64(len(is_sought) - 1)
+    is_sought[slots.compress(roles != WINDOW)] = True
+    numbers = np.flatnonzero(is_sought.take(slots))
+
+    # A key's number rides in the lowest bits, as sorting beats an argsort.
+    tagged = np.sort(buckets.take(numbers).astype(np.int64) << 31 | numbers)
+    buckets, numbers = tagged >> 31, tagged & 2**31 - 1
+    is_shared, is_alike = roles.take(numbers) & _CROWDED > 0, buckets[1:] == buckets[:-1]
+    is_shared[1:] |= is_alike
+    is_shared[:-1] |= is_alike
+    numbers = numbers.compress(is_shared)
+
+    keys, rows = np.zeros(len(numbers), _KEY), ragged.row_numbers(edges).take(numbers)
+    for name in _KEY.names:
+        keys[name] = _unpacked(packs[name], edges, rows, numbers)
+    for name in _NARROWED:
+        keys[name] += packs[f"least_{name}"].to_numpy().take(rows)
+    return keys
+
+
+def _unpacked(
+    field: pa.Array, edges: np.ndarray, rows: np.ndarray, numbers: np.ndarray
+) -> np.ndarray:
+    """The values with these numbers, of which each row has its own width."""
+    flat, byte_edges = ragged.flat_bytes(field)
+    widths = np.diff(byte_edges) // np.diff(edges)
+    at = (byte_edges[:-1] - edges[:-1] * widths).take(rows) + numbers * widths.take(rows)
+    words = np.ndarray(len(flat), "<i8", np.append(flat, np.zeros(7, np.uint8)), strides=1)
+    masks = ~np.uint64(0) >> (64 - 8 * widths).view(np.uint64)
+    return words[at] & masks.view(np.int64).take(rows)
 
 
 def _with_contexts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys as segments and windows, in finer buckets that also hash the covered context.
+    """Sorted keys as segments and windows, in finer buckets that also hold the covered context.
 
     A window's key is repeated for each different cover among the segments of its bucket.
     """
-    segments, windows = keys[keys["cover"] > 0], keys[keys["cover"] == 0]
-    buckets, covers = np.divmod(ragged.sorted_set(segments["bucket"] * 32 + segments["cover"]), 32)
+    segments, windows = (keys.compress(keys["role"] & role > 0) for role in (COVER, WINDOW))
+    segments["role"] &= COVER
+    kinds = ragged.sorted_set(segments["bucket"] * (COVER + 1) + segments["role"])
+    buckets, covers = np.divmod(kinds, COVER + 1)
     first, end = (np.searchsorted(buckets, windows["bucket"], side) for side in ("left", "right"))
     windows = np.repeat(windows, end - first)
-    windows["cover"] = covers[ragged.ranges(first, end - first)]
+    windows["role"] = covers[ragged.ranges(first, end - first)]
     for each in (segments, windows):
-        each["bucket"] ^= covered(each["context"], each["cover"])
-    windows["cover"] = 0
+        each["bucket"] = each["bucket"] << 31 | covered(each["context"], each["role"])
+    windows["role"] = WINDOW
     return segments, windows
 
 
-def _near_any(keys: np.ndarray, others: np.ndarray, tolerance: Tolerance) -> np.ndarray:
-    """The keys that lie about where another line has theirs, going by each bucket's extremes."""
-    if not len(others):
-        return keys[:0]
-    others = others.take(np.argsort(others["bucket"]))
-    starts = _run_starts(others["bucket"])
-    buckets = others["bucket"][starts]
-    at = np.minimum(np.searchsorted(buckets, keys["bucket"]), len(buckets) - 1)
-    is_found = buckets[at] == keys["bucket"]
-    keys, at = keys[is_found], at[is_found]
-
-    def beyond(name: str) -> np.ndarray:
-        least, most = (end.reduceat(others[name], starts)[at] for end in (np.minimum, np.maximum))
-        return np.array([least - keys[name], keys[name] - most])
+def _matching(segments: np.ndarray, windows: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """The keys within reach of one in their bucket, and all of a bucket with too many to try."""
+    segments = segments.take(np.argsort(segments["bucket"], kind="stable"))
+    buckets = segments["bucket"].copy()
+    first, end = (np.searchsorted(buckets, windows["bucket"], side) for side in ("left", "right"))
+    sizes = np.diff(_run_starts(buckets), append=len(buckets))
+    keeps_segment, keeps_window = np.repeat(sizes > CROWD, sizes), end - first > CROWD
+    n_tries = np.where(keeps_window, 0, end - first)
+    for some in ragged.portions(n_tries, PAIRS_AT_ONCE):
+        ones = ragged.ranges(first[some], n_tries[some])
+        others = np.repeat(np.arange(some.start, some.stop), n_tries[some])
+        is_match = within_reach(segments.take(ones), windows.take(others), tolerance)
+        keeps_segment[ones[is_match]] = keeps_window[others[is_match]] = True
+    return np.concatenate([segments.compress(keeps_segment), windows.compress(keeps_window)])
 
-    shift = sum(beyond(name).max(axis=0, initial=0) for name in ("before", "after"))
-    is_close = shift <= tolerance.edits(keys["before"] + keys["after"])
-    return keys[is_close & beyond("member").any(axis=0)]
 
+def _named_by_members(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of whole buckets, renamed so that buckets of the same lines become one.
 
-def _named_by_members(keys: np.ndarray) -> np.ndarray:
-    """The keys of whole buckets, renamed so that buckets of the same lines become one."""
+    A bucket of few lines takes the name of its least member, and its keys are marked as led.
+    """
     keys = keys.take(np.lexsort([keys["member"], keys["bucket"]]))
-    starts, hashes = _run_starts(keys["bucket"]), np.zeros(len(keys), np.uint64)
-    distinct = np.append(starts, _run_starts(keys["member"]))
-    hashes[distinct] = ragged.mixed(keys["member"][distinct].view(np.uint64) + ragged.GOLDEN)
-    names = np.add.reduceat(hashes, starts).view(np.int64)
-    keys["bucket"] = np.repeat(names, np.diff(starts, append=len(keys)))
-    return keys
+    starts, is_new = _run_starts(keys["bucket"]), np.zeros(len(keys), bool)
+    is_new[starts] = is_new[_run_starts(keys["member"])] = True
+    hashes = ragged.mixed(keys["member"].view(np.uint64) + ragged.GOLDEN) * is_new
+    is_led = np.add.reduceat(is_new, starts) <= FEW_LINES
+    names = np.where(is_led, keys["member"][starts], np.add.reduceat(hashes, starts).view(np.int64))
+    sizes = np.diff(starts, append=len(keys))
+    keys["bucket"] = np.repeat(names, sizes)
+    return keys, np.repeat(is_led, sizes)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(values, prepend=values[:1] - 1))
+    is_start = np.ones(len(values), bool)
+    is_start[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_start)

@@ -247,3 +247,55 @@ def test_the_many_keys_that_two_lines_share_leave_a_cell_as_one_bucket():
     line = prose(random.Random(12), 200)
     buckets = shared_buckets(packed([line, line + "#"]))
     assert buckets[0] == buckets[1] and len(buckets[0]) == 1
+
+
+def test_packed_keys_take_less_than_five_bytes_per_character():
+    rng = random.Random(13)
+    lines = ["".join(rng.choices("abcdefgh", k=rng.randint(200, 500))) for _ in range(500)]
+    assert packed(lines).nbytes < 5 * sum(map(len, lines))
+
+
+def test_a_segment_is_not_sought_further_away_than_the_edits_before_it_allow():
+    rng = random.Random(14)
+    opening, one, other = ("".join(rng.choices("abcdefgh", k=n)) for n in (20, 380, 375))
+    assert shared_buckets(packed([opening + one, opening + "#####" + other]))
+    assert not shared_buckets(packed([opening + one, "#####" + opening + other]))
+
+
+def test_lines_meet_however_far_their_edits_shift_the_untouched_segments():
+    rng, lines = random.Random(15), []
+    for length in range(20, 900):
+        # The damage is made up for the test: deletions on one side and insertions on the other.
+        line = edited = "".join(rng.choices("abcdefghé🙂", k=length))
+        edits = length // 20
+        n_deletions = rng.randint(0, edits // 2)
+        kinds = [("", 1)] * n_deletions + [("#", 0)] * (edits - n_deletions)
+        segments = sorted(rng.sample(range(edits + 1), edits), reverse=True)
+        for segment, (added, n_removed) in zip(segments, kinds[:: rng.choice([1, -1])]):
+            at = (2 * segment + 1) * length // (2 * edits + 2)
+            edited = edited[:at] + added + edited[at + n_removed :]
+        lines += [line, edited]
+    buckets = shared_buckets(packed(lines))
+    assert all(buckets[member] & buckets[member + 1] for member in range(0, len(lines), 2))
+
+
+def test_packs_with_narrow_and_with_wide_fields_meet_in_one_cell():
+    rng = random.Random(16)
+    short, long = ("".join(rng.choices("abcdefgh", k=n)) for n in (100, 70_000))
+    rows = pa.record_batch({"member": [1, 2, 2**50], "line": [long, "#" + long, short + "#"]})
+    wide = packed_cells(pa.concat_batches(list(LineKeys(Tolerance()).of_lines(rows))), 8)
+    buckets = shared_buckets(packed([short], first_member=2**33), wide)
+    assert buckets[1] == buckets[2] != buckets[2**33] == buckets[2**50]
+
+
+def test_the_later_of_two_lines_goes_whichever_of_them_leads(spark):
+    rng = random.Random(17)
+    lines = ["".join(rng.choices("abcdefgh", k=80)) for _ in range(20)]
+    pairs = [(line, line + "#")[:: (-1) ** number] for number, line in enumerate(lines)]
+    earlier, later = map("\n".join, zip(*pairs))
+    assert by_id(drop_repeated_lines(documents(spark, [earlier, later])), "text") == [earlier, ""]
+
+
+def test_only_ascii_white_space_makes_a_line_blank(spark):
+    texts = ["\v\f\r \t\n\xa0\n\N{EM SPACE}\n\x1c"] * 2
+    assert by_id(drop_repeated_lines(documents(spark, texts)), "text") == [texts[0], "\v\f\r \t"]
